@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from weirflow.control.configs import INSTANCE, ROLES
 from weirflow.functions.expressions import derive, summarize
-from weirflow.functions.numeric import is_finite
+from weirflow.functions.numeric import finite, is_finite
 from weirflow.functions.times import bucket_number, bucket_time
 from weirflow.operators.joins import lookup_join
 from weirflow.operators.metrics import METRICS
@@ -21,6 +21,13 @@ COMPARATORS = (">", ">=", "<", "<=")
 # An improvement that misses its threshold by floating-point noise alone still meets it.
 _TOLERANCE = "1E-9D"
 
+# Whether a shadow that was observed once, side by side with the formal model, should replace it. The switch
+# rule's sample count and margin apply where an instance has them. Any model beats one that cannot predict.
+SHADOW_WINS = f"""(
+    n_observed >= nvl(auto_switch.min_valid_samples, 1)
+    AND shadow_rmse < nvl(formal_rmse * (1 - nvl({finite("auto_switch.rmse_improvement_threshold")}, 0D)),
+                          double('Infinity'))) IS TRUE"""
+
 
 def slot_rows(slots: DataFrame) -> DataFrame:
     """The filled slots as one row per instance and ``role``, with its ``model_path``."""
@@ -75,26 +82,33 @@ def retrain_rules(configs: DataFrame) -> DataFrame:
     )
 
 
-def breach_runs(performance_log: DataFrame, rules: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The log rows of instances with a rule, with their ``metric_value`` and the ``run`` of breaches so far.
+def breach_runs(ruled: DataFrame, order: Sequence[str], open_run: str = "0") -> DataFrame:
+    """For log rows joined to their rule: the ``metric_value`` and the ``run`` of breaches up to each row.
 
-    A rule may bring an ``open_run`` of breaches from earlier rows, which the first of these rows continue.
+    An instance's first rows continue the ``open_run`` of breaches that came before them.
     """
     metric = "CASE metric_type " + " ".join(f"WHEN '{name}' THEN {name}" for name in METRICS) + " END"
     holds = " ".join(f"WHEN '{sign}' THEN metric_value {sign} threshold" for sign in COMPARATORS)
-    ruled = lookup_join(performance_log.select("id", *INSTANCE, "ts", *METRICS), rules, INSTANCE)
-    measured = derive(ruled, metric_value=metric).drop(*METRICS)
-    judged = derive(measured, _breach=f"({is_finite('metric_value')} AND CASE comparator {holds} END) IS TRUE")
-    in_order = add_windows(number_rows(judged, INSTANCE, order), {"_last_calm": Earlier(f"IF(_breach, NULL, {POSITION})")})
-    before_start = "-1 - nvl(open_run, 0)" if "open_run" in rules.columns else "-1"
-    runs = in_order.derive(run=f"IF(_breach, {POSITION} - nvl(_last_calm, {before_start}), 0)")
-    return runs.drop("_breach", "_last_calm").to_frame()
+    judged = derive(ruled, metric_value=metric).selectExpr(
+        "id",
+        *INSTANCE,
+        "ts",
+        "metric_type",
+        "metric_value",
+        "consecutive_count",
+        f"({is_finite('metric_value')} AND CASE comparator {holds} END) IS TRUE AS _breach",
+        f"{open_run} AS _open_run",
+    )
+    last_calm = Earlier(f"IF(_breach, NULL, {POSITION})")
+    in_order = add_windows(number_rows(judged, INSTANCE, order), {"_last_calm": last_calm})
+    runs = in_order.derive(run=f"IF(_breach, {POSITION} - nvl(_last_calm, -1 - _open_run), 0)")
+    return runs.drop("_breach", "_open_run", "_last_calm").to_frame()
 
 
 def retrain_flags(performance_log: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: how often the logged errors breached it, and whether and when a run ``triggered`` it."""
     found = summarize(
-        breach_runs(performance_log, rules, ["ts", "id"]),
+        breach_runs(lookup_join(performance_log, rules, INSTANCE), ["ts", "id"]),
         INSTANCE,
         n_rows="count(*)",
         n_breaches="count_if(run > 0)",

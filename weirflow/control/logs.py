@@ -76,10 +76,9 @@ class DecisionLog:
 
     def append(self, decisions: DataFrame) -> None:
         """Log decisions. Their ids follow the imported ones, in the order in which the snapshots arrived."""
-        log = self.read()
-        (first_id,) = log.where("seq IS NULL").selectExpr("nvl(max(id) + 1, 0)").first()
+        (first_id,) = self.read().where("seq IS NULL").selectExpr("nvl(max(id) + 1, 0)").first()
         rows = derive(_ROWS_OF_LOG[self.name](decisions), id=f"try_add(seq, {first_id})")
-        self._table.append_once(rows.select(*log.drop("log_date").columns), "seq")
+        self._table.append_once(rows, "seq")
 
 
 def _with_extras(log: DataFrame, keys: Sequence[str]) -> DataFrame:

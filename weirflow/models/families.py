@@ -102,8 +102,8 @@ class Effort:
     max_epochs: int | None = None
     # Grids that replace the default ones, by family.
     grids: Mapping[str, Mapping[str, Sequence[float]]] = field(default_factory=dict)
-    # The boosted model whose importances select the features.
-    selector: Boosting = DEFAULT_SETTINGS["boosted"]
+    # The boosted model whose importances select the features. Without one, all features are kept.
+    selector: Boosting | None = DEFAULT_SETTINGS["boosted"]
     # Boosting stops after this many trees that do not lower the validation error.
     patience: int = 50
     # What a search optimises over the folds: ``mse`` or ``r2``.

@@ -1,0 +1,78 @@
+"""Single fits on a training set that fits in one task, and the form in which their models are stored.
+
+A stored model is JSON, so that it can stand in a table cell and be loaded without running foreign code.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict
+from itertools import chain
+
+import numpy as np
+
+from weirflow.models import lstm, trees
+from weirflow.models.families import SEED, Recurrent, Setting, stopping_point
+from weirflow.operators.splits import LONGEST_SEQUENCE
+
+
+def _sequences(x: np.ndarray) -> np.ndarray:
+    """For each row the run of rows that ends with it. The first row stands in for those before it."""
+    return x[np.maximum(np.arange(len(x))[:, None] + np.arange(1 - LONGEST_SEQUENCE, 1), 0)]
+
+
+def tree_model(ensemble: Sequence[trees.Tree]) -> dict:
+    return {"trees": list(ensemble)}
+
+
+def network_model(setting: Recurrent, weights: np.ndarray, label_center: float, label_spread: float) -> dict:
+    return {"setting": asdict(setting), "weights": weights, "label_center": label_center, "label_spread": label_spread}
+
+
+def fit(x: np.ndarray, y: np.ndarray, setting: Setting) -> dict:
+    """Fit a model to rows in time order."""
+    if not isinstance(setting, Recurrent):
+        return tree_model(trees.grow_trees(x, y, setting))
+    random, center, spread = np.random.default_rng(SEED), y.mean(), y.std() or 1.0
+    examples = _sequences(x), (y - center) / spread
+    epochs = (lstm.shuffled_batches(examples, setting.batch_size, random) for _ in range(setting.epochs))
+    weights = lstm.descend(lstm.initial_weights(x.shape[1], setting), chain.from_iterable(epochs), setting, random)
+    return network_model(setting, weights, center, spread)
+
+
+def fit_until_stop(x: np.ndarray, y: np.ndarray, n_train: int, setting: Setting, patience: int) -> dict:
+    """Boost on the first ``n_train`` rows while the error on the others falls, and keep the best size."""
+    grown, errors, residual = [], [], y[n_train:]
+    for tree in trees.grow_trees(x[:n_train], y[:n_train], setting):
+        residual = residual - tree.predict(x[n_train:])
+        grown.append(tree)
+        errors.append(np.mean(residual**2))
+        best, stop = stopping_point(errors, patience)
+        if stop - best >= patience:
+            break
+    return tree_model(grown[:best])
+
+
+def predict(model: dict, x: np.ndarray, start: int = 0) -> np.ndarray:
+    """The predictions from row ``start`` on for rows in time order."""
+    if "trees" in model:
+        return trees.predict(model["trees"], x[start:])
+    scaled = lstm.predict(model["weights"], _sequences(x)[start:], Recurrent(**model["setting"]))
+    return model["label_center"] + model["label_spread"] * scaled
+
+
+def dumps(model: dict) -> str:
+    return json.dumps(model, default=np.ndarray.tolist, separators=(",", ":"))
+
+
+def loads(text: str) -> dict:
+    model = json.loads(text)
+    if "trees" in model:
+        return tree_model([trees.Tree(*map(np.array, tree)) for tree in model["trees"]])
+    return model | {"weights": np.array(model["weights"], np.float32)}
+
+
+def apply_stored(stored: dict, x: np.ndarray, start: int = 0) -> np.ndarray:
+    """``predict`` on unscaled rows of all features, given a model with its selection and scaler."""
+    return predict(loads(stored["model"]), (x[:, stored["selected"]] - stored["centers"]) / stored["spreads"], start)

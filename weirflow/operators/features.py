@@ -16,14 +16,13 @@ from weirflow.functions.expressions import array, derive, quoted
 from weirflow.functions.times import hours_to_steps
 from weirflow.operators.recipes import MV_TOTAL, Feature, hours_text
 from weirflow.operators.series import LENGTH, POSITION, Series
+from weirflow.operators.splits import COUNT_USABLE, USABLE, with_row_numbers
 from weirflow.operators.windows import (
     Change,
     DecayedSum,
     Lag,
     Lead,
     Steps,
-    SumAfter,
-    SumBefore,
     TrailingMean,
     TrailingSum,
     WindowFunction,
@@ -111,13 +110,8 @@ def add_features_and_labels(
     """
     has_labels = [f"{POSITION} + {label.steps} < {LENGTH}" for label in labels]
     usable = " AND ".join([is_complete(measurements, recipe, interval_min), *has_labels])
-    also = {label.name: Lead(quoted(label.target), label.steps) for label in labels}
-    also |= {"_usable_before": SumBefore("_usable"), "_usable_after": SumAfter("_usable")}
-    built = add_features(series.derive(_usable=f"IF({usable}, 1, 0)"), recipe, interval_min, also)
-    numbered = built.derive(
-        row_no="IF(_usable = 1, _usable_before + 1, NULL)", n_rows="_usable_before + _usable + _usable_after"
-    )
-    return numbered.drop("_usable", "_usable_before", "_usable_after")
+    also = {label.name: Lead(quoted(label.target), label.steps) for label in labels} | COUNT_USABLE
+    return with_row_numbers(add_features(series.derive({USABLE: f"IF({usable}, 1, 0)"}), recipe, interval_min, also))
 
 
 def pack_features(df: DataFrame, recipe: Sequence[Feature]) -> tuple[DataFrame, list[str]]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.functions.expressions import derive, double, quoted
 from weirflow.operators.quantiles import exact_quantiles
+from weirflow.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,11 @@ class RobustScaler:
         lower, centers, upper = zip(*(found[name] for name in features))
         return cls(list(features), list(centers), [(q3 - q1) or 1.0 for q1, q3 in zip(lower, upper)])
 
+    @classmethod
+    def identity(cls, features: Sequence[str]) -> RobustScaler:
+        """The scaler of a model that takes its features as they are."""
+        return cls(list(features), [0.0] * len(features), [1.0] * len(features))
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace each feature by its scaled value."""
         statistics = zip(self.features, self.centers, self.spreads)
@@ -42,4 +48,4 @@ class RobustScaler:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         statistics = list(zip(self.features, self.centers, self.spreads))
-        return spark.createDataFrame(statistics, "feature STRING, center DOUBLE, spread DOUBLE")
+        return small_table(spark, statistics, "feature STRING, center DOUBLE, spread DOUBLE")

@@ -60,6 +60,11 @@ class Series:
         groups = listed(self.block_keys) + (f", {within}" if within else "")
         return f"OVER (PARTITION BY {groups} ORDER BY {POSITION} {frame})"
 
+    def by_block(self) -> DataFrame:
+        """The rows, partitioned by ``block_keys``."""
+        rows = derive(self.rows, {BLOCK: self.own_block}) if self.is_split else self.rows
+        return rows.repartition(self.partitions, *map(quoted, self.block_keys))
+
     def with_rows(self, rows: DataFrame) -> Series:
         """The same series after a step that works row by row."""
         return replace(self, rows=rows)

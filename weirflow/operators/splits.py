@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from weirflow.functions.expressions import array, derive, double, quoted
 from weirflow.operators.series import LENGTH, POSITION, Series
-from weirflow.operators.windows import Trail, add_windows
+from weirflow.operators.windows import SumAfter, SumBefore, Trail, add_windows
 
 TRAIN_SHARE = 0.7
 VALIDATION_SHARE = 0.15
@@ -25,11 +25,28 @@ LONGEST_SEQUENCE = 10
 _N_TRAIN = f"floor({double(TRAIN_SHARE)} * n_rows)"
 _N_VALIDATION = f"floor({double(VALIDATION_SHARE)} * n_rows)"
 
+# The number of a series' rows that come before its test rows.
+N_BEFORE_TEST = f"({_N_TRAIN} + {_N_VALIDATION})"
+# The validation split is the last to get a row.
+HAS_EVERY_SPLIT = f"{_N_VALIDATION} > 0"
+
+# The windows that number the rows flagged by a 1 in ``USABLE``. ``with_row_numbers`` turns them into numbers.
+USABLE = "_usable"
+COUNT_USABLE = {"_usable_before": SumBefore(USABLE), "_usable_after": SumAfter(USABLE)}
+
+
+def with_row_numbers(counted: Series) -> Series:
+    """Number the usable rows from 1 to ``n_rows`` in ``row_no``, which is null on the others."""
+    numbered = counted.derive(
+        row_no=f"IF({USABLE} = 1, _usable_before + 1, NULL)", n_rows=f"_usable_before + {USABLE} + _usable_after"
+    )
+    return numbered.drop(USABLE, *COUNT_USABLE)
+
 
 def with_split(rows: DataFrame) -> DataFrame:
     """The numbered rows with their ``split``: the oldest train, the next validate and the newest test."""
     split = f"""CASE WHEN row_no <= {_N_TRAIN} THEN 'train'
-                     WHEN row_no <= {_N_TRAIN} + {_N_VALIDATION} THEN 'validation'
+                     WHEN row_no <= {N_BEFORE_TEST} THEN 'validation'
                      ELSE 'test' END"""
     return derive(rows.where("row_no IS NOT NULL"), split=split)
 
@@ -60,9 +77,9 @@ def with_sequences(training: Series, features: Sequence[str]) -> DataFrame:
     ``inputs`` holds one list of features per row, oldest first. Runs stay within a split, so it is null on a
     split's first rows.
     """
-    rows_before = f"CASE split WHEN 'train' THEN 0 WHEN 'validation' THEN {_N_TRAIN} ELSE {_N_TRAIN} + {_N_VALIDATION} END"
+    rows_before = f"CASE split WHEN 'train' THEN 0 WHEN 'validation' THEN {_N_TRAIN} ELSE {N_BEFORE_TEST} END"
     size = f"""CASE split WHEN 'train' THEN {_N_TRAIN} WHEN 'validation' THEN {_N_VALIDATION}
-                          ELSE n_rows - {_N_TRAIN} - {_N_VALIDATION} END"""
+                          ELSE n_rows - {N_BEFORE_TEST} END"""
     trails = {
         "_inputs": Trail(array(map(quoted, features)), LONGEST_SEQUENCE - 1),
         "_times": Trail("ts", LONGEST_SEQUENCE - 1),

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weirflow.functions.expressions import derive
 from weirflow.functions.times import utc_date
@@ -62,13 +63,13 @@ class DatedLog:
     # Rows are sorted by these columns within each file, so that Parquet statistics can skip them.
     sort_by: tuple[str, ...] = ("ts",)
 
-    def is_empty(self) -> bool:
-        return not any(name.startswith("log_date=") for name in self.folder.names())
-
     def read(self) -> DataFrame:
         self.folder.create()
         return self.folder.spark.read.schema(f"{self.schema}, log_date DATE").parquet(self.folder.path)
 
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*StructType.fromDDL(self.schema).names)
+
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """Only the partitions from the first to the last date of ``rows``."""
         first, last = rows.selectExpr(utc_date("min(ts)"), utc_date("max(ts)")).first()
@@ -76,12 +77,12 @@ class DatedLog:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Rebalancing writes few files per date, yet spreads a large date over many tasks."""
-        dated = derive(rows, log_date=utc_date("ts")).hint("rebalance", "log_date")
+        dated = derive(self._own_columns(rows), log_date=utc_date("ts")).hint("rebalance", "log_date")
         ordered = dated.sortWithinPartitions("log_date", *self.sort_by)
         ordered.write.mode("append").partitionBy("log_date").parquet(self.folder.path)
 
     def append_once(self, rows: DataFrame, identity: str) -> None:
         """Add the rows whose ``identity`` is not logged yet, so that a rerun or a retry adds nothing twice."""
-        rows = checkpoint(rows)
+        rows = checkpoint(self._own_columns(rows))
         logged = self.read_dates_of(rows).select(identity).dropna()
         self.append(rows.join(logged, identity, "left_anti"))

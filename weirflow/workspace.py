@@ -1,14 +1,24 @@
-"""Shared storage for checkpoints and job output, so that losing an executor loses no work."""
+"""Running jobs on a cluster: shared storage, so that losing an executor loses no work, and concurrent jobs."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A model fit is a long chain of short Spark jobs, so it takes several at once to keep the executors busy.
+CONCURRENT_JOBS = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -32,3 +42,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, for results that are read more than once."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def in_parallel(spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run a function that starts Spark jobs for several items at once, in the caller's job group."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+        return [run.result() for run in runs]
