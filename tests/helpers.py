@@ -30,6 +30,15 @@ def text_at(seconds: float) -> str:
     return at(seconds).strftime("%Y-%m-%d %H:%M:%S")
 
 
+def csv_body(interval_min: float, columns: Mapping[str, Iterable]) -> str:
+    """A dataset file with a line every so many minutes."""
+    lines = [
+        [text_at(60 * interval_min * number), *("N/A" if value is None else str(value) for value in values)]
+        for number, values in enumerate(zip(*columns.values()))
+    ]
+    return "".join(";".join(fields) + "\n" for fields in [["timestamp", *columns], *lines])
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of one of the fleet's tables. Columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLES[name])))

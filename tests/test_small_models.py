@@ -1,0 +1,89 @@
+"""The learners that run inside tasks."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+
+from weirflow.models import families, lstm, small_models, trees
+from weirflow.models.families import Boosting, Effort, Forest, Recurrent
+
+
+@pytest.fixture
+def examples():
+    random = np.random.default_rng(9)
+    x = random.uniform(-1, 1, (600, 4))
+    return x, 100 + 3 * x[:, 2] + np.abs(x[:, 0]) + random.normal(0, 0.1, 600)
+
+
+def test_the_lstm_gradient_matches_finite_differences():
+    random, setting = np.random.default_rng(10), Recurrent(units=3, layers=2, dropout=0)
+    batch = random.normal(size=(5, 4, 2)), random.normal(size=5)
+    weights = lstm.initial_weights(2, setting).astype(float)
+
+    def loss(shifted):
+        return np.mean((lstm.predict(shifted, batch[0], setting) - batch[1]) ** 2)
+
+    numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert lstm.gradient(weights, batch, setting, random) == pytest.approx(numeric, abs=1e-7)
+
+
+@pytest.mark.parametrize(
+    "setting",
+    [Boosting(40, 3, 0.2), Boosting(40, 3, 0.2, row_share=0.7, feature_share=0.7), Forest(20, 8), Recurrent(16, 2, 0.01, 8)],
+    ids=["boosted", "subsampled", "forest", "recurrent"],
+)
+def test_every_learner_predicts_held_out_rows_also_after_being_stored(examples, setting):
+    x, y = examples
+    model = small_models.fit(x[:500], y[:500], setting)
+    predicted = small_models.predict(model, x, 500)
+    assert np.sqrt(np.mean((predicted - y[500:]) ** 2)) < 0.35 * y.std()
+    assert list(small_models.predict(small_models.loads(small_models.dumps(model)), x, 500)) == list(predicted)
+
+
+def test_a_stump_finds_the_best_split_that_brute_force_finds():
+    random = np.random.default_rng(11)
+    x, y = random.integers(0, 8, (200, 3)).astype(float), random.normal(size=200)
+    (stump,) = trees.grow_trees(x, y, Boosting(trees=1, depth=1, rate=1.0))
+    sides = [x[:, feature] <= cut for feature in range(3) for cut in range(7)]
+    best = min(y[left].var() * left.sum() + y[~left].var() * (~left).sum() for left in sides)
+    assert np.sum((stump.predict(x) - y) ** 2) == pytest.approx(best)
+    assert stump.gain.sum() == pytest.approx(y.var() * 200 - best)
+
+
+def test_leaves_respect_their_minimum_size_and_importance_finds_the_signal(examples):
+    x, y = examples
+    ensemble = list(trees.grow_trees(x, y, Boosting(trees=5, depth=8, rate=0.5, leaf_size=20)))
+    assert np.unique(ensemble[0].predict(x), return_counts=True)[1].min() >= 20
+    assert families.is_important(trees.importances(ensemble, 4)) == [False, False, True, False]
+
+
+def test_constant_data_and_single_rows_give_a_single_leaf():
+    for x, y in [(np.ones((9, 2)), np.arange(9.0)), (np.arange(9.0)[:, None], np.full(9, 0.1)), (np.ones((1, 1)), np.ones(1))]:
+        ensemble = list(trees.grow_trees(x, y, Boosting(3, 4, 0.1)))
+        assert [len(tree.value) for tree in ensemble] == [1, 1, 1]
+        assert trees.predict(ensemble, x) == pytest.approx(y.mean())
+
+
+def test_boosting_on_noise_stops_early():
+    random = np.random.default_rng(12)
+    model = small_models.fit_until_stop(random.normal(size=(200, 3)), random.normal(size=200), 150, Boosting(300, 6, 0.3), 5)
+    assert len(model["trees"]) < 10
+
+
+@given(st.lists(st.integers(0, 5), min_size=1, max_size=20), st.integers(1, 5))
+def test_the_stop_lies_patience_trees_after_the_first_best(errors, patience):
+    best, stop = families.stopping_point(errors, patience)
+    assert best == errors.index(min(errors[:stop])) + 1
+    assert stop == min(best + patience, len(errors))
+
+
+def test_families_and_their_grids():
+    assert [families.resolve_family(name) for name in ("CatBoost", "lightgbm", "forest")] == ["boosted", "boosted_min_leaf", "forest"]
+    with pytest.raises(ValueError, match="Unknown model family"):
+        families.resolve_family("arima")
+    assert [len(Effort().settings(family)) for family in families.DEFAULT_SETTINGS] == [16, 4, 18, 4, 2]
+    assert len(Effort(max_trees=5).settings("boosted")) == 9
+    assert Effort(max_trees=5).default("forest") == replace(families.DEFAULT_SETTINGS["forest"], trees=5)

@@ -29,8 +29,9 @@ def array(expressions: Iterable[str]) -> str:
 
 def derive(df: DataFrame, columns: Mapping[str, str] | None = None, /, **named: str) -> DataFrame:
     """Add or replace columns, each given as an expression over the existing ones."""
-    expressions = {name: quoted(name) for name in df.columns} | dict(columns or {}) | named
-    return df.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in expressions.items()))
+    changed = {name: f"{sql} AS {quoted(name)}" for name, sql in (dict(columns or {}) | named).items()}
+    # The other columns get no alias: each one can double the constraints that the optimizer tracks.
+    return df.selectExpr(*({name: quoted(name) for name in df.columns} | changed).values()) if changed else df
 
 
 def summarize(

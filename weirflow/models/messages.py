@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from weirflow.functions.expressions import array, derive, summarize
-from weirflow.functions.numeric import clip
+from weirflow.functions.expressions import derive, summarize
 from weirflow.models.linear import prediction, with_term_places
-from weirflow.operators.cleaning import fences, parse_records
+from weirflow.operators.cleaning import clip_to_fences, parse_records
 from weirflow.operators.joins import lookup_join
 from weirflow.schemas import MEASUREMENTS, MESSAGE_TARGETS
 from weirflow.sources.payloads import message_records
@@ -21,12 +20,10 @@ def newest_cleaned_rows(records: DataFrame) -> DataFrame:
     """
     first_of_time = "row_number() OVER (PARTITION BY request_id, ts ORDER BY record_no) = 1"
     distinct = derive(parse_records(records, MEASUREMENTS), _is_first=first_of_time).where("_is_first")
-    statistics, cleaned = {"ts": "max(ts)"}, []
-    for name in MEASUREMENTS:
-        statistics[name] = f"max_by({name}, IF({name} IS NULL, NULL, ts))"
-        statistics[f"_{name}"] = f"percentile({name}, array(0.25D, 0.75D))"
-        cleaned.append(clip(name, *fences(f"_{name}[0]", f"_{name}[1]")))
-    return summarize(distinct, ["request_id"], statistics).selectExpr("request_id", "ts", f"{array(cleaned)} AS values")
+    last = {name: f"max_by({name}, IF({name} IS NULL, NULL, ts))" for name in MEASUREMENTS}
+    quartiles = {f"_{name}": f"percentile({name}, array(0.25D, 0.75D))" for name in MEASUREMENTS}
+    measured = summarize(distinct, ["request_id"], last | quartiles, ts="max(ts)")
+    return measured.selectExpr("request_id", "ts", f"{clip_to_fences(last, quartiles)} AS values")
 
 
 def answer_messages(messages: DataFrame, bundles: DataFrame) -> DataFrame:

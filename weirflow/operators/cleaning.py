@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from weirflow.functions.expressions import derive, double, quoted
+from weirflow.functions.expressions import array, derive, double, quoted
 from weirflow.functions.numeric import clip, finite
 from weirflow.functions.times import parse_time
 from weirflow.operators.quantiles import with_quantiles
@@ -41,26 +41,38 @@ def fences(q1: str, q3: str, width: float = FENCE_WIDTH) -> tuple[str, str]:
     return f"{q1} - {reach}", f"{q3} + {reach}"
 
 
+def clip_to_fences(values: Iterable[str], quartiles: Iterable[str], width: float = FENCE_WIDTH) -> str:
+    """An array of values, each clipped to the fences of its own pair of quartiles.
+
+    One loop serves all columns. Written out per column, the generated method would be too long for the JVM to
+    compile, and would run several times slower.
+    """
+    within = clip("value", *fences("pair[0]", "pair[1]", width))
+    return f"zip_with({array(values)}, {array(quartiles)}, (value, pair) -> {within})"
+
+
+def _replace_columns(series: Series, columns: Sequence[str], values: str) -> Series:
+    unpacked = {name: f"get(_values, {place})" for place, name in enumerate(columns)}
+    return series.derive(_values=values).derive(unpacked).drop("_values")
+
+
 def clip_iqr(series: Series, columns: Sequence[str], width: float = FENCE_WIDTH) -> Series:
     """Clip each column to the fences of its series' exact quartiles. Equal quartiles flatten the column."""
-    helpers = {name: f"_quartiles{number}" for number, name in enumerate(columns)}
-    measured = with_quantiles(series, {helper: quoted(name) for name, helper in helpers.items()}, (0.25, 0.75))
-    clipped = {
-        name: clip(quoted(name), *fences(f"{helper}[0]", f"{helper}[1]", width))
-        for name, helper in helpers.items()
-    }
-    return measured.derive(clipped).drop(*helpers.values())
+    quartiles = {f"_quartiles{number}": quoted(name) for number, name in enumerate(columns)}
+    measured = with_quantiles(series, quartiles, (0.25, 0.75))
+    return _replace_columns(measured, columns, clip_to_fences(quartiles.values(), quartiles, width)).drop(*quartiles)
 
 
 def clip_sigma(series: Series, columns: Sequence[str], width: float = SIGMA_WIDTH) -> Series:
     """Clip each column to its series' mean plus or minus some sample standard deviations, if it varies."""
-    statistics, clipped = {}, {}
+    statistics, ranges = {}, []
     for number, name in enumerate(columns):
         mean, deviation = f"_mean{number}", f"_deviation{number}"
         statistics |= {mean: f"avg({quoted(name)})", deviation: f"stddev_samp({quoted(name)})"}
-        reach = f"{double(width)} * IF({deviation} > 0, {deviation}, NULL)"
-        clipped[name] = clip(quoted(name), f"{mean} - {reach}", f"{mean} + {reach}")
-    return with_statistics(series, statistics).derive(clipped).drop(*statistics)
+        ranges.append(f"struct({mean} AS mean, {double(width)} * {deviation} AS reach)")
+    within = clip("value", "usual.mean - usual.reach", "usual.mean + usual.reach")
+    clipped = f"zip_with({array(map(quoted, columns))}, {array(ranges)}, (value, usual) -> IF(usual.reach > 0, {within}, value))"
+    return _replace_columns(with_statistics(series, statistics), columns, clipped).drop(*statistics)
 
 
 def fill_gaps(series: Series, columns: Sequence[str], limit: int = INTERPOLATION_LIMIT) -> Series:
@@ -71,12 +83,12 @@ def fill_gaps(series: Series, columns: Sequence[str], limit: int = INTERPOLATION
     """
     neighbours, filled = {}, {}
     for number, name in enumerate(columns):
-        value, before, after = quoted(name), f"_before{number}", f"_after{number}"
-        known = f"IF({value} IS NULL, NULL, named_struct('at', {POSITION}, 'value', {value}))"
-        neighbours |= {before: Earlier(known), after: Later(known)}
-        rise = f"({after}.value - {before}.value) * least({POSITION} - {before}.at, {int(limit)})"
-        between = f"{before}.value + {rise} / ({after}.at - {before}.at)"
-        filled[name] = f"coalesce({value}, {between}, {before}.value, {after}.value)"
+        value, known_at = quoted(name), f"IF({quoted(name)} IS NULL, NULL, {POSITION})"
+        before, after = f"_before{number}", f"_after{number}"
+        neighbours |= {before: Earlier(value), f"{before}_at": Earlier(known_at)}
+        neighbours |= {after: Later(value), f"{after}_at": Later(known_at)}
+        rise = f"({after} - {before}) * least({POSITION} - {before}_at, {int(limit)})"
+        filled[name] = f"coalesce({value}, {before} + {rise} / ({after}_at - {before}_at), {before}, {after})"
     return add_windows(series, neighbours).derive(filled).drop(*neighbours)
 
 

@@ -39,6 +39,8 @@ class Series:
     partitions: int
     # Whether reading ``rows`` again repeats no shuffle.
     is_stored: bool = False
+    # Columns that put rows in order of position. Windows use those that the rows are already sorted by.
+    order: tuple[str, ...] = (POSITION,)
 
     @property
     def is_split(self) -> bool:
@@ -55,10 +57,11 @@ class Series:
         """The expression for the block that a row belongs to."""
         return f"({POSITION} DIV {self.block_rows})"
 
-    def over(self, frame: str = "", within: str | None = None) -> str:
+    def over(self, frame: str = "", within: str | None = None, backwards: bool = False) -> str:
         """The window clause over a block's rows in order, optionally divided further by ``within``."""
         groups = listed(self.block_keys) + (f", {within}" if within else "")
-        return f"OVER (PARTITION BY {groups} ORDER BY {POSITION} {frame})"
+        order = ", ".join(f"{quoted(name)} {'DESC' if backwards else 'ASC'}" for name in self.order)
+        return f"OVER (PARTITION BY {groups} ORDER BY {order} {frame})"
 
     def by_block(self) -> DataFrame:
         """The rows, partitioned by ``block_keys``."""
@@ -122,7 +125,7 @@ def number_rows(
 
 def _number_by_window(series: Series, order: Sequence[str]) -> Series:
     window = f"PARTITION BY {listed(series.keys)} ORDER BY {listed(order)}"
-    return series.derive(
+    return replace(series, order=tuple(order)).derive(
         {
             POSITION: f"row_number() OVER ({window}) - 1L",
             LENGTH: f"count(*) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",

@@ -157,7 +157,7 @@ class Later(Earlier):
     """The nearest later value that is not null."""
 
     def within_block(self, series: Series) -> str:
-        return f"lead({self.value}) IGNORE NULLS {series.over()}"
+        return f"last({self.value}, true) {series.over(_BEFORE, backwards=True)}"
 
     def block_total(self, series: Series) -> str:
         return f"min_by({self.value}, IF({self.value} IS NULL, NULL, {POSITION}))"
@@ -255,11 +255,13 @@ def add_windows(series: Series, columns: Mapping[str, WindowFunction]) -> Series
     nearby = {name: shift.sql(series) for name, shift in shifts.items()}
     nearby |= {name: function.sql(series, helpers[function.value]) for name, function in trailing.items()}
     if series.is_split:
-        own_rows = derive(rows, nearby).where(f"{BLOCK} = {series.own_block}")
-        resumed = {name: scan.resumed(series, quoted(_carry_of(name))) for name, scan in scans.items()}
-        rows = derive(own_rows, resumed)
+        rows, nearby = derive(rows, nearby).where(f"{BLOCK} = {series.own_block}"), {}
+        scanned = {name: scan.resumed(series, quoted(_carry_of(name))) for name, scan in scans.items()}
     else:
-        rows = derive(rows, nearby | {name: scan.within_block(series) for name, scan in scans.items()})
+        scanned = {name: scan.within_block(series) for name, scan in scans.items()}
+    # Scans that read backwards come first, which leaves the rows in the order that the next window wants.
+    backwards = {name: scanned.pop(name) for name, scan in scans.items() if isinstance(scan, Later)}
+    rows = derive(derive(rows, backwards), nearby | scanned)
     return replace(series, rows=rows.drop(*scratch), is_stored=False)
 
 

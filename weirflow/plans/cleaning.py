@@ -13,6 +13,16 @@ from weirflow.plans.inputs import PLANT, cleaned_legacy_series, cleaned_series,
 from weirflow.schemas import LEGACY_MEASUREMENTS, MEASUREMENTS
 from weirflow.sources.tables import read_table
 
+__all__ = [
+    "dedupe_timestamps",
+    "clip_iqr",
+    "fill_gaps",
+    "clean_series",
+    "legacy_clean_series",
+    "infer_interval",
+    "resample_records",
+]
+
 
 def dedupe_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sensor record per plant and valid instant: the first to arrive, with non-finite values as null."""

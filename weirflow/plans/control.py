@@ -23,6 +23,19 @@ from weirflow.sources.requests import TagRequest, select_range
 from weirflow.sources.stores import output_folder
 from weirflow.sources.tables import read_table
 
+__all__ = [
+    "score_formal_shadow",
+    "mpc_optimize",
+    "mpc_optimize_horizon",
+    "control_step",
+    "control_from_sensor_query",
+    "control_replay",
+    "proportional_replay",
+    "shadow_what_if",
+    "control_log_append",
+    "performance_log_append",
+]
+
 _CHOICE = ("seq", *INSTANCE, "n_valid", "candidate_no", "proposal", "predicted_cv", "cost")
 
 

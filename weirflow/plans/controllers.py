@@ -13,6 +13,20 @@ from weirflow.schemas import MEASUREMENTS
 from weirflow.sources.stores import VersionedTable, output_folder
 from weirflow.sources.tables import read_table
 
+__all__ = [
+    "effective_configs",
+    "model_routing",
+    "controller_status",
+    "config_upsert",
+    "config_patch_merge",
+    "promote_shadow",
+    "normalize_snapshots",
+    "wide_to_snapshots",
+    "validate_latest_snapshot",
+    "current_cv",
+    "control_features",
+]
+
 
 def _all_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "controller_configs")

@@ -16,6 +16,15 @@ from weirflow.plans.inputs import PLANT, cleaned_legacy_series, cleaned_series,
 from weirflow.schemas import LEGACY_MEASUREMENTS, MEASUREMENTS
 from weirflow.sources.datasets import numeric_cells
 
+__all__ = [
+    "lag_diff_features",
+    "rolling_features",
+    "ewma_features",
+    "adaptive_features",
+    "legacy_features",
+    "dataset_features",
+]
+
 
 def _some_features(
     spark: SparkSession, data_dir: str, roles: Sequence[str], kinds: Sequence[str], interval_seconds: float

@@ -11,6 +11,15 @@ from weirflow.schemas import HISTORIAN_TAGS
 from weirflow.sources.stores import VersionedTable, output_folder
 from weirflow.sources.tables import read_table
 
+__all__ = [
+    "historian_buckets",
+    "pivot_tags",
+    "align_tags_filled",
+    "historian_wide_table",
+    "historian_query",
+    "approx_clip_bounds",
+]
+
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "historian_points")

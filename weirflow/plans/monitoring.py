@@ -14,6 +14,16 @@ from weirflow.functions.times import utc_date
 from weirflow.operators import metrics
 from weirflow.sources.tables import read_table
 
+__all__ = [
+    "performance_stats",
+    "regression_metrics",
+    "recent_control_records",
+    "control_history",
+    "health_levels",
+    "auto_switch_decision",
+    "retrain_trigger",
+]
+
 # The time that the error summary looks back from unless it is given another.
 REPORT_TIME = datetime(2025, 3, 13, tzinfo=UTC)
 

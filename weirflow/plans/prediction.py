@@ -12,6 +12,8 @@ from weirflow.schemas import MEASUREMENTS
 from weirflow.sources.payloads import parse_messages
 from weirflow.sources.tables import read_table
 
+__all__ = ["bundle_metrics", "predict_messages", "predict_latest", "bundle_backtest"]
+
 
 def bundle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model catalogue: one RMSE, MAE and R2 for every stored bundle."""

@@ -26,6 +26,9 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.windowExec.buffer.in.memory.threshold": str(2 * DEFAULTS[BLOCK_ROWS]),
+    # Wide tables generate much code. Keep it between jobs, and keep methods short enough to be compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
