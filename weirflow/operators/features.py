@@ -90,7 +90,10 @@ def add_features(
 
 
 def is_complete(measurements: Sequence[str], recipe: Sequence[Feature], interval_min: float | str) -> str:
-    """Whether a row of a cleaned series has every measurement and will have every feature."""
+    """Whether a row of a cleaned series has every measurement and every feature, built yet or not.
+
+    Prefer it to ``dropna``: one condition over dozens of computed columns takes the optimizer exponential time.
+    """
     conditions = [f"{quoted(name)} IS NOT NULL" for name in measurements]
     conditions += [_has_value(feature, interval_min) for feature in recipe]
     return " AND ".join(dict.fromkeys(conditions))

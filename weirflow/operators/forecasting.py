@@ -16,6 +16,7 @@ from weirflow.operators.features import (
     Label,
     add_features,
     add_features_and_labels,
+    is_complete,
     pack_features,
 )
 from weirflow.operators.recipes import Feature, adaptive_recipe
@@ -50,6 +51,10 @@ class ForecastSpec:
         targets = resolve_targets(self.measurements, self.targets)
         return [Label.steps_ahead(target, self.steps_ahead) for target in targets]
 
+    @property
+    def has_all_features(self) -> str:
+        return is_complete(self.measurements, self.recipe, self.interval_seconds / 60)
+
     def add_features(self, cleaned: Series) -> Series:
         return add_features(cleaned, self.recipe, self.interval_seconds / 60)
 
