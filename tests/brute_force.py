@@ -90,7 +90,9 @@ def role_features(cleaned: dict[str, Values], interval_min: float) -> dict[str,
     air = [values for name, values in cleaned.items() if "aeration" in name.lower() or "blower" in name.lower()]
     if air:
         built["mv_total"] = [float(sum(_known(row))) for row in zip(*air)]
-        built |= {f"aeration_sum_{h}h": feature(built["mv_total"], "sum", round(h * 60 / interval_min)) for h in (8, 24)}
+        built |= {
+            f"aeration_sum_{h}h": feature(built["mv_total"], "sum", round(h * 60 / interval_min)) for h in (8, 24)
+        }
     sources = cleaned | ({"mv_total": built["mv_total"]} if air else {})
     built |= {
         f"{name}{infix}{str(hours).replace('.', 'p')}h": feature(values, kind, round(hours * 60 / interval_min))

@@ -13,6 +13,7 @@ pytest.register_assert_rewrite("tests.helpers")
 def spark():
     config = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         # The inputs are tiny, so optimising compilation would cost more time than it saves.

@@ -39,7 +39,9 @@ def sensor_records(plant_sizes: list[int]) -> list[dict]:
     """Records in which each outflow follows its inflow eight rows later. All else is noise."""
     random, records = np.random.default_rng(7), []
     for plant_id, count in enumerate(plant_sizes):
-        columns = {name: np.ones(count, int) if name in RUN_FLAGS else random.normal(10, 1, count) for name in MEASUREMENTS}
+        columns = {
+            name: np.ones(count, int) if name in RUN_FLAGS else random.normal(10, 1, count) for name in MEASUREMENTS
+        }
         for pollutant in ("cod", "nh3"):
             columns[f"inflow_{pollutant}"], columns[f"outflow_{pollutant}"] = delayed_response(random, count, 8)
         for row in range(count):

@@ -80,7 +80,9 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | pd.DataFrame | Data
     """Both have the same columns and, in any order, the same rows. In a pandas frame NaN stands for null."""
     if isinstance(expected, pd.DataFrame):
         expected = pa.Table.from_pandas(expected, preserve_index=False)
-    found, wanted = _in_order(actual.toArrow()), _in_order(expected.toArrow() if isinstance(expected, DataFrame) else expected)
+    found, wanted = _in_order(actual.toArrow()), _in_order(
+        expected.toArrow() if isinstance(expected, DataFrame) else expected
+    )
     assert found.column_names == wanted.column_names
     assert found.num_rows == wanted.num_rows
     for name in found.column_names:

@@ -54,7 +54,9 @@ def test_the_first_record_of_an_instant_wins_whole(spark):
 def test_the_interval_is_the_median_gap(spark, any_block_size):
     seconds = {"even": [0, 60, 180, 480, 1080], "single": [0], "long": [*range(0, 600, 6), 9000]}
     rows = [(name, at(second)) for name, times in seconds.items() for second in times]
-    series = cleaning.with_interval(number_rows(small_table(spark, rows, "plant STRING, ts TIMESTAMP"), ["plant"], ["ts"]))
+    series = cleaning.with_interval(
+        number_rows(small_table(spark, rows, "plant STRING, ts TIMESTAMP"), ["plant"], ["ts"])
+    )
     assert rows_of(series.last_rows(), "plant", "interval_min") == [("even", 3.5), ("long", 0.1), ("single", None)]
 
 
@@ -84,7 +86,9 @@ def test_requests_cut_buckets_at_their_own_range(spark, tmp_path):
         {"seq": number, "plant_id": 1, "tag": tag, "ts": at(second), "reading": float(second % 97), "status": "ONLINE"}
         for number, (tag, second) in enumerate([*(("a", s) for s in range(0, 9000, 7)), ("b", 4000), ("a", 700)])
     ]
-    points += [{**points[3], "seq": 10**6, "reading": NAN}, {**points[4], "seq": 10**6 + 1, "status": "online"}, points[5]]
+    points += [
+        {**points[3], "seq": 10**6, "reading": NAN}, {**points[4], "seq": 10**6 + 1, "status": "online"}, points[5]
+    ]
     ranges = [(text_at(100), text_at(8000), 90), (text_at(10), text_at(20), 0), (text_at(50), text_at(40), 60)]
     ranges += [("0001-01-01 00:00:00", "9999-12-31 23:59:59", 1), (text_at(130), text_at(7000), 60)]
     unset = {"plant_id": 1, "received_at": at(0), "model_type": "", "model_name": "", "dataset_name": ""}

@@ -19,7 +19,9 @@ def test_the_proportional_rule_keeps_only_accepted_settings(spark, tmp_path):
     data_dir = write_tables(tmp_path, controller_configs=[config("a")], control_snapshots=snapshots)
     replayed = control.proportional_replay(spark, data_dir).orderBy("seq").toPandas()
     assert list(replayed.mv_value) == [50, 54, 64, 74, 58, 68, 78, 88, 98, 100]
-    assert list(replayed.control_status) == ["DEADBAND", "NORMAL", "NORMAL", "ERROR", *["NORMAL"] * 4, *["SATURATED"] * 2]
+    assert list(replayed.control_status) == [
+        "DEADBAND", "NORMAL", "NORMAL", "ERROR", *["NORMAL"] * 4, *["SATURATED"] * 2
+    ]
     assert list(replayed.health_score) == pytest.approx([1, 0.8, 0.5, 1, 0.7, *[0.5] * 5])
 
 
@@ -76,7 +78,9 @@ def odd_controllers(tmp_path):
             cv = 50.0 if 30 <= step < 55 else round(50 + 5 * np.sin(step / 9) + random.normal(0, 1), 1)
             snapshots.append(snapshot(len(snapshots), instance, cv=NAN if step % 17 == 3 else cv, x=1.0, y=2.0))
     snapshots[5]["ts"], snapshots[7]["ts"], snapshots[9]["tag_values"] = None, snapshots[6]["ts"], None
-    return write_tables(tmp_path, controller_configs=configs, model_bundles=bundles, control_snapshots=snapshots + snapshots[:9])
+    return write_tables(
+        tmp_path, controller_configs=configs, model_bundles=bundles, control_snapshots=snapshots + snapshots[:9]
+    )
 
 
 @pytest.mark.parametrize("block_rows", [1000, 20], ids=["whole", "in_blocks"])
@@ -89,7 +93,9 @@ def test_a_replay_equals_the_row_by_row_result_to_the_last_bit(spark, odd_contro
 
 def test_a_name_bound_twice_keeps_its_first_place_and_its_last_value(spark, odd_controllers):
     inputs = controllers.control_features(spark, odd_controllers)
-    assert rows_of(inputs.where("seq = 190"), "feature_no", "feature_name", "feature_value") == [(1, "load", 2), (2, "cv", 50)]
+    assert rows_of(
+        inputs.where("seq = 190"), "feature_no", "feature_name", "feature_value"
+    ) == [(1, "load", 2), (2, "cv", 50)]
     assert_same_rows(inputs, run_sql(controllers_sql.MODEL_INPUTS, odd_controllers))
 
 
@@ -138,7 +144,9 @@ def test_patches_replace_only_the_keys_they_name(spark, tmp_path):
         ("new", "{}"),
     )
     stored = config("a", controller_name="kept", health_threshold={"good_threshold": 0.8, "normal_threshold": 0.6})
-    merged = controllers.config_patch_merge(spark, write_tables(tmp_path, controller_configs=[stored], controller_commands=sent * 2))
+    merged = controllers.config_patch_merge(
+        spark, write_tables(tmp_path, controller_configs=[stored], controller_commands=sent * 2)
+    )
     columns = ("n_patches", "controller_name", "target_sp", "mv_max_change", "good_threshold", "normal_threshold")
     assert rows_of(merged, *columns) == [(1, None, None, None, None, None), (2, "kept", 1.0, None, 0.5, None)]
 
@@ -146,18 +154,27 @@ def test_patches_replace_only_the_keys_they_name(spark, tmp_path):
 def test_promoting_twice_equals_promoting_once(spark, tmp_path, folder):
     data_dir = write_tables(
         tmp_path,
-        controller_configs=[config("a", formal_model_path="f", shadow_model_path="s"), config("b", formal_model_path="f")],
+        controller_configs=[
+            config("a", formal_model_path="f", shadow_model_path="s"), config("b", formal_model_path="f")
+        ],
         model_bundles=[bundle("f", 0, {}), bundle("s", 0, {})],
         controller_commands=commands("PROMOTE", ("a", None), ("b", None)),
     )
     for _ in range(2):
-        assert rows_of(controllers.promote_shadow(spark, data_dir, out_dir=folder.path), "outcome") == [("NO_SHADOW",), ("PROMOTED",)]
+        assert rows_of(
+            controllers.promote_shadow(spark, data_dir, out_dir=folder.path), "outcome"
+        ) == [("NO_SHADOW",), ("PROMOTED",)]
         slots = rows_of(VersionedTable(folder).read(), "instance_id", "role", "model_path")
         assert slots == [("a", "FORMAL", "s"), ("a", "SHADOW", "s"), ("b", "FORMAL", "f")]
 
 
 def test_a_silent_or_failing_period_breaks_a_streak(spark, tmp_path, any_block_size):
-    rule = {"observation_period": 100, "min_valid_samples": 1, "rmse_improvement_threshold": 0.3, "consecutive_satisfy_count": 20}
+    rule = {
+        "observation_period": 100,
+        "min_valid_samples": 1,
+        "rmse_improvement_threshold": 0.3,
+        "consecutive_satisfy_count": 20,
+    }
     shadow_errors = {period: 0.71 if period == 25 else 0.7 for period in range(40) if period != 30}
     log = [
         {"id": 2 * period + number, "instance_id": "a", "ts": at(100 * period), "model_type": role, "rmse": error}
@@ -165,7 +182,9 @@ def test_a_silent_or_failing_period_breaks_a_streak(spark, tmp_path, any_block_s
         for number, (role, error) in enumerate([("FORMAL", 1.0), ("SHADOW", shadow)])
     ]
     stored = config("a", auto_switch_to_formal=True, auto_switch=rule)
-    periods = monitoring.auto_switch_decision(spark, write_tables(tmp_path, controller_configs=[stored], performance_log=log))
+    periods = monitoring.auto_switch_decision(
+        spark, write_tables(tmp_path, controller_configs=[stored], performance_log=log)
+    )
     found = periods.orderBy("period_start").toPandas()
     assert list(found.streak) == [*range(1, 26), 0, *range(1, 5), *range(1, 10)]
     assert found.promote.sum() == 6
@@ -174,8 +193,14 @@ def test_a_silent_or_failing_period_breaks_a_streak(spark, tmp_path, any_block_s
 def test_a_row_without_a_finite_metric_ends_a_run_of_breaches(spark, tmp_path, any_block_size):
     rule = {"metric_type": "RMSE", "comparator": ">", "threshold": 1.0, "consecutive_count": 25}
     errors = [2.0] * 24 + [NAN] + [2.0] * 30 + [1.0]
-    log = [{"id": -row, "instance_id": "a", "ts": at(row), "model_type": "x", "rmse": e} for row, e in enumerate(errors)]
-    stored = [config("a", auto_retrain=rule), config("silent", auto_retrain=rule), config("unusable", auto_retrain=rule | {"comparator": "="})]
+    log = [
+        {"id": -row, "instance_id": "a", "ts": at(row), "model_type": "x", "rmse": e} for row, e in enumerate(errors)
+    ]
+    stored = [
+        config("a", auto_retrain=rule),
+        config("silent", auto_retrain=rule),
+        config("unusable", auto_retrain=rule | {"comparator": "="}),
+    ]
     flags = monitoring.retrain_trigger(spark, write_tables(tmp_path, controller_configs=stored, performance_log=log))
     timed = flags.withColumn("on_time", F.col("first_trigger_ts") == at(49))
     assert rows_of(timed, "instance_id", "n_breaches", "longest_run", "triggered", "on_time") == [

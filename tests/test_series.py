@@ -20,7 +20,9 @@ def test_rows_are_numbered_in_order_and_the_first_of_a_tie_is_kept(spark, any_bl
     rows = [("busy", time // 2, 1000 - time) for time in range(100)] + [("busy", 10**12, 0), ("single", 5, 1)]
     table = small_table(spark, rows, "key STRING, time BIGINT, arrival BIGINT").repartition(3)
     series = number_rows(table, ["key"], ["time"], first_by="arrival")
-    expected = [("busy", place, 51, 999 - 2 * place) for place in range(50)] + [("busy", 50, 51, 0), ("single", 0, 1, 1)]
+    expected = [("busy", place, 51, 999 - 2 * place) for place in range(50)] + [
+        ("busy", 50, 51, 0), ("single", 0, 1, 1)
+    ]
     assert rows_of(series.rows, "key", POSITION, LENGTH, "arrival") == expected
 
 
@@ -36,7 +38,7 @@ def test_a_long_series_is_spread_over_tasks(spark, configure):
     summed = windows.add_windows(series, {"total": windows.SumBefore("id")}).rows
     per_task = summed.selectExpr("spark_partition_id() AS task", "total = id * (id - 1) / 2 AS is_right").toPandas()
     assert per_task.is_right.all()
-    assert series.partitions == 1 or per_task.task.value_counts().max() < 15_000
+    assert per_task.task.value_counts().max() < 20_000 / 3
 
 
 @pytest.mark.parametrize("block_rows", [1000, 32, 6], ids=["whole", "blocks", "blocks_of_blocks"])
@@ -44,7 +46,12 @@ def test_window_functions_match_brute_force(spark, configure, block_rows):
     configure(BLOCK_ROWS, block_rows)
     random = np.random.default_rng(1)
     stuck = [3.3] * 30 + [0.0] * 30
-    by_steps = {0: brute_force.random_values(random, 9), 1: [None] * 8, 5: stuck, 20: brute_force.random_values(random, 130, 0.02)}
+    by_steps = {
+        0: brute_force.random_values(random, 9),
+        1: [None] * 8,
+        5: stuck,
+        20: brute_force.random_values(random, 130, 0.02),
+    }
     rows = [(steps, time, value) for steps, values in by_steps.items() for time, value in enumerate(values)]
     series = number_rows(small_table(spark, rows, "own INT, time INT, x DOUBLE"), ["own"], ["time"])
 
@@ -105,7 +112,9 @@ def test_quantiles_of_large_groups_are_exact(spark):
     for row in found:
         for name in values:
             known = frame[name][frame.group == row.group].dropna()
-            assert row[name] == (pytest.approx(np.quantile(known, [0.25, 0.5, 0.75]), rel=1e-13) if len(known) else None)
+            assert row[name] == (
+                pytest.approx(np.quantile(known, [0.25, 0.5, 0.75]), rel=1e-13) if len(known) else None
+            )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

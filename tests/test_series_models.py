@@ -69,7 +69,9 @@ def test_a_bundle_trained_from_the_historian_forecasts_what_follows(spark, tmp_p
     ]
     data_dir = write_tables(tmp_path, historian_points=points, train_requests=requests)
     report = series_models.train_from_historian(spark, data_dir, out_dir=folder.path)
-    assert rows_of(report.selectExpr("*", "r2 > 0.9 AS is_good"), "request_id", "n_train", "is_good") == [(1, 280, True), (2, 0, None)]
+    assert rows_of(
+        report.selectExpr("*", "r2 > 0.9 AS is_good"), "request_id", "n_train", "is_good"
+    ) == [(1, 280, True), (2, 0, None)]
 
     (forecast,) = series_models.predict_with_request_bundles(spark, data_dir, out_dir=folder.path).collect()
     assert (forecast.model_name, forecast.family) == ("model_20250310000001", "boosted_subsampled")
@@ -100,7 +102,7 @@ def test_sets_too_large_for_a_task_are_trained_by_mllib_and_stored_alike(spark,
         for name, (family, count) in sets.items()
         for row, (noise, cause) in enumerate(random.random((count, 2)), start=1)
     ]
-    schema = "name STRING, family STRING, ts TIMESTAMP, row_no BIGINT, n_rows BIGINT, features ARRAY<DOUBLE>, label DOUBLE"
+    schema = "name STRING, family STRING, ts TIMESTAMP, row_no LONG, n_rows LONG, features ARRAY<DOUBLE>, label DOUBLE"
     examples = with_split(spark.createDataFrame(rows, schema)).cache()
     grids = {"boosted": {"depth": (3,), "rate": (0.7,)}, "forest": {"depth": (3,)}}
     trained = train_each(examples, ["name"], replace(series_models.ROUTINE, max_trees=2, grids=grids))
@@ -128,7 +130,9 @@ def basins(tmp_path):
     for name, count in sizes.items():
         mv, load = random.uniform(30, 70, count + 8), random.normal(0, 1, count + 8)
         for row in range(count):
-            snapshots.append(snapshot(len(snapshots), name, cv=30 + 0.4 * mv[row] + load[row], mv=mv[row + 8], load=load[row + 8]))
+            snapshots.append(
+                snapshot(len(snapshots), name, cv=30 + 0.4 * mv[row] + load[row], mv=mv[row + 8], load=load[row + 8])
+            )
     log = [
         {"id": number, "instance_id": name, "ts": at(0), "model_type": "FORMAL", "mae": float(name != "calm")}
         for number, name in enumerate(sizes)
@@ -138,12 +142,16 @@ def basins(tmp_path):
         controller_configs=[*stored, config("silent")],
         control_snapshots=[*snapshots, snapshot(-1, "unconfigured", cv=1)],
         performance_log=log,
-        model_bundles=[bundle("true", 30, {"cv": 0, "load": 1, "mv": 0.4}), bundle("wrong", 50, {"cv": 0, "load": 0, "mv": 0})],
+        model_bundles=[
+            bundle("true", 30, {"cv": 0, "load": 1, "mv": 0.4}), bundle("wrong", 50, {"cv": 0, "load": 0, "mv": 0})
+        ],
     )
 
 
 def test_trained_plant_models_drive_control_while_their_layout_fits(spark, basins, folder, any_block_size):
-    report = control_models.train_control_models(spark, basins, out_dir=folder.path).selectExpr("*", "r2 > 0.99 AS is_good")
+    report = control_models.train_control_models(spark, basins, out_dir=folder.path).selectExpr(
+        "*", "r2 > 0.99 AS is_good"
+    )
     assert rows_of(report, "instance_id", "n_train", "n_test", "is_good") == [
         ("accurate", 140, 30, True),
         ("calm", 70, 15, True),

@@ -32,7 +32,12 @@ def test_the_lstm_gradient_matches_finite_differences():
 
 @pytest.mark.parametrize(
     "setting",
-    [Boosting(40, 3, 0.2), Boosting(40, 3, 0.2, row_share=0.7, feature_share=0.7), Forest(20, 8), Recurrent(16, 2, 0.01, 8)],
+    [
+        Boosting(40, 3, 0.2),
+        Boosting(40, 3, 0.2, row_share=0.7, feature_share=0.7),
+        Forest(20, 8),
+        Recurrent(16, 2, 0.01, 8),
+    ],
     ids=["boosted", "subsampled", "forest", "recurrent"],
 )
 def test_every_learner_predicts_held_out_rows_also_after_being_stored(examples, setting):
@@ -61,7 +66,9 @@ def test_leaves_respect_their_minimum_size_and_importance_finds_the_signal(examp
 
 
 def test_constant_data_and_single_rows_give_a_single_leaf():
-    for x, y in [(np.ones((9, 2)), np.arange(9.0)), (np.arange(9.0)[:, None], np.full(9, 0.1)), (np.ones((1, 1)), np.ones(1))]:
+    for x, y in [
+        (np.ones((9, 2)), np.arange(9.0)), (np.arange(9.0)[:, None], np.full(9, 0.1)), (np.ones((1, 1)), np.ones(1))
+    ]:
         ensemble = list(trees.grow_trees(x, y, Boosting(3, 4, 0.1)))
         assert [len(tree.value) for tree in ensemble] == [1, 1, 1]
         assert trees.predict(ensemble, x) == pytest.approx(y.mean())
@@ -69,7 +76,9 @@ def test_constant_data_and_single_rows_give_a_single_leaf():
 
 def test_boosting_on_noise_stops_early():
     random = np.random.default_rng(12)
-    model = small_models.fit_until_stop(random.normal(size=(200, 3)), random.normal(size=200), 150, Boosting(300, 6, 0.3), 5)
+    model = small_models.fit_until_stop(
+        random.normal(size=(200, 3)), random.normal(size=200), 150, Boosting(300, 6, 0.3), 5
+    )
     assert len(model["trees"]) < 10
 
 
@@ -81,7 +90,9 @@ def test_the_stop_lies_patience_trees_after_the_first_best(errors, patience):
 
 
 def test_families_and_their_grids():
-    assert [families.resolve_family(name) for name in ("CatBoost", "lightgbm", "forest")] == ["boosted", "boosted_min_leaf", "forest"]
+    assert [
+        families.resolve_family(name) for name in ("CatBoost", "lightgbm", "forest")
+    ] == ["boosted", "boosted_min_leaf", "forest"]
     with pytest.raises(ValueError, match="Unknown model family"):
         families.resolve_family("arima")
     assert [len(Effort().settings(family)) for family in families.DEFAULT_SETTINGS] == [16, 4, 18, 4, 2]

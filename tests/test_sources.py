@@ -90,10 +90,20 @@ def test_a_parquet_copy_answers_like_the_csv_files(uploads, folder):
 def test_payloads_are_conformed_or_quarantined(spark):
     # Made-up payloads, most of them deliberately broken.
     record = {"id": "7", "timestamp": "soon", "inflow_cod": None, "inflow_nh3": "12", "outflow_cod": 3, "extra": {}}
-    bodies = [json.dumps([record, {"id": 2**40, "bio2_1_blower_is_running": 0.5}]), "[]", "[{}", "{}", "[{}, 1]", "[null]", None]
+    bodies = [
+        json.dumps([record, {"id": 2**40, "bio2_1_blower_is_running": 0.5}]),
+        "[]",
+        "[{}",
+        "{}",
+        "[{}, 1]",
+        "[null]",
+        None,
+    ]
     requests = [{"request_id": number, "plant_id": 1, "payload": body} for number, body in enumerate(bodies)]
     messages = payloads.parse_messages(table(spark, "predict_requests", requests * 2))
-    columns = ("record_no", "record_id", "ts_text", "inflow_cod", "inflow_nh3", "outflow_cod", "bio2_1_blower_is_running")
+    columns = (
+        "record_no", "record_id", "ts_text", "inflow_cod", "inflow_nh3", "outflow_cod", "bio2_1_blower_is_running"
+    )
     assert rows_of(payloads.message_records(messages), *columns) == [
         (1, None, "soon", None, None, 3.0, 0),
         (2, 2**40, None, 0.0, 0.0, 0.0, None),

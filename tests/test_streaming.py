@@ -50,7 +50,9 @@ def test_a_run_of_breaches_goes_on_across_batches_and_alerts_once(spark, deliver
     rule = {"metric_type": "R2", "comparator": "<", "threshold": 0.5, "consecutive_count": 3}
     stored = table(spark, "controller_configs", [config("a", auto_retrain=rule)])
     scores = [0, 0, 0, 0, None, 0, 0, 0]
-    log = [{"id": row, "instance_id": "a", "ts": at(-row), "model_type": "x", "r2": r2} for row, r2 in enumerate(scores)]
+    log = [
+        {"id": row, "instance_id": "a", "ts": at(-row), "model_type": "x", "r2": r2} for row, r2 in enumerate(scores)
+    ]
     for part in (log[:2], log[1:6], log[6:]):
         control.start_retrain_alerts(deliver("performance_log", part), stored, folder).awaitTermination()
     assert rows_of(control.alert_table(folder).read(), "id", "metric_type") == [(2, "r2"), (7, "r2")]
@@ -104,7 +106,9 @@ def test_each_message_is_answered_once_and_bad_ones_are_quarantined(deliver, bun
         prediction.start_answering(deliver("predict_requests", batch), bundles, folder).awaitTermination()
     answers = rows_of(prediction.answer_table(folder).read(), "request_id", "outflow_cod", "outflow_nh3")
     assert answers == [(1, 15.0, None), (2, 19.0, None)]
-    assert rows_of(prediction.quarantine_table(folder).read(), "request_id", "reason") == [(4, "NO_MODEL"), (5, "UNREADABLE")]
+    assert rows_of(
+        prediction.quarantine_table(folder).read(), "request_id", "reason"
+    ) == [(4, "NO_MODEL"), (5, "UNREADABLE")]
 
 
 def test_an_older_or_unanswered_message_does_not_replace_the_latest_forecast(deliver, bundles, folder):
@@ -118,7 +122,9 @@ def test_polling_goes_on_after_a_failed_poll_and_catches_up(deliver, bundles, fo
     def record(number, plant_id, second, value):
         return {"id": number, "plant_id": plant_id, "ts_text": text_at(second), "inflow_cod": value}
 
-    first = [record(5, 1, 0, 900.0), record(6, 1, 1, 1.0), record(7, 1, 2, 2.0), record(9, 1, 3, 9.0), record(8, 1, 3, 3.0)]
+    first = [
+        record(5, 1, 0, 900.0), record(6, 1, 1, 1.0), record(7, 1, 2, 2.0), record(9, 1, 3, 9.0), record(8, 1, 3, 3.0)
+    ]
     with monkeypatch.context() as patch:
         patch.setattr(prediction, "forecast_histories", fail)
         polling = prediction.start_polling(deliver("sensor_records", first), bundles, folder, 1, history_rows=3)

@@ -37,7 +37,9 @@ def slot_rows(slots: DataFrame) -> DataFrame:
 
 def promote(slots: DataFrame, is_asked: str) -> DataFrame:
     """Copy the shadow slot over the formal one where asked, and report the ``outcome``. The shadow stays."""
-    outcome = f"CASE WHEN NOT ({is_asked}) THEN 'NOT_ASKED' WHEN shadow_path IS NULL THEN 'NO_SHADOW' ELSE 'PROMOTED' END"
+    outcome = f"""CASE WHEN NOT ({is_asked}) THEN 'NOT_ASKED'
+                       WHEN shadow_path IS NULL THEN 'NO_SHADOW'
+                       ELSE 'PROMOTED' END"""
     return derive(derive(slots, outcome=outcome), formal_path="IF(outcome = 'PROMOTED', shadow_path, formal_path)")
 
 
@@ -77,9 +79,8 @@ def switch_decisions(performance_log: DataFrame, rules: DataFrame) -> DataFrame:
 def retrain_rules(configs: DataFrame) -> DataFrame:
     """The fields of ``auto_retrain`` for the instances where they make sense."""
     rules = derive(configs.select(*INSTANCE, "auto_retrain.*"), metric_type="lower(metric_type)")
-    return rules.where(
-        f"metric_type IN {METRICS} AND comparator IN {COMPARATORS} AND {is_finite('threshold')} AND consecutive_count >= 1"
-    )
+    is_known = f"metric_type IN {METRICS} AND comparator IN {COMPARATORS}"
+    return rules.where(f"{is_known} AND {is_finite('threshold')} AND consecutive_count >= 1")
 
 
 def breach_runs(ruled: DataFrame, order: Sequence[str], open_run: str = "0") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,13 +72,16 @@ class DecisionLog:
         return self._table.read()
 
     def import_rows(self, earlier: DataFrame) -> None:
-        """Take over the rows of an existing log."""
+        """Take over the rows of an existing log, before anything is appended."""
         self._table.append_once(derive(earlier, seq="bigint(NULL)"), "id")
 
+    @cached_property
+    def _first_id(self) -> int:
+        return self.read().where("seq IS NULL").selectExpr("nvl(max(id) + 1, 0)").first()[0]
+
     def append(self, decisions: DataFrame) -> None:
         """Log decisions. Their ids follow the imported ones, in the order in which the snapshots arrived."""
-        (first_id,) = self.read().where("seq IS NULL").selectExpr("nvl(max(id) + 1, 0)").first()
-        rows = derive(_ROWS_OF_LOG[self.name](decisions), id=f"try_add(seq, {first_id})")
+        rows = derive(_ROWS_OF_LOG[self.name](decisions), id=f"try_add(seq, {self._first_id})")
         self._table.append_once(rows, "seq")
 
 

@@ -10,20 +10,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from weirflow.control.bindings import with_cv, with_inputs
 from weirflow.control.configs import INSTANCE, ROLES
 from weirflow.control.optimizer import linear_predictions
 from weirflow.functions.control import N_CANDIDATES
 from weirflow.functions.expressions import derive, summarize
-from weirflow.models.fleet import TRAIN, describe_splits
+from weirflow.models.fleet import describe_splits
 from weirflow.models.small_models import apply_stored
 from weirflow.operators.features import DEFAULT_STEPS_AHEAD
 from weirflow.operators.joins import lookup_join
 from weirflow.operators.metrics import METRICS, regression_metrics
 from weirflow.operators.series import BLOCK, Series, number_rows
-from weirflow.operators.splits import COUNT_USABLE, HAS_EVERY_SPLIT, N_BEFORE_TEST, USABLE, with_row_numbers
+from weirflow.operators.splits import (
+    COUNT_USABLE,
+    HAS_EVERY_SPLIT,
+    N_BEFORE_TEST,
+    TEST,
+    TRAIN,
+    USABLE,
+    with_row_numbers,
+)
 from weirflow.operators.windows import Lead, add_windows
 from weirflow.workspace import checkpoint
 
@@ -87,19 +94,22 @@ def fit_linear(examples: DataFrame) -> DataFrame:
         scales="sort_array(collect_list(IF(i = j, struct(i, mean, sqrt(covariance) AS deviation), NULL)))",
     )
     solved = matrices.withColumn("weights", F.arrow_udf(_ridge_weights, "array<double>")("covariances", "count"))
-    terms = "transform(weights, (weight, i) -> struct(scales[i].mean AS center, scales[i].deviation AS spread, weight AS weight))"
+    term = "struct(scales[i].mean AS center, scales[i].deviation AS spread, weight AS weight)"
+    terms = f"transform(weights, (weight, i) -> {term})"
     return solved.selectExpr(*INSTANCE, f"struct(element_at(scales, -1).mean AS intercept, {terms} AS terms) AS model")
 
 
 def train_linear(examples: DataFrame) -> DataFrame:
     """Per instance with usable snapshots: split sizes and baseline, and its linear ``model`` with test metrics."""
     models = checkpoint(fit_linear(examples))
-    tested = predicted_for_setting(lookup_join(examples.where("split = 'test'"), models, INSTANCE), "model")
+    tested = predicted_for_setting(lookup_join(examples.where(TEST), models, INSTANCE), "model")
     scored = models.join(regression_metrics(tested, INSTANCE, "prediction", "label").drop("n_rows"), "instance_id")
     return describe_splits(examples, INSTANCE, "label").join(scored, "instance_id", "left")
 
 
-def as_bundles(trained: DataFrame, configs: DataFrame, prefix: str, steps_ahead: int = DEFAULT_STEPS_AHEAD) -> DataFrame:
+def as_bundles(
+    trained: DataFrame, configs: DataFrame, prefix: str, steps_ahead: int = DEFAULT_STEPS_AHEAD
+) -> DataFrame:
     """Linear plant models as rows for the table of bundles, each with its ``instance_id``.
 
     The terms are named after the instance's bindings, which records the layout that the model expects.
@@ -142,28 +152,21 @@ def compare_slots(examples: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def with_tree_predictions(series: Series, predictors: DataFrame) -> DataFrame:
-    """The rows of the instances that have a ``predictor``, with its ``predictions`` for their ``candidates``.
+    """Add the ``predictions`` of each instance's ``predictor`` for a snapshot's ``candidates``.
 
-    A model travels once to each block of its instance, not once per row. A snapshot that lacks an input has none.
+    A model travels once to each block of its instance, not once per row. A snapshot that lacks an input gets none.
     """
-    blocked = derive(series.rows, {BLOCK: series.own_block}, _inputs="IF(is_fully_bound, inputs.feature_value, NULL)")
-    rows = blocked.drop("inputs", "features", "feature_bindings")
     block_keys = [*series.keys, BLOCK]
-    per_block = checkpoint(rows.select(*block_keys).distinct().join(predictors, list(series.keys)))
+    bound = series.rows.where("is_fully_bound").selectExpr(
+        *series.keys, f"{series.own_block} AS {BLOCK}", "seq", "inputs.feature_value AS inputs", "candidates"
+    )
+    per_block = checkpoint(bound.select(*block_keys).distinct().join(predictors, list(series.keys)))
 
     def predict(block: pa.Table, models: pa.Table) -> pa.Table:
-        block = block if len(models) else block.slice(0, 0)
-        is_bound = block["_inputs"].is_valid().to_numpy()
-        predicted = np.empty(0)
-        if is_bound.any():
-            bound = block.filter(is_bound)
-            inputs = pc.list_flatten(bound["_inputs"]).to_numpy().reshape(len(bound), -1)
-            x = np.column_stack([inputs.repeat(N_CANDIDATES, axis=0), pc.list_flatten(bound["candidates"]).to_numpy()])
-            predicted = apply_stored(models["predictor"][0].as_py(), x)
-        offsets = pa.array(np.append(0, is_bound.cumsum()) * N_CANDIDATES, pa.int32())
-        lists = pa.ListArray.from_arrays(offsets, pa.array(predicted), mask=pa.array(~is_bound, pa.bool_()))
-        return block.append_column("predictions", lists)
-
-    schema = StructType([*rows.schema, *StructType.fromDDL("predictions ARRAY<DOUBLE>")])
-    predicted = rows.groupBy(*block_keys).cogroup(per_block.groupBy(*block_keys)).applyInArrow(predict, schema)
-    return series.with_rows(predicted).drop(BLOCK, "_inputs").to_frame()
+        inputs = pc.list_flatten(block["inputs"]).to_numpy().reshape(len(block), -1)
+        x = np.column_stack([inputs.repeat(N_CANDIDATES, axis=0), pc.list_flatten(block["candidates"]).to_numpy()])
+        predicted = apply_stored(models["predictor"][0].as_py(), x)
+        return pa.table({"seq": block["seq"], "predictions": list(predicted.reshape(-1, N_CANDIDATES))})
+
+    paired = bound.groupBy(*block_keys).cogroup(per_block.groupBy(*block_keys))
+    return series.to_frame().join(paired.applyInArrow(predict, "seq BIGINT, predictions ARRAY<DOUBLE>"), "seq", "left")

@@ -108,7 +108,9 @@ def shuffled_batches(examples: Batch, size: int, random: np.random.Generator) ->
         yield sequences[order[start : start + size]], labels[order[start : start + size]]
 
 
-def descend(weights: np.ndarray, batches: Iterable[Batch], setting: Recurrent, random: np.random.Generator) -> np.ndarray:
+def descend(
+    weights: np.ndarray, batches: Iterable[Batch], setting: Recurrent, random: np.random.Generator
+) -> np.ndarray:
     """The weights after one step of Adam for each batch."""
     weights, mean, variance = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
     for step, batch in enumerate(batches, start=1):

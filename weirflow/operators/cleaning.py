@@ -70,8 +70,8 @@ def clip_sigma(series: Series, columns: Sequence[str], width: float = SIGMA_WIDT
         mean, deviation = f"_mean{number}", f"_deviation{number}"
         statistics |= {mean: f"avg({quoted(name)})", deviation: f"stddev_samp({quoted(name)})"}
         ranges.append(f"struct({mean} AS mean, {double(width)} * {deviation} AS reach)")
-    within = clip("value", "usual.mean - usual.reach", "usual.mean + usual.reach")
-    clipped = f"zip_with({array(map(quoted, columns))}, {array(ranges)}, (value, usual) -> IF(usual.reach > 0, {within}, value))"
+    within = f"IF(usual.reach > 0, {clip('value', 'usual.mean - usual.reach', 'usual.mean + usual.reach')}, value)"
+    clipped = f"zip_with({array(map(quoted, columns))}, {array(ranges)}, (value, usual) -> {within})"
     return _replace_columns(with_statistics(series, statistics), columns, clipped).drop(*statistics)
 
 

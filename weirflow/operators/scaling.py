@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.functions.expressions import derive, double, quoted
 from weirflow.operators.quantiles import exact_quantiles
+from weirflow.operators.splits import TRAIN
 from weirflow.sources.tables import small_table
 
 
+def spread_of(q1: float, q3: float) -> float:
+    """The interquartile range; 1 if it is zero, or only the noise in the last digits of a stuck sensor's features."""
+    return 1.0 if math.isclose(q1, q3, rel_tol=1e-12) else q3 - q1
+
+
 @dataclass(frozen=True)
 class RobustScaler:
     """The exact median and interquartile range of each feature.
@@ -28,11 +35,11 @@ class RobustScaler:
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> RobustScaler | None:
         """Measure the rows whose ``split`` is ``train``; None if there are none."""
         values = {name: quoted(name) for name in features}
-        found = exact_quantiles(rows.where("split = 'train'"), ["split"], values, (0.25, 0.5, 0.75)).first()
+        found = exact_quantiles(rows.where(TRAIN), ["split"], values, (0.25, 0.5, 0.75)).first()
         if found is None:
             return None
         lower, centers, upper = zip(*(found[name] for name in features))
-        return cls(list(features), list(centers), [(q3 - q1) or 1.0 for q1, q3 in zip(lower, upper)])
+        return cls(list(features), list(centers), list(map(spread_of, lower, upper)))
 
     @classmethod
     def identity(cls, features: Sequence[str]) -> RobustScaler:

@@ -16,6 +16,7 @@ from weirflow.operators.windows import SumAfter, SumBefore, Trail, add_windows
 TRAIN_SHARE = 0.7
 VALIDATION_SHARE = 0.15
 SPLITS = ("train", "validation", "test")
+TRAIN, VALIDATION, TEST = (f"split = '{split}'" for split in SPLITS)
 N_FOLDS = 3
 
 # A sequence covers a fifth of its split's rows, within these bounds.

@@ -67,7 +67,11 @@ def score_formal_shadow(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = optimizer.with_candidates(lookup_join(_snapshots(spark, data_dir), slots, INSTANCE))
     scored = derive(rows, {role: optimizer.linear_predictions(f"{role}_model") for role in configs.ROLES})
     return scored.selectExpr("*", "posexplode_outer(candidates) AS (candidate_no, candidate_mv)").selectExpr(
-        "seq", "candidate_no", *INSTANCE, "candidate_mv", *(f"{role}[candidate_no] AS {role}_cv" for role in configs.ROLES)
+        "seq",
+        "candidate_no",
+        *INSTANCE,
+        "candidate_mv",
+        *(f"{role}[candidate_no] AS {role}_cv" for role in configs.ROLES),
     )
 
 

@@ -38,7 +38,8 @@ def _with_options(rows: str) -> str:
 def _cheapest(last: str, path: str = "[option.y]") -> str:
     tracking = f"list_sum([(step - target_sp) * (step - target_sp) FOR step IN {path}])"
     cost = f"{tracking} + 0.1::DOUBLE * ((option.mv - {last}) * (option.mv - {last}))"
-    return f"list_sort([{{'cost': {cost}, 'no': option.no, 'mv': option.mv, 'y': {path}[-1]}} FOR option IN options])[1]"
+    costed = f"{{'cost': {cost}, 'no': option.no, 'mv': option.mv, 'y': {path}[-1]}}"
+    return f"list_sort([{costed} FOR option IN options])[1]"
 
 
 def _choices(path: str, is_possible: str) -> str:
@@ -64,8 +65,9 @@ def _decided(rows: str) -> str:
 
     return f"""
         SELECT * EXCLUDE (best),
-               CASE WHEN in_deadband OR slot = 'SIMPLIFIED' THEN cv ELSE coalesce(best.y, target_sp) END AS predicted_cv,
-               if(slot = 'SIMPLIFIED', last_mv + {limited("2 * (target_sp - cv)")}, coalesce(best.mv, last_mv)) AS proposal,
+               if(in_deadband OR slot = 'SIMPLIFIED', cv, coalesce(best.y, target_sp)) AS predicted_cv,
+               if(slot = 'SIMPLIFIED', last_mv + {limited("2 * (target_sp - cv)")}, coalesce(best.mv, last_mv))
+                   AS proposal,
                if(in_deadband, last_mv,
                   last_mv + {limited("least(greatest(proposal, mv_physical_lower), mv_physical_upper) - last_mv")})
                    AS mv_value,
@@ -144,7 +146,8 @@ DECISIONS_ON_ARRIVAL = f"SELECT seq, instance_id, ts, last_mv, {_DECISION} FROM
 
 APPENDED_CONTROL_ROWS = f"""
     SELECT seq, instance_id, controller_name, ts, mv_value, target_sp AS cv_target, cv AS cv_actual, predicted_cv,
-           control_status, health_score, model_used, mpc_enabled, prediction_horizon, control_horizon, ts AS predict_time
+           control_status, health_score, model_used, mpc_enabled, prediction_horizon, control_horizon,
+           ts AS predict_time
     FROM ({_ON_ARRIVAL}) WHERE {_ACCEPTED} AND mpc_enabled"""
 
 APPENDED_PERFORMANCE_ROWS = f"""

@@ -74,7 +74,9 @@ def config_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
     VersionedTable(out / "quarantine").write(commands.unreadable_commands(sent, "SAVE"))
     initial = commands.as_store(read_table(spark, data_dir, "controller_configs"))
     store = VersionedTable(out / "configs").upsert(commands.saved_configs(sent), INSTANCE, initial)
-    return store.select(*INSTANCE, "command_id", "controller_name", "target_sp", "created_at", "updated_at", "is_active")
+    return store.select(
+        *INSTANCE, "command_id", "controller_name", "target_sp", "created_at", "updated_at", "is_active"
+    )
 
 
 def config_patch_merge(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,15 @@
 """What the jobs on configs, model slots and snapshots return, in DuckDB SQL."""
 
-from weirflow.plans.inputs_sql import JSON_BOOLEAN, JSON_NUMBER, JSON_STRING, each, finite, json_field, json_of_type, utc
+from weirflow.plans.inputs_sql import (
+    JSON_BOOLEAN,
+    JSON_NUMBER,
+    JSON_STRING,
+    each,
+    finite,
+    json_field,
+    json_of_type,
+    utc,
+)
 from weirflow.schemas import MEASUREMENTS
 
 
@@ -34,7 +43,7 @@ ROUTED_INSTANCES = f"""
            formal.model AS formal_model, shadow.model AS shadow_model,
            if(use_shadow_model, shadow_path, formal_path) AS routed_path,
            if(use_shadow_model, shadow_model, formal_model) AS routed_model,
-           CASE WHEN routed_path IS NULL THEN 'SIMPLIFIED' WHEN use_shadow_model THEN 'SHADOW' ELSE 'FORMAL' END AS slot,
+           if(routed_path IS NULL, 'SIMPLIFIED', if(use_shadow_model, 'SHADOW', 'FORMAL')) AS slot,
            coalesce(mv, target_sp) AS logged_mv, least(coalesce(n, 0), 1000)::INTEGER AS history_count
     FROM ({INSTANCES}) instances LEFT JOIN logged USING (instance_id)
     LEFT JOIN loadable formal ON formal.model_path = formal_model_path
@@ -51,7 +60,7 @@ CONTROLLER_STATUS = f"""
 
 PROMOTIONS = f"""
     SELECT instance_id, coalesce(n, 0) AS n_commands,
-           CASE WHEN n IS NULL THEN 'NOT_ASKED' WHEN shadow_path IS NULL THEN 'NO_SHADOW' ELSE 'PROMOTED' END AS outcome,
+           if(n IS NULL, 'NOT_ASKED', if(shadow_path IS NULL, 'NO_SHADOW', 'PROMOTED')) AS outcome,
            if(outcome = 'PROMOTED', shadow_path, formal_path) AS formal_path, shadow_path
     FROM ({ROUTED_INSTANCES})
     LEFT JOIN (SELECT instance_id, count(DISTINCT command_id) AS n FROM controller_commands
@@ -77,7 +86,8 @@ SAVED_CONFIGS = f"""
 
 def _patched(column: str, key: str, json_type: tuple[str, str], inner: str = "") -> str:
     last_patch = f"[patch FOR patch IN patches IF json_exists(patch, '$.{key}')][-1]"
-    return f"if({last_patch} IS NULL, {column}, {json_field(f'({last_patch})', f'$.{key}{inner}', *json_type)}) AS {column}"
+    patched = json_field(f"({last_patch})", f"$.{key}{inner}", *json_type)
+    return f"if({last_patch} IS NULL, {column}, {patched}) AS {column}"
 
 
 PATCHED_CONFIGS = f"""
@@ -106,7 +116,8 @@ _AS_LISTS = "[entry.key FOR entry IN entries] AS tags, [entry.value FOR entry IN
 NORMALIZED_SNAPSHOTS = f"SELECT seq, instance_id, ts, ts_defaulted, {_AS_LISTS} FROM ({SNAPSHOTS})"
 
 MEASURED_ENTRIES = f"""
-    list_sort([entry FOR entry IN [{each("{'key': '$', 'value': $::DOUBLE}", MEASUREMENTS)}] IF isfinite(entry.value)])"""
+    list_sort([entry FOR entry IN [{each("{'key': '$', 'value': $::DOUBLE}", MEASUREMENTS)}]
+               IF isfinite(entry.value)])"""
 
 RECORD_SNAPSHOTS = f"""
     SELECT id, plant_id, ts_text, {_AS_LISTS} FROM (SELECT *, {MEASURED_ENTRIES} AS entries FROM sensor_records)"""

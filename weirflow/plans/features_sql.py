@@ -25,7 +25,9 @@ def legacy_steps(hours: float) -> str:
 
 def _named(pattern: str, formula: str, x: str, horizons: Iterable[float], legacy: bool = False) -> dict[str, str]:
     return {
-        pattern.format(str(hours).replace(".", "p")): formula.format(x=x, s=legacy_steps(hours) if legacy else int(12 * hours))
+        pattern.format(str(hours).replace(".", "p")): formula.format(
+            x=x, s=legacy_steps(hours) if legacy else int(12 * hours)
+        )
         for hours in horizons
     }
 
@@ -75,7 +77,9 @@ def with_features(cleaned: str, columns: Sequence[str]) -> str:
 def packed(columns: Sequence[str]) -> str:
     """The select list of the measurements and their features in the published layout."""
     groups = feature_groups(columns).items()
-    return ", ".join([*columns, *(f"[{each('$', group)}] AS {name}" if len(group) > 1 else name for name, group in groups)])
+    return ", ".join(
+        [*columns, *(f"[{each('$', group)}] AS {name}" if len(group) > 1 else name for name, group in groups)]
+    )
 
 
 FLAT_FEATURES = with_features(CLEANED_RECORDS, MEASUREMENTS)

@@ -35,7 +35,8 @@ def finite(value: str) -> str:
 
 def json_field(document: str, path: str, types: str, sql_type: str) -> str:
     """A member of a JSON document if it has one of the given JSON types."""
-    return f"CASE WHEN json_type({document}, '{path}') IN ({types}) THEN try_cast({document} ->> '{path}' AS {sql_type}) END"
+    member = f"try_cast({document} ->> '{path}' AS {sql_type})"
+    return f"CASE WHEN json_type({document}, '{path}') IN ({types}) THEN {member} END"
 
 
 JSON_NUMBER = ("'DOUBLE', 'BIGINT', 'UBIGINT'", "DOUBLE")
@@ -77,7 +78,8 @@ def interpolated(rows: str, keys: str, columns: Sequence[str]) -> str:
         SELECT {keys}, ts, {each(filled, columns)}
         FROM (SELECT *, {each(neighbours, columns)}
               FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY ts) AS n FROM ({rows}))
-              WINDOW forward AS (PARTITION BY {keys} ORDER BY ts), backward AS (PARTITION BY {keys} ORDER BY ts DESC))"""
+              WINDOW forward AS (PARTITION BY {keys} ORDER BY ts),
+                     backward AS (PARTITION BY {keys} ORDER BY ts DESC))"""
 
 
 def carried(rows: str, keys: str, columns: Sequence[str]) -> str:

@@ -76,7 +76,8 @@ SWITCH_DECISIONS = f"""
     FROM islands"""
 
 _RETRAIN_RULES = """
-    SELECT * REPLACE (lower(metric_type) AS metric_type) FROM (SELECT instance_id, auto_retrain.* FROM controller_configs)
+    SELECT * REPLACE (lower(metric_type) AS metric_type)
+    FROM (SELECT instance_id, auto_retrain.* FROM controller_configs)
     WHERE lower(metric_type) IN ('rmse', 'mae', 'r2') AND comparator IN ('>', '>=', '<', '<=')
       AND isfinite(threshold) AND consecutive_count >= 1"""
 
@@ -95,8 +96,8 @@ def breach_runs(order: str) -> str:
 
 
 RETRAIN_FLAGS = f"""
-    SELECT instance_id, count(id) AS n_rows, count(*) FILTER (breach) AS n_breaches, coalesce(max(run), 0) AS longest_run,
-           longest_run >= rules.consecutive_count AS triggered,
+    SELECT instance_id, count(id) AS n_rows, count(*) FILTER (breach) AS n_breaches,
+           coalesce(max(run), 0) AS longest_run, longest_run >= rules.consecutive_count AS triggered,
            {utc("min(ts) FILTER (run = rules.consecutive_count)")} AS first_trigger_ts
     FROM ({_RETRAIN_RULES}) rules LEFT JOIN ({breach_runs("ts, id")}) USING (instance_id)
     GROUP BY instance_id, rules.consecutive_count"""

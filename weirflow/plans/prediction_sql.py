@@ -4,7 +4,16 @@ from collections.abc import Sequence
 
 from weirflow.plans.features_sql import BUILT_FEATURES, FLAT_FEATURES
 from weirflow.plans.ingest_sql import PAYLOAD_RECORDS
-from weirflow.plans.inputs_sql import clipped, each, error_measures, finite, first_per_time, interpolated, utc, valid_time
+from weirflow.plans.inputs_sql import (
+    clipped,
+    each,
+    error_measures,
+    finite,
+    first_per_time,
+    interpolated,
+    utc,
+    valid_time,
+)
 from weirflow.schemas import MEASUREMENTS, MESSAGE_TARGETS
 
 _MEAN_METRIC = """
@@ -16,7 +25,8 @@ BUNDLE_CATALOGUE = f"""
            if(n_scored > 0, 'STORED', 'GIVEN') AS origin, {each(_MEAN_METRIC, ("rmse", "mae", "r2"))}
     FROM (SELECT *, [model.metrics FOR model IN targets IF model.metrics IS NOT NULL] AS scored FROM model_bundles)"""
 
-_MODELS = "SELECT model_path, plant_id, predict_steps, unnest(targets, max_depth := 2) FROM model_bundles WHERE is_complete"
+_MODELS = """
+    SELECT model_path, plant_id, predict_steps, unnest(targets, max_depth := 2) FROM model_bundles WHERE is_complete"""
 
 
 def _value_named(name: str, columns: Sequence[str]) -> str:
@@ -24,7 +34,8 @@ def _value_named(name: str, columns: Sequence[str]) -> str:
 
 
 def _prediction(columns: Sequence[str]) -> str:
-    term = f"term.weight * ({_value_named('term.feature', columns)} - term.center) / if(term.spread = 0, 1, term.spread)"
+    value = _value_named("term.feature", columns)
+    term = f"term.weight * ({value} - term.center) / if(term.spread = 0, 1, term.spread)"
     return f"intercept + list_reduce([{term} FOR term IN terms], lambda total, part: total + part, 0::DOUBLE)"
 
 

@@ -29,6 +29,7 @@ RECOMMENDED_CONFIG = {
     # Wide tables generate much code. Keep it between jobs, and keep methods short enough to be compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

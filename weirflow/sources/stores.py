@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from weirflow.functions.expressions import derive
 from weirflow.functions.times import utc_date
 from weirflow.sources.folders import Folder
+from weirflow.sources.tables import small_table
 from weirflow.workspace import checkpoint, new_folder
 
 
@@ -65,15 +65,15 @@ class DatedLog:
 
     def read(self) -> DataFrame:
         self.folder.create()
-        return self.folder.spark.read.schema(f"{self.schema}, log_date DATE").parquet(self.folder.path)
-
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*StructType.fromDDL(self.schema).names)
+        return self._reader().parquet(self.folder.path)
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
-        """Only the partitions from the first to the last date of ``rows``."""
-        first, last = rows.selectExpr(utc_date("min(ts)"), utc_date("max(ts)")).first()
-        return self.read().where(F.col("log_date").between(first, last))
+        """Only the partitions for the dates of ``rows``. The others are not even listed."""
+        wanted = {name for (name,) in rows.selectExpr(f"'log_date=' || {utc_date('ts')}").distinct().collect()}
+        paths = [(self.folder / name).path for name in sorted(wanted.intersection(self.folder.names()))]
+        if not paths:
+            return small_table(self.folder.spark, [], f"{self.schema}, log_date DATE")
+        return self._reader().option("basePath", self.folder.path).parquet(*paths)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Rebalancing writes few files per date, yet spreads a large date over many tasks."""
@@ -86,3 +86,9 @@ class DatedLog:
         rows = checkpoint(self._own_columns(rows))
         logged = self.read_dates_of(rows).select(identity).dropna()
         self.append(rows.join(logged, identity, "left_anti"))
+
+    def _reader(self) -> DataFrameReader:
+        return self.folder.spark.read.schema(f"{self.schema}, log_date DATE")
+
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*StructType.fromDDL(self.schema).names)

@@ -30,7 +30,9 @@ def decision_table(out: Folder) -> DatedLog:
 
 
 def alert_table(out: Folder) -> DatedLog:
-    return DatedLog(out / "alerts", "id BIGINT, instance_id STRING, ts TIMESTAMP, metric_type STRING, metric_value DOUBLE")
+    return DatedLog(
+        out / "alerts", "id BIGINT, instance_id STRING, ts TIMESTAMP, metric_type STRING, metric_value DOUBLE"
+    )
 
 
 def start_control(

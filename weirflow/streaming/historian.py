@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.functions.expressions import derive, summarize
-from weirflow.functions.times import bucket_number, bucket_time
+from weirflow.functions.times import SECONDS_PER_DAY, bucket_number
 from weirflow.operators import historian
 from weirflow.operators.features import DEFAULT_INTERVAL_SECONDS
 from weirflow.operators.joins import lookup_join
@@ -37,13 +37,14 @@ def start_bucketing(
     points: DataFrame, out: Folder, seconds: int = DEFAULT_INTERVAL_SECONDS, period_seconds: float | None = None
 ) -> StreamingQuery:
     """Follow a stream of points. A retried batch only adds copies, of points and revisions, which count once."""
+    if SECONDS_PER_DAY % seconds:
+        raise ValueError("The bucket width must divide a day, so that a bucket's points lie in one partition.")
     kept = DatedLog(out / "points", "seq BIGINT, plant_id BIGINT, tag STRING, ts TIMESTAMP, reading DOUBLE")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         kept.append(batch)
-        touched = checkpoint(batch.selectExpr(*_SIGNAL, f"{bucket_number('ts', seconds)} AS _bucket").distinct())
-        edges = f"explode(array({bucket_time('_bucket', seconds)}, {bucket_time('_bucket', seconds, seconds - 1)}))"
-        nearby = derive(kept.read_dates_of(derive(touched, ts=edges)), _bucket=bucket_number("ts", seconds))
+        touched = batch.selectExpr(*_SIGNAL, f"{bucket_number('ts', seconds)} AS _bucket").distinct()
+        nearby = derive(kept.read_dates_of(batch), _bucket=bucket_number("ts", seconds))
         members = lookup_join(nearby, touched, [*_SIGNAL, "_bucket"], "left_semi")
         means = historian.bucket_means(historian.corrected_points(members), seconds)
         _revisions(out).append(derive(means, revision=f"{batch_id}L"))
