@@ -160,7 +160,9 @@ def with_tree_predictions(series: Series, predictors: DataFrame) -> DataFrame:
     bound = series.rows.where("is_fully_bound").selectExpr(
         *series.keys, f"{series.own_block} AS {BLOCK}", "seq", "inputs.feature_value AS inputs", "candidates"
     )
-    per_block = checkpoint(bound.select(*block_keys).distinct().join(predictors, list(series.keys)))
+    blocks = bound.select(*block_keys).distinct().join(predictors, list(series.keys))
+    # Both sides stem from the same rows, so the models' keys need names of their own.
+    model_keys = {key: f"model_{key}" for key in block_keys}
 
     def predict(block: pa.Table, models: pa.Table) -> pa.Table:
         inputs = pc.list_flatten(block["inputs"]).to_numpy().reshape(len(block), -1)
@@ -168,5 +170,5 @@ def with_tree_predictions(series: Series, predictors: DataFrame) -> DataFrame:
         predicted = apply_stored(models["predictor"][0].as_py(), x)
         return pa.table({"seq": block["seq"], "predictions": list(predicted.reshape(-1, N_CANDIDATES))})
 
-    paired = bound.groupBy(*block_keys).cogroup(per_block.groupBy(*block_keys))
+    paired = bound.groupBy(*block_keys).cogroup(blocks.withColumnsRenamed(model_keys).groupBy(*model_keys.values()))
     return series.to_frame().join(paired.applyInArrow(predict, "seq BIGINT, predictions ARRAY<DOUBLE>"), "seq", "left")

@@ -89,6 +89,17 @@ def add_features(
     return add_windows(series, {**windows, **(also or {})}).derive(undefined_as_null)
 
 
+def add_newest_features(series: Series, recipe: Sequence[Feature], interval_min: float, count: int = 1) -> Series:
+    """The end of each cleaned series, whose last ``count`` rows have their features as ``add_features`` gives them.
+
+    Only the exponential means read the whole past. All else is built on the few rows that it looks back over.
+    """
+    exponential = [feature for feature in recipe if feature.kind == "ewma"]
+    others = [feature for feature in recipe if feature.kind != "ewma"]
+    reach = max((hours_to_steps(feature.hours, interval_min) for feature in recipe), default=0)
+    return add_features(add_features(series, exponential, interval_min).tail(reach + count), others, interval_min)
+
+
 def is_complete(measurements: Sequence[str], recipe: Sequence[Feature], interval_min: float | str) -> str:
     """Whether a row of a cleaned series has every measurement and every feature, built yet or not.
 

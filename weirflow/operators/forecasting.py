@@ -16,6 +16,7 @@ from weirflow.operators.features import (
     Label,
     add_features,
     add_features_and_labels,
+    add_newest_features,
     is_complete,
     pack_features,
 )
@@ -37,6 +38,10 @@ class ForecastSpec:
             raise ValueError("The steps ahead and the sampling interval must be positive.")
         resolve_targets(self.measurements, self.targets)
 
+    @property
+    def interval_min(self) -> float:
+        return self.interval_seconds / 60
+
     @cached_property
     def recipe(self) -> list[Feature]:
         return adaptive_recipe(self.measurements)
@@ -53,14 +58,16 @@ class ForecastSpec:
 
     @property
     def has_all_features(self) -> str:
-        return is_complete(self.measurements, self.recipe, self.interval_seconds / 60)
+        return is_complete(self.measurements, self.recipe, self.interval_min)
 
     def add_features(self, cleaned: Series) -> Series:
-        return add_features(cleaned, self.recipe, self.interval_seconds / 60)
+        return add_features(cleaned, self.recipe, self.interval_min)
+
+    def add_newest_features(self, cleaned: Series, count: int = 1) -> Series:
+        return add_newest_features(cleaned, self.recipe, self.interval_min, count)
 
     def add_features_and_labels(self, cleaned: Series) -> Series:
-        minutes = self.interval_seconds / 60
-        return add_features_and_labels(cleaned, self.measurements, self.recipe, self.labels, minutes)
+        return add_features_and_labels(cleaned, self.measurements, self.recipe, self.labels, self.interval_min)
 
     def pack(self, rows: DataFrame, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
         """The published layout, with an array of features per measurement, between some other columns."""

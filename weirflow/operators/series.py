@@ -24,6 +24,11 @@ LENGTH = "_length"
 BLOCK = "_block"
 _ONLY_SERIES = "_only_series"
 
+# Window frames.
+BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 _FEWEST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 500_000
 
@@ -86,6 +91,12 @@ class Series:
         """The newest rows of each series."""
         return self.rows.where(f"{POSITION} >= {LENGTH} - {count}")
 
+    def tail(self, count: int) -> Series:
+        """The newest rows of each series as a series of their own."""
+        kept = f"least({LENGTH}, {count})"
+        shortened = replace(self, rows=self.last_rows(count), longest=min(self.longest, count))
+        return shortened.derive({POSITION: f"{POSITION} - {LENGTH} + {kept}", LENGTH: kept})
+
     def to_frame(self) -> DataFrame:
         """The rows without the bookkeeping columns."""
         return self.rows.drop(POSITION, LENGTH, _ONLY_SERIES)
@@ -116,21 +127,16 @@ def number_rows(
     if not series.is_split:
         df = df.repartition(series.partitions, *map(quoted, keys))
     if first_by:
-        others = [name for name in df.columns if name not in (*keys, *order)]
-        firsts = {name: f"min_by({quoted(name)}, {quoted(first_by)})" for name in others}
-        df = summarize(df, [*keys, *order], firsts)
+        # Spark applies this limit before the shuffle too, so many copies of one row flood no task.
+        rank = f"row_number() OVER (PARTITION BY {listed([*keys, *order])} ORDER BY {quoted(first_by)})"
+        df = derive(df, _rank=rank).where("_rank = 1").drop("_rank")
     number = _number_by_range if series.is_split else _number_by_window
     return number(series.with_rows(df), order)
 
 
 def _number_by_window(series: Series, order: Sequence[str]) -> Series:
-    window = f"PARTITION BY {listed(series.keys)} ORDER BY {listed(order)}"
-    return replace(series, order=tuple(order)).derive(
-        {
-            POSITION: f"row_number() OVER ({window}) - 1L",
-            LENGTH: f"count(*) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
-        }
-    )
+    ordered = replace(series, order=tuple(order))
+    return ordered.derive({POSITION: f"row_number() {ordered.over()} - 1L", LENGTH: f"count(*) {ordered.over(WHOLE)}"})
 
 
 def _number_by_range(series: Series, order: Sequence[str]) -> Series:
@@ -155,8 +161,7 @@ def _number_by_range(series: Series, order: Sequence[str]) -> Series:
 def with_statistics(series: Series, statistics: Mapping[str, str]) -> Series:
     """Give every row aggregates of its whole series. Each is a single call, such as ``avg(x)``."""
     if not series.is_split:
-        whole = f"OVER (PARTITION BY {listed(series.keys)})"
-        return series.derive({name: f"{aggregate} {whole}" for name, aggregate in statistics.items()})
+        return series.derive({name: f"{aggregate} {series.over(WHOLE)}" for name, aggregate in statistics.items()})
     series = series.stored()
     per_series = summarize(series.rows, series.keys, statistics)
     return series.with_rows(lookup_join(series.rows, per_series, series.keys))

@@ -17,15 +17,11 @@ from pyspark.sql import DataFrame
 from weirflow.functions.expressions import array, derive, double, quoted, summarize
 from weirflow.functions.numeric import floor_div
 from weirflow.operators.joins import lookup_join
-from weirflow.operators.series import BLOCK, LENGTH, POSITION, Series
+from weirflow.operators.series import BEFORE, BLOCK, LENGTH, POSITION, SO_FAR, WHOLE, Series
 
 # A count of rows that is not negative: a number, or an expression that is constant within each series.
 Steps = int | str
 
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
 # Weights down to exp(-500) fit in a double with room to spare, and anything smaller adds nothing to a sum.
 _LARGEST_EXPONENT = 500
 
@@ -144,7 +140,7 @@ class Earlier(Scan):
     """The nearest earlier value that is not null."""
 
     def within_block(self, series: Series) -> str:
-        return f"last({self.value}, true) {series.over(_BEFORE)}"
+        return f"last({self.value}, true) {series.over(BEFORE)}"
 
     def block_total(self, series: Series) -> str:
         return f"max_by({self.value}, IF({self.value} IS NULL, NULL, {POSITION}))"
@@ -157,7 +153,7 @@ class Later(Earlier):
     """The nearest later value that is not null."""
 
     def within_block(self, series: Series) -> str:
-        return f"last({self.value}, true) {series.over(_BEFORE, backwards=True)}"
+        return f"last({self.value}, true) {series.over(BEFORE, backwards=True)}"
 
     def block_total(self, series: Series) -> str:
         return f"min_by({self.value}, IF({self.value} IS NULL, NULL, {POSITION}))"
@@ -167,7 +163,7 @@ class SumBefore(Scan):
     """The sum over all earlier rows; zero if there are none."""
 
     def within_block(self, series: Series) -> str:
-        return f"coalesce(sum({self.value}) {series.over(_BEFORE)}, 0)"
+        return f"coalesce(sum({self.value}) {series.over(BEFORE)}, 0)"
 
     def block_total(self, series: Series) -> str:
         return f"sum({self.value})"
@@ -180,7 +176,7 @@ class SumAfter(SumBefore):
     """The sum of a count, which is never null, over all later rows."""
 
     def within_block(self, series: Series) -> str:
-        return f"(sum({self.value}) {series.over(_WHOLE)} - sum({self.value}) {series.over(_SO_FAR)})"
+        return f"(sum({self.value}) {series.over(WHOLE)} - sum({self.value}) {series.over(SO_FAR)})"
 
 
 @dataclass(frozen=True)
@@ -205,14 +201,14 @@ class DecayedSum(Scan):
     def within_block(self, series: Series) -> str:
         place = f"({POSITION} % {series.block_rows})"
         if not isinstance(self.decay, str) and self.decay**series.block_rows >= math.exp(-_LARGEST_EXPONENT):
-            return self._running(place, str(series.block_rows), series.over(_BEFORE))
+            return self._running(place, str(series.block_rows), series.over(BEFORE))
 
         longest = f"floor({_LARGEST_EXPONENT} / -ln({self._decay}))"
         length = f"least(greatest({longest}, 1), {series.block_rows})"
         step = f"({place} % {length})"
-        in_stretch = self._running(step, length, series.over(_BEFORE, within=f"{place} DIV {length}"))
+        in_stretch = self._running(step, length, series.over(BEFORE, within=f"{place} DIV {length}"))
         at_end = f"IF({step} = {length} - 1, {in_stretch} * {self._decay} + {self.value}, NULL)"
-        previous_end = f"coalesce(last({at_end}, true) {series.over(_BEFORE)}, 0D)"
+        previous_end = f"coalesce(last({at_end}, true) {series.over(BEFORE)}, 0D)"
         return f"({in_stretch} + {previous_end} * power({self._decay}, {step}))"
 
     def block_total(self, series: Series) -> str:

@@ -29,7 +29,7 @@ def predict_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plant's forecast from its newest record, by each target of each of its bundles."""
     spec = ForecastSpec(MEASUREMENTS)
-    newest = spec.add_features(cleaned_series(spark, data_dir)).last_rows()
+    newest = spec.add_newest_features(cleaned_series(spark, data_dir)).last_rows()
     scored = linear.score_by_plant(newest, read_table(spark, data_dir, "model_bundles"), spec.features)
     return scored.select("model_path", "target", *PLANT, "ts", "prediction")
 

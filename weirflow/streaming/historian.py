@@ -17,7 +17,6 @@ from weirflow.operators.joins import lookup_join
 from weirflow.sources.folders import Folder
 from weirflow.sources.stores import DatedLog
 from weirflow.streaming.batches import start
-from weirflow.workspace import checkpoint
 
 _SIGNAL = ("plant_id", "tag")
 
