@@ -6,11 +6,22 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of
-from weirflow.operators import windows
 from weirflow.operators.joins import lookup_join
 from weirflow.operators.quantiles import exact_quantiles
 from weirflow.operators.ranking import latest_row, newest_rows
 from weirflow.operators.series import LENGTH, POSITION, number_rows
+from weirflow.operators.window_functions import (
+    Change,
+    DecayedSum,
+    Earlier,
+    Lag,
+    Later,
+    Lead,
+    SumBefore,
+    TrailingMean,
+    TrailingSum,
+)
+from weirflow.operators.windows import add_windows
 from weirflow.session import BLOCK_ROWS, BROADCAST_BYTES
 from weirflow.sources.tables import small_table
 
@@ -27,7 +38,7 @@ def test_rows_are_numbered_in_order_and_the_first_of_a_tie_is_kept(spark, any_bl
 
 
 def test_without_keys_all_rows_form_one_series(spark, any_block_size):
-    lagged = windows.add_windows(number_rows(spark.range(40), [], ["id"]), {"before": windows.Lag("id", 1)})
+    lagged = add_windows(number_rows(spark.range(40), [], ["id"]), {"before": Lag("id", 1)})
     assert lagged.to_frame().columns == ["id", "before"]
     assert rows_of(lagged.rows, "id", "before") == [(0, None)] + [(row, row - 1) for row in range(1, 40)]
 
@@ -35,7 +46,7 @@ def test_without_keys_all_rows_form_one_series(spark, any_block_size):
 def test_a_long_series_is_spread_over_tasks(spark, configure):
     configure(BLOCK_ROWS, 500)
     series = number_rows(spark.range(20_000).selectExpr("1 AS key", "id"), ["key"], ["id"])
-    summed = windows.add_windows(series, {"total": windows.SumBefore("id")}).rows
+    summed = add_windows(series, {"total": SumBefore("id")}).rows
     per_task = summed.selectExpr("spark_partition_id() AS task", "total = id * (id - 1) / 2 AS is_right").toPandas()
     assert per_task.is_right.all()
     assert per_task.task.value_counts().max() < 20_000 / 3
@@ -55,10 +66,10 @@ def test_window_functions_match_brute_force(spark, configure, block_rows):
     rows = [(steps, time, value) for steps, values in by_steps.items() for time, value in enumerate(values)]
     series = number_rows(small_table(spark, rows, "own INT, time INT, x DOUBLE"), ["own"], ["time"])
 
-    kinds = {"lag": windows.Lag, "lead": windows.Lead, "diff": windows.Change}
-    kinds |= {"sum": windows.TrailingSum, "mean": windows.TrailingMean}
+    kinds = {"lag": Lag, "lead": Lead, "diff": Change}
+    kinds |= {"sum": TrailingSum, "mean": TrailingMean}
     functions = {f"{kind}_{steps}": make("x", steps) for kind, make in kinds.items() for steps in (3, "own")}
-    functions |= {"earlier": windows.Earlier("x"), "later": windows.Later("x")}
+    functions |= {"earlier": Earlier("x"), "later": Later("x")}
 
     expected = []
     for own, values in by_steps.items():
@@ -69,14 +80,14 @@ def test_window_functions_match_brute_force(spark, configure, block_rows):
         known = pd.Series(values, dtype=float)
         frame = pd.DataFrame(columns | {"earlier": known.shift(1).ffill(), "later": known.shift(-1).bfill()})
         expected.append(frame.astype({name: float for name in ("x", *functions)}))
-    result = windows.add_windows(series, functions).rows.select("own", "time", "x", *functions)
+    result = add_windows(series, functions).rows.select("own", "time", "x", *functions)
     assert_same_rows(result, pd.concat(expected))
 
 
 def test_a_frame_of_equal_values_has_exactly_that_mean(spark):
     values = [1e9 / 3] * 5 + [0.1] * 20 + [0.0] * 20
     series = number_rows(small_table(spark, enumerate(values), "time INT, x DOUBLE"), [], ["time"])
-    means = rows_of(windows.add_windows(series, {"mean": windows.TrailingMean("x", 7)}).rows, "time", "mean")
+    means = rows_of(add_windows(series, {"mean": TrailingMean("x", 7)}).rows, "time", "mean")
     assert {mean for _, mean in means[12:26]} == {0.1}
     assert {mean for _, mean in means[32:]} == {0.0}
 
@@ -91,7 +102,7 @@ def test_decayed_sums_stay_exact_where_their_weights_would_overflow(spark, confi
         for value in values[:-1]:
             expected[name].append(decay * expected[name][-1] + value)
     series = number_rows(small_table(spark, enumerate(values), "time INT, x DOUBLE"), [], ["time"])
-    sums = windows.add_windows(series, {name: windows.DecayedSum("x", decay) for name, decay in decays.items()})
+    sums = add_windows(series, {name: DecayedSum("x", decay) for name, decay in decays.items()})
     assert_same_rows(sums.rows.select("time", *decays), pd.DataFrame({"time": range(len(values))} | expected))
 
 

@@ -13,7 +13,8 @@ from weirflow.functions.times import bucket_number, bucket_time
 from weirflow.operators.joins import lookup_join
 from weirflow.operators.metrics import METRICS
 from weirflow.operators.series import POSITION, number_rows
-from weirflow.operators.windows import Earlier, Lag, add_windows
+from weirflow.operators.window_functions import Earlier, Lag
+from weirflow.operators.windows import add_windows
 from weirflow.workspace import checkpoint
 
 COMPARATORS = (">", ">=", "<", "<=")

@@ -9,7 +9,8 @@ from weirflow.control.optimizer import with_predictions
 from weirflow.control.replay import replay
 from weirflow.functions.control import IS_ACCEPTED
 from weirflow.functions.expressions import derive, summarize
-from weirflow.operators.snapshots import distinct_snapshots
+from weirflow.operators.joins import lookup_join
+from weirflow.operators.snapshots import snapshot_series
 
 STATE_SCHEMA = "instance_id STRING, decided_seq BIGINT, setting DOUBLE"
 
@@ -19,13 +20,12 @@ def decide_on_arrival(snapshots: DataFrame, controllers: DataFrame, state: DataF
 
     With a ``state``, instances resume from their last setting and skip the snapshots already decided.
     """
-    arrived = derive(distinct_snapshots(snapshots), ts="received_at")
-    if state is None:
-        rows, start_mv = with_settings(arrived, controllers), "target_sp"
-    else:
-        rows = with_settings(arrived, controllers.join(state, "instance_id", "full"))
-        rows, start_mv = rows.where("decided_seq IS NULL OR seq > decided_seq"), "nvl(setting, target_sp)"
-    return replay(with_predictions(rows), INSTANCE, ["seq"], start_mv).drop("candidates", "predictions").to_frame()
+    arrived, start_mv = derive(snapshots, ts="received_at"), "target_sp"
+    if state is not None:
+        arrived = lookup_join(arrived, state, INSTANCE, "left").where("decided_seq IS NULL OR seq > decided_seq")
+        start_mv = "nvl(setting, target_sp)"
+    series = snapshot_series(arrived, ["seq"]).transform(with_settings, controllers).transform(with_predictions)
+    return replay(series, start_mv).drop("candidates", "predictions").to_frame()
 
 
 def state_after(decisions: DataFrame) -> DataFrame:

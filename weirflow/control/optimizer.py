@@ -20,6 +20,8 @@ from weirflow.models.linear import contribution
 # snapshot or its settings as well as ``candidate_mv``, and may be a pandas UDF.
 PlantModel = Callable[[Column, Column, Column], Column]
 
+_TABULATED_STEPS = 64
+
 
 def linear_predictions(model: str) -> str:
     """The CV that a linear model predicts for each candidate.
@@ -65,10 +67,14 @@ def with_best_candidate(rows: DataFrame) -> DataFrame:
 
 def first_order_lag(retention: float = 0.8) -> PlantModel:
     """A plant whose CV keeps the share ``retention`` of its distance to the settled value at each step."""
+    # Powers are slow, and every candidate of every snapshot needs the same ones.
+    first_gains = F.lit([1 - retention**step for step in range(_TABULATED_STEPS)])
 
     def trajectory(cv: Column, settled_cv: Column, horizon: Column) -> Column:
-        steps = F.sequence(F.lit(1), horizon)
-        return F.transform(steps, lambda step: cv + (settled_cv - cv) * (1 - F.pow(F.lit(retention), step)))
+        def after(step: Column) -> Column:
+            return cv + (settled_cv - cv) * F.coalesce(F.get(first_gains, step), 1 - F.pow(F.lit(retention), step))
+
+        return F.transform(F.sequence(F.lit(1), horizon), after)
 
     return trajectory
 

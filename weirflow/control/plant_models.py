@@ -21,7 +21,7 @@ from weirflow.models.small_models import apply_stored
 from weirflow.operators.features import DEFAULT_STEPS_AHEAD
 from weirflow.operators.joins import lookup_join
 from weirflow.operators.metrics import METRICS, regression_metrics
-from weirflow.operators.series import BLOCK, Series, number_rows
+from weirflow.operators.series import BLOCK, Series
 from weirflow.operators.splits import (
     COUNT_USABLE,
     HAS_EVERY_SPLIT,
@@ -31,7 +31,8 @@ from weirflow.operators.splits import (
     USABLE,
     with_row_numbers,
 )
-from weirflow.operators.windows import Lead, add_windows
+from weirflow.operators.window_functions import Lead
+from weirflow.operators.windows import add_windows
 from weirflow.workspace import checkpoint
 
 # The name of the last term of a plant model.
@@ -43,14 +44,14 @@ RIDGE_ROWS = 1.0
 _LAYOUT = f"array_append(array_distinct(feature_bindings.feature_name), '{SETTING_FEATURE}')"
 
 
-def labelled_snapshots(rows: DataFrame, steps_ahead: int = DEFAULT_STEPS_AHEAD) -> Series:
-    """Each instance's snapshots in order, with their ``features`` and the CV some snapshots later as ``label``.
+def labelled_snapshots(snapshots: Series, steps_ahead: int = DEFAULT_STEPS_AHEAD) -> Series:
+    """Add ``features``, and the CV some snapshots later as ``label``, to snapshots with their settings and ``mv_tag``.
 
-    ``rows`` are normalized snapshots with their settings and ``mv_tag``. Those that have every input and a
-    label are numbered for the splits. A snapshot ``is_later`` if no training or validation row follows it.
+    Those that have every input and a label are numbered for the splits. A snapshot ``is_later`` if it comes after
+    all training and validation rows.
     """
-    bound = derive(with_inputs(with_cv(rows)), setting="tag_values[mv_tag]").drop("tag_values")
-    in_order = number_rows(bound, INSTANCE, ["ts", "seq"])
+    bound = snapshots.transform(with_cv).transform(with_inputs)
+    in_order = bound.derive(setting="tag_values[mv_tag]").drop("tag_values", "feature_bindings", "mv_tag")
     labelled = add_windows(in_order, {"label": Lead("IF(cv_missing, NULL, cv)", steps_ahead)}).derive(
         {USABLE: "IF(is_fully_bound AND setting IS NOT NULL AND label IS NOT NULL, 1, 0)"},
         features="array_append(inputs.feature_value, setting)",

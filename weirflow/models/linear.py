@@ -15,8 +15,9 @@ from weirflow.functions.expressions import array, derive, quoted
 from weirflow.operators.features import DEFAULT_STEPS_AHEAD
 from weirflow.operators.joins import lookup_join
 from weirflow.operators.metrics import METRICS, regression_metrics
-from weirflow.operators.series import Series
-from weirflow.operators.windows import Lead, add_windows
+from weirflow.operators.series import LENGTH, POSITION, Series
+from weirflow.operators.window_functions import Lead
+from weirflow.operators.windows import add_windows
 
 
 def contribution(term: str, value: str) -> str:
@@ -68,6 +69,7 @@ def backtest(built: Series, bundles: DataFrame, measurements: Sequence[str], fea
     measured = f"get({array(map(quoted, measurements))}, int(array_position(_names, target)) - 1)"
     steps = f"IF(predict_steps > 0, predict_steps, {DEFAULT_STEPS_AHEAD})"
     keys = ("model_path", "target", "plant_id")
-    per_model = replace(built, rows=derive(scored, _measured=measured), keys=keys)
+    narrow = scored.selectExpr(*keys, "ts", POSITION, LENGTH, "predict_steps", "prediction", f"{measured} AS _measured")
+    per_model = replace(built, rows=narrow, keys=keys)
     labelled = add_windows(per_model, {"label": Lead("_measured", steps)})
     return regression_metrics(labelled.rows, keys, "prediction", "label").withColumnRenamed("n_rows", "n_scored")

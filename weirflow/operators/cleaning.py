@@ -11,7 +11,8 @@ from weirflow.functions.numeric import clip, finite
 from weirflow.functions.times import parse_time
 from weirflow.operators.quantiles import with_quantiles
 from weirflow.operators.series import POSITION, Series, number_rows, with_statistics
-from weirflow.operators.windows import Change, Earlier, Later, add_windows
+from weirflow.operators.window_functions import Change, Earlier, Later
+from weirflow.operators.windows import add_windows
 
 # Outlier fences lie this many interquartile ranges outside the quartiles.
 FENCE_WIDTH = 2.5

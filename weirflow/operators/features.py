@@ -17,7 +17,7 @@ from weirflow.functions.times import hours_to_steps
 from weirflow.operators.recipes import MV_TOTAL, Feature, hours_text
 from weirflow.operators.series import LENGTH, POSITION, Series
 from weirflow.operators.splits import COUNT_USABLE, USABLE, with_row_numbers
-from weirflow.operators.windows import (
+from weirflow.operators.window_functions import (
     Change,
     DecayedSum,
     Lag,
@@ -26,8 +26,8 @@ from weirflow.operators.windows import (
     TrailingMean,
     TrailingSum,
     WindowFunction,
-    add_windows,
 )
+from weirflow.operators.windows import add_windows
 
 DEFAULT_INTERVAL_SECONDS = 300
 DEFAULT_STEPS_AHEAD = 8

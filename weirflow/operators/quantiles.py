@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from weirflow.functions.expressions import array, derive, double, quoted, summarize
 from weirflow.operators.joins import lookup_join
 from weirflow.operators.series import LENGTH, Series, number_rows, with_statistics
-from weirflow.operators.windows import SumAfter, SumBefore, add_windows
+from weirflow.operators.window_functions import SumAfter, SumBefore
+from weirflow.operators.windows import add_windows
 from weirflow.workspace import checkpoint
 
 # A sketch of this accuracy misplaces a rank by at most the number of values divided by it.
@@ -31,7 +32,7 @@ def with_quantiles(series: Series, values: Mapping[str, str], probabilities: Seq
     is_long = f"{LENGTH} > {series.block_rows}"
     of_short = summarize(series.rows.where(f"NOT {is_long}"), series.keys, direct)
     of_long = exact_quantiles(series.rows.where(is_long), series.keys, values, probabilities)
-    return series.with_rows(lookup_join(series.rows, of_short.unionByName(of_long), series.keys, "left"))
+    return series.transform(lookup_join, of_short.unionByName(of_long), series.keys, "left")
 
 
 def exact_quantiles(

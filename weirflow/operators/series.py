@@ -9,7 +9,7 @@ behind a single shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +77,10 @@ class Series:
         """The same series after a step that works row by row."""
         return replace(self, rows=rows)
 
+    def transform(self, step: Callable[..., DataFrame], *arguments: object) -> Series:
+        """``with_rows`` for the result of ``step(rows, *arguments)``."""
+        return self.with_rows(step(self.rows, *arguments))
+
     def derive(self, columns: Mapping[str, str] | None = None, /, **named: str) -> Series:
         return self.with_rows(derive(self.rows, columns, **named))
 
@@ -164,4 +168,4 @@ def with_statistics(series: Series, statistics: Mapping[str, str]) -> Series:
         return series.derive({name: f"{aggregate} {series.over(WHOLE)}" for name, aggregate in statistics.items()})
     series = series.stored()
     per_series = summarize(series.rows, series.keys, statistics)
-    return series.with_rows(lookup_join(series.rows, per_series, series.keys))
+    return series.transform(lookup_join, per_series, series.keys)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from weirflow.functions.expressions import array, derive, quoted
 from weirflow.functions.numeric import is_finite
 from weirflow.operators.ranking import drop_copies
+from weirflow.operators.series import Series, number_rows
+
+_TIME = "coalesce(ts, received_at)"
 
 
 def _finite_entries(snapshots: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def pack_snapshots(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def normalize(snapshots: DataFrame) -> DataFrame:
     """Snapshots with finite values only, and with their time of arrival where they have no time of their own."""
-    return derive(_finite_entries(snapshots), ts="coalesce(ts, received_at)", ts_defaulted="ts IS NULL")
+    return derive(_finite_entries(snapshots), ts=_TIME, ts_defaulted="ts IS NULL")
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -34,6 +37,12 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     return normalize(drop_copies(snapshots, "seq"))
 
 
+def snapshot_series(snapshots: DataFrame, order: Sequence[str] = ("ts", "seq")) -> Series:
+    """Each instance's distinct, normalized snapshots in order."""
+    series = number_rows(derive(snapshots, ts=_TIME), ["instance_id"], order, first_by="seq")
+    return series.transform(_finite_entries)
+
+
 def as_lists(snapshots: DataFrame) -> DataFrame:
     """Replace the map by the parallel lists ``tags`` and ``readings``, in code point order of the tags."""
     entries = derive(snapshots, _entries="sort_array(map_entries(tag_values))")

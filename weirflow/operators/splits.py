@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from weirflow.functions.expressions import array, derive, double, quoted
 from weirflow.operators.series import LENGTH, POSITION, Series
-from weirflow.operators.windows import SumAfter, SumBefore, Trail, add_windows
+from weirflow.operators.window_functions import SumAfter, SumBefore, Trail
+from weirflow.operators.windows import add_windows
 
 TRAIN_SHARE = 0.7
 VALIDATION_SHARE = 0.15
@@ -54,7 +55,7 @@ def with_split(rows: DataFrame) -> DataFrame:
 
 def training_series(labelled: Series) -> Series:
     """The numbered rows of a labelled series as a series of their own, with their ``split``."""
-    return labelled.with_rows(with_split(labelled.rows)).derive({POSITION: "row_no - 1", LENGTH: "n_rows"})
+    return labelled.transform(with_split).derive({POSITION: "row_no - 1", LENGTH: "n_rows"})
 
 
 def fold_role(fold: int | str, n_folds: int = N_FOLDS) -> str:

@@ -1,313 +1,157 @@
-"""Window functions over series that may span many blocks.
+"""Computing window functions over series that may span many blocks.
 
-A function that looks a fixed number of rows back or ahead gets copies of the rows it needs from other blocks.
-A *scan*, which looks all the way to the series' start or end, gets one carried value per block instead. The
-carries come from the same scan over a series of block totals, which is again split if it is long.
+Each block is made self-sufficient before the one shuffle. For nearby functions it gets copies of the rows that it
+reads in other blocks. For scans it gets a stand-in row at either end, which comes from the same scans over the
+series of block totals; that series is again split if it is long.
 """
 
 from __future__ import annotations
 
 import math
-from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections import Counter
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from weirflow.functions.expressions import array, derive, double, quoted, summarize
+from weirflow.functions.expressions import array, derive, listed, quoted, summarize
 from weirflow.functions.numeric import floor_div
-from weirflow.operators.joins import lookup_join
-from weirflow.operators.series import BEFORE, BLOCK, LENGTH, POSITION, SO_FAR, WHOLE, Series
+from weirflow.operators.series import BLOCK, LENGTH, POSITION, Series
+from weirflow.operators.window_functions import Later, Nearby, Scan, Shift, TrailingSum, WindowFunction
 
-# A count of rows that is not negative: a number, or an expression that is constant within each series.
-Steps = int | str
-
-# Weights down to exp(-500) fit in a double with room to spare, and anything smaller adds nothing to a sum.
-_LARGEST_EXPONENT = 500
-
-
-@dataclass(frozen=True)
-class Lag:
-    """The value some rows earlier; null if the series has no such row."""
-
-    value: str
-    steps: Steps
-
-    function = "lag"
-    direction = "+"
-
-    def readers(self) -> list[str]:
-        """The positions of the rows that need the current one."""
-        return [f"({POSITION} {self.direction} {self.steps})"]
-
-    def sql(self, series: Series) -> str:
-        if self.steps == 0:
-            return self.value
-        if isinstance(self.steps, int) and self.steps <= series.block_rows:
-            return f"{self.function}({self.value}, {self.steps}) {series.over()}"
-        # Spark wants a literal offset and unbroken rows, but rows that lie `steps` apart are neighbours
-        # among those with the same remainder.
-        same_remainder = series.over(within=f"{POSITION} % greatest({self.steps}, 1)")
-        return f"IF({self.steps} = 0, {self.value}, {self.function}({self.value}) {same_remainder})"
-
-
-class Lead(Lag):
-    """The value some rows later; null if the series has no such row."""
-
-    function = "lead"
-    direction = "-"
-
-
-class Change(Lag):
-    """The value minus the one some rows earlier."""
-
-    def sql(self, series: Series) -> str:
-        return f"{self.value} - {super().sql(series)}"
-
-
-class Trail(Lag):
-    """The values from a fixed number of rows earlier up to the current one, as an array padded with nulls."""
-
-    def _lags(self) -> list[Lag]:
-        return [Lag(self.value, steps) for steps in range(self.steps, -1, -1)]
-
-    def readers(self) -> list[str]:
-        return [position for lag in self._lags() for position in lag.readers()]
-
-    def sql(self, series: Series) -> str:
-        return array(lag.sql(series) for lag in self._lags())
-
-
-@dataclass(frozen=True)
-class TrailingSum:
-    """The sum over some rows before the current one; null unless all of them exist and hold a value.
-
-    It is the difference of two running sums, so a wide frame costs no more than a narrow one. A frame of
-    equal values is recognised, which keeps a stuck sensor's features exactly constant.
-    """
-
-    value: str
-    steps: Steps
-
-    def readers(self) -> list[str]:
-        return Lag(self.value, self.steps).readers()
-
-    def sql(self, series: Series, helper: str) -> str:
-        running, start = f"nvl({helper}_sum, 0D)", f"{POSITION} - {self.steps}"
-        difference = Change(running, self.steps).sql(series)
-        empty, constant, varying = self.outcomes(f"{helper}_previous", f"({difference})")
-        return f"""CASE WHEN {self.steps} = 0 THEN {empty}
-                        WHEN nvl({helper}_last_gap, -1) >= {start} THEN NULL
-                        WHEN nvl({helper}_last_change, 0) <= {start} THEN {constant}
-                        ELSE {varying} END"""
-
-    def outcomes(self, repeated: str, total: str) -> tuple[str, str, str]:
-        """The result for a frame of no rows, of one repeated value, and with a known total."""
-        return "0D", f"{repeated} * {self.steps}", total
-
-
-class TrailingMean(TrailingSum):
-    """The mean over the frame of ``TrailingSum``."""
-
-    def outcomes(self, repeated: str, total: str) -> tuple[str, str, str]:
-        return "double(NULL)", repeated, f"try_divide({total}, {self.steps})"
-
-
-@dataclass(frozen=True)
-class Scan(ABC):
-    """A function of all rows on one side of the current row, which itself is left out."""
-
-    value: str
-
-    @abstractmethod
-    def within_block(self, series: Series) -> str:
-        """The result if the block were the whole series."""
-
-    @abstractmethod
-    def block_total(self, series: Series) -> str:
-        """The aggregate that stands for a whole block."""
-
-    @abstractmethod
-    def resumed(self, series: Series, carry: str) -> str:
-        """The result, given what the other blocks carry into this one."""
-
-    def over_blocks(self, series: Series, total: str) -> Scan:
-        """The scan that turns block totals into carries."""
-        return replace(self, value=total)
-
-
-class Earlier(Scan):
-    """The nearest earlier value that is not null."""
-
-    def within_block(self, series: Series) -> str:
-        return f"last({self.value}, true) {series.over(BEFORE)}"
-
-    def block_total(self, series: Series) -> str:
-        return f"max_by({self.value}, IF({self.value} IS NULL, NULL, {POSITION}))"
-
-    def resumed(self, series: Series, carry: str) -> str:
-        return f"coalesce({self.within_block(series)}, {carry})"
-
-
-class Later(Earlier):
-    """The nearest later value that is not null."""
-
-    def within_block(self, series: Series) -> str:
-        return f"last({self.value}, true) {series.over(BEFORE, backwards=True)}"
-
-    def block_total(self, series: Series) -> str:
-        return f"min_by({self.value}, IF({self.value} IS NULL, NULL, {POSITION}))"
-
-
-class SumBefore(Scan):
-    """The sum over all earlier rows; zero if there are none."""
-
-    def within_block(self, series: Series) -> str:
-        return f"coalesce(sum({self.value}) {series.over(BEFORE)}, 0)"
-
-    def block_total(self, series: Series) -> str:
-        return f"sum({self.value})"
-
-    def resumed(self, series: Series, carry: str) -> str:
-        return f"{self.within_block(series)} + coalesce({carry}, 0)"
-
-
-class SumAfter(SumBefore):
-    """The sum of a count, which is never null, over all later rows."""
-
-    def within_block(self, series: Series) -> str:
-        return f"(sum({self.value}) {series.over(WHOLE)} - sum({self.value}) {series.over(SO_FAR)})"
-
-
-@dataclass(frozen=True)
-class DecayedSum(Scan):
-    """The recurrence ``y[i] = decay * y[i - 1] + value[i - 1]``, starting from zero.
-
-    A running sum of values weighted by powers of ``decay`` solves it without a loop. The powers would leave
-    the range of a double, so they start over after each *stretch* of rows. By the end of a stretch everything
-    before it has decayed away, and only the previous stretch's end has to be added.
-    """
-
-    decay: float | str
-
-    @property
-    def _decay(self) -> str:
-        return f"({self.decay})" if isinstance(self.decay, str) else double(self.decay)
-
-    def _running(self, place: str, length: str, window: str) -> str:
-        weighted = f"sum({self.value} * power({self._decay}, {length} - 1 - {place})) {window}"
-        return f"coalesce(try_divide({weighted}, power({self._decay}, {length} - {place})), 0D)"
-
-    def within_block(self, series: Series) -> str:
-        place = f"({POSITION} % {series.block_rows})"
-        if not isinstance(self.decay, str) and self.decay**series.block_rows >= math.exp(-_LARGEST_EXPONENT):
-            return self._running(place, str(series.block_rows), series.over(BEFORE))
-
-        longest = f"floor({_LARGEST_EXPONENT} / -ln({self._decay}))"
-        length = f"least(greatest({longest}, 1), {series.block_rows})"
-        step = f"({place} % {length})"
-        in_stretch = self._running(step, length, series.over(BEFORE, within=f"{place} DIV {length}"))
-        at_end = f"IF({step} = {length} - 1, {in_stretch} * {self._decay} + {self.value}, NULL)"
-        previous_end = f"coalesce(last({at_end}, true) {series.over(BEFORE)}, 0D)"
-        return f"({in_stretch} + {previous_end} * power({self._decay}, {step}))"
-
-    def block_total(self, series: Series) -> str:
-        to_end = f"{series.block_rows - 1} - {POSITION} % {series.block_rows}"
-        total = f"sum({self.value} * power({self._decay}, {to_end}))"
-        return f"named_struct('total', {total}, 'decay', max({self._decay}))"
-
-    def over_blocks(self, series: Series, total: str) -> Scan:
-        return DecayedSum(f"{total}.total", f"power({total}.decay, {series.block_rows})")
-
-    def resumed(self, series: Series, carry: str) -> str:
-        faded = f"coalesce({carry}, 0D) * power({self._decay}, {POSITION} % {series.block_rows})"
-        return f"{self.within_block(series)} + {faded}"
-
-
-WindowFunction = Lag | TrailingSum | Scan
+_IS_STAND_IN = f"{POSITION} IN (-1, {LENGTH})"
 
 
 def add_windows(series: Series, columns: Mapping[str, WindowFunction]) -> Series:
-    """Add new columns for any number of window functions, shuffling the rows at most once."""
+    """Add a new column for each of any number of window functions."""
+    kept = [quoted(name) for name in (*series.rows.columns, *columns) if name != BLOCK]
     scans = {name: function for name, function in columns.items() if isinstance(function, Scan)}
-    shifts = {name: function for name, function in columns.items() if isinstance(function, Lag)}
-    trailing = {name: function for name, function in columns.items() if isinstance(function, TrailingSum)}
-
-    sources = dict.fromkeys(function.value for function in trailing.values())
-    helpers = {value: f"_trailing{number}" for number, value in enumerate(sources)}
-    previous, running = _trailing_helpers(helpers)
-    scratch = [BLOCK, *previous, *running, *map(_carry_of, scans)]
-    if series.is_split and (scans or any(isinstance(function.steps, str) for function in trailing.values())):
-        series = series.stored()
-    if series.is_split and _widest(series, [function.steps for function in trailing.values()]) > series.block_rows:
-        # Such a frame skips whole blocks, so its running sums must cover the series instead of one block.
-        series = add_windows(add_windows(series, previous), running).stored()
-        previous, running = {}, {}
+    nearby = {name: function for name, function in columns.items() if isinstance(function, Nearby)}
+    trailing = [function for function in nearby.values() if isinstance(function, TrailingSum)]
+    previous = {name: lag for function in trailing for name, lag in function.previous().items()}
+    running = {name: scan for function in trailing for name, scan in function.running().items()}
+    shifts = dict.fromkeys(shift for function in nearby.values() for shift in function.shifts())
 
-    rows = _into_blocks(series, scans, [*shifts.values(), *trailing.values()])
-    if running:
-        rows = derive(rows, {name: lag.sql(series) for name, lag in previous.items()})
-        rows = derive(rows, {name: scan.within_block(series) for name, scan in running.items()})
-    nearby = {name: shift.sql(series) for name, shift in shifts.items()}
-    nearby |= {name: function.sql(series, helpers[function.value]) for name, function in trailing.items()}
+    is_unbroken = True
     if series.is_split:
-        rows, nearby = derive(rows, nearby).where(f"{BLOCK} = {series.own_block}"), {}
-        scanned = {name: scan.resumed(series, quoted(_carry_of(name))) for name, scan in scans.items()}
+        if scans or any(isinstance(shift.back, str) for shift in shifts):
+            series = series.stored()
+        is_unbroken = _reach(series, shifts) <= series.block_rows
+        if running and not is_unbroken:
+            # A frame skips whole blocks, so its running sums must cover the series instead of one block.
+            series, previous, running = add_windows(add_windows(series, previous), running).stored(), {}, {}
+        rows, scans = _self_sufficient_blocks(series, scans, shifts)
     else:
-        scanned = {name: scan.within_block(series) for name, scan in scans.items()}
-    # Scans that read backwards come first, which leaves the rows in the order that the next window wants.
-    backwards = {name: scanned.pop(name) for name, scan in scans.items() if isinstance(scan, Later)}
-    rows = derive(derive(rows, backwards), nearby | scanned)
-    return replace(series, rows=rows.drop(*scratch), is_stored=False)
-
-
-def _carry_of(name: str) -> str:
-    return f"_carry_{name}"
-
-
-def _trailing_helpers(helpers: Mapping[str, str]) -> tuple[dict[str, Lag], dict[str, Scan]]:
-    """The columns that all trailing frames over one value share, in the two steps that compute them."""
-    previous, running = {}, {}
-    for value, helper in helpers.items():
-        previous[f"{helper}_previous"] = Lag(value, 1)
-        running[f"{helper}_sum"] = SumBefore(value)
-        running[f"{helper}_last_gap"] = Earlier(f"IF({value} IS NULL, {POSITION}, NULL)")
-        running[f"{helper}_last_change"] = Earlier(f"IF({value} != {helper}_previous, {POSITION}, NULL)")
-    return previous, running
+        rows = series.by_block()
 
-
-def _widest(series: Series, steps: Sequence[Steps]) -> int:
-    if all(isinstance(count, int) for count in steps):
-        return max(steps, default=0)
-    return series.rows.selectExpr(f"nvl(max(array_max({array(map(str, set(steps)))})), 0)").first()[0]
-
-
-def _into_blocks(series: Series, scans: Mapping[str, Scan], nearby: Sequence[Lag | TrailingSum]) -> DataFrame:
-    """The rows by block, with the scans' carries and with copies of the rows that other blocks read."""
-    rows = series.rows
+    rows = derive(rows, {name: _by_window(series, *lag.shifts()) for name, lag in previous.items()})
+    rows = derive(rows, {name: scan.sql(series) for name, scan in running.items()})
+    rows, shifted = _shifted(series.with_rows(rows), shifts, is_unbroken)
+    results = {name: function.sql([shifted[shift] for shift in function.shifts()]) for name, function in nearby.items()}
     if series.is_split:
-        rows = derive(rows, {BLOCK: series.own_block})
-        if scans:
-            rows = lookup_join(rows, _carries(series.with_rows(rows), scans), [*series.keys, BLOCK], "left")
-        if nearby:
-            readers = dict.fromkeys(position for function in nearby for position in function.readers())
-            blocks = array([BLOCK, *(floor_div(position, series.block_rows) for position in readers)])
-            rows = derive(rows, {BLOCK: f"explode(array_distinct({blocks}))"})
-            rows = rows.where(f"{BLOCK} >= 0 AND {BLOCK} * {series.block_rows} < {LENGTH}")
-    return rows.repartition(series.partitions, *map(quoted, series.block_keys))
+        rows, results = derive(rows, results).where(f"{BLOCK} = {series.own_block} OR {_IS_STAND_IN}"), {}
 
-
-def _carries(series: Series, scans: Mapping[str, Scan]) -> DataFrame:
-    """For each block of a long series, what each scan has seen in the other blocks."""
+    # Scans that read backwards come first, which leaves the rows in the order that the next window wants.
+    rows = derive(rows, {name: scan.sql(series) for name, scan in scans.items() if isinstance(scan, Later)})
+    results |= {name: scan.sql(series) for name, scan in scans.items() if not isinstance(scan, Later)}
+    rows = derive(rows, results)
+    if series.is_split and scans:
+        rows = rows.where(f"NOT {_IS_STAND_IN}")
+    return replace(series, rows=rows.selectExpr(*kept), is_stored=False)
+
+
+def _reach(series: Series, shifts: Collection[Shift]) -> int:
+    """The greatest distance between a row and one that it reads."""
+    distances = {shift.back for shift in shifts}
+    if all(isinstance(back, int) for back in distances):
+        return max(map(abs, distances), default=0)
+    return series.rows.selectExpr(f"nvl(max(array_max({array(f'abs({back})' for back in distances)})), 0)").first()[0]
+
+
+def _self_sufficient_blocks(
+    series: Series, scans: Mapping[str, Scan], shifts: Collection[Shift]
+) -> tuple[DataFrame, dict[str, Scan]]:
+    """The rows by block with their copies and stand-ins, and the scans over the columns that stand-ins fill."""
+    inputs, uses, redirected = {}, Counter(), {}
+    for name, scan in scans.items():
+        # Two scans of one value in opposite directions can share a column, as they have different stand-ins.
+        uses[scan.value, scan.looks_ahead] += 1
+        column = inputs.setdefault((scan.value, uses[scan.value, scan.looks_ahead]), f"_input{len(inputs)}")
+        redirected[name] = replace(scan, value=column)
+    blocked = series.derive({BLOCK: series.own_block} | {column: value for (value, _), column in inputs.items()})
+
+    rows = blocked.rows
+    if shifts:
+        readers = dict.fromkeys(floor_div(f"({POSITION} + {shift.back})", series.block_rows) for shift in shifts)
+        rows = derive(rows, {BLOCK: f"explode(array_distinct({array([BLOCK, *readers])}))"})
+        rows = rows.where(f"{BLOCK} >= 0 AND {BLOCK} * {series.block_rows} < {LENGTH}")
+    if scans:
+        rows = rows.unionByName(_stand_ins(blocked, redirected), allowMissingColumns=True)
+    return rows.repartition(series.partitions, *map(quoted, series.block_keys)), redirected
+
+
+def _stand_ins(series: Series, scans: Mapping[str, Scan]) -> DataFrame:
+    """Two rows for each block of a long series, which hold what the scans find before and after the block."""
+    numbered = {f"_total{number}": scan for number, scan in enumerate(scans.values())}
     long_rows = series.rows.where(f"{LENGTH} > {series.block_rows}")
-    totals = {f"_total_{name}": scan.block_total(series) for name, scan in scans.items()}
-    per_block = summarize(long_rows, series.block_keys, totals).withColumnRenamed(BLOCK, POSITION)
+    totals = summarize(
+        long_rows, series.block_keys, {name: scan.block_total(series) for name, scan in numbered.items()}
+    )
     blocks = Series(
-        derive(per_block, {LENGTH: f"({LENGTH} - 1) DIV {series.block_rows} + 1"}),
+        derive(totals, {POSITION: BLOCK, LENGTH: f"({LENGTH} - 1) DIV {series.block_rows} + 1"}, _n_rows=LENGTH),
         series.keys,
         longest=math.ceil(series.longest / series.block_rows),
         block_rows=series.block_rows,
         partitions=math.ceil(series.partitions / series.block_rows),
     )
-    carried = {_carry_of(name): scan.over_blocks(series, quoted(f"_total_{name}")) for name, scan in scans.items()}
-    return add_windows(blocks, carried).rows.drop(LENGTH, *totals).withColumnRenamed(POSITION, BLOCK)
+    scanned = add_windows(blocks, {f"{name}_beyond": scan.over_blocks(series, name) for name, scan in numbered.items()})
+
+    values = {}
+    for name, scan in numbered.items():
+        values[scan.value] = f"IF(_is_after = {scan.looks_ahead}, {name}_beyond, {values.get(scan.value, 'NULL')})"
+    return derive(scanned.rows, _is_after="explode(array(false, true))").selectExpr(
+        *map(quoted, series.keys),
+        f"_n_rows AS {LENGTH}",
+        f"{POSITION} AS {BLOCK}",
+        f"IF(_is_after, _n_rows, -1) AS {POSITION}",
+        *(f"{value} AS {column}" for column, value in values.items()),
+    )
+
+
+def _shifted(series: Series, shifts: Collection[Shift], is_unbroken: bool) -> tuple[DataFrame, dict[Shift, str]]:
+    """An expression for each shift, and the rows with any columns that those expressions need."""
+    expressions = {shift: _by_window(series, shift) for shift in shifts}
+    varying = [shift for shift in shifts if isinstance(shift.back, str)]
+    if not is_unbroken or len({shift.back for shift in varying}) < 2:
+        return series.rows, expressions
+    columns = {shift: f"_shifted{number}" for number, shift in enumerate(varying)}
+    return _by_index(series, columns), expressions | columns
+
+
+def _by_window(series: Series, shift: Shift) -> str:
+    value, back = shift
+    if back == 0:
+        return value
+    if isinstance(back, int) and abs(back) <= series.block_rows:
+        return f"lag({value}, {back}) {series.over()}"
+    # Spark wants a literal offset and unbroken rows, but rows at a given distance are neighbours among those
+    # whose position leaves the same remainder.
+    window = series.over(within=f"{POSITION} % greatest(abs({back}), 1)")
+    return f"CASE sign({back}) WHEN 0 THEN {value} WHEN 1 THEN lag({value}) {window} ELSE lead({value}) {window} END"
+
+
+def _by_index(series: Series, columns: Mapping[Shift, str]) -> DataFrame:
+    """Look shifts up in an array of each block's rows. As windows, every varying distance would cost a sort."""
+    needed = dict.fromkeys(expression for shift in columns for expression in shift)
+    field = {expression: f"_field{number}" for number, expression in enumerate(needed)}
+    rows = derive(series.rows, {name: expression for expression, name in field.items()})
+    others = listed(name for name in rows.columns if name not in series.block_keys)
+    in_order = f"array_sort(collect_list(struct({others})), (a, b) -> int(sign(a.{POSITION} - b.{POSITION})))"
+    found = ", ".join(
+        f"get(_rows, try_cast(place - this.{field[shift.back]} AS INT)).{field[shift.value]} AS {name}"
+        for shift, name in columns.items()
+    )
+    keys = list(map(quoted, series.block_keys))
+    looked_up = f"inline_outer(transform(_rows, (this, place) -> struct(this AS _row, {found})))"
+    unpacked = summarize(rows, series.block_keys, _rows=in_order).selectExpr(*keys, looked_up)
+    return unpacked.selectExpr(*keys, "_row.*", *columns.values()).drop(*field.values())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from weirflow.functions.expressions import derive
 from weirflow.operators.joins import lookup_join
 from weirflow.operators.ranking import latest_row
 from weirflow.operators.resampling import last_bucket
-from weirflow.operators.snapshots import distinct_snapshots, normalize, pack_snapshots
+from weirflow.operators.series import Series
+from weirflow.operators.snapshots import distinct_snapshots, normalize, pack_snapshots, snapshot_series
 from weirflow.plans.ingest import REPORT_END, REPORT_START
 from weirflow.plans.inputs import PLANT
 from weirflow.schemas import MEASUREMENTS
@@ -48,6 +50,10 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_snapshots(read_table(spark, data_dir, "control_snapshots"))
 
 
+def _snapshot_series(spark: SparkSession, data_dir: str) -> Series:
+    return snapshot_series(read_table(spark, data_dir, "control_snapshots"))
+
+
 def _slots(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = configs.with_defaults(read_table(spark, data_dir, "controller_configs"))
     slots = configs.with_model_slots(stored, read_table(spark, data_dir, "model_bundles"))
@@ -116,17 +122,18 @@ def control_from_sensor_query(
 
 def control_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backtest of every controller over its recorded snapshots. The plant's response is not simulated."""
-    rows = configs.with_settings(_snapshots(spark, data_dir), stored_controllers(spark, data_dir))
-    replayed = replay(optimizer.with_predictions(rows), INSTANCE, ["ts", "seq"])
-    return replayed.rows.select("seq", *INSTANCE, "ts", "last_mv", *DECISION)
+    series = _snapshot_series(spark, data_dir).transform(configs.with_settings, stored_controllers(spark, data_dir))
+    return replay(series.transform(optimizer.with_predictions)).rows.select(
+        "seq", *INSTANCE, "ts", "last_mv", *DECISION
+    )
 
 
 def proportional_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """``control_replay`` without any model: the baseline that the models have to beat."""
     stored = read_table(spark, data_dir, "controller_configs")
-    rows = optimizer.with_candidates(configs.with_settings(_snapshots(spark, data_dir), stored, DECISION_SETTINGS))
-    model_free = derive(rows, model_used="'SIMPLIFIED'", predictions="CAST(NULL AS ARRAY<DOUBLE>)")
-    replayed = replay(model_free, INSTANCE, ["ts", "seq"])
+    series = _snapshot_series(spark, data_dir).transform(configs.with_settings, stored, DECISION_SETTINGS)
+    no_model = {"model_used": "'SIMPLIFIED'", "predictions": "CAST(NULL AS ARRAY<DOUBLE>)"}
+    replayed = replay(series.transform(optimizer.with_candidates).derive(no_model))
     return replayed.rows.select("seq", *INSTANCE, "ts", "last_mv", "cv", "mv_value", "control_status", "health_score")
 
 
@@ -135,8 +142,9 @@ def shadow_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     both = _slots(spark, data_dir).where("formal_path IS NOT NULL AND shadow_path IS NOT NULL")
     forced = configs.route(derive(both, _shadow="explode(array(false, true))"), "_shadow")
     variants = forced.selectExpr(*INSTANCE, "model_used AS model_role", *DECISION_SETTINGS, "model_used", "model")
-    rows = optimizer.with_predictions(lookup_join(_snapshots(spark, data_dir), variants, INSTANCE))
-    return summarize_replay(replay(rows, [*INSTANCE, "model_role"], ["ts", "seq"]))
+    per_role = replace(_snapshot_series(spark, data_dir), keys=(*INSTANCE, "model_role"))
+    predicted = per_role.transform(lookup_join, variants, INSTANCE).transform(optimizer.with_predictions)
+    return summarize_replay(replay(predicted))
 
 
 def _append_decisions(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> DataFrame:
