@@ -6,20 +6,36 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from weirflow.jobs import JOBS
 from weirflow.models.families import Effort
 from weirflow.session import build_session
+from weirflow.sources.requests import TagRequest
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _request(fields: dict) -> TagRequest:
+    return TagRequest(**fields | {"start": _moment(fields["start"]), "end": _moment(fields["end"])})
+
+
+# How the options that are not plain JSON values are built.
+_BUILDERS = {"effort": lambda fields: Effort(**fields), "request": _request}
+_BUILDERS |= dict.fromkeys(("start", "end", "as_of"), _moment)
 
 
 def _option(text: str) -> tuple[str, object]:
-    """A keyword argument of a job. A value that is not JSON is text; ``effort`` takes the fields of ``Effort``."""
+    """A keyword argument of a job. A value that is not JSON is taken as text."""
     name, _, written = text.partition("=")
     try:
         value = json.loads(written)
     except json.JSONDecodeError:
-        return name, written
-    return name, Effort(**value) if name == "effort" else value
+        value = written
+    return name, _BUILDERS[name](value) if name in _BUILDERS else value
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -16,7 +16,6 @@ from weirflow.control.configs import INSTANCE, ROLES
 from weirflow.control.optimizer import linear_predictions
 from weirflow.functions.control import N_CANDIDATES
 from weirflow.functions.expressions import derive, summarize
-from weirflow.models.fleet import describe_splits
 from weirflow.models.small_models import apply_stored
 from weirflow.operators.features import DEFAULT_STEPS_AHEAD
 from weirflow.operators.joins import lookup_join
@@ -29,6 +28,7 @@ from weirflow.operators.splits import (
     TEST,
     TRAIN,
     USABLE,
+    describe_splits,
     with_row_numbers,
 )
 from weirflow.operators.window_functions import Lead

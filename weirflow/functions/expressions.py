@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def quoted(name: str) -> str:
@@ -42,3 +43,8 @@ def summarize(
     return df.groupBy(*map(quoted, keys)).agg(
         *(F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates.items())
     )
+
+
+def schema_with(df: DataFrame, fields: str) -> StructType:
+    """A table's schema followed by some more fields, given in DDL."""
+    return StructType([*df.schema, *StructType.fromDDL(fields)])

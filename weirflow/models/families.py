@@ -11,6 +11,9 @@ SEED = 42
 AUTO = "auto"
 DEFAULT_FAMILY = "boosted"
 
+# The families whose refit watches the validation rows.
+STOPS_EARLY = ("boosted",)
+
 # The family for each model type that a request may name.
 FAMILY_OF_TYPE = {
     "catboost": "boosted",

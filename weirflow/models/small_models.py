@@ -6,7 +6,7 @@ A stored model is JSON, so that it can stand in a table cell and be loaded witho
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 from itertools import chain
 
@@ -22,7 +22,7 @@ def _sequences(x: np.ndarray) -> np.ndarray:
     return x[np.maximum(np.arange(len(x))[:, None] + np.arange(1 - LONGEST_SEQUENCE, 1), 0)]
 
 
-def tree_model(ensemble: Sequence[trees.Tree]) -> dict:
+def tree_model(ensemble: Iterable[trees.Tree]) -> dict:
     return {"trees": list(ensemble)}
 
 
@@ -76,3 +76,8 @@ def loads(text: str) -> dict:
 def apply_stored(stored: dict, x: np.ndarray, start: int = 0) -> np.ndarray:
     """``predict`` on unscaled rows of all features, given a model with its selection and scaler."""
     return predict(loads(stored["model"]), (x[:, stored["selected"]] - stored["centers"]) / stored["spreads"], start)
+
+
+def forecast(predictor: dict, recent: Sequence[Sequence[float]]) -> float:
+    """``apply_stored`` for the last of some rows."""
+    return apply_stored(predictor, np.array(recent), len(recent) - 1)[0]

@@ -1,0 +1,85 @@
+"""What a task does with one small training set: prepare it, try one setting on one fold, or refit a setting."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from weirflow.models import small_models, trees
+from weirflow.models.families import STOPS_EARLY, Effort, is_important
+from weirflow.operators.scaling import spread_of
+from weirflow.operators.splits import N_FOLDS
+
+# ``matrix`` holds the rows in time order, as doubles: the selected and scaled features, then the label.
+TRAINING_SET = """STRUCT<n_train: BIGINT, n_validation: BIGINT, selected: ARRAY<BIGINT>,
+                         centers: ARRAY<DOUBLE>, spreads: ARRAY<DOUBLE>, matrix: BINARY>"""
+REFIT = "STRUCT<model: STRING, held_out: ARRAY<STRUCT<split: STRING, label: DOUBLE, prediction: DOUBLE>>>"
+
+# What too few rows or a numerical failure raise in a fit. Neither may stop the other models.
+_FIT_ERRORS = (ArithmeticError, IndexError, ValueError)
+
+
+def prepare(effort: Effort, examples: pa.Table) -> dict:
+    """A ``TRAINING_SET`` whose features are selected and scaled by its training rows."""
+    examples = examples.sort_by("row_no")
+    splits = examples["split"].to_pylist()
+    n_train = splits.count("train")
+    x, y = pc.list_flatten(examples["features"]).to_numpy().reshape(len(splits), -1), examples["label"].to_numpy()
+
+    selected = np.arange(x.shape[1])
+    if effort.selector:
+        selector = list(trees.grow_trees(x[:n_train], y[:n_train], effort.sized(effort.selector)))
+        selected = selected[is_important(trees.importances(selector, x.shape[1]))]
+    lower, centers, upper = np.quantile(x[:n_train, selected], (0.25, 0.5, 0.75), axis=0)
+    spreads = list(map(spread_of, lower, upper))
+    return {
+        "n_train": n_train,
+        "n_validation": splits.count("validation"),
+        "selected": selected,
+        "centers": centers,
+        "spreads": spreads,
+        "matrix": np.column_stack([(x[:, selected] - centers) / spreads, y]).tobytes(),
+    }
+
+
+def _features_and_labels(training_set: dict) -> tuple[np.ndarray, np.ndarray]:
+    matrix = np.frombuffer(training_set["matrix"]).reshape(-1, len(training_set["selected"]) + 1)
+    return matrix[:, :-1], matrix[:, -1]
+
+
+def fold_loss(effort: Effort, training_set: dict, family: str, setting_no: int, fold: int) -> float | None:
+    """A setting's loss on one expanding fold; None if the fit fails. A setting without rivals is not tried."""
+    settings = effort.settings(family)
+    if len(settings) == 1:
+        return 0.0
+    x, y = _features_and_labels(training_set)
+    n_check = training_set["n_train"] // (N_FOLDS + 1)
+    n_fit = training_set["n_train"] - (N_FOLDS - fold) * n_check
+    if not n_check:
+        return None
+    try:
+        model = small_models.fit(x[:n_fit], y[:n_fit], settings[setting_no])
+    except _FIT_ERRORS:
+        return None
+    actual = y[n_fit : n_fit + n_check]
+    mse = np.mean((small_models.predict(model, x[: n_fit + n_check], n_fit) - actual) ** 2)
+    return effort.loss(mse, 1 - mse / actual.var() if np.ptp(actual) else float(mse == 0))
+
+
+def refit(effort: Effort, training_set: dict, family: str, setting_no: int | None) -> dict | None:
+    """A ``REFIT`` on all training rows, with the family's default setting if the search found none."""
+    x, y = _features_and_labels(training_set)
+    setting = effort.default(family) if setting_no is None else effort.settings(family)[setting_no]
+    n_train = training_set["n_train"]
+    n_before_test = n_train + training_set["n_validation"]
+    try:
+        if family in STOPS_EARLY:
+            model = small_models.fit_until_stop(x[:n_before_test], y[:n_before_test], n_train, setting, effort.patience)
+        else:
+            model = small_models.fit(x[:n_train], y[:n_train], setting)
+    except _FIT_ERRORS:
+        return None
+    splits = ["validation" if row < n_before_test else "test" for row in range(n_train, len(y))]
+    held_out = zip(splits, y[n_train:], small_models.predict(model, x, n_train))
+    return {"model": small_models.dumps(model), "held_out": list(held_out)}

@@ -22,6 +22,7 @@ from weirflow.workspace import checkpoint
 POSITION = "_position"
 LENGTH = "_length"
 BLOCK = "_block"
+TASK = "_task"
 _ONLY_SERIES = "_only_series"
 
 # Window frames.
@@ -30,7 +31,9 @@ SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 _FEWEST_ROWS_PER_TASK = 2_000
-_MOST_ROWS_PER_TASK = 500_000
+_MOST_ROWS_PER_TASK = 250_000
+# Splitting costs several shuffles. A series of a few blocks stays whole if it is within one task's fair share.
+_MOST_BLOCKS_UNSPLIT = 4
 
 
 @dataclass(frozen=True)
@@ -54,8 +57,8 @@ class Series:
 
     @property
     def block_keys(self) -> tuple[str, ...]:
-        """The columns that name a block. With the length among them, a filter on it passes below windows."""
-        return (*self.keys, LENGTH, BLOCK) if self.is_split else self.keys
+        """The columns that are equal within a block of ``by_block``."""
+        return (*self.keys, LENGTH, BLOCK, TASK) if self.is_split else self.keys
 
     @property
     def own_block(self) -> str:
@@ -68,10 +71,13 @@ class Series:
         order = ", ".join(f"{quoted(name)} {'DESC' if backwards else 'ASC'}" for name in self.order)
         return f"OVER (PARTITION BY {groups} ORDER BY {order} {frame})"
 
-    def by_block(self) -> DataFrame:
-        """The rows, partitioned by ``block_keys``."""
-        rows = derive(self.rows, {BLOCK: self.own_block}) if self.is_split else self.rows
-        return rows.repartition(self.partitions, *map(quoted, self.block_keys))
+    def by_block(self, block: str | None = None) -> DataFrame:
+        """The rows, partitioned by their own or a given block. A series' blocks go to the tasks in turn."""
+        if not self.is_split:
+            return self.rows.repartition(self.partitions, *map(quoted, self.keys))
+        block = block or self.own_block
+        task = f"int(pmod(hash({listed(self.keys)}) + {block}, {self.partitions}))"
+        return derive(self.rows, {BLOCK: block, TASK: task}).repartitionById(self.partitions, TASK)
 
     def with_rows(self, rows: DataFrame) -> Series:
         """The same series after a step that works row by row."""
@@ -126,7 +132,10 @@ def number_rows(
     spark = df.sparkSession
     sizes = summarize(df, keys, _rows="count(*)")
     longest, n_rows = sizes.selectExpr("nvl(max(_rows), 0)", "nvl(sum(_rows), 0)").first()
-    series = Series(df, tuple(keys), longest, max(2, setting(spark, BLOCK_ROWS)), partitions_for(spark, n_rows))
+    block_rows, partitions = max(2, setting(spark, BLOCK_ROWS)), partitions_for(spark, n_rows)
+    if partitions > 1 and longest <= min(n_rows // partitions, _MOST_BLOCKS_UNSPLIT * block_rows):
+        block_rows = max(block_rows, longest)
+    series = Series(df, tuple(keys), longest, block_rows, partitions)
 
     if not series.is_split:
         df = df.repartition(series.partitions, *map(quoted, keys))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from weirflow.functions.expressions import array, derive, listed, quoted, summarize
 from weirflow.functions.numeric import floor_div
-from weirflow.operators.series import BLOCK, LENGTH, POSITION, Series
+from weirflow.operators.series import BLOCK, LENGTH, POSITION, TASK, Series
 from weirflow.operators.window_functions import Later, Nearby, Scan, Shift, TrailingSum, WindowFunction
 
 _IS_STAND_IN = f"{POSITION} IN (-1, {LENGTH})"
@@ -24,7 +24,7 @@ _IS_STAND_IN = f"{POSITION} IN (-1, {LENGTH})"
 
 def add_windows(series: Series, columns: Mapping[str, WindowFunction]) -> Series:
     """Add a new column for each of any number of window functions."""
-    kept = [quoted(name) for name in (*series.rows.columns, *columns) if name != BLOCK]
+    kept = [quoted(name) for name in (*series.rows.columns, *columns) if name not in (BLOCK, TASK)]
     scans = {name: function for name, function in columns.items() if isinstance(function, Scan)}
     nearby = {name: function for name, function in columns.items() if isinstance(function, Nearby)}
     trailing = [function for function in nearby.values() if isinstance(function, TrailingSum)]
@@ -87,7 +87,7 @@ def _self_sufficient_blocks(
         rows = rows.where(f"{BLOCK} >= 0 AND {BLOCK} * {series.block_rows} < {LENGTH}")
     if scans:
         rows = rows.unionByName(_stand_ins(blocked, redirected), allowMissingColumns=True)
-    return rows.repartition(series.partitions, *map(quoted, series.block_keys)), redirected
+    return series.with_rows(rows).by_block(BLOCK), redirected
 
 
 def _stand_ins(series: Series, scans: Mapping[str, Scan]) -> DataFrame:
@@ -95,7 +95,7 @@ def _stand_ins(series: Series, scans: Mapping[str, Scan]) -> DataFrame:
     numbered = {f"_total{number}": scan for number, scan in enumerate(scans.values())}
     long_rows = series.rows.where(f"{LENGTH} > {series.block_rows}")
     totals = summarize(
-        long_rows, series.block_keys, {name: scan.block_total(series) for name, scan in numbered.items()}
+        long_rows, [*series.keys, LENGTH, BLOCK], {name: scan.block_total(series) for name, scan in numbered.items()}
     )
     blocks = Series(
         derive(totals, {POSITION: BLOCK, LENGTH: f"({LENGTH} - 1) DIV {series.block_rows} + 1"}, _n_rows=LENGTH),
@@ -146,12 +146,13 @@ def _by_index(series: Series, columns: Mapping[Shift, str]) -> DataFrame:
     field = {expression: f"_field{number}" for number, expression in enumerate(needed)}
     rows = derive(series.rows, {name: expression for expression, name in field.items()})
     others = listed(name for name in rows.columns if name not in series.block_keys)
-    in_order = f"array_sort(collect_list(struct({others})), (a, b) -> int(sign(a.{POSITION} - b.{POSITION})))"
+    packed = derive(rows, _row=f"struct({others})")
+    in_order = f"array_sort(collect_list(_row), (a, b) -> IF(a.{POSITION} < b.{POSITION}, -1, 1))"
     found = ", ".join(
         f"get(_rows, try_cast(place - this.{field[shift.back]} AS INT)).{field[shift.value]} AS {name}"
         for shift, name in columns.items()
     )
     keys = list(map(quoted, series.block_keys))
     looked_up = f"inline_outer(transform(_rows, (this, place) -> struct(this AS _row, {found})))"
-    unpacked = summarize(rows, series.block_keys, _rows=in_order).selectExpr(*keys, looked_up)
+    unpacked = summarize(packed, series.block_keys, _rows=in_order).selectExpr(*keys, looked_up)
     return unpacked.selectExpr(*keys, "_row.*", *columns.values()).drop(*field.values())
