@@ -19,8 +19,6 @@ from weirflow.functions.numeric import floor_div
 from weirflow.operators.series import BLOCK, LENGTH, POSITION, TASK, Series
 from weirflow.operators.window_functions import Later, Nearby, Scan, Shift, TrailingSum, WindowFunction
 
-_IS_STAND_IN = f"{POSITION} IN (-1, {LENGTH})"
-
 
 def add_windows(series: Series, columns: Mapping[str, WindowFunction]) -> Series:
     """Add a new column for each of any number of window functions."""
@@ -44,19 +42,14 @@ def add_windows(series: Series, columns: Mapping[str, WindowFunction]) -> Series
     else:
         rows = series.by_block()
 
-    rows = derive(rows, {name: _by_window(series, *lag.shifts()) for name, lag in previous.items()})
-    rows = derive(rows, {name: scan.sql(series) for name, scan in running.items()})
-    rows, shifted = _shifted(series.with_rows(rows), shifts, is_unbroken)
-    results = {name: function.sql([shifted[shift] for shift in function.shifts()]) for name, function in nearby.items()}
+    # Scans that read backwards come first, which leaves the rows in the order that all other windows want.
+    backwards = {name: scan.sql(series) for name, scan in scans.items() if isinstance(scan, Later)}
+    forwards = {name: scan.sql(series) for name, scan in (scans | running).items() if name not in backwards}
+    rows = derive(derive(rows, backwards), {name: _by_window(series, *lag.shifts()) for name, lag in previous.items()})
+    rows, shifted = _shifted(series.with_rows(derive(rows, forwards)), shifts, is_unbroken)
+    rows = derive(rows, {name: f.sql([shifted[shift] for shift in f.shifts()]) for name, f in nearby.items()})
     if series.is_split:
-        rows, results = derive(rows, results).where(f"{BLOCK} = {series.own_block} OR {_IS_STAND_IN}"), {}
-
-    # Scans that read backwards come first, which leaves the rows in the order that the next window wants.
-    rows = derive(rows, {name: scan.sql(series) for name, scan in scans.items() if isinstance(scan, Later)})
-    results |= {name: scan.sql(series) for name, scan in scans.items() if not isinstance(scan, Later)}
-    rows = derive(rows, results)
-    if series.is_split and scans:
-        rows = rows.where(f"NOT {_IS_STAND_IN}")
+        rows = rows.where(f"{BLOCK} = {series.own_block} AND {POSITION} NOT IN (-1, {LENGTH})")
     return replace(series, rows=rows.selectExpr(*kept), is_stored=False)
 
 
@@ -71,7 +64,7 @@ def _reach(series: Series, shifts: Collection[Shift]) -> int:
 def _self_sufficient_blocks(
     series: Series, scans: Mapping[str, Scan], shifts: Collection[Shift]
 ) -> tuple[DataFrame, dict[str, Scan]]:
-    """The rows by block with their copies and stand-ins, and the scans over the columns that stand-ins fill."""
+    """The rows by block with their copies and stand-ins, and the scans over new columns that are null on copies."""
     inputs, uses, redirected = {}, Counter(), {}
     for name, scan in scans.items():
         # Two scans of one value in opposite directions can share a column, as they have different stand-ins.
@@ -85,6 +78,7 @@ def _self_sufficient_blocks(
         readers = dict.fromkeys(floor_div(f"({POSITION} + {shift.back})", series.block_rows) for shift in shifts)
         rows = derive(rows, {BLOCK: f"explode(array_distinct({array([BLOCK, *readers])}))"})
         rows = rows.where(f"{BLOCK} >= 0 AND {BLOCK} * {series.block_rows} < {LENGTH}")
+        rows = derive(rows, {name: f"IF({BLOCK} = {series.own_block}, {name}, NULL)" for name in inputs.values()})
     if scans:
         rows = rows.unionByName(_stand_ins(blocked, redirected), allowMissingColumns=True)
     return series.with_rows(rows).by_block(BLOCK), redirected
