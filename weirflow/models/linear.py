@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.functions.expressions import array, derive, quoted
-from weirflow.operators.features import DEFAULT_STEPS_AHEAD
+from weirflow.operators.features import DEFAULT_STEPS_AHEAD, add_features, add_newest_features
+from weirflow.operators.forecasting import ForecastSpec
 from weirflow.operators.joins import lookup_join
 from weirflow.operators.metrics import METRICS, regression_metrics
+from weirflow.operators.recipes import narrowed
 from weirflow.operators.series import LENGTH, POSITION, Series
 from weirflow.operators.window_functions import Lead
 from weirflow.operators.windows import add_windows
@@ -41,11 +43,20 @@ def catalogue(bundles: DataFrame) -> DataFrame:
     )
 
 
+def names_in_use(bundles: DataFrame, known: Sequence[str]) -> list[str]:
+    """Those of the known features that a plant's bundle reads or forecasts."""
+    names = "explode(array_union(flatten(array_compact(targets.terms)).feature, targets.target)) AS name"
+    named = bundles.where("is_complete AND plant_id IS NOT NULL").selectExpr(names)
+    used = {row.name for row in named.where(F.col("name").isin(*known)).distinct().collect()}
+    return [name for name in known if name in used]
+
+
 def with_term_places(bundles: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The complete bundles, each term knowing the ``place`` of its feature in ``features``, or -1."""
-    placed = "struct(int(array_position(_known, term.feature)) - 1 AS place, term.center, term.spread, term.weight)"
-    model = f"struct(model.target, model.intercept, transform(model.terms, term -> {placed}) AS terms)"
-    known = bundles.where("is_complete").withColumn("_known", F.lit(list(features)))
+    """The complete bundles, each target and each term knowing the ``place`` of its name in ``features``, or -1."""
+    term = "struct(int(array_position(_known, term.feature)) - 1 AS place, term.center, term.spread, term.weight)"
+    model = f"""struct(int(array_position(_known, model.target)) - 1 AS place, model.target, model.intercept,
+                       transform(model.terms, term -> {term}) AS terms)"""
+    known = bundles.where("is_complete").withColumn("_known", F.lit(list(features)).cast("array<string>"))
     return derive(known, targets=f"transform(targets, model -> {model})").drop("_known")
 
 
@@ -55,21 +66,34 @@ def prediction(model: str, values: str) -> str:
     return f"{model}.intercept + aggregate({model}.terms, 0D, (total, term) -> total + {added})"
 
 
-def score_by_plant(rows: DataFrame, bundles: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Repeat each row for every target of its plant's complete bundles, with that target's ``prediction``."""
+def _score_by_plant(rows: DataFrame, bundles: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Repeat each row for every target of its plant's complete bundles, with its ``prediction`` and ``_values``."""
     of_plants = with_term_places(bundles.where("plant_id IS NOT NULL"), features)
     models = of_plants.selectExpr("plant_id", "model_path", "predict_steps", "explode(targets) AS _model")
-    paired = lookup_join(derive(rows, _values=array(map(quoted, features))), models, ["plant_id"])
-    return derive(paired, target="_model.target", prediction=prediction("_model", "_values")).drop("_model", "_values")
+    values = f"CAST({array(map(quoted, features))} AS ARRAY<DOUBLE>)"
+    paired = lookup_join(derive(rows, _values=values), models, ["plant_id"])
+    return derive(paired, target="_model.target", prediction=prediction("_model", "_values"))
+
 
+def forecast_newest(cleaned: Series, bundles: DataFrame, spec: ForecastSpec) -> DataFrame:
+    """Each bundle target's forecast from the newest of its plant's ``n_history`` rows, complete or not."""
+    features = names_in_use(bundles, spec.features)
+    built = add_newest_features(cleaned.derive(n_history=LENGTH), narrowed(spec.recipe, features), spec.interval_min)
+    scored = _score_by_plant(built.last_rows(), bundles, features)
+    return scored.select("model_path", "target", "plant_id", "ts", "n_history", "prediction")
 
-def backtest(built: Series, bundles: DataFrame, measurements: Sequence[str], features: Sequence[str]) -> DataFrame:
+
+def backtest(cleaned: Series, bundles: DataFrame, spec: ForecastSpec) -> DataFrame:
     """Each bundle target's errors over its plant's whole history, at the bundle's own horizon."""
-    scored = score_by_plant(built.rows, bundles, features).withColumn("_names", F.lit(list(measurements)))
-    measured = f"get({array(map(quoted, measurements))}, int(array_position(_names, target)) - 1)"
-    steps = f"IF(predict_steps > 0, predict_steps, {DEFAULT_STEPS_AHEAD})"
+    features = names_in_use(bundles, spec.features)
+    built = add_features(cleaned, narrowed(spec.recipe, features), spec.interval_min)
+    # The measurements come first among the features, and only they can be targets.
+    n_measurements = len(set(features) & set(spec.measurements))
+    measured = f"IF(_model.place < {n_measurements}, get(_values, _model.place), NULL) AS _measured"
+
     keys = ("model_path", "target", "plant_id")
-    narrow = scored.selectExpr(*keys, "ts", POSITION, LENGTH, "predict_steps", "prediction", f"{measured} AS _measured")
-    per_model = replace(built, rows=narrow, keys=keys)
-    labelled = add_windows(per_model, {"label": Lead("_measured", steps)})
+    scored = _score_by_plant(built.rows, bundles, features)
+    narrow = scored.selectExpr(*keys, "ts", POSITION, LENGTH, "predict_steps", "prediction", measured)
+    label = Lead("_measured", f"IF(predict_steps > 0, predict_steps, {DEFAULT_STEPS_AHEAD})")
+    labelled = add_windows(replace(built, rows=narrow, keys=keys), {"label": label})
     return regression_metrics(labelled.rows, keys, "prediction", "label").withColumnRenamed("n_rows", "n_scored")

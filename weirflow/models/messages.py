@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from weirflow.functions.expressions import derive, summarize
+from weirflow.functions.expressions import array, derive, summarize
+from weirflow.functions.numeric import clip
 from weirflow.models.linear import prediction, with_term_places
-from weirflow.operators.cleaning import clip_to_fences, parse_records
+from weirflow.operators.cleaning import fences, parse_records
 from weirflow.operators.joins import lookup_join
 from weirflow.schemas import MEASUREMENTS, MESSAGE_TARGETS
 from weirflow.sources.payloads import message_records
@@ -23,7 +24,9 @@ def newest_cleaned_rows(records: DataFrame) -> DataFrame:
     last = {name: f"max_by({name}, IF({name} IS NULL, NULL, ts))" for name in MEASUREMENTS}
     quartiles = {f"_{name}": f"percentile({name}, array(0.25D, 0.75D))" for name in MEASUREMENTS}
     measured = summarize(distinct, ["request_id"], last | quartiles, ts="max(ts)")
-    return measured.selectExpr("request_id", "ts", f"{clip_to_fences(last, quartiles)} AS values")
+    within = clip("value", *fences("pair[0]", "pair[1]"))
+    clipped = f"zip_with({array(last)}, {array(quartiles)}, (value, pair) -> {within})"
+    return measured.selectExpr("request_id", "ts", f"{clipped} AS values")
 
 
 def answer_messages(messages: DataFrame, bundles: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from weirflow.functions.expressions import array, derive, double, quoted
+from weirflow.functions.expressions import derive, double, quoted
 from weirflow.functions.numeric import clip, finite
 from weirflow.functions.times import parse_time
 from weirflow.operators.quantiles import with_quantiles
@@ -21,6 +21,8 @@ SIGMA_WIDTH = 3.0
 # A gap is interpolated for this many rows and stays flat afterwards.
 INTERPOLATION_LIMIT = 10
 
+_MICROSECONDS_PER_MINUTE = 60_000_000
+
 Clipper = Callable[[Series, Sequence[str]], Series]
 
 
@@ -42,38 +44,34 @@ def fences(q1: str, q3: str, width: float = FENCE_WIDTH) -> tuple[str, str]:
     return f"{q1} - {reach}", f"{q3} + {reach}"
 
 
-def clip_to_fences(values: Iterable[str], quartiles: Iterable[str], width: float = FENCE_WIDTH) -> str:
-    """An array of values, each clipped to the fences of its own pair of quartiles.
-
-    One loop serves all columns. Written out per column, the generated method would be too long for the JVM to
-    compile, and would run several times slower.
-    """
-    within = clip("value", *fences("pair[0]", "pair[1]", width))
-    return f"zip_with({array(values)}, {array(quartiles)}, (value, pair) -> {within})"
+def _bounds(number: int, lower: str, upper: str) -> dict[str, str]:
+    return {f"_lower{number}": lower, f"_upper{number}": upper}
 
 
-def _replace_columns(series: Series, columns: Sequence[str], values: str) -> Series:
-    unpacked = {name: f"get(_values, {place})" for place, name in enumerate(columns)}
-    return series.derive(_values=values).derive(unpacked).drop("_values")
+def _within_bounds(bounded: Series, columns: Sequence[str], bounds: Iterable[str]) -> Series:
+    clipped = {name: clip(quoted(name), f"_lower{number}", f"_upper{number}") for number, name in enumerate(columns)}
+    return bounded.derive(clipped).drop(*bounds)
 
 
 def clip_iqr(series: Series, columns: Sequence[str], width: float = FENCE_WIDTH) -> Series:
     """Clip each column to the fences of its series' exact quartiles. Equal quartiles flatten the column."""
-    quartiles = {f"_quartiles{number}": quoted(name) for number, name in enumerate(columns)}
-    measured = with_quantiles(series, quartiles, (0.25, 0.75))
-    return _replace_columns(measured, columns, clip_to_fences(quartiles.values(), quartiles, width)).drop(*quartiles)
+    values, bounds = {}, {}
+    for number, name in enumerate(columns):
+        quartiles = f"_quartiles{number}"
+        values[quartiles] = quoted(name)
+        bounds |= _bounds(number, *fences(f"get({quartiles}, 0)", f"get({quartiles}, 1)", width))
+    return _within_bounds(with_quantiles(series, values, (0.25, 0.75), bounds), columns, bounds)
 
 
 def clip_sigma(series: Series, columns: Sequence[str], width: float = SIGMA_WIDTH) -> Series:
     """Clip each column to its series' mean plus or minus some sample standard deviations, if it varies."""
-    statistics, ranges = {}, []
+    statistics, bounds = {}, {}
     for number, name in enumerate(columns):
         mean, deviation = f"_mean{number}", f"_deviation{number}"
         statistics |= {mean: f"avg({quoted(name)})", deviation: f"stddev_samp({quoted(name)})"}
-        ranges.append(f"struct({mean} AS mean, {double(width)} * {deviation} AS reach)")
-    within = f"IF(usual.reach > 0, {clip('value', 'usual.mean - usual.reach', 'usual.mean + usual.reach')}, value)"
-    clipped = f"zip_with({array(map(quoted, columns))}, {array(ranges)}, (value, usual) -> {within})"
-    return _replace_columns(with_statistics(series, statistics), columns, clipped).drop(*statistics)
+        reach = f"{double(width)} * IF({deviation} > 0, {deviation}, NULL)"
+        bounds |= _bounds(number, f"{mean} - {reach}", f"{mean} + {reach}")
+    return _within_bounds(with_statistics(series, statistics, bounds), columns, bounds)
 
 
 def fill_gaps(series: Series, columns: Sequence[str], limit: int = INTERPOLATION_LIMIT) -> Series:
@@ -111,5 +109,5 @@ def clean(series: Series, columns: Sequence[str], clipper: Clipper = clip_iqr) -
 def with_interval(series: Series) -> Series:
     """Add ``interval_min``: the median gap between the series' times in minutes, null for a single row."""
     gaps = add_windows(series, {"_gap": Change("unix_micros(ts)", 1)})
-    measured = with_quantiles(gaps, {"_median_gap": "_gap"}, (0.5,))
-    return measured.derive(interval_min="_median_gap[0] / 6E7D").drop("_gap", "_median_gap")
+    minutes = {"interval_min": f"_median[0] / {double(_MICROSECONDS_PER_MINUTE)}"}
+    return with_quantiles(gaps, {"_median": "_gap"}, (0.5,), minutes).drop("_gap")

@@ -21,18 +21,21 @@ SKETCH_ACCURACY = 2_000
 _MARGIN = 4 / SKETCH_ACCURACY
 
 
-def with_quantiles(series: Series, values: Mapping[str, str], probabilities: Sequence[float]) -> Series:
-    """Give every row, under each name in ``values``, the array of that value's quantiles in its series."""
+def with_quantiles(
+    series: Series, values: Mapping[str, str], probabilities: Sequence[float], results: Mapping[str, str]
+) -> Series:
+    """Give every row the ``results``, in which each name in ``values`` is the array of that value's quantiles."""
     wanted = array(map(double, probabilities))
     direct = {name: f"percentile({value}, {wanted})" for name, value in values.items()}
     if not series.is_split:
-        return with_statistics(series, direct)
+        return with_statistics(series, direct, results)
 
     series = series.stored()
     is_long = f"{LENGTH} > {series.block_rows}"
     of_short = summarize(series.rows.where(f"NOT {is_long}"), series.keys, direct)
     of_long = exact_quantiles(series.rows.where(is_long), series.keys, values, probabilities)
-    return series.transform(lookup_join, of_short.unionByName(of_long), series.keys, "left")
+    per_series = derive(of_short.unionByName(of_long), results).drop(*values)
+    return series.transform(lookup_join, per_series, series.keys, "left")
 
 
 def exact_quantiles(

@@ -1,4 +1,7 @@
-"""Picking the first, the last or the newest few rows of each key. All of it is done before the shuffle too."""
+"""Picking the first, the last or the newest few rows of each key.
+
+Spark also picks within each input partition before the shuffle, so a key with very many rows floods no task.
+"""
 
 from __future__ import annotations
 
@@ -18,6 +21,12 @@ def _pick(df: DataFrame, keys: Sequence[str], aggregate: str) -> DataFrame:
     return picked.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns))
 
 
+def first_row(df: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
+    """The whole row with the lowest ``arrival`` for each key."""
+    rank = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {quoted(arrival)})"
+    return derive(df, _rank=rank).where("_rank = 1").drop("_rank")
+
+
 def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that is greatest by ``order`` for each key, its nulls included."""
     return _pick(df, keys, f"max_by(_row, struct({listed(order)}))")

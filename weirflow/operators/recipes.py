@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -85,6 +85,12 @@ def adaptive_recipe(columns: Sequence[str]) -> list[Feature]:
     return list(dict.fromkeys(recipe))
 
 
+def narrowed(recipe: Sequence[Feature], names: Collection[str]) -> list[Feature]:
+    """The part of a recipe that builds the named features."""
+    needed = {*names, *(feature.source for feature in recipe if feature.name in names)}
+    return [feature for feature in recipe if feature.name in needed]
+
+
 def legacy_recipe() -> list[Feature]:
     """The fixed features of the older record layout."""
     oxygen, air = "bio3_end_do_meas", ("bio3_front_aeration_flow_meas", "bio3_end_aeration_flow_meas")

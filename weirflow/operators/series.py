@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.functions.expressions import derive, listed, quoted, summarize
 from weirflow.operators.joins import lookup_join
+from weirflow.operators.ranking import first_row
 from weirflow.session import BLOCK_ROWS, setting
 from weirflow.workspace import checkpoint
 
@@ -140,9 +141,7 @@ def number_rows(
     if not series.is_split:
         df = df.repartition(series.partitions, *map(quoted, keys))
     if first_by:
-        # Spark applies this limit before the shuffle too, so many copies of one row flood no task.
-        rank = f"row_number() OVER (PARTITION BY {listed([*keys, *order])} ORDER BY {quoted(first_by)})"
-        df = derive(df, _rank=rank).where("_rank = 1").drop("_rank")
+        df = first_row(df, [*keys, *order], first_by)
     number = _number_by_range if series.is_split else _number_by_window
     return number(series.with_rows(df), order)
 
@@ -171,10 +170,14 @@ def _number_by_range(series: Series, order: Sequence[str]) -> Series:
     return replace(series, rows=numbered.drop("_part", "_place", "_offset"), is_stored=True)
 
 
-def with_statistics(series: Series, statistics: Mapping[str, str]) -> Series:
-    """Give every row aggregates of its whole series. Each is a single call, such as ``avg(x)``."""
+def with_statistics(series: Series, statistics: Mapping[str, str], results: Mapping[str, str]) -> Series:
+    """Give every row the ``results``: expressions over ``statistics`` of its whole series, such as ``avg(x)``."""
     if not series.is_split:
-        return series.derive({name: f"{aggregate} {series.over(WHOLE)}" for name, aggregate in statistics.items()})
+        whole = series.over(WHOLE)
+        measured = series.derive({name: f"{aggregate} {whole}" for name, aggregate in statistics.items()})
+        # A window of their own keeps the results out of the generated method that uses them. For a wide table that
+        # method would otherwise be too long for the JVM to compile.
+        return measured.derive({name: f"first({result}) {whole}" for name, result in results.items()}).drop(*statistics)
     series = series.stored()
-    per_series = summarize(series.rows, series.keys, statistics)
+    per_series = derive(summarize(series.rows, series.keys, statistics), results).drop(*statistics)
     return series.transform(lookup_join, per_series, series.keys)

@@ -30,24 +30,24 @@ def add_windows(series: Series, columns: Mapping[str, WindowFunction]) -> Series
     running = {name: scan for function in trailing for name, scan in function.running().items()}
     shifts = dict.fromkeys(shift for function in nearby.values() for shift in function.shifts())
 
-    is_unbroken = True
+    by_index = len({shift.back for shift in shifts if isinstance(shift.back, str)}) > 1
     if series.is_split:
-        if scans or any(isinstance(shift.back, str) for shift in shifts):
-            series = series.stored()
-        is_unbroken = _reach(series, shifts) <= series.block_rows
-        if running and not is_unbroken:
-            # A frame skips whole blocks, so its running sums must cover the series instead of one block.
-            series, previous, running = add_windows(add_windows(series, previous), running).stored(), {}, {}
+        series = series.stored() if scans or by_index else series
+        if (running or by_index) and _reach(series, shifts) > series.block_rows:
+            # The copied rows skip whole blocks. An index no longer measures distance, and running sums must be
+            # taken over the whole series.
+            by_index = False
+            if running:
+                series, previous, running = add_windows(add_windows(series, previous), running).stored(), {}, {}
         rows, scans = _self_sufficient_blocks(series, scans, shifts)
     else:
         rows = series.by_block()
 
-    # Scans that read backwards come first, which leaves the rows in the order that all other windows want.
     backwards = {name: scan.sql(series) for name, scan in scans.items() if isinstance(scan, Later)}
     forwards = {name: scan.sql(series) for name, scan in (scans | running).items() if name not in backwards}
-    rows = derive(derive(rows, backwards), {name: _by_window(series, *lag.shifts()) for name, lag in previous.items()})
-    rows, shifted = _shifted(series.with_rows(derive(rows, forwards)), shifts, is_unbroken)
-    rows = derive(rows, {name: f.sql([shifted[shift] for shift in f.shifts()]) for name, f in nearby.items()})
+    rows = derive(rows, {name: _by_window(series, *lag.shifts()) for name, lag in previous.items()})
+    rows = _with_nearby(series.with_rows(derive(rows, forwards)), nearby, by_index)
+    rows = derive(rows, backwards)
     if series.is_split:
         rows = rows.where(f"{BLOCK} = {series.own_block} AND {POSITION} NOT IN (-1, {LENGTH})")
     return replace(series, rows=rows.selectExpr(*kept), is_stored=False)
@@ -112,14 +112,13 @@ def _stand_ins(series: Series, scans: Mapping[str, Scan]) -> DataFrame:
     )
 
 
-def _shifted(series: Series, shifts: Collection[Shift], is_unbroken: bool) -> tuple[DataFrame, dict[Shift, str]]:
-    """An expression for each shift, and the rows with any columns that those expressions need."""
-    expressions = {shift: _by_window(series, shift) for shift in shifts}
-    varying = [shift for shift in shifts if isinstance(shift.back, str)]
-    if not is_unbroken or len({shift.back for shift in varying}) < 2:
-        return series.rows, expressions
-    columns = {shift: f"_shifted{number}" for number, shift in enumerate(varying)}
-    return _by_index(series, columns), expressions | columns
+def _with_nearby(series: Series, functions: Mapping[str, Nearby], by_index: bool) -> DataFrame:
+    shifted = {shift: _by_window(series, shift) for function in functions.values() for shift in function.shifts()}
+    varying = [shift for shift in shifted if by_index and isinstance(shift.back, str)]
+    looked_up = {shift: f"_shifted{number}" for number, shift in enumerate(varying)}
+    shifted |= looked_up
+    results = {name: function.sql([shifted[s] for s in function.shifts()]) for name, function in functions.items()}
+    return derive(_by_index(series, looked_up) if looked_up else series.rows, results)
 
 
 def _by_window(series: Series, shift: Shift) -> str:

@@ -24,6 +24,7 @@ from weirflow.schemas import MEASUREMENTS
 from weirflow.sources.requests import TagRequest, select_range
 from weirflow.sources.stores import output_folder
 from weirflow.sources.tables import read_table
+from weirflow.workspace import checkpoint
 
 __all__ = [
     "score_formal_shadow",
@@ -152,7 +153,7 @@ def _append_decisions(spark: SparkSession, data_dir: str, name: str, out_dir: st
     log = logs.DecisionLog(output_folder(spark, out_dir, "logs"), name)
     log.import_rows(read_table(spark, data_dir, name))
     snapshots = read_table(spark, data_dir, "control_snapshots")
-    log.append(decide_on_arrival(snapshots, stored_controllers(spark, data_dir)))
+    log.append(checkpoint(decide_on_arrival(snapshots, stored_controllers(spark, data_dir))))
     return log.read().where("seq IS NOT NULL")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weirflow.models import linear
 from weirflow.models.messages import answer_messages
 from weirflow.operators.forecasting import ForecastSpec
-from weirflow.plans.inputs import PLANT, cleaned_series
+from weirflow.plans.inputs import cleaned_series
 from weirflow.schemas import MEASUREMENTS
 from weirflow.sources.payloads import parse_messages
 from weirflow.sources.tables import read_table
@@ -28,14 +28,11 @@ def predict_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plant's forecast from its newest record, by each target of each of its bundles."""
-    spec = ForecastSpec(MEASUREMENTS)
-    newest = spec.add_newest_features(cleaned_series(spark, data_dir)).last_rows()
-    scored = linear.score_by_plant(newest, read_table(spark, data_dir, "model_bundles"), spec.features)
-    return scored.select("model_path", "target", *PLANT, "ts", "prediction")
+    cleaned, bundles = cleaned_series(spark, data_dir), read_table(spark, data_dir, "model_bundles")
+    return linear.forecast_newest(cleaned, bundles, ForecastSpec(MEASUREMENTS)).drop("n_history")
 
 
 def bundle_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error that every forecast bundle would have made over its plant's whole history."""
-    spec = ForecastSpec(MEASUREMENTS)
-    built = spec.add_features(cleaned_series(spark, data_dir))
-    return linear.backtest(built, read_table(spark, data_dir, "model_bundles"), MEASUREMENTS, spec.features)
+    bundles = read_table(spark, data_dir, "model_bundles")
+    return linear.backtest(cleaned_series(spark, data_dir), bundles, ForecastSpec(MEASUREMENTS))

@@ -12,7 +12,7 @@ from weirflow.functions.expressions import derive
 from weirflow.functions.times import utc_date
 from weirflow.sources.folders import Folder
 from weirflow.sources.tables import small_table
-from weirflow.workspace import checkpoint, new_folder
+from weirflow.workspace import new_folder
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> Folder:
@@ -82,8 +82,10 @@ class DatedLog:
         ordered.write.mode("append").partitionBy("log_date").parquet(self.folder.path)
 
     def append_once(self, rows: DataFrame, identity: str) -> None:
-        """Add the rows whose ``identity`` is not logged yet, so that a rerun or a retry adds nothing twice."""
-        rows = checkpoint(self._own_columns(rows))
+        """Add the rows whose ``identity`` is not logged yet, so that a rerun or a retry adds nothing twice.
+
+        ``rows`` is read twice, so checkpoint it if it is costly.
+        """
         logged = self.read_dates_of(rows).select(identity).dropna()
         self.append(rows.join(logged, identity, "left_anti"))
 
