@@ -134,5 +134,5 @@ def test_polling_goes_on_after_a_failed_poll_and_catches_up(deliver, bundles, fo
         deliver("sensor_records", [record(10, 2, 0, 1.0)])
         polling.processAllAvailable()
     finally:
-        polling.stop()
+        prediction.stop_polling(polling)
     assert rows_of(prediction.polled_forecasts(folder), "plant_id", "n_history", "prediction") == [(1, 3, 7.0)]

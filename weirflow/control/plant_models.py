@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.control.bindings import with_cv, with_inputs
-from weirflow.control.configs import INSTANCE, ROLES
+from weirflow.control.configs import INSTANCE
 from weirflow.control.optimizer import linear_predictions
 from weirflow.functions.control import N_CANDIDATES
 from weirflow.functions.expressions import derive, summarize
@@ -60,9 +60,10 @@ def labelled_snapshots(snapshots: Series, steps_ahead: int = DEFAULT_STEPS_AHEAD
     return with_row_numbers(counted).derive(is_later=f"_earlier >= {N_BEFORE_TEST}").drop("_earlier")
 
 
-def predicted_for_setting(rows: DataFrame, model: str) -> DataFrame:
-    """Add the ``prediction`` of a linear model for the setting that each snapshot recorded."""
-    return derive(derive(rows, candidates="array(setting)"), prediction=f"{linear_predictions(model)}[0]")
+def predicted_for_setting(rows: DataFrame, **models: str) -> DataFrame:
+    """Add, under each given name, what that linear model predicts for the setting that the snapshot recorded."""
+    predictions = {name: f"{linear_predictions(model)}[0]" for name, model in models.items()}
+    return derive(derive(rows, candidates="array(setting)"), predictions)
 
 
 def _ridge_weights(covariances: pa.Array, counts: pa.Array) -> pa.Array:
@@ -103,7 +104,7 @@ def fit_linear(examples: DataFrame) -> DataFrame:
 def train_linear(examples: DataFrame) -> DataFrame:
     """Per instance with usable snapshots: split sizes and baseline, and its linear ``model`` with test metrics."""
     models = checkpoint(fit_linear(examples))
-    tested = predicted_for_setting(lookup_join(examples.where(TEST), models, INSTANCE), "model")
+    tested = predicted_for_setting(lookup_join(examples.where(TEST), models, INSTANCE), prediction="model")
     scored = models.join(regression_metrics(tested, INSTANCE, "prediction", "label").drop("n_rows"), "instance_id")
     return describe_splits(examples, INSTANCE, "label").join(scored, "instance_id", "left")
 
@@ -143,15 +144,6 @@ def load_into_slot(configs: DataFrame, trained_bundles: DataFrame, role: str) ->
     return loaded.drop("_path", "_layout")
 
 
-def compare_slots(examples: DataFrame, slots: DataFrame) -> DataFrame:
-    """Per instance: ``n_observed`` examples and each slot's RMSE on them, null where it cannot predict."""
-    models = slots.select(*INSTANCE, *(f"{role}_model" for role in ROLES))
-    paired = derive(lookup_join(examples, models, INSTANCE), candidates="array(setting)")
-    errors = derive(paired, {role: f"{linear_predictions(f'{role}_model')}[0] - label" for role in ROLES})
-    rmse = {f"{role}_rmse": f"sqrt(avg({role} * {role}))" for role in ROLES}
-    return summarize(errors, INSTANCE, rmse, n_observed="count(*)")
-
-
 def with_tree_predictions(series: Series, predictors: DataFrame) -> DataFrame:
     """Add the ``predictions`` of each instance's ``predictor`` for a snapshot's ``candidates``.
 

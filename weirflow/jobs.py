@@ -6,6 +6,7 @@ from weirflow.plans import (
     control,
     control_models,
     controllers,
+    experiments,
     features,
     fleet_models,
     historian,
@@ -23,6 +24,7 @@ _AREAS = (
     features,
     training_data,
     fleet_models,
+    experiments,
     series_models,
     prediction,
     controllers,

@@ -11,7 +11,7 @@ from weirflow.functions.expressions import derive, listed, summarize
 from weirflow.session import BLOCK_ROWS, BROADCAST_BYTES, setting
 from weirflow.workspace import checkpoint
 
-# Salting this many of the largest keys leaves no other key with more than this share's inverse of the rows.
+# The largest keys are salted, up to this many. Any other key holds at most a block, or a ten-thousandth of the rows.
 SALTED_KEYS = 10_000
 
 

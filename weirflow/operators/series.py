@@ -1,8 +1,8 @@
 """Ordered series of any length.
 
 Cleaning, features and control all count rows, not time, so they start by numbering each series' rows. The
-numbers also cut a long series into blocks of equal size, however its rows are spread over time, and no task
-ever handles more than a block of it. While every series fits in one block, the whole chain of operators runs
+numbers also cut a long series into blocks of equal size, however its rows are spread over time, and no window
+ever covers more than a block of it. While every series fits in one block, the whole chain of operators runs
 behind a single shuffle.
 """
 
@@ -119,10 +119,8 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(1, to_fill_cores, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
 
 
-def number_rows(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], *, first_by: str | None = None
-) -> Series:
-    """Put the rows of each series in order. Without ``keys``, which are never null, all form one series.
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, first_by: str | None = None) -> Series:
+    """Put the rows of each series in order. Keys must not be null; without keys all rows form one series.
 
     ``order`` must tell a series' rows apart. Where it does not, ``first_by`` names a unique column, and only
     the row with its lowest value is kept of each tie. ``df`` is read more than once, so checkpoint it if it

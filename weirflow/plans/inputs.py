@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from weirflow.operators.cleaning import clean, clip_sigma, distinct_times, parse_records, with_interval
+from weirflow.operators.forecasting import ForecastSpec
 from weirflow.operators.series import Series
 from weirflow.schemas import LEGACY_MEASUREMENTS, MEASUREMENTS
 from weirflow.sources.datasets import Datasets, TextFiles, store_uploads
@@ -16,6 +17,9 @@ from weirflow.workspace import new_folder
 
 PLANT = ("plant_id",)
 
+# What the jobs with a single target forecast unless they are given another.
+MAIN_TARGET = "outflow_cod"
+
 
 def sensor_series(spark: SparkSession, data_dir: str, measurements: Sequence[str] = MEASUREMENTS) -> Series:
     """Each plant's sensor records, one per valid instant. Only the given measurements are read."""
@@ -27,6 +31,11 @@ def cleaned_series(spark: SparkSession, data_dir: str, measurements: Sequence[st
     return clean(sensor_series(spark, data_dir, measurements).drop("id"), measurements)
 
 
+def labelled_series(spark: SparkSession, data_dir: str, spec: ForecastSpec) -> Series:
+    """The cleaned sensor records with a spec's features and labels, and their training row numbers."""
+    return spec.add_features_and_labels(cleaned_series(spark, data_dir, spec.measurements))
+
+
 def cleaned_legacy_series(spark: SparkSession, data_dir: str, *, infer_interval: bool = False) -> Series:
     """Each plant's records of the older layout, cleaned and optionally with their ``interval_min``."""
     records = parse_records(read_table(spark, data_dir, "legacy_records"), LEGACY_MEASUREMENTS)
