@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -29,6 +30,14 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def pool():
+    """Threads for running jobs side by side. On small tables one job alone leaves most cores idle."""
+    threads = ThreadPoolExecutor(6)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from weirflow.schemas import TABLES
 
+Rows = DataFrame | pa.Table | pd.DataFrame
+
 NAN, INFINITY = float("nan"), float("inf")
 START = datetime(2025, 3, 10, tzinfo=UTC)
 
@@ -68,21 +70,21 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def _in_order(rows: pa.Table) -> pa.Table:
+def _in_order(rows: Rows) -> pa.Table:
     """Rows sorted by their exact columns, with times as plain UTC."""
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    elif isinstance(rows, pd.DataFrame):
+        rows = pa.Table.from_pandas(rows, preserve_index=False)
     plain = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in rows.schema.types]
     rows = pa.table([column.cast(kind) for column, kind in zip(rows.columns, plain)], rows.column_names)
     exact = [field.name for field in rows.schema if not pa.types.is_floating(field.type) and not field.type.num_fields]
     return rows.sort_by([(name, "ascending") for name in exact])
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | pd.DataFrame | DataFrame, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Both have the same columns and, in any order, the same rows. In a pandas frame NaN stands for null."""
-    if isinstance(expected, pd.DataFrame):
-        expected = pa.Table.from_pandas(expected, preserve_index=False)
-    found, wanted = _in_order(actual.toArrow()), _in_order(
-        expected.toArrow() if isinstance(expected, DataFrame) else expected
-    )
+    found, wanted = _in_order(actual), _in_order(expected)
     assert found.column_names == wanted.column_names
     assert found.num_rows == wanted.num_rows
     for name in found.column_names:
