@@ -22,12 +22,11 @@ from weirflow.operators.joins import lookup_join
 from weirflow.operators.metrics import METRICS, regression_metrics
 from weirflow.operators.series import BLOCK, Series
 from weirflow.operators.splits import (
-    COUNT_USABLE,
     HAS_EVERY_SPLIT,
     N_BEFORE_TEST,
     TEST,
     TRAIN,
-    USABLE,
+    counts_of,
     describe_splits,
     with_row_numbers,
 )
@@ -53,11 +52,11 @@ def labelled_snapshots(snapshots: Series, steps_ahead: int = DEFAULT_STEPS_AHEAD
     bound = snapshots.transform(with_cv).transform(with_inputs)
     in_order = bound.derive(setting="tag_values[mv_tag]").drop("tag_values", "feature_bindings", "mv_tag")
     labelled = add_windows(in_order, {"label": Lead("IF(cv_missing, NULL, cv)", steps_ahead)}).derive(
-        {USABLE: "IF(is_fully_bound AND setting IS NOT NULL AND label IS NOT NULL, 1, 0)"},
+        is_usable="is_fully_bound AND setting IS NOT NULL AND label IS NOT NULL",
         features="array_append(inputs.feature_value, setting)",
     )
-    counted = add_windows(labelled, COUNT_USABLE).derive(_earlier="_usable_before")
-    return with_row_numbers(counted).derive(is_later=f"_earlier >= {N_BEFORE_TEST}").drop("_earlier")
+    counted = add_windows(labelled, counts_of("is_usable")).derive(_earlier="usable_before")
+    return with_row_numbers(counted, "is_usable").derive(is_later=f"_earlier >= {N_BEFORE_TEST}").drop("_earlier")
 
 
 def predicted_for_setting(rows: DataFrame, **models: str) -> DataFrame:

@@ -16,7 +16,7 @@ from weirflow.functions.expressions import array, derive, quoted
 from weirflow.functions.times import hours_to_steps
 from weirflow.operators.recipes import MV_TOTAL, Feature, hours_text
 from weirflow.operators.series import LENGTH, POSITION, Series
-from weirflow.operators.splits import COUNT_USABLE, USABLE, with_row_numbers
+from weirflow.operators.splits import counts_of, with_row_numbers
 from weirflow.operators.window_functions import (
     Change,
     DecayedSum,
@@ -60,13 +60,10 @@ def _exponential_mean(value: str, span: Steps) -> DecayedSum:
 _WINDOW_OF_KIND = {"lag": Lag, "diff": Change, "mean": TrailingMean, "sum": TrailingSum, "ewma": _exponential_mean}
 
 
-def _has_value(feature: Feature, interval_min: float | str) -> str:
-    """Whether a feature of gap-free measurements has a value, which a row's position alone decides."""
-    if feature.kind == "row":
-        return f"({feature.source}) IS NOT NULL"
-    steps = hours_to_steps(feature.hours, interval_min)
-    warmed_up = f"{POSITION} >= {1 if feature.kind == 'ewma' else steps}"
-    return f"{warmed_up} AND {steps} > 0" if feature.kind in ("mean", "ewma") else warmed_up
+def _is_warmed_up(feature: Feature, steps: Steps) -> str:
+    """Whether a windowed feature of gap-free values has a value, which a row's position alone decides."""
+    has_past = f"{POSITION} >= {1 if feature.kind == 'ewma' else steps}"
+    return f"{has_past} AND {steps} > 0" if feature.kind in ("mean", "ewma") else has_past
 
 
 def add_features(
@@ -76,17 +73,21 @@ def add_features(
     also: Mapping[str, WindowFunction] | None = None,
 ) -> Series:
     """Add a recipe's features to a cleaned series. The functions in ``also`` share their shuffle."""
-    series = series.derive({feature.name: feature.source for feature in recipe if feature.kind == "row"})
-    windows, undefined_as_null = {}, {}
+    per_row = {feature.name: feature.source for feature in recipe if feature.kind == "row"}
+    step_columns, windows, undefined_as_null = {}, {}, {}
     for feature in recipe:
         if feature.kind == "row":
             continue
-        source = quoted(feature.source)
-        windows[feature.name] = _WINDOW_OF_KIND[feature.kind](source, hours_to_steps(feature.hours, interval_min))
+        source, steps = quoted(feature.source), hours_to_steps(feature.hours, interval_min)
+        if isinstance(steps, str):
+            column = f"_steps{hours_text(feature.hours)}"
+            step_columns[column], steps = steps, column
+        windows[feature.name] = _WINDOW_OF_KIND[feature.kind](source, steps)
         if feature.kind == "ewma":
-            is_defined = f"{source} IS NOT NULL AND {_has_value(feature, interval_min)}"
+            is_defined = f"{source} IS NOT NULL AND {_is_warmed_up(feature, steps)}"
             undefined_as_null[feature.name] = f"IF({is_defined}, {quoted(feature.name)}, NULL)"
-    return add_windows(series, {**windows, **(also or {})}).derive(undefined_as_null)
+    built = add_windows(series.derive(per_row | step_columns), {**windows, **(also or {})})
+    return built.derive(undefined_as_null).drop(*step_columns)
 
 
 def add_newest_features(series: Series, recipe: Sequence[Feature], interval_min: float, count: int = 1) -> Series:
@@ -101,12 +102,17 @@ def add_newest_features(series: Series, recipe: Sequence[Feature], interval_min:
 
 
 def is_complete(measurements: Sequence[str], recipe: Sequence[Feature], interval_min: float | str) -> str:
-    """Whether a row of a cleaned series has every measurement and every feature, built yet or not.
+    """Whether a row of a cleaned series has every measurement and feature. It reads no windowed feature.
 
     Prefer it to ``dropna``: one condition over dozens of computed columns takes the optimizer exponential time.
     """
-    conditions = [f"{quoted(name)} IS NOT NULL" for name in measurements]
-    conditions += [_has_value(feature, interval_min) for feature in recipe]
+    of_the_row = [*measurements, *(feature.name for feature in recipe if feature.kind == "row")]
+    conditions = [f"{quoted(name)} IS NOT NULL" for name in of_the_row]
+    for kind in _WINDOW_OF_KIND:
+        by_hours = sorted((feature for feature in recipe if feature.kind == kind), key=lambda feature: feature.hours)
+        # What holds for the shortest and the longest feature of a kind holds for those between.
+        extremes = by_hours[:1] + by_hours[-1:]
+        conditions += [_is_warmed_up(feature, hours_to_steps(feature.hours, interval_min)) for feature in extremes]
     return " AND ".join(dict.fromkeys(conditions))
 
 
@@ -124,8 +130,8 @@ def add_features_and_labels(
     """
     has_labels = [f"{POSITION} + {label.steps} < {LENGTH}" for label in labels]
     usable = " AND ".join([is_complete(measurements, recipe, interval_min), *has_labels])
-    also = {label.name: Lead(quoted(label.target), label.steps) for label in labels} | COUNT_USABLE
-    return with_row_numbers(add_features(series.derive({USABLE: f"IF({usable}, 1, 0)"}), recipe, interval_min, also))
+    also = {label.name: Lead(quoted(label.target), label.steps) for label in labels} | counts_of(usable)
+    return with_row_numbers(add_features(series, recipe, interval_min, also), usable)
 
 
 def pack_features(df: DataFrame, recipe: Sequence[Feature]) -> tuple[DataFrame, list[str]]:

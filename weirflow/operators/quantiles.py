@@ -77,14 +77,16 @@ def _count_within_brackets(
         for value in values
     )
     bracketed = lookup_join(rows, summarize(rows, keys, _brackets=sketches), keys)
-    cells = f"posexplode({array(f'double({value})' for value in values)}) AS (_column, _exact)"
-    melted = bracketed.selectExpr(*map(quoted, keys), "_brackets", cells).where("_exact IS NOT NULL")
+    # The lambda keeps the array out of the generated loop over its cells, which many columns would make too long
+    # for the JVM to compile.
+    packed = derive(bracketed, _values=f"transform({array(values)}, value -> double(value))")
+    cells = packed.selectExpr(*map(quoted, keys), "_brackets", "posexplode_outer(_values) AS (_column, _exact)")
 
     in_order = " ".join(
         f"WHEN _exact <= _edges[{lower + 1}] THEN greatest(_exact, _edges[{lower}])"
         for lower in range(0, len(edges), 2)
     )
     lumped = f"CASE WHEN _edges IS NULL THEN _exact {in_order} ELSE _edges[{len(edges) - 1}] END"
-    placed = derive(derive(melted, _edges="_brackets[_column]"), _value=lumped)
+    placed = derive(derive(cells.where("_exact IS NOT NULL"), _edges="_brackets[_column]"), _value=lumped)
     sided = derive(placed, _side="int(sign(_exact - _value))")
     return summarize(sided, [*keys, "_column", "_value", "_side"], _count="count(*)")

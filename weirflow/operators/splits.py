@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from weirflow.functions.expressions import array, derive, double, quoted, summarize
 from weirflow.operators.series import LENGTH, POSITION, Series
-from weirflow.operators.window_functions import SumAfter, SumBefore, Trail
+from weirflow.operators.window_functions import Scan, SumAfter, SumBefore, Trail
 from weirflow.operators.windows import add_windows
 
 TRAIN_SHARE = 0.7
@@ -32,17 +32,18 @@ N_BEFORE_TEST = f"({_N_TRAIN} + {_N_VALIDATION})"
 # The validation split is the last to get a row.
 HAS_EVERY_SPLIT = f"{_N_VALIDATION} > 0"
 
-# The windows that number the rows flagged by a 1 in ``USABLE``. ``with_row_numbers`` turns them into numbers.
-USABLE = "_usable"
-COUNT_USABLE = {"_usable_before": SumBefore(USABLE), "_usable_after": SumAfter(USABLE)}
 
+def counts_of(usable: str) -> dict[str, Scan]:
+    """The windows that ``with_row_numbers`` needs. They may share their shuffle with others."""
+    return {"usable_before": SumBefore(f"IF({usable}, 1, 0)"), "usable_after": SumAfter(f"IF({usable}, 1, 0)")}
 
-def with_row_numbers(counted: Series) -> Series:
-    """Number the usable rows from 1 to ``n_rows`` in ``row_no``, which is null on the others."""
+
+def with_row_numbers(counted: Series, usable: str) -> Series:
+    """Number the rows that meet a condition from 1 to ``n_rows`` in ``row_no``, which is null on the others."""
     numbered = counted.derive(
-        row_no=f"IF({USABLE} = 1, _usable_before + 1, NULL)", n_rows=f"_usable_before + {USABLE} + _usable_after"
+        row_no=f"IF({usable}, usable_before + 1, NULL)", n_rows=f"usable_before + IF({usable}, 1, 0) + usable_after"
     )
-    return numbered.drop(USABLE, *COUNT_USABLE)
+    return numbered.drop(*counts_of(usable))
 
 
 def with_split(rows: DataFrame) -> DataFrame:
