@@ -20,7 +20,8 @@ def spark():
         # The inputs are tiny, so optimising compilation would cost more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", config)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of
@@ -52,6 +53,21 @@ def test_a_long_series_is_spread_over_tasks(spark, configure):
     assert per_task.task.value_counts().max() < 20_000 / 3
 
 
+def test_tasks_that_fail_and_are_retried_change_nothing(spark, configure):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    def unreliable(rows):
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    configure(BLOCK_ROWS, 500)
+    series = number_rows(unreliable(spark.range(0, 6000, numPartitions=2)), [], ["id"]).transform(unreliable)
+    summed = unreliable(add_windows(series, {"total": SumBefore("id")}).to_frame())
+    assert_same_rows(summed, spark.range(6000).selectExpr("id", "id * (id - 1) DIV 2 AS total"))
+
+
 @pytest.mark.parametrize("block_rows", [1000, 32, 6], ids=["whole", "blocks", "blocks_of_blocks"])
 def test_window_functions_match_brute_force(spark, configure, block_rows):
     configure(BLOCK_ROWS, block_rows)
