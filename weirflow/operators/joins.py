@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.functions.expressions import derive, listed, summarize
+from weirflow.functions.expressions import derive, listed, quoted, summarize
 from weirflow.session import BLOCK_ROWS, BROADCAST_BYTES, setting
 from weirflow.workspace import checkpoint
 
@@ -28,12 +28,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, lookup, keys, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that deals each hot key's rows into blocks and copies its lookup rows to each block."""
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_count: str | None = None
+) -> DataFrame:
+    """A shuffle join that deals each hot key's rows into blocks and copies its lookup rows to each block.
+
+    If ``lookup`` has one row per key and knows how many ``rows`` have that key, ``row_count`` names that column.
+    This saves a pass over ``rows``.
+    """
     keys = list(keys)
     block_rows = setting(rows.sparkSession, BLOCK_ROWS)
-    sizes = summarize(rows, keys, _salts=f"ceil(count(*) / {block_rows})")
+    if row_count:
+        sizes = derive(lookup, _salts=f"ceil({quoted(row_count)} / {block_rows})").select(*keys, "_salts")
+    else:
+        sizes = summarize(rows, keys, _salts=f"ceil(count(*) / {block_rows})")
     hot_keys = F.broadcast(checkpoint(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
+    if hot_keys.isEmpty():
+        return rows.join(lookup, keys, how)
 
     # The salt depends on the row's content alone, so a retried task deals its rows out the same way.
     hashable = listed(name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
