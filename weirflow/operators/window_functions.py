@@ -76,32 +76,45 @@ class Trail(Nearby):
 class TrailingSum(Nearby):
     """The sum over some rows before the current one; null unless all of them exist and hold a value.
 
-    It is the difference of two running sums, so a wide frame costs no more than a narrow one. A frame of equal
-    values is recognised, which keeps a stuck sensor's features exactly constant.
+    The series is cut into chunks as long as the frame, so that every frame is the end of one chunk and the start of
+    the next. A wide frame then costs no more than a narrow one, and no value outside it, however huge, enters its
+    sum. A frame of equal values is recognised, which keeps a stuck sensor's features exactly constant.
     """
 
+    @property
+    def chunk_rows(self) -> str:
+        return f"greatest({self.steps}, 1)"
+
     def _helper(self, what: str) -> str:
         return f"_{what} of {self.value}"
 
+    def chunk_sums(self) -> dict[str, SumBefore]:
+        """The helper columns that are summed within each chunk."""
+        return {
+            self._helper(f"start of {self.steps}"): SumBefore(self.value),
+            self._helper(f"rest of {self.steps}"): SumLater(self.value),
+        }
+
     def previous(self) -> dict[str, Lag]:
-        """The first helper column, which all frames over the same value share."""
+        """A helper column that all frames over the same value share."""
         return {self._helper("previous"): Lag(self.value, 1)}
 
     def running(self) -> dict[str, Scan]:
-        """The other helper columns, which need the first."""
+        """Two more shared helper columns, which need ``previous``."""
         has_changed = f"{self.value} != {quoted(self._helper('previous'))}"
         return {
-            self._helper("sum"): SumBefore(self.value),
             self._helper("last gap"): Earlier(f"IF({self.value} IS NULL, {POSITION}, NULL)"),
             self._helper("last change"): Earlier(f"IF({has_changed}, {POSITION}, NULL)"),
         }
 
     def shifts(self) -> list[Shift]:
-        return [Shift(quoted(self._helper("sum")), self.steps)]
+        _, chunk_rest = map(quoted, self.chunk_sums())
+        return [Shift(f"({self.value} + {chunk_rest})", self.steps)]
 
     def sql(self, shifted: Sequence[str]) -> str:
-        previous, running_sum, last_gap, last_change = map(quoted, self.previous() | self.running())
-        empty, constant, varying = self._outcomes(previous, f"({running_sum} - {shifted[0]})")
+        chunk_start, _ = map(quoted, self.chunk_sums())
+        previous, last_gap, last_change = map(quoted, self.previous() | self.running())
+        empty, constant, varying = self._outcomes(previous, f"({shifted[0]} + {chunk_start})")
         return f"""CASE WHEN {self.steps} = 0 THEN {empty}
                         WHEN nvl({last_gap}, -1) >= {POSITION} - {self.steps} THEN NULL
                         WHEN nvl({last_change}, 0) <= {POSITION} - {self.steps} THEN {constant}
@@ -162,20 +175,24 @@ class Later(Earlier):
 class SumBefore(Scan):
     """The sum over all earlier rows; zero if there are none."""
 
-    def sql(self, series: Series) -> str:
-        return f"coalesce(sum({self.value}) {series.over(BEFORE)}, 0)"
+    def sql(self, series: Series, within: str | None = None) -> str:
+        return f"coalesce(sum({self.value}) {series.over(BEFORE, within, backwards=self.looks_ahead)}, 0)"
 
     def block_total(self, series: Series) -> str:
         return f"sum({self.value})"
 
 
-class SumAfter(SumBefore):
-    """The sum of a count, which is never null, over all later rows."""
+class SumLater(SumBefore):
+    """The sum over all later rows; zero if there are none."""
 
     looks_ahead = True
 
-    def sql(self, series: Series) -> str:
-        return f"sum({self.value}) {series.over(WHOLE)} - sum({self.value}) {series.over(SO_FAR)}"
+
+class SumAfter(SumLater):
+    """``SumLater`` for a count that is never null. Subtracting whole numbers is exact, and saves a sort."""
+
+    def sql(self, series: Series, within: str | None = None) -> str:
+        return f"sum({self.value}) {series.over(WHOLE, within)} - sum({self.value}) {series.over(SO_FAR, within)}"
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ series of block totals; that series is again split if it is long.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import replace
 
@@ -28,23 +28,30 @@ def add_windows(series: Series, columns: Mapping[str, WindowFunction]) -> Series
     trailing = [function for function in nearby.values() if isinstance(function, TrailingSum)]
     previous = {name: lag for function in trailing for name, lag in function.previous().items()}
     running = {name: scan for function in trailing for name, scan in function.running().items()}
+    chunk_sums = defaultdict(dict)
+    for function in trailing:
+        chunk_sums[function.chunk_rows] |= function.chunk_sums()
     shifts = dict.fromkeys(shift for function in nearby.values() for shift in function.shifts())
 
     by_index = len({shift.back for shift in shifts if isinstance(shift.back, str)}) > 1
     if series.is_split:
         series = series.stored() if scans or by_index else series
         if (running or by_index) and _reach(series, shifts) > series.block_rows:
-            # The copied rows skip whole blocks. An index no longer measures distance, and running sums must be
-            # taken over the whole series.
+            # The copied rows skip whole blocks. An index no longer measures distance, and the helpers of trailing
+            # sums must be taken over the whole series.
             by_index = False
-            if running:
-                series, previous, running = add_windows(add_windows(series, previous), running).stored(), {}, {}
+            if trailing:
+                series = _with_long_chunk_sums(add_windows(add_windows(series, previous), running), chunk_sums).stored()
+                previous, running, chunk_sums = {}, {}, {}
         rows, scans = _self_sufficient_blocks(series, scans, shifts)
     else:
         rows = series.by_block()
 
     backwards = {name: scan.sql(series) for name, scan in scans.items() if isinstance(scan, Later)}
     forwards = {name: scan.sql(series) for name, scan in (scans | running).items() if name not in backwards}
+    for size, sums in chunk_sums.items():
+        chunked = derive(rows, _chunk=f"{POSITION} DIV {size}")
+        rows = derive(chunked, {name: scan.sql(series, "_chunk") for name, scan in sums.items()})
     rows = derive(rows, {name: _by_window(series, *lag.shifts()) for name, lag in previous.items()})
     rows = _with_nearby(series.with_rows(derive(rows, forwards)), nearby, by_index)
     rows = derive(rows, backwards)
@@ -53,6 +60,18 @@ def add_windows(series: Series, columns: Mapping[str, WindowFunction]) -> Series
     return replace(series, rows=rows.selectExpr(*kept), is_stored=False)
 
 
+def _with_long_chunk_sums(series: Series, chunk_sums: Mapping[str, Mapping[str, Scan]]) -> Series:
+    """Sum within chunks that may span blocks, by taking each chunk as a series of its own."""
+    for size, sums in chunk_sums.items():
+        offset = f"{POSITION} % {size}"
+        renumbered = {POSITION: offset, LENGTH: f"least({size}, {LENGTH} - {POSITION} + {offset})"}
+        chunks = series.derive(renumbered, _chunk=f"{POSITION} DIV {size}", _own_position=POSITION, _own_length=LENGTH)
+        summed = add_windows(replace(chunks, keys=(*series.keys, "_chunk")), sums)
+        restored = summed.derive({POSITION: "_own_position", LENGTH: "_own_length"})
+        series = replace(restored.drop("_chunk", "_own_position", "_own_length"), keys=series.keys)
+    return series
+
+
 def _reach(series: Series, shifts: Collection[Shift]) -> int:
     """The greatest distance between a row and one that it reads."""
     distances = {shift.back for shift in shifts}
