@@ -61,8 +61,9 @@ def test_clipping_keeps_nulls_and_applies_the_lower_bound_first(spark):
 def test_a_document_must_be_one_whole_json_value(spark):
     # Made-up documents, most of them deliberately broken.
     documents = ['{"a": 1}', ' {"a": 1, "a": 2} ', '{"a": 1} x', '{"a": 1}}', '{"a": 1', "[{}]", "{'a': 1}", "", "null"]
+    documents += ['{"a": 7},"b":"x"', '{"a": 7},"closed":true} x', '{"a": 7},{}', '{"a": 7}] x', '{},"body":{"a": 1}']
     parsed = json_values.parse_document("x", json_values.object_of(["a"]))
-    assert evaluate(spark, f"{parsed} IS NOT NULL", documents) == [True, True] + [False] * 7
+    assert evaluate(spark, f"{parsed} IS NOT NULL", documents) == [True, True] + [False] * 12
 
 
 def test_json_values_are_never_converted_between_types(spark):

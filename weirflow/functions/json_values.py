@@ -21,12 +21,14 @@ def object_of(keys: Iterable[str]) -> str:
 def parse_document(text: str, data_type: str) -> str:
     """The document as ``data_type``; null unless the whole text is one well-formed value of that shape.
 
-    Spark stops reading after the first value and accepts an object in place of an array. Inside an envelope
-    it does neither, and the closing member proves that the text was read to its end.
+    Spark stops reading after the first value and accepts an object in place of an array. Inside an object it does
+    neither, but there the text could add members or close the object early. Inside an array of one it could only
+    close the array. So a text that passes in both envelopes ends with its first value.
     """
-    envelope = f"""concat('{{"body":', {text}, ',"closed":true}}')"""
-    parsed = f"from_json({envelope}, 'body {data_type}, closed BOOLEAN', {_STRICT})"
-    return f"transform(array({parsed}), envelope -> IF(envelope.closed, envelope.body, NULL))[0]"
+    in_object = f"""concat('{{"body":', {text}, ',"closed":true}}')"""
+    parsed = f"from_json({in_object}, 'body {data_type}, closed BOOLEAN', {_STRICT})"
+    is_alone = f"json_array_length(concat('[', {text}, ']')) = 1"
+    return f"transform(array({parsed}), envelope -> IF(envelope.closed AND {is_alone}, envelope.body, NULL))[0]"
 
 
 def member(value: str, key: str) -> str:
