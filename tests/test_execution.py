@@ -6,7 +6,8 @@ import pytest
 
 from weirflow.__main__ import main
 from weirflow.jobs import JOBS
-from weirflow.workspace import CHECKPOINT_DIR, new_folder, shared_dir
+from weirflow.operators import historian
+from weirflow.workspace import CHECKPOINT_DIR, checkpoint, new_folder, shared_dir
 
 
 @pytest.fixture
@@ -41,6 +42,12 @@ def test_filters_reach_the_scan(plan_of, job, pushed):
     assert pushed in plan_of(job)
 
 
+def test_the_requests_range_tags_and_plants_reach_the_historian_scan(plan_of, monkeypatch):
+    monkeypatch.setattr(historian, "checkpoint", lambda df: df.explain("formatted") or checkpoint(df))
+    (pushed,) = [line for line in plan_of("historian_query").splitlines() if "EqualTo(status,ONLINE)" in line]
+    assert all(part in pushed for part in ("GreaterThanOrEqual(ts,", "LessThanOrEqual(ts,", "In(tag,", "In(plant_id,"))
+
+
 def test_the_newest_rows_are_trimmed_before_the_shuffle(plan_of):
     assert "row_number(), 100, Partial" in plan_of("recent_control_records")
 

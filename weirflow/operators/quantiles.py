@@ -16,28 +16,39 @@ from weirflow.workspace import checkpoint
 # A sketch of this accuracy misplaces a rank by at most the number of values divided by it.
 SKETCH_ACCURACY = 2_000
 
-# A bracket reaches this far to both sides of a quantile. That covers the sketch's error twice over, and the
-# two neighbours needed for interpolation once there are as many values as the accuracy.
-_MARGIN = 4 / SKETCH_ACCURACY
+# The sketches of this many partitions are merged in one task, and passed on as evenly spaced quantiles.
+_PARTITIONS_PER_SKETCH = 256
+_SUMMARY_SIZE = SKETCH_ACCURACY // 2
+
+# A bracket reaches this far to both sides of a quantile. That covers the error of the sketch and of its summary, and
+# the two neighbours needed for interpolation once there are as many values as the accuracy.
+_MARGIN = 5 / SKETCH_ACCURACY
 
 
 def with_quantiles(
     series: Series, values: Mapping[str, str], probabilities: Sequence[float], results: Mapping[str, str]
 ) -> Series:
     """Give every row the ``results``, in which each name in ``values`` is the array of that value's quantiles."""
-    wanted = array(map(double, probabilities))
-    direct = {name: f"percentile({value}, {wanted})" for name, value in values.items()}
     if not series.is_split:
-        return with_statistics(series, direct, results)
-
+        return with_statistics(series, _percentiles(values, probabilities), results)
     series = series.stored()
-    is_long = f"{LENGTH} > {series.block_rows}"
-    of_short = summarize(series.rows.where(f"NOT {is_long}"), series.keys, direct)
-    of_long = exact_quantiles(series.rows.where(is_long), series.keys, values, probabilities)
-    per_series = derive(of_short.unionByName(of_long), results).drop(*values)
+    per_series = derive(quantiles_per_series(series, values, probabilities), results).drop(*values)
     return series.transform(lookup_join, per_series, series.keys, "left")
 
 
+def quantiles_per_series(series: Series, values: Mapping[str, str], probabilities: Sequence[float]) -> DataFrame:
+    """One row per series with an array of quantiles under each name in ``values``. Long series are read twice."""
+    is_long = f"{LENGTH} > {series.block_rows}"
+    of_short = summarize(series.rows.where(f"NOT {is_long}"), series.keys, _percentiles(values, probabilities))
+    if not series.is_split:
+        return of_short
+    return of_short.unionByName(exact_quantiles(series.rows.where(is_long), series.keys, values, probabilities))
+
+
+def _percentiles(values: Mapping[str, str], probabilities: Sequence[float]) -> dict[str, str]:
+    return {name: f"percentile({value}, {array(map(double, probabilities))})" for name, value in values.items()}
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], values: Mapping[str, str], probabilities: Sequence[float]
 ) -> DataFrame:
@@ -66,17 +77,35 @@ def exact_quantiles(
     return derive(per_group, found).drop("_found")
 
 
+def _brackets(rows: DataFrame, keys: Sequence[str], values: Sequence[str], edges: Sequence[float]) -> DataFrame:
+    """Per group, the approximate quantiles at ``edges`` by column number, for the columns that have many values.
+
+    Sketches are merged in two levels, first by groups of partitions and then by column, so no task gets them all.
+    """
+    steps = array(double((step + 0.5) / _SUMMARY_SIZE) for step in range(_SUMMARY_SIZE))
+    sketches = array(
+        f"struct(count({value}) AS n, percentile_approx(double({value}), _steps, {SKETCH_ACCURACY}) AS points)"
+        for value in values
+    )
+    grouped = derive(rows, _group=f"spark_partition_id() DIV {_PARTITIONS_PER_SKETCH}")
+    summaries = summarize(grouped, [*keys, "_group"], _sketches=sketches.replace("_steps", steps))
+    per_column = summaries.selectExpr(*map(quoted, keys), "posexplode(_sketches) AS (_column, _sketch)")
+    merged = summarize(
+        per_column.selectExpr(*map(quoted, keys), "_column", "_sketch.n AS _n", "explode(_sketch.points) AS _point"),
+        [*keys, "_column"],
+        _edges=f"percentile(_point, {array(map(double, edges))}, _n)",
+        _count=f"sum(_n) / {_SUMMARY_SIZE}",
+    )
+    by_column = "map_from_entries(collect_list(struct(_column, _edges)))"
+    return summarize(merged.where(f"_count >= {SKETCH_ACCURACY}"), keys, _brackets=by_column)
+
+
 def _count_within_brackets(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
     """Counts per group, column and value. A value outside the brackets counts just beside a bracket's edge."""
     edges = [min(max(p + margin, 0), 1) for p in probabilities for margin in (-_MARGIN, _MARGIN)]
-    sketches = array(
-        f"IF(count({value}) < {SKETCH_ACCURACY}, NULL, "
-        f"percentile_approx(double({value}), {array(map(double, edges))}, {SKETCH_ACCURACY}))"
-        for value in values
-    )
-    bracketed = lookup_join(rows, summarize(rows, keys, _brackets=sketches), keys)
+    bracketed = lookup_join(rows, _brackets(rows, keys, values, edges), keys, "left")
     # The lambda keeps the array out of the generated loop over its cells, which many columns would make too long
     # for the JVM to compile.
     packed = derive(bracketed, _values=f"transform({array(values)}, value -> double(value))")
