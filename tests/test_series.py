@@ -7,6 +7,7 @@ from pyspark import TaskContext
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of
+from weirflow.operators.as_of import as_of
 from weirflow.operators.joins import lookup_join
 from weirflow.operators.quantiles import exact_quantiles
 from weirflow.operators.ranking import latest_row, newest_rows
@@ -100,6 +101,24 @@ def test_window_functions_match_brute_force(spark, configure, block_rows):
     assert_same_rows(result, pd.concat(expected))
 
 
+@pytest.mark.parametrize("steps", [5, 48])
+def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_frame(spark, any_block_size, steps):
+    values = np.random.default_rng(2).normal(300, 20, 120).tolist()
+    values[3], values[60] = 3.4e38, 1e15
+    series = number_rows(small_table(spark, enumerate(values), "time INT, x DOUBLE"), [], ["time"])
+    means = rows_of(add_windows(series, {"mean": TrailingMean("x", steps)}).rows, "time", "mean")
+    expected = brute_force.feature(values, "mean", steps)
+    assert [mean for _, mean in means] == [value and pytest.approx(value, rel=1e-13) for value in expected]
+
+
+def test_an_as_of_join_includes_its_own_instant_in_both_directions(spark, any_block_size):
+    events = small_table(spark, [("a", 6, 7), *(("a", n, n) for n in range(0, 60, 3))], "key STRING, ts INT, v INT")
+    rows = small_table(spark, [("a", -1), ("a", 6), ("a", 31), ("a", 99), ("b", 6)], "key STRING, time INT")
+    for ahead, expected in [(False, [None, 7, 30, 57, None]), (True, [0, 6, 33, None, None])]:
+        found = rows_of(as_of(rows, "time", events, ["key"], "v", ahead=ahead), "key", "time", "v")
+        assert [value for *_, value in found] == expected
+
+
 def test_a_frame_of_equal_values_has_exactly_that_mean(spark):
     values = [1e9 / 3] * 5 + [0.1] * 20 + [0.0] * 20
     series = number_rows(small_table(spark, enumerate(values), "time INT, x DOUBLE"), [], ["time"])
