@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fleet import binding, bundle, config, snapshot
-from tests.helpers import INFINITY, NAN, assert_same_rows, at, rows_of, run_sql, write_tables
+from tests.helpers import INFINITY, NAN, assert_same_rows, at, rows_of, run_sql, text_at, write_tables
+from weirflow.control import replay
 from weirflow.control.logs import DecisionLog
 from weirflow.plans import control, control_sql, controllers, controllers_sql, monitoring
 from weirflow.session import BLOCK_ROWS
 from weirflow.sources.stores import VersionedTable
+from weirflow.sources.tables import small_table
 
 
 def test_the_proportional_rule_keeps_only_accepted_settings(spark, tmp_path):
@@ -91,6 +93,23 @@ def test_a_replay_equals_the_row_by_row_result_to_the_last_bit(spark, odd_contro
     assert_same_rows(control.control_replay(spark, odd_controllers), expected, tolerance=0)
 
 
+def test_a_controller_that_never_forgets_its_start_takes_a_bounded_number_of_passes(
+    spark, tmp_path, configure, monkeypatch
+):
+    random = np.random.default_rng(3)
+    data_dir = write_tables(
+        tmp_path,
+        controller_configs=[config("slow", formal_model_path="steep", mv_max_change=0.013)],
+        model_bundles=[bundle("steep", -20, {"cv": 0.9, "mv": 0.5})],
+        control_snapshots=[snapshot(seq, "slow", cv=random.normal(48, 2)) for seq in range(400)],
+    )
+    passes, run_blocks = [], replay._run_blocks
+    monkeypatch.setattr(replay, "_run_blocks", lambda *arguments: passes.append(1) or run_blocks(*arguments))
+    configure(BLOCK_ROWS, 10)
+    assert_same_rows(control.control_replay(spark, data_dir), run_sql(control_sql.REPLAYED_DECISIONS, data_dir), 0)
+    assert len(passes) == replay.PARALLEL_PASSES
+
+
 def test_a_name_bound_twice_keeps_its_first_place_and_its_last_value(spark, odd_controllers):
     inputs = controllers.control_features(spark, odd_controllers)
     assert rows_of(
@@ -168,6 +187,70 @@ def test_promoting_twice_equals_promoting_once(spark, tmp_path, folder):
         assert slots == [("a", "FORMAL", "s"), ("a", "SHADOW", "s"), ("b", "FORMAL", "f")]
 
 
+def test_saves_patches_and_promotions_change_the_decisions_that_follow(spark, tmp_path, folder):
+    saved = {"featureBindings": [{"type": "CV", "featureName": "cv"}], "targetSP": 52, "shadowModelPath": "m"}
+    # The first promotion has no shadow to promote, and the last save is made up to be malformed.
+    steps = [("PROMOTE", None), ("SAVE", json.dumps(saved)), ("PATCH", '{"mvMaxChange": 1}'), ("PROMOTE", None)]
+    steps += [("SAVE", '{"targetSP":7},"controllerName":"x"'), ("save", "{}")]
+    sent = [
+        {"command_id": -n, "instance_id": "a", "received_at": at(10 * n + 1), "verb": verb, "config_json": body}
+        for n, (verb, body) in enumerate(steps)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        controller_configs=[config("a", controller_name="old")],
+        controller_commands=sent * 2,
+        control_snapshots=[snapshot(0, "a", cv=50), *(snapshot(seq, "a", cv=48) for seq in (10, 20, 30))],
+        model_bundles=[bundle("m", 38, {"cv": 0, "mv": 0.2})],
+    )
+    decided = control.control_with_commands(spark, data_dir, out_dir=folder.path)
+    timed = decided.withColumn("keeps_load_time", F.col("formal_loaded_at") == at(11))
+    assert rows_of(timed, "version_no", "last_mv", "mv_value", "model_used", "keeps_load_time") == [
+        (0, 50, 50, "NONE", None),
+        (1, 52, 60, "SIMPLIFIED", None),
+        (2, 60, 61, "SIMPLIFIED", None),
+        (3, 61, 62, "FORMAL", True),
+    ]
+    assert rows_of(VersionedTable(folder / "status").read(), "last_mv", "formal_path") == [(62, "m")]
+    refused = rows_of(VersionedTable(folder / "refused_commands").read(), "command_id", "reason")
+    assert refused == [(-5, "UNKNOWN_VERB"), (-4, "UNREADABLE"), (0, "NO_SHADOW")]
+
+    assert rows_of(control.control_step(spark, data_dir), "mv_value", "model_used") == [(54, "SIMPLIFIED")]
+    from_store = control.control_step(spark, data_dir, stores=controllers.Stores(folder.path))
+    assert rows_of(from_store, "mv_value", "model_used") == [(53, "FORMAL")]
+
+
+def test_each_call_is_decided_on_the_last_bucket_of_its_own_query(spark, tmp_path):
+    readings = {-90_000: 1.0, 0: 45.0, 400: 46.0, 430: 47.0, 500: 49.0}
+    data_dir = write_tables(
+        tmp_path,
+        controller_configs=[config("a", plant_id=1, feature_bindings=[binding("CV", "outflow_cod")])],
+        sensor_records=[{"id": t, "plant_id": 1, "ts_text": text_at(t), "outflow_cod": x} for t, x in readings.items()],
+    )
+    queries = [
+        (["outflow_cod"], "", text_at(0), text_at(430), 0),
+        (["inflow_cod, inflow_nh3"], "outflow_cod", text_at(0), text_at(999), 420),
+        (["outflow_cod"], "", text_at(-10**6), text_at(999), 420),
+        (["inflow_cod"], "", text_at(0), text_at(999), 60),
+        (["outflow_cod"], "", text_at(1), text_at(399), 60),
+        (["OUTFLOW_COD"], "", text_at(0), text_at(999), 60),
+        (["outflow_cod"], "", "soon", text_at(999), 60),
+    ]
+    schema = """request_id INT, instance_id STRING, data_tags ARRAY<STRING>, target_variable STRING,
+                start_time STRING, end_time STRING, sampling_interval INT"""
+    calls = small_table(spark, [(number, "a", *query) for number, query in enumerate(queries)], schema)
+    answers = control.answer_control_requests(spark, data_dir, calls=calls)
+    assert rows_of(answers, "request_id", "outcome", "n_records", "cv", "control_status") == [
+        (0, "OK", 1, 47, "NORMAL"),
+        (1, "OK", 2, 48, "NORMAL"),
+        (2, "OK", 3, pytest.approx(142 / 3), "NORMAL"),
+        (3, "OK", 1, 50, "DEADBAND"),
+        (4, "NO_DATA", 0, None, "ERROR"),
+        (5, "BAD_QUERY", 0, None, "ERROR"),
+        (6, "BAD_QUERY", 0, None, "ERROR"),
+    ]
+
+
 def test_a_silent_or_failing_period_breaks_a_streak(spark, tmp_path, any_block_size):
     rule = {
         "observation_period": 100,

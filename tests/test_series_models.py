@@ -1,22 +1,33 @@
 """Models per request, plant and controller, on made-up series with a known response."""
 
-from dataclasses import replace
+import json
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.fleet import binding, bundle, config, delayed_response, snapshot
+from tests.fleet import binding, bundle, config, delayed_response, sensor_records, snapshot
 from tests.helpers import at, csv_body, rows_of, table, text_at, write_tables
 from weirflow.control import configs, plant_models
 from weirflow.control.live import decide_on_arrival
-from weirflow.models.per_series import train_each, with_forecast
+from weirflow.functions.expressions import derive
+from weirflow.models.families import Boosting, Effort
+from weirflow.models.messages import answer_messages
+from weirflow.models.per_series import train_each
+from weirflow.models.predictors import with_forecast
+from weirflow.models.store import model_store
 from weirflow.operators.splits import with_split
-from weirflow.plans import control_models, series_models
+from weirflow.plans import control, control_models, series_models, trial_runs
+from weirflow.plans.controllers import Stores
+from weirflow.plans.trial_runs import PER_SERIES
 from weirflow.schemas import LEGACY_MEASUREMENTS
-from weirflow.session import TASK_MODEL_ROWS
+from weirflow.session import BLOCK_ROWS, BROADCAST_BYTES
+from weirflow.sources.folders import Folder
+from weirflow.sources.payloads import parse_messages
 from weirflow.sources.stores import VersionedTable
-from weirflow.sources.tables import read_table
+from weirflow.sources.tables import read_table, small_table
+from weirflow.workspace import checkpoint
 
 
 def request(request_id, **fields):
@@ -25,7 +36,13 @@ def request(request_id, **fields):
     return unset | basics | {"predict_steps": 2, "sampling_interval": 3600} | fields
 
 
-def test_dataset_requests_are_trained_separately_and_failures_recorded(spark, tmp_path, folder):
+INFLOW, OUTFLOW = delayed_response(np.random.default_rng(14), 426, 2)
+AIR, OXYGEN = delayed_response(np.random.default_rng(15), 400, 1)
+# The first plant reports every half hour, so its features look back 48 rows.
+RECORDS = [record | {"ts_text": text_at(1800 * record["id"])} for record in sensor_records([456, 30])]
+
+
+def dataset_tables():
     inflow, outflow = delayed_response(np.random.default_rng(13), 326, 2)
     files = {
         "datasets/long.csv": csv_body(60, {"inflow": inflow, "OUTFLOW": outflow, "outflow note": ["ok"] * 326}),
@@ -41,9 +58,59 @@ def test_dataset_requests_are_trained_separately_and_failures_recorded(spark, tm
         request(6, dataset_name="absent.csv"),
     ]
     uploads = [{"file_path": path, "body": body} for path, body in files.items()]
-    data_dir = write_tables(tmp_path, dataset_files=uploads, train_requests=requests)
-    report = series_models.train_from_datasets(spark, data_dir, out_dir=folder.path)
+    return {"dataset_files": uploads, "train_requests": requests}
+
+
+def historian_tables():
+    points = [
+        {"seq": 2 * row + number, "plant_id": 1, "tag": tag, "ts": at(3600 * row), "reading": value, "status": "ONLINE"}
+        for number, (tag, values) in enumerate([("inflow", INFLOW), ("outflow", OUTFLOW)])
+        for row, value in enumerate(values)
+    ]
+    # The last ten points arrive after the range that is trained on.
+    asked_range = {"start_time": text_at(0), "end_time": text_at(3600 * 415), "sampling_interval": 5400}
+    requests = [
+        request(1, data_tags=["inflow"], target_variable="outflow", model_type="xgboost", **asked_range),
+        request(2, data_tags=["inflow, outflow, absent"], **asked_range),
+    ]
+    return {"historian_points": points, "train_requests": requests}
+
+
+def legacy_tables():
+    random = np.random.default_rng(18)
+    columns = {name: random.normal(10, 1, len(AIR)) for name in LEGACY_MEASUREMENTS}
+    frame = pd.DataFrame(columns | {"bio3_end_aeration_flow_meas": AIR, "bio3_end_do_meas": OXYGEN})
+    frame = frame.assign(seq=frame.index, plant_id=1, ts_text=[text_at(1800 * row) for row in frame.index])
+    too_short = {"seq": -1, "plant_id": 2, "ts_text": text_at(0)}
+    return {"legacy_records": [*frame.to_dict("records"), too_short]}
+
+
+def plant_tables():
+    uploads = [bundle("models/plant_0", 0, {}), bundle("linear", 1, {"inflow_cod": 2}, "outflow_cod", given_rmse=3.0)]
+    return {"sensor_records": RECORDS, "model_bundles": uploads}
+
+
+@pytest.fixture(scope="module")
+def run_of(spark, tmp_path_factory, pool):
+    """Start the training jobs side by side, and give a function that waits for one's result, input and output."""
+    inputs = {
+        series_models.train_from_datasets: dataset_tables(),
+        series_models.train_from_historian: historian_tables(),
+        series_models.legacy_train_and_predict: legacy_tables(),
+        series_models.publish_plant_models: plant_tables(),
+    }
 
+    def run(job, root):
+        data_dir, out = write_tables(root, **inputs[job]), Folder(spark, str(root / "out"))
+        saving = {} if job is series_models.legacy_train_and_predict else {"out_dir": out.path}
+        return job(spark, data_dir, effort=PER_SERIES, **saving), data_dir, out
+
+    running = {job.__name__: pool.submit(run, job, tmp_path_factory.mktemp("series")) for job in inputs}
+    return lambda name: running[name].result()
+
+
+def test_dataset_requests_are_trained_separately_and_failures_recorded(run_of):
+    report, _, folder = run_of("train_from_datasets")
     judged = report.selectExpr("*", "rmse < 0.5 * baseline_rmse AS is_good")
     assert rows_of(judged, "request_id", "target", "n_train", "n_validation", "n_test", "is_good") == [
         (1, "OUTFLOW", 210, 45, 45, True),
@@ -55,47 +122,58 @@ def test_dataset_requests_are_trained_separately_and_failures_recorded(spark, tm
     assert failures == [(3, "NO_TARGET"), (4, "TOO_FEW_ROWS"), (5, "NO_DATA"), (6, "NO_DATASET")]
 
 
-def test_a_bundle_trained_from_the_historian_forecasts_what_follows(spark, tmp_path, folder):
-    inflow, outflow = delayed_response(np.random.default_rng(14), 426, 2)
-    points = [
-        {"seq": 2 * row + number, "plant_id": 1, "tag": tag, "ts": at(3600 * row), "reading": value, "status": "ONLINE"}
-        for number, (tag, values) in enumerate([("inflow", inflow), ("outflow", outflow)])
-        for row, value in enumerate(values)
-    ]
-    whole_range = {"start_time": text_at(0), "end_time": text_at(10**7), "sampling_interval": 5400}
-    requests = [
-        request(1, data_tags=["inflow"], target_variable="outflow", model_type="xgboost", **whole_range),
-        request(2, data_tags=["inflow, outflow, absent"], **whole_range),
-    ]
-    data_dir = write_tables(tmp_path, historian_points=points, train_requests=requests)
-    report = series_models.train_from_historian(spark, data_dir, out_dir=folder.path)
+def test_a_bundle_trained_from_the_historian_forecasts_from_newer_points(spark, run_of):
+    report, data_dir, folder = run_of("train_from_historian")
     assert rows_of(
         report.selectExpr("*", "r2 > 0.9 AS is_good"), "request_id", "n_train", "is_good"
-    ) == [(1, 280, True), (2, 0, None)]
+    ) == [(1, 273, True), (2, 0, None)]
 
     (forecast,) = series_models.predict_with_request_bundles(spark, data_dir, out_dir=folder.path).collect()
     assert (forecast.model_name, forecast.family) == ("model_20250310000001", "boosted_subsampled")
-    assert forecast.prediction == pytest.approx(0.3 * inflow[-1], abs=2)
+    assert forecast.prediction == pytest.approx(0.3 * INFLOW[-1], abs=2)
 
+    stored = VersionedTable(folder / "bundles")
+    stored.write(derive(stored.read(), feature_names="reverse(feature_names)"))
+    assert series_models.predict_with_request_bundles(spark, data_dir, out_dir=folder.path).isEmpty()
 
-def test_the_older_layout_forecasts_from_its_newest_row(spark, tmp_path):
-    random, count = np.random.default_rng(15), 400
-    air, oxygen = delayed_response(random, count, 1)
-    columns = {name: random.normal(10, 1, count) for name in LEGACY_MEASUREMENTS}
-    frame = pd.DataFrame(columns | {"bio3_end_aeration_flow_meas": air, "bio3_end_do_meas": oxygen})
-    frame = frame.assign(seq=frame.index, plant_id=1, ts_text=[text_at(1800 * row) for row in frame.index])
-    too_short = {"seq": -1, "plant_id": 2, "ts_text": text_at(0)}
-    data_dir = write_tables(tmp_path, legacy_records=[*frame.to_dict("records"), too_short])
-    forecasts = series_models.legacy_train_and_predict(spark, data_dir).toPandas().set_index("target")
-    assert len(forecasts) == 3 and set(forecasts.ts) == {pd.Timestamp(text_at(1800 * (count - 1)))}
+
+def test_the_older_layout_forecasts_from_its_newest_row(run_of):
+    forecasts = run_of("legacy_train_and_predict")[0].toPandas().set_index("target")
+    assert len(forecasts) == 3 and set(forecasts.ts) == {pd.Timestamp(text_at(1800 * (len(AIR) - 1)))}
     of_oxygen = forecasts.loc["bio3_end_do_meas"]
     assert of_oxygen.rmse < 0.3 * of_oxygen.baseline_rmse
-    assert of_oxygen.prediction == pytest.approx(0.3 * air[-1], abs=2)
+    assert of_oxygen.prediction == pytest.approx(0.3 * AIR[-1], abs=2)
 
 
-def test_sets_too_large_for_a_task_are_trained_by_mllib_and_stored_alike(spark, configure):
-    configure(TASK_MODEL_ROWS, 150)
-    sets = {"small": ("boosted", 100), "large boosted": ("boosted", 200), "large forest": ("forest", 200)}
+def test_plant_models_are_published_listed_and_served_beside_uploads(spark, run_of):
+    listed, _, folder = run_of("publish_plant_models")
+    columns = ("model_name", "is_trained", "interval_min", "n_train", "n_test", "n_scored", "is_good")
+    assert rows_of(derive(listed, is_good="rmse < 0.3 * baseline_rmse"), *columns) == [
+        ("linear", False, None, None, None, 0, None),
+        ("plant_0", True, 30, 280, 60, 2, True),
+    ]
+    assert rows_of(VersionedTable(folder / "skipped").read(), "plant_id") == [(1,)]
+
+    history = [record | {"timestamp": record["ts_text"]} for record in RECORDS[400:456]]
+    asked = [("models/plant_0", history), ("models/plant_0", history[-5:]), ("linear", history), ("renamed", history)]
+    messages = [
+        {"request_id": number, "model_path": path, "payload": json.dumps(sent)}
+        for number, (path, sent) in enumerate(asked)
+    ]
+    store = model_store(folder / "model_store").read()
+    unknown_names = F.col("trained").withField("feature_names", F.array(F.lit("no such feature")))
+    renamed = store.where("trained IS NOT NULL").withColumns({"model_path": F.lit("renamed"), "trained": unknown_names})
+    answers = answer_messages(parse_messages(table(spark, "predict_requests", messages)), store.union(renamed))
+    assert rows_of(answers, "request_id", "outcome", "outflow_cod", "bio2_end_do_meas") == [
+        (0, "OK", pytest.approx(0.3 * history[-1]["inflow_cod"], abs=2), None),
+        (1, "INCOMPLETE", None, None),
+        (2, "OK", pytest.approx(1 + 2 * history[-1]["inflow_cod"]), None),
+        (3, "NO_MODEL", None, None),
+    ]
+
+
+def test_models_are_the_same_for_any_blocks_and_partitions_also_with_one_hot_set(spark, configure):
+    sets = {"small": ("boosted", 40), "hot": ("boosted", 3000), "forest": ("forest", 100), "tiny": ("forest", 3)}
     random = np.random.default_rng(16)
     rows = [
         (name, family, at(row), row, count, [float(noise), float(cause)], float(5 * cause))
@@ -103,13 +181,19 @@ def test_sets_too_large_for_a_task_are_trained_by_mllib_and_stored_alike(spark,
         for row, (noise, cause) in enumerate(random.random((count, 2)), start=1)
     ]
     schema = "name STRING, family STRING, ts TIMESTAMP, row_no LONG, n_rows LONG, features ARRAY<DOUBLE>, label DOUBLE"
-    examples = with_split(spark.createDataFrame(rows, schema)).cache()
-    grids = {"boosted": {"depth": (3,), "rate": (0.7,)}, "forest": {"depth": (3,)}}
-    trained = train_each(examples, ["name"], replace(series_models.ROUTINE, max_trees=2, grids=grids))
+    examples = with_split(small_table(spark, rows, schema))
+    grids = {"boosted": {"depth": (1, 2), "rate": (0.7,)}, "forest": {"depth": (2,)}}
+    effort = Effort(max_trees=2, grids=grids, selector=Boosting(trees=1, depth=1, rate=1.0))
+    whole = checkpoint(train_each(examples, ["name"], effort))
+    configure(BLOCK_ROWS, 64)
+    configure(BROADCAST_BYTES, 3000)
+    configure("spark.sql.shuffle.partitions", 3)
+    in_blocks = train_each(examples.repartition(7), ["name"], effort)
+    assert dict(in_blocks.select("name", "predictor").collect()) == dict(whole.select("name", "predictor").collect())
 
     tested = examples.where("split = 'test'").selectExpr("name", "label", "array(features) AS recent")
-    rescored = with_forecast(tested.join(trained, "name")).toPandas()
-    assert set(rescored.name) == set(sets)
+    rescored = with_forecast(tested.join(whole.dropna(), "name")).drop("predictor").toPandas()
+    assert set(rescored.name) == {"small", "hot", "forest"}
     for _, group in rescored.groupby("name"):
         assert np.sqrt(np.mean((group.prediction - group.label) ** 2)) == pytest.approx(group.rmse.iloc[0])
         assert group.rmse.iloc[0] < 0.6 * group.baseline_rmse.iloc[0]
@@ -123,9 +207,11 @@ def basins(tmp_path):
         "feature_bindings": [binding("CV", "cv"), binding("DV", "load")],
         "auto_retrain": {"metric_type": "mae", "comparator": ">=", "threshold": 1.0, "consecutive_count": 1},
         "mv_max_change": 100.0,
+        "auto_switch_to_formal": True,
     }
-    sizes = {"drifted": 208, "accurate": 208, "calm": 108, "new": 12}
+    sizes = {"drifted": 208, "accurate": 208, "calm": 108, "new": 12, "manual": 108}
     stored = [config(name, formal_model_path="true" if name == "accurate" else "wrong", **shared) for name in sizes]
+    stored[-1]["auto_switch_to_formal"] = None
     snapshots = []
     for name, count in sizes.items():
         mv, load = random.uniform(30, 70, count + 8), random.normal(0, 1, count + 8)
@@ -156,6 +242,7 @@ def test_trained_plant_models_drive_control_while_their_layout_fits(spark, basin
         ("accurate", 140, 30, True),
         ("calm", 70, 15, True),
         ("drifted", 140, 30, True),
+        ("manual", 70, 15, True),
         ("new", 2, 2, None),
     ]
 
@@ -170,10 +257,15 @@ def test_trained_plant_models_drive_control_while_their_layout_fits(spark, basin
         (2, "SIMPLIFIED", 53),
     ]
 
+    stores = Stores(models_dir=folder.path, trained_slot="formal")
+    acted = control.control_replay(spark, basins, stores=stores).where("model_used = 'FORMAL'").groupBy("instance_id")
+    follows_load = dict(acted.agg(F.stddev("predicted_cv") > 0).collect())
+    assert follows_load == {"accurate": True, "calm": True, "drifted": True, "manual": True, "new": False}
+
 
 def test_learned_trees_replay_only_the_later_snapshots(spark, basins):
-    replayed = control_models.learned_control_replay(spark, basins).toPandas()
-    assert replayed.groupby("instance_id").size().to_dict() == {"accurate": 38, "calm": 23, "drifted": 38}
+    replayed = trial_runs.learned_control_replay(spark, basins).toPandas()
+    assert replayed.groupby("instance_id").size().to_dict() == {"accurate": 38, "calm": 23, "drifted": 38, "manual": 23}
     assert replayed[replayed.instance_id == "drifted"].seq.min() == 170
     acted = replayed[replayed.model_used == "LEARNED"]
     assert len(acted) > 50 and acted.mv_value.between(40, 60).all()
@@ -184,6 +276,7 @@ def test_only_a_retrained_model_that_wins_is_promoted(spark, basins, folder):
     assert rows_of(outcomes, "instance_id", "outcome", "formal_path") == [
         ("accurate", "KEPT_FORMAL", "true"),
         ("drifted", "PROMOTED", "models/retrained_drifted"),
+        ("manual", "AWAITS_COMMAND", "wrong"),
         ("new", "TOO_FEW_ROWS", "wrong"),
     ]
     formal = VersionedTable(folder / "model_slots").read().where("role = 'FORMAL'")
@@ -191,5 +284,6 @@ def test_only_a_retrained_model_that_wins_is_promoted(spark, basins, folder):
         "accurate": "true",
         "calm": "wrong",
         "drifted": "models/retrained_drifted",
+        "manual": "wrong",
         "new": "wrong",
     }

@@ -8,7 +8,7 @@ from tests.helpers import assert_same_rows, at, csv_body, rows_of, table, text_a
 from weirflow.sources import payloads
 from weirflow.sources.datasets import Datasets, TextFiles, column_roles, store_uploads
 from weirflow.sources.requests import SourceRegistry, TagRequest, file_source, historian_source, table_source
-from weirflow.sources.stores import DatedLog, VersionedTable
+from weirflow.sources.stores import DatedLog, KeyedTable, VersionedTable
 from weirflow.sources.tables import small_table
 
 # Made-up uploads, several of them deliberately malformed or badly named.
@@ -76,7 +76,7 @@ def test_a_file_read_in_many_pieces_keeps_its_line_numbers(spark, folder, config
 
 def test_a_parquet_copy_answers_like_the_csv_files(uploads, folder):
     store_uploads(uploads, folder / "csv")
-    Datasets.parse(TextFiles.of_uploads(uploads)).records().write.parquet((folder / "parquet").path)
+    Datasets.parse(TextFiles.of_uploads(uploads)).records(["inflow", "remark"]).write.parquet((folder / "parquet").path)
     from_csv, from_parquet = (file_source(folder / name, name)(REQUEST) for name in ("csv", "parquet"))
     assert rows_of(from_csv, "line_no", "inflow", "outflow") == [(1, None, None), (1, 1.5, None)]
     assert_same_rows(from_parquet, from_csv)
@@ -98,6 +98,9 @@ def test_payloads_are_conformed_or_quarantined(spark):
         "[{}, 1]",
         "[null]",
         None,
+        '[{"id":1}],"x":1',
+        '[{"id":2}],"closed":true} junk',
+        '[{"id":3}]] junk',
     ]
     requests = [{"request_id": number, "plant_id": 1, "payload": body} for number, body in enumerate(bodies)]
     messages = payloads.parse_messages(table(spark, "predict_requests", requests * 2))
@@ -108,7 +111,7 @@ def test_payloads_are_conformed_or_quarantined(spark):
         (1, None, "soon", None, None, 3.0, 0),
         (2, 2**40, None, 0.0, 0.0, 0.0, None),
     ]
-    assert rows_of(payloads.unreadable_messages(messages), "request_id") == [(2,), (3,), (4,), (5,), (6,)]
+    assert rows_of(payloads.unreadable_messages(messages), "request_id") == [(number,) for number in range(2, 10)]
 
 
 def test_registered_sources_answer_as_tables_or_snapshots(spark):
@@ -142,6 +145,21 @@ def test_a_failed_write_leaves_the_earlier_version_readable(spark, folder):
     assert rows_of(store.read(), "id", "state") == [(0, "old"), (1, "old"), (2, "new"), (3, "new")]
 
 
+def test_a_keyed_table_rewrites_one_bucket_for_one_key_and_expires_only_its_own_versions(spark, folder):
+    def partitions():
+        return set(Path(folder.path).glob("*/part=*"))
+
+    KeyedTable(folder, "id BIGINT, state INT", ["id"]).upsert(spark.range(100).selectExpr("id", "0 AS state"))
+    inherited = partitions()
+    store = KeyedTable(folder, "id BIGINT, state INT", ["id"], kept_versions=2)
+    for state in range(1, 6):
+        store.upsert(spark.range(1).selectExpr("7 AS id", f"{state} AS state"))
+        assert inherited < partitions() and len(partitions() - inherited) == min(state, 2)
+    assert len(inherited) == 8 and len(folder.names()) == 3
+    assert len(store.read_near(spark.range(7, 8)).inputFiles()) == 1
+    assert rows_of(store.read(), "id", "state") == [(key, 5 * (key == 7)) for key in range(100)]
+
+
 def test_a_log_takes_each_row_once_and_is_divided_by_date(spark, folder):
     log = DatedLog(folder, "id BIGINT, ts TIMESTAMP")
     assert log.read().isEmpty()

@@ -1,6 +1,7 @@
 """Streams give the same result whatever the batch boundaries, copies, restarts and failures."""
 
 import json
+import time
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.helpers import at, rows_of, table, text_at
 from weirflow.control.configs import controllers
 from weirflow.control.logs import DecisionLog
 from weirflow.schemas import TABLES
-from weirflow.sources.stores import VersionedTable
+from weirflow.sources.stores import KeyedTable
 from weirflow.streaming import control, historian, monitor, prediction
 
 
@@ -36,7 +37,7 @@ def test_control_survives_a_failure_between_logging_and_saving_its_state(spark,
 
     stream = deliver("control_snapshots", [first[0], snapshot(4, "on", cv=47) | {"ts": at(-999)}])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
-        patch.setattr(VersionedTable, "upsert", fail)
+        patch.setattr(KeyedTable, "upsert", fail)
         control.start_control(stream, deciders, folder).awaitTermination()
     control.start_control(stream, deciders, folder).awaitTermination()
 
@@ -69,7 +70,7 @@ def test_late_points_and_corrections_update_their_bucket(deliver, folder):
     ]
     for batch in batches:
         historian.start_bucketing(deliver("historian_points", batch), folder).awaitTermination()
-    assert rows_of(historian.current_buckets(folder), "n_points", "reading") == [(1, 1.0), (3, 30.0)]
+    assert rows_of(historian.bucket_table(folder).read(), "n_points", "reading") == [(1, 1.0), (3, 30.0)]
 
 
 def test_the_monitor_shows_the_newest_row_of_watched_instances(spark, deliver, folder):
@@ -112,27 +113,36 @@ def test_each_message_is_answered_once_and_bad_ones_are_quarantined(deliver, bun
 
 
 def test_an_older_or_unanswered_message_does_not_replace_the_latest_forecast(deliver, bundles, folder):
-    assert prediction.latest_forecasts(folder).isEmpty()
+    assert prediction.latest_forecasts(folder).read().isEmpty()
     for batch in MESSAGES:
         prediction.start_latest_forecasts(deliver("predict_requests", batch), bundles, folder).awaitTermination()
-        assert rows_of(prediction.latest_forecasts(folder), "request_id", "outflow_cod") == [(2, 19.0)]
+        assert rows_of(prediction.latest_forecasts(folder).read(), "request_id", "outflow_cod") == [(2, 19.0)]
 
 
-def test_polling_goes_on_after_a_failed_poll_and_catches_up(deliver, bundles, folder, monkeypatch, caplog):
+def test_polling_outlives_failed_polls_and_loses_no_record(deliver, bundles, folder, monkeypatch, caplog):
+    def wait_for(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
     def record(number, plant_id, second, value):
         return {"id": number, "plant_id": plant_id, "ts_text": text_at(second), "inflow_cod": value}
 
     first = [
         record(5, 1, 0, 900.0), record(6, 1, 1, 1.0), record(7, 1, 2, 2.0), record(9, 1, 3, 9.0), record(8, 1, 3, 3.0)
     ]
-    with monkeypatch.context() as patch:
-        patch.setattr(prediction, "forecast_histories", fail)
-        polling = prediction.start_polling(deliver("sensor_records", first), bundles, folder, 1, history_rows=3)
-        polling.processAllAvailable()
+    steps = {name: getattr(prediction, name) for name in ("parse_records", "forecast_histories")}
+    for name in steps:
+        monkeypatch.setattr(prediction, name, fail)
+    polling = prediction.start_polling(deliver("sensor_records", first), bundles, folder, 0.2, history_rows=3)
     try:
-        assert "could not be scored" in caplog.text and prediction.polled_forecasts(folder).isEmpty()
-        deliver("sensor_records", [record(10, 2, 0, 1.0)])
-        polling.processAllAvailable()
+        # Reading fails first and scoring next, and no further record arrives.
+        for name, step in steps.items():
+            wait_for(lambda: f"{name}(" in caplog.text)
+            assert prediction.polled_forecasts(folder).version() is None
+            monkeypatch.setattr(prediction, name, step)
+        wait_for(lambda: prediction.polled_forecasts(folder).version() is not None)
     finally:
         prediction.stop_polling(polling)
-    assert rows_of(prediction.polled_forecasts(folder), "plant_id", "n_history", "prediction") == [(1, 3, 7.0)]
+    assert rows_of(prediction.polled_forecasts(folder).read(), "plant_id", "n_history", "prediction") == [(1, 3, 7.0)]

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 
 from weirflow.jobs import JOBS
 from weirflow.models.families import Effort
+from weirflow.plans.controllers import Stores
 from weirflow.session import build_session
 from weirflow.sources.requests import TagRequest
 
@@ -24,7 +25,7 @@ def _request(fields: dict) -> TagRequest:
 
 
 # How the options that are not plain JSON values are built.
-_BUILDERS = {"effort": lambda fields: Effort(**fields), "request": _request}
+_BUILDERS = {"effort": lambda fields: Effort(**fields), "stores": lambda fields: Stores(**fields), "request": _request}
 _BUILDERS |= dict.fromkeys(("start", "end", "as_of"), _moment)
 
 

@@ -34,7 +34,7 @@ def _as_bindings(value: str) -> str:
     kind, feature, tag, physical_tag = (
         as_string(member("item", key)) for key in ("type", "featureName", "tagName", "physicalTag")
     )
-    binding = f"struct({kind} AS kind, {feature} AS feature_name, nvl(nullif({tag}, ''), {physical_tag}) AS tag_name)"
+    binding = f"struct({kind} AS kind, {feature} AS feature_name, nvl({physical_tag}, {tag}) AS tag_name)"
     bindings = f"transform(try_cast({value} AS ARRAY<VARIANT>), item -> {binding})"
     return f"filter({bindings}, binding -> binding.kind IS NOT NULL AND binding.feature_name IS NOT NULL)"
 
@@ -86,9 +86,10 @@ CONFIG_KEYS = {
     "autoSwitchConfig": ("auto_switch", _as_struct(_SWITCH_KEYS)),
     "healthThresholdConfig": ("health_threshold", _as_struct(_HEALTH_KEYS)),
 }
+FIELDS = [name for name, _ in CONFIG_KEYS.values()]
 
 _CONFIG = parse_document("config_json", object_of(CONFIG_KEYS))
-_IS_READABLE = f"{parse_document('config_json', object_of(['instanceId']))} IS NOT NULL"
+IS_READABLE = f"{parse_document('config_json', object_of(['instanceId']))} IS NOT NULL"
 
 
 def as_store(configs: DataFrame) -> DataFrame:
@@ -98,12 +99,12 @@ def as_store(configs: DataFrame) -> DataFrame:
 
 def unreadable_commands(commands: DataFrame, verb: str) -> DataFrame:
     """The commands of one verb whose config is no well-formed JSON object."""
-    return drop_copies(commands.where(commands.verb == verb).where(f"NOT ({_IS_READABLE})"), "command_id")
+    return drop_copies(commands.where(commands.verb == verb).where(f"NOT ({IS_READABLE})"), "command_id")
 
 
 def saved_configs(commands: DataFrame) -> DataFrame:
     """The store row that each instance's last readable ``SAVE`` makes. Nothing of an earlier row survives."""
-    winners = latest_row(commands.where(f"verb = 'SAVE' AND {_IS_READABLE}"), INSTANCE, ["command_id"])
+    winners = latest_row(commands.where(f"verb = 'SAVE' AND {IS_READABLE}"), INSTANCE, ["command_id"])
     fields = {name: reader(f"_config.{key}") for key, (name, reader) in CONFIG_KEYS.items()}
     rows = derive(
         derive(winners, _config=_CONFIG), fields, is_active="true", created_at="received_at", updated_at="received_at"
@@ -111,28 +112,34 @@ def saved_configs(commands: DataFrame) -> DataFrame:
     return rows.drop("_config", "verb", "received_at")
 
 
+def with_changes(commands: DataFrame) -> DataFrame:
+    """Add ``_<field>`` for each field: a struct of the ``value`` that a command gives it, or null if it leaves it."""
+    changes = {
+        f"_{name}": f"""IF(verb = 'SAVE' OR verb = 'PATCH' AND _config.{key} IS NOT NULL,
+                           struct({reader(f'_config.{key}')} AS value), NULL)"""
+        for key, (name, reader) in CONFIG_KEYS.items()
+    }
+    return derive(derive(commands, _config=_CONFIG), changes).drop("_config")
+
+
 def patched_configs(configs: DataFrame, commands: DataFrame) -> DataFrame:
     """The configs after all readable ``PATCH`` commands, with their number in ``n_patches``.
 
     A key that is present replaces its whole field, also with null. So each field takes the value of the last
     patch that names it, and an instance's patches are merged by an aggregate rather than one after another.
     """
-    patches = drop_copies(commands.where(f"verb = 'PATCH' AND {_IS_READABLE}"), "command_id")
-    named = {
-        f"_{name}": f"IF(_config.{key} IS NULL, NULL, struct({reader(f'_config.{key}')} AS value))"
-        for key, (name, reader) in CONFIG_KEYS.items()
-    }
+    patches = drop_copies(commands.where(f"verb = 'PATCH' AND {IS_READABLE}"), "command_id")
     changes = summarize(
-        derive(derive(patches, _config=_CONFIG), named),
+        with_changes(patches),
         INSTANCE,
-        {change: f"max_by({change}, IF({change} IS NULL, NULL, command_id))" for change in named},
+        {f"_{name}": f"max_by(_{name}, IF(_{name} IS NULL, NULL, command_id))" for name in FIELDS},
         n_patches="count(*)",
         _first_at="min_by(received_at, command_id)",
         _last_at="max_by(received_at, command_id)",
     )
     merged = derive(
         configs.join(changes, "instance_id", "full"),
-        {name: f"IF(_{name} IS NULL, {name}, _{name}.value)" for name, _ in CONFIG_KEYS.values()},
+        {name: f"IF(_{name} IS NULL, {name}, _{name}.value)" for name in FIELDS},
         n_patches="nvl(n_patches, 0)",
         is_active="IF(created_at IS NULL, true, is_active)",
         created_at="nvl(created_at, _first_at)",

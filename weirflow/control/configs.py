@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weirflow.functions.expressions import derive, double, summarize
 from weirflow.functions.numeric import finite, is_finite
@@ -15,6 +16,9 @@ INSTANCE = ("instance_id",)
 # The production model and its challenger.
 ROLES = ("formal", "shadow")
 
+# The names of a plant model's inputs, given a config's bindings. The setting comes last.
+LAYOUT = "array_append(array_distinct(feature_bindings.feature_name), 'mv')"
+
 # A controller remembers this many decisions.
 HISTORY_SIZE = 1_000
 
@@ -84,11 +88,16 @@ def all_instances(configs: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def with_model_slots(configs: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Add ``<role>_path`` and ``<role>_model`` for both roles; null unless the config names a complete bundle."""
-    loadable = bundles.where("is_complete AND model_path != ''")
+    """Add ``<role>_path`` and ``<role>_model`` for both roles; null unless the config names a complete bundle.
+
+    A bundle that records the ``layout`` it was trained on is loaded only where the config's bindings still give it.
+    """
+    needs = "layout" if "layout" in bundles.columns else "NULL"
+    loadable = derive(bundles.where("is_complete AND model_path != ''"), _needs=needs)
     for role in ROLES:
-        slots = loadable.selectExpr(f"model_path AS {role}_path", f"get(targets, 0) AS {role}_model")
-        configs = configs.join(slots, configs[f"{role}_model_path"] == slots[f"{role}_path"], "left")
+        slots = loadable.selectExpr(f"model_path AS {role}_path", f"get(targets, 0) AS {role}_model", "_needs")
+        fits = F.expr(f"{role}_model_path = {role}_path AND (_needs IS NULL OR _needs <=> {LAYOUT})")
+        configs = configs.join(slots, fits, "left").drop("_needs")
     return configs
 
 

@@ -14,10 +14,11 @@ from weirflow.sources.folders import Folder
 from weirflow.sources.stores import VersionedTable
 from weirflow.workspace import checkpoint
 
-# The switch rule's sample count and margin apply where an instance has them. Any model beats one that cannot predict.
+# The switch rule's sample count and margin apply where an instance has them. If the formal model cannot predict,
+# the shadow has to beat always predicting the mean training label instead.
 _MARGIN = f"nvl({finite('auto_switch.rmse_improvement_threshold')}, 0D)"
 _SHADOW_WINS = f"""(n_observed >= nvl(auto_switch.min_valid_samples, 1)
-                    AND shadow_rmse < nvl(formal_rmse * (1 - {_MARGIN}), double('Infinity'))) IS TRUE"""
+                    AND shadow_rmse < nvl(formal_rmse, baseline_rmse) * (1 - {_MARGIN})) IS TRUE"""
 
 
 def renew_models(
@@ -27,16 +28,16 @@ def renew_models(
 
     The new bundles go to the table ``bundles`` below ``out``, and all instances' slots afterwards to ``model_slots``.
     Each flagged config comes back with its slots, what was observed of them, and its ``outcome``: ``PROMOTED``,
-    ``KEPT_FORMAL`` or ``TOO_FEW_ROWS``.
+    ``KEPT_FORMAL``, ``TOO_FEW_ROWS``, or ``AWAITS_COMMAND`` for a winner whose instance does not switch by itself.
     """
     trained = plant_models.as_bundles(plant_models.train_linear(examples), flagged, "models/retrained_")
     retrained = VersionedTable(out / "bundles").write(trained)
-    bundles = bundles.join(retrained, "model_path", "left_anti").unionByName(retrained.drop(*INSTANCE))
+    bundles = bundles.join(retrained, "model_path", "left_anti").unionByName(retrained, allowMissingColumns=True)
 
     on_trial = plant_models.load_into_slot(flagged.join(retrained, "instance_id", "left_semi"), retrained, "shadow")
     slots = checkpoint(with_model_slots(on_trial, bundles))
-    observed = slots.join(_observe(examples.where(f"NOT {TRAIN}"), slots), "instance_id")
-    decided = checkpoint(governance.promote(observed, _SHADOW_WINS))
+    observed = slots.join(_observe(examples, slots), "instance_id")
+    decided = checkpoint(governance.promote(observed, f"auto_switch_to_formal IS TRUE AND {_SHADOW_WINS}"))
     before = governance.slot_rows(with_model_slots(configs, bundles))
     VersionedTable(out / "model_slots").upsert(governance.slot_rows(decided), [*INSTANCE, "role"], before)
 
@@ -44,13 +45,18 @@ def renew_models(
     return derive(
         decided.unionByName(untrained, allowMissingColumns=True),
         n_observed="nvl(n_observed, 0)",
-        outcome="IF(outcome = 'NOT_ASKED', 'KEPT_FORMAL', nvl(outcome, 'TOO_FEW_ROWS'))",
+        outcome=f"""CASE WHEN outcome IS NULL THEN 'TOO_FEW_ROWS'
+                         WHEN outcome = 'PROMOTED' THEN outcome
+                         WHEN {_SHADOW_WINS} THEN 'AWAITS_COMMAND'
+                         ELSE 'KEPT_FORMAL' END""",
     )
 
 
 def _observe(examples: DataFrame, slots: DataFrame) -> DataFrame:
-    """Per instance: ``n_observed`` examples and each slot's RMSE on them, null where it cannot predict."""
-    paired = lookup_join(examples, slots.select(*INSTANCE, *(f"{role}_model" for role in ROLES)), INSTANCE)
+    """Per instance: ``n_observed`` held-out examples, and the RMSE of the baseline and of each slot that predicts."""
+    means = summarize(examples.where(TRAIN), INSTANCE, baseline="avg(label)")
+    models = slots.select(*INSTANCE, *(f"{role}_model" for role in ROLES)).join(means, "instance_id")
+    paired = lookup_join(examples.where(f"NOT {TRAIN}"), models, INSTANCE)
     predicted = plant_models.predicted_for_setting(paired, **{role: f"{role}_model" for role in ROLES})
-    errors = {f"{role}_rmse": f"sqrt(avg(power({role} - label, 2)))" for role in ROLES}
+    errors = {f"{role}_rmse": f"sqrt(avg(power({role} - label, 2)))" for role in ("baseline", *ROLES)}
     return summarize(predicted, INSTANCE, errors, n_observed="count(*)")

@@ -20,10 +20,10 @@ def decide_on_arrival(snapshots: DataFrame, controllers: DataFrame, state: DataF
 
     With a ``state``, instances resume from their last setting and skip the snapshots already decided.
     """
-    arrived, start_mv = derive(snapshots, ts="received_at"), "target_sp"
+    arrived, start_mv = derive(snapshots, ts="received_at"), "NULL"
     if state is not None:
         arrived = lookup_join(arrived, state, INSTANCE, "left").where("decided_seq IS NULL OR seq > decided_seq")
-        start_mv = "nvl(setting, target_sp)"
+        start_mv = "setting"
     series = snapshot_series(arrived, ["seq"]).transform(with_settings, controllers).transform(with_predictions)
     return replay(series, start_mv).drop("candidates", "predictions").to_frame()
 

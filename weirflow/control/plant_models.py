@@ -7,20 +7,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.control.bindings import with_cv, with_inputs
-from weirflow.control.configs import INSTANCE
+from weirflow.control.configs import INSTANCE, LAYOUT
 from weirflow.control.optimizer import linear_predictions
 from weirflow.functions.control import N_CANDIDATES
 from weirflow.functions.expressions import derive, summarize
-from weirflow.models.small_models import apply_stored
+from weirflow.models.predictors import PACK_ROWS, apply_predictors
 from weirflow.operators.features import DEFAULT_STEPS_AHEAD
 from weirflow.operators.joins import lookup_join
 from weirflow.operators.metrics import METRICS, regression_metrics
-from weirflow.operators.series import BLOCK, Series
+from weirflow.operators.series import POSITION, Series
 from weirflow.operators.splits import (
     HAS_EVERY_SPLIT,
     N_BEFORE_TEST,
@@ -34,14 +33,9 @@ from weirflow.operators.window_functions import Lead
 from weirflow.operators.windows import add_windows
 from weirflow.workspace import checkpoint
 
-# The name of the last term of a plant model.
-SETTING_FEATURE = "mv"
-
 # The ridge penalty on standardised inputs, worth this many rows. It steadies short histories and fades away.
 RIDGE_ROWS = 1.0
 
-_LAYOUT = f"array_append(array_distinct(feature_bindings.feature_name), '{SETTING_FEATURE}')"
-
 
 def labelled_snapshots(snapshots: Series, steps_ahead: int = DEFAULT_STEPS_AHEAD) -> Series:
     """Add ``features``, and the CV some snapshots later as ``label``, to snapshots with their settings and ``mv_tag``.
@@ -111,11 +105,8 @@ def train_linear(examples: DataFrame) -> DataFrame:
 def as_bundles(
     trained: DataFrame, configs: DataFrame, prefix: str, steps_ahead: int = DEFAULT_STEPS_AHEAD
 ) -> DataFrame:
-    """Linear plant models as rows for the table of bundles, each with its ``instance_id``.
-
-    The terms are named after the instance's bindings, which records the layout that the model expects.
-    """
-    named = f"""zip_with({_LAYOUT}, model.terms,
+    """Linear plant models as rows for the table of bundles, each with its ``instance_id`` and ``layout``."""
+    named = f"""zip_with({LAYOUT}, model.terms,
                          (name, term) -> struct(name AS feature, term.center, term.spread, term.weight))"""
     cv_name = "get(filter(feature_bindings, binding -> binding.kind = 'CV'), 0).feature_name"
     target = f"struct({cv_name} AS target, model.intercept, {named} AS terms, struct({', '.join(METRICS)}) AS metrics)"
@@ -129,6 +120,7 @@ def as_bundles(
         f"array({target}) AS targets",
         *(f"double(NULL) AS given_{name}" for name in METRICS),
         *INSTANCE,
+        f"{LAYOUT} AS layout",
     )
 
 
@@ -137,30 +129,18 @@ def load_into_slot(configs: DataFrame, trained_bundles: DataFrame, role: str) ->
 
     A bundle is refused, and the slot left as it is, unless its terms still match the config's bindings.
     """
-    offered = trained_bundles.selectExpr(*INSTANCE, "model_path AS _path", "targets[0].terms.feature AS _layout")
+    offered = trained_bundles.selectExpr(*INSTANCE, "model_path AS _path", "layout AS _layout")
     slot = f"{role}_model_path"
-    loaded = derive(configs.join(offered, "instance_id", "left"), {slot: f"IF(_layout = {_LAYOUT}, _path, {slot})"})
+    loaded = derive(configs.join(offered, "instance_id", "left"), {slot: f"IF(_layout = {LAYOUT}, _path, {slot})"})
     return loaded.drop("_path", "_layout")
 
 
 def with_tree_predictions(series: Series, predictors: DataFrame) -> DataFrame:
-    """Add the ``predictions`` of each instance's ``predictor`` for a snapshot's ``candidates``.
-
-    A model travels once to each block of its instance, not once per row. A snapshot that lacks an input gets none.
-    """
-    block_keys = [*series.keys, BLOCK]
-    bound = series.rows.where("is_fully_bound").selectExpr(
-        *series.keys, f"{series.own_block} AS {BLOCK}", "seq", "inputs.feature_value AS inputs", "candidates"
+    """Add the ``predictions`` of each instance's ``predictor`` for the ``candidates`` of fully bound snapshots."""
+    tried = series.rows.where("is_fully_bound").selectExpr("*", "posexplode(candidates) AS (candidate_no, mv)")
+    cases = tried.selectExpr(
+        *series.keys, POSITION, "seq", "candidate_no", "array(array_append(inputs.feature_value, mv)) AS recent"
     )
-    blocks = bound.select(*block_keys).distinct().join(predictors, list(series.keys))
-    # Both sides stem from the same rows, so the models' keys need names of their own.
-    model_keys = {key: f"model_{key}" for key in block_keys}
-
-    def predict(block: pa.Table, models: pa.Table) -> pa.Table:
-        inputs = pc.list_flatten(block["inputs"]).to_numpy().reshape(len(block), -1)
-        x = np.column_stack([inputs.repeat(N_CANDIDATES, axis=0), pc.list_flatten(block["candidates"]).to_numpy()])
-        predicted = apply_stored(models["predictor"][0].as_py(), x)
-        return pa.table({"seq": block["seq"], "predictions": list(predicted.reshape(-1, N_CANDIDATES))})
-
-    paired = bound.groupBy(*block_keys).cogroup(blocks.withColumnsRenamed(model_keys).groupBy(*model_keys.values()))
-    return series.to_frame().join(paired.applyInArrow(predict, "seq BIGINT, predictions ARRAY<DOUBLE>"), "seq", "left")
+    scored = apply_predictors(cases, predictors, series.keys, f"{POSITION} * {N_CANDIDATES} DIV {PACK_ROWS}")
+    in_order = "sort_array(collect_list(struct(candidate_no, prediction))).prediction"
+    return series.to_frame().join(summarize(scored, ["seq"], predictions=in_order), "seq", "left")

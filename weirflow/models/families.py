@@ -59,6 +59,8 @@ class Recurrent:
     epochs: int = 80
     batch_size: int = 32
     dropout: float = 0.2
+    # Copies of the network each learn from about this many sequences before they are averaged.
+    shard_rows: int = 4_096
 
 
 Setting = Boosting | Forest | Recurrent

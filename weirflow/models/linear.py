@@ -27,7 +27,7 @@ def contribution(term: str, value: str) -> str:
     return f"{term}.weight * ({value} - {term}.center) / IF({term}.spread = 0, 1D, {term}.spread)"
 
 
-def catalogue(bundles: DataFrame) -> DataFrame:
+def catalogue(bundles: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One set of metrics per bundle: the mean over its scored targets, or else what its uploader claimed."""
 
     def metric(name: str) -> str:
@@ -37,6 +37,7 @@ def catalogue(bundles: DataFrame) -> DataFrame:
     return derive(bundles, _scored="nvl(array_compact(targets.metrics), array())").selectExpr(
         "model_path",
         "substring_index(model_path, '/', -1) AS model_name",
+        *also,
         "size(_scored) AS n_scored",
         "IF(size(_scored) > 0, 'STORED', 'GIVEN') AS origin",
         *map(metric, METRICS),

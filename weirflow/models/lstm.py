@@ -15,6 +15,9 @@ from weirflow.models.families import SEED, Recurrent
 # Adam's usual decay rates and its guard against dividing by zero.
 _MOMENTUM, _VARIANCE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
+# The state of training has a row for the weights and one for each of Adam's two moments.
+STATE_ROWS = 3
+
 Batch = tuple[np.ndarray, np.ndarray]
 
 
@@ -108,15 +111,21 @@ def shuffled_batches(examples: Batch, size: int, random: np.random.Generator) ->
         yield sequences[order[start : start + size]], labels[order[start : start + size]]
 
 
+def initial_state(n_features: int, setting: Recurrent) -> np.ndarray:
+    weights = initial_weights(n_features, setting)
+    return np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
+
+
 def descend(
-    weights: np.ndarray, batches: Iterable[Batch], setting: Recurrent, random: np.random.Generator
+    state: np.ndarray, batches: Iterable[Batch], setting: Recurrent, random: np.random.Generator, steps_done: int
 ) -> np.ndarray:
-    """The weights after one step of Adam for each batch."""
-    weights, mean, variance = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
-    for step, batch in enumerate(batches, start=1):
+    """The state after one more step of Adam for each batch."""
+    state = state.copy()
+    weights, mean, variance = state
+    for step, batch in enumerate(batches, start=steps_done + 1):
         slope = gradient(weights, batch, setting, random)
         mean += (1 - _MOMENTUM) * (slope - mean)
         variance += (1 - _VARIANCE_DECAY) * (slope**2 - variance)
         size = setting.rate * (1 - _VARIANCE_DECAY**step) ** 0.5 / (1 - _MOMENTUM**step)
         weights -= size * mean / (np.sqrt(variance) + _EPSILON)
-    return weights
+    return state

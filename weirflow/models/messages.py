@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weirflow.functions.expressions import array, derive, summarize
 from weirflow.functions.numeric import clip
 from weirflow.models.linear import prediction, with_term_places
-from weirflow.operators.cleaning import fences, parse_records
+from weirflow.models.predictors import PACK_ROWS, apply_predictors
+from weirflow.operators.cleaning import clean, distinct_times, fences, parse_records
+from weirflow.operators.features import add_features
+from weirflow.operators.forecasting import ForecastSpec
 from weirflow.operators.joins import lookup_join
 from weirflow.schemas import MEASUREMENTS, MESSAGE_TARGETS
 from weirflow.sources.payloads import message_records
+from weirflow.workspace import checkpoint
+
+# Everything that can be built from a message's records.
+_SPEC = ForecastSpec(MEASUREMENTS)
+
+_MESSAGE = ("request_id", "plant_id", "received_at")
 
 
 def newest_cleaned_rows(records: DataFrame) -> DataFrame:
@@ -30,9 +40,52 @@ def newest_cleaned_rows(records: DataFrame) -> DataFrame:
 
 
 def answer_messages(messages: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Each parsed message with its ``outcome``, and for ``OK`` the time ``ts`` and one column per forecast."""
+    """Each parsed message with its ``outcome``, and for ``OK`` the time ``ts`` and one column per forecast.
+
+    ``bundles`` is the table of uploads or the model store. A trained bundle's inputs are rebuilt by their saved names
+    and at its interval; a message that lacks one is ``INCOMPLETE``. A bundle that is incomplete, or that names a
+    feature which cannot be built, is ``NO_MODEL``.
+    """
+    if "trained" not in bundles.columns:
+        return _by_uploaded_bundles(messages, bundles)
+    places = F.transform("trained.feature_names", lambda name: F.array_position(F.lit(_SPEC.features), name) - 1)
+    trained = bundles.withColumn("places", places).where("is_complete AND array_min(places) >= 0")
+    layouts = trained.select("model_path", "places", "trained.interval_min")
+    routed = checkpoint(lookup_join(messages.drop("payload"), layouts, ["model_path"], "left"))
+    answers = _by_uploaded_bundles(routed.where("places IS NULL"), bundles.where("trained IS NULL"))
+    return answers.unionByName(_by_trained_bundles(routed.where("places IS NOT NULL"), trained))
+
+
+def _by_trained_bundles(messages: DataFrame, bundles: DataFrame) -> DataFrame:
+    is_plain = f"array_max(places) < {len(MEASUREMENTS)}"
+    newest = newest_cleaned_rows(message_records(messages.where(is_plain)))
+    if not messages.where(f"NOT {is_plain}").isEmpty():
+        newest = newest.unionByName(_newest_built_rows(messages.where(f"NOT {is_plain}")))
+    inputs = derive(messages.join(newest, "request_id", "left"), inputs="transform(places, place -> `values`[place])")
+    outcome = "CASE WHEN ts IS NULL THEN 'NO_DATA' WHEN exists(inputs, x -> x IS NULL) THEN 'INCOMPLETE' ELSE 'OK' END"
+    asked = checkpoint(inputs.selectExpr(*_MESSAGE, "model_path", f"{outcome} AS outcome", "ts", "inputs"))
+
+    ready = asked.where("outcome = 'OK'").selectExpr("model_path", "request_id", "array(inputs) AS recent")
+    packs = summarize(ready, ["model_path"], packs=f"ceil(count(*) / {PACK_ROWS})")
+    per_target = lookup_join(ready, packs, ["model_path"]).withColumn("target", F.explode(F.lit(list(MESSAGE_TARGETS))))
+    predictors = bundles.selectExpr("model_path", "inline(trained.models)")
+    scored = apply_predictors(per_target, predictors, ["model_path", "target"], "pmod(xxhash64(request_id), packs)")
+    columns = {target: f"max(IF(target = '{target}', prediction, NULL))" for target in MESSAGE_TARGETS}
+    answers = asked.join(summarize(scored, ["request_id"], columns), "request_id", "left")
+    return answers.selectExpr(*_MESSAGE, "outcome", "IF(outcome = 'OK', ts, NULL) AS ts", *MESSAGE_TARGETS)
+
+
+def _newest_built_rows(messages: DataFrame) -> DataFrame:
+    """``newest_cleaned_rows`` with all built features behind the measurements, at each message's ``interval_min``."""
+    records = message_records(messages).join(messages.select("request_id", "interval_min"), "request_id")
+    cleaned = clean(distinct_times(parse_records(records, MEASUREMENTS), ["request_id"], "record_no"), MEASUREMENTS)
+    built = add_features(cleaned, _SPEC.recipe, "interval_min")
+    return built.last_rows().selectExpr("request_id", "ts", f"{array(_SPEC.features)} AS values")
+
+
+def _by_uploaded_bundles(messages: DataFrame, bundles: DataFrame) -> DataFrame:
     newest = newest_cleaned_rows(message_records(messages))
-    asked = messages.select("request_id", "plant_id", "received_at", "model_path").join(newest, "request_id", "left")
+    asked = messages.select(*_MESSAGE, "model_path").join(newest, "request_id", "left")
     models = with_term_places(bundles, MEASUREMENTS).selectExpr("model_path", "targets", "true AS _has_model")
     paired = lookup_join(asked, models, ["model_path"], "left")
     forecasts = (
@@ -41,9 +94,7 @@ def answer_messages(messages: DataFrame, bundles: DataFrame) -> DataFrame:
         for target in MESSAGE_TARGETS
     )
     return paired.selectExpr(
-        "request_id",
-        "plant_id",
-        "received_at",
+        *_MESSAGE,
         "CASE WHEN ts IS NULL THEN 'NO_DATA' WHEN _has_model THEN 'OK' ELSE 'NO_MODEL' END AS outcome",
         "IF(_has_model, ts, NULL) AS ts",
         *forecasts,

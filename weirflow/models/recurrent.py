@@ -1,29 +1,119 @@
-"""Training one LSTM on a table of any size, which MLlib does not offer.
+"""Training LSTMs on tables of any size, which MLlib does not offer.
 
-In each epoch every partition improves the current weights on its own rows, streamed in batches, and Spark
-averages the results by row count.
+A fit's sequences are dealt into shards of the size that its setting names. In each epoch every shard improves the
+fit's weights, and Spark averages the results, Adam's moments included, by row count. The shards follow from the rows
+alone, so a model is the same on any cluster. Any number of fits share these passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.functions.expressions import derive, summarize
 from weirflow.models import lstm
 from weirflow.models.families import SEED, Recurrent
-from weirflow.operators.series import partitions_for
-from weirflow.workspace import checkpoint
-
-# The weights are averaged in slices of this size, so that no one task adds up everything.
-_WEIGHTS_PER_SLICE = 4_096
+from weirflow.operators.joins import lookup_join
+from weirflow.sources.tables import small_table
+from weirflow.workspace import checkpoint, write_and_read
+
+# The state is averaged in slices of this size, so that no one task adds up everything.
+_NUMBERS_PER_SLICE = 16_384
+
+_SLICES = "state_fit BIGINT, last_shard BIGINT, slice_no BIGINT, n_rows DOUBLE, numbers ARRAY<FLOAT>"
+
+
+def fit_networks(examples: DataFrame, settings: Mapping[int, Recurrent]) -> DataFrame:
+    """Per ``fit`` that has a sequence: the ``offset``, ``unit`` and ``network`` of its model.
+
+    ``examples`` have ``fit``, ``setting_no``, ``row_no``, the sequence ``inputs`` and the ``label``.
+    """
+    spark = examples.sparkSession
+    rows = examples.where("inputs IS NOT NULL").select("fit", "setting_no", "row_no", "inputs", "label")
+    sizes = [(no, chosen.shard_rows, chosen.epochs, chosen.units, chosen.layers) for no, chosen in settings.items()]
+    sizes = small_table(spark, sizes, "setting_no INT, shard_rows INT, epochs INT, units INT, layers INT")
+    # Single precision hides the last digits, which depend on the order of summing.
+    scaling = {"offset": "double(float(avg(label)))", "unit": "nvl(nullif(double(float(stddev_pop(label))), 0), 1)"}
+    fits = summarize(rows, ["fit", "setting_no"], scaling, n_rows="count(*)").join(F.broadcast(sizes), "setting_no")
+    fits = checkpoint(derive(fits, shards="ceil(n_rows / shard_rows)"))
+
+    dealt = derive(
+        lookup_join(rows.drop("setting_no"), fits, ["fit"]),
+        shard="pmod(xxhash64(row_no, float(label)), shards)",
+        inputs="CAST(inputs AS ARRAY<ARRAY<FLOAT>>)",
+        label="float((label - offset) / unit)",
+    )
+    columns = ("fit", "shard", "setting_no", "epochs", "row_no", "inputs", "label", "hash(inputs) AS tie_break")
+    shards = checkpoint(dealt.selectExpr(*columns))
+    n_shards, n_full_shards = fits.selectExpr("nvl(sum(shards), 1)", "nvl(sum(n_rows / shard_rows), 1)").first()
+    tasks = min(n_shards, max(spark.sparkContext.defaultParallelism, math.ceil(n_full_shards)))
+
+    states, finished = small_table(spark, [], _SLICES), []
+    for epoch in range(max(chosen.epochs for chosen in settings.values())):
+        states = write_and_read(_after_epoch(shards.where(f"epochs > {epoch}"), states, settings, epoch, tasks))
+        if any(chosen.epochs == epoch + 1 for chosen in settings.values()):
+            finished.append(fits.where(f"epochs = {epoch + 1}").join(_weights(states), "fit"))
+    models = reduce(DataFrame.unionByName, finished)
+    return models.selectExpr("fit", "offset", "unit", "struct(units, layers, weights) AS network")
+
+
+def _after_epoch(
+    shards: DataFrame, states: DataFrame, settings: Mapping[int, Recurrent], epoch: int, tasks: int
+) -> DataFrame:
+    def improve(shard: pa.Table, slices: pa.Table) -> pa.Table:
+        state = _train_shard(shard, slices, settings, epoch) if len(shard) else []
+        pieces = [state[start : start + _NUMBERS_PER_SLICE] for start in range(0, len(state), _NUMBERS_PER_SLICE)]
+        named = shard.select(["fit", "shard"]).take(np.zeros(len(pieces), int))
+        return pa.table(
+            {
+                "state_fit": named["fit"],
+                "last_shard": named["shard"],
+                "slice_no": np.arange(len(pieces)),
+                "n_rows": np.full(len(pieces), float(len(shard))),
+                "numbers": pa.array(pieces, pa.list_(pa.float32())),
+            }
+        )
+
+    own, sent = ["fit", "shard"], ["state_fit", "state_shard"]
+    copies = derive(states, state_shard="explode(sequence(0, last_shard))").repartition(tasks, *sent).groupBy(*sent)
+    results = shards.repartition(tasks, *own).groupBy(*own).cogroup(copies).applyInArrow(improve, _SLICES)
+    mean = Summarizer.mean(array_to_vector("numbers"), F.col("n_rows"))
+    return results.groupBy("state_fit", "slice_no").agg(
+        F.max("last_shard").alias("last_shard"), vector_to_array(mean, "float32").alias("numbers")
+    )
+
+
+def _train_shard(shard: pa.Table, slices: pa.Table, settings: Mapping[int, Recurrent], epoch: int) -> np.ndarray:
+    """The state after one pass over a shard, from the given slices or in the first epoch from the initial weights."""
+    setting = settings[shard["setting_no"][0].as_py()]
+    shard = shard.sort_by([(name, "ascending") for name in ("row_no", "label", "tie_break")])
+    random, labels = np.random.default_rng([SEED, epoch, shard["shard"][0].as_py()]), shard["label"].to_numpy()
+    batches = [
+        batch
+        for rows, sequences in _by_length(shard["inputs"].combine_chunks())
+        for batch in lstm.shuffled_batches((sequences, labels[rows]), setting.batch_size, random)
+    ]
+    if len(slices):
+        state = pc.list_flatten(slices.sort_by("slice_no")["numbers"]).to_numpy().reshape(lstm.STATE_ROWS, -1)
+    else:
+        state = lstm.initial_state(batches[0][0].shape[2], setting)
+    return lstm.descend(state, batches, setting, random, steps_done=epoch * len(batches)).ravel()
+
+
+def _weights(states: DataFrame) -> DataFrame:
+    joined = "flatten(sort_array(collect_list(struct(slice_no, numbers))).numbers)"
+    whole = summarize(states, ["state_fit"], state=joined)
+    return whole.selectExpr("state_fit AS fit", f"slice(state, 1, size(state) DIV {lstm.STATE_ROWS}) AS weights")
 
 
 def _by_length(inputs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -34,9 +124,17 @@ def _by_length(inputs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, pc.list_flatten(inputs.take(rows), recursive=True).to_numpy().reshape(len(rows), length, -1)
 
 
+def predict_sequences(weights: np.ndarray, inputs: pa.Array, setting: Recurrent) -> np.ndarray:
+    """A network's output for each sequence; NaN for a null one."""
+    outputs = np.full(len(inputs), np.nan)
+    for rows, sequences in _by_length(inputs):
+        outputs[rows] = lstm.predict(weights, sequences, setting)
+    return outputs
+
+
 @dataclass(frozen=True)
 class RecurrentModel:
-    """A network that reads the column ``inputs``. It learns labels that are scaled to unit variance."""
+    """A single network that reads the column ``inputs``. It learns labels that are scaled to unit variance."""
 
     setting: Recurrent
     weights: np.ndarray
@@ -45,52 +143,16 @@ class RecurrentModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, setting: Recurrent) -> RecurrentModel:
-        rows = examples.where("inputs IS NOT NULL").select("row_no", "inputs", "label")
-        count, center, spread, n_features = rows.selectExpr(
-            "count(*)", "avg(label)", "stddev_pop(label)", "max(size(inputs[0]))"
-        ).first()
-        if not count:
+        fitted = fit_networks(derive(examples, fit="0L", setting_no="0"), {0: setting}).first()
+        if fitted is None:
             raise ValueError("There are no sequences to train on.")
-        # Mixed by a hash, every partition sees all plants and times, and a retried task the same rows.
-        mixed = F.xxhash64("row_no", "label")
-        dealt = rows.repartition(partitions_for(rows.sparkSession, count), mixed).sortWithinPartitions(mixed)
-        stored = checkpoint(dealt.selectExpr("CAST(inputs AS ARRAY<ARRAY<FLOAT>>)", "label"))
-
-        model = cls(setting, lstm.initial_weights(n_features, setting), center, spread or 1.0)
-        for epoch in range(setting.epochs):
-            model = replace(model, weights=model._after_epoch(stored, epoch))
-        return model
-
-    def _after_epoch(self, rows: DataFrame, epoch: int) -> np.ndarray:
-        setting, weights, center, spread = self.setting, self.weights, self.label_center, self.label_spread
-
-        def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            random, sizes = np.random.default_rng([SEED, epoch]), []
-
-            def mini_batches() -> Iterator[lstm.Batch]:
-                for batch in batches:
-                    sizes.append(batch.num_rows)
-                    labels = (batch["label"].to_numpy() - center) / spread
-                    for chosen, sequences in _by_length(batch["inputs"]):
-                        yield from lstm.shuffled_batches((sequences, labels[chosen]), setting.batch_size, random)
-
-            improved = lstm.descend(weights, mini_batches(), setting, random).astype(float)
-            slices = np.split(improved, range(_WEIGHTS_PER_SLICE, len(improved), _WEIGHTS_PER_SLICE))
-            counts = [float(sum(sizes))] * len(slices)
-            yield pa.record_batch({"slice_no": range(len(slices)), "n_rows": counts, "weights": slices})
-
-        results = rows.mapInArrow(improve, "slice_no BIGINT, n_rows DOUBLE, weights ARRAY<DOUBLE>")
-        means = results.groupBy("slice_no").agg(Summarizer.mean(array_to_vector("weights"), F.col("n_rows")))
-        return np.concatenate([mean.toArray() for _, mean in sorted(means.collect())]).astype(np.float32)
+        return cls(setting, np.array(fitted.network.weights, np.float32), fitted.offset, fitted.unit)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` for each row; null where it has no sequence."""
-        setting, weights, center, spread = self.setting, self.weights, self.label_center, self.label_spread
 
         def predict(inputs: pa.Array) -> pa.Array:
-            predictions = np.full(len(inputs), np.nan)
-            for chosen, sequences in _by_length(inputs):
-                predictions[chosen] = center + spread * lstm.predict(weights, sequences, setting)
-            return pa.array(predictions, from_pandas=True)
+            outputs = predict_sequences(self.weights, inputs, self.setting)
+            return pa.array(self.label_center + self.label_spread * outputs, from_pandas=True)
 
         return rows.withColumn("prediction", F.arrow_udf(predict, "double")("inputs"))

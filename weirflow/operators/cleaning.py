@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from weirflow.functions.expressions import derive, double, quoted
 from weirflow.functions.numeric import clip, finite
 from weirflow.functions.times import parse_time
-from weirflow.operators.quantiles import with_quantiles
+from weirflow.operators.quantiles import exact_quantiles, with_quantiles
 from weirflow.operators.series import POSITION, Series, number_rows, with_statistics
 from weirflow.operators.window_functions import Change, Earlier, Later
 from weirflow.operators.windows import add_windows
@@ -108,6 +108,15 @@ def clean(series: Series, columns: Sequence[str], clipper: Clipper = clip_iqr) -
 
 def with_interval(series: Series) -> Series:
     """Add ``interval_min``: the median gap between the series' times in minutes, null for a single row."""
-    gaps = add_windows(series, {"_gap": Change("unix_micros(ts)", 1)})
     minutes = {"interval_min": f"_median[0] / {double(_MICROSECONDS_PER_MINUTE)}"}
-    return with_quantiles(gaps, {"_median": "_gap"}, (0.5,), minutes).drop("_gap")
+    return with_quantiles(_with_gaps(series), {"_median": "_gap"}, (0.5,), minutes).drop("_gap")
+
+
+def median_gap_seconds(series: Series) -> float | None:
+    """The median gap between consecutive times, over all series together; None if there is no gap."""
+    found = exact_quantiles(derive(_with_gaps(series).rows, _all="0"), ["_all"], {"gap": "_gap"}, (0.5,)).first()
+    return 60 * found.gap[0] / _MICROSECONDS_PER_MINUTE if found else None
+
+
+def _with_gaps(series: Series) -> Series:
+    return add_windows(series, {"_gap": Change("unix_micros(ts)", 1)})

@@ -32,6 +32,8 @@ class ForecastSpec:
     targets: Sequence[str] | None = None
     steps_ahead: int = DEFAULT_STEPS_AHEAD
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS
+    # Without built features, the inputs are the measurements alone.
+    builds_features: bool = True
 
     def __post_init__(self) -> None:
         if self.steps_ahead <= 0 or self.interval_seconds <= 0:
@@ -44,7 +46,7 @@ class ForecastSpec:
 
     @cached_property
     def recipe(self) -> list[Feature]:
-        return adaptive_recipe(self.measurements)
+        return adaptive_recipe(self.measurements) if self.builds_features else []
 
     @cached_property
     def features(self) -> list[str]:

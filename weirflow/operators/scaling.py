@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirflow.functions.expressions import derive, double, quoted
+from weirflow.functions.expressions import array, derive, double, quoted
 from weirflow.operators.quantiles import exact_quantiles
 from weirflow.operators.splits import TRAIN
 from weirflow.sources.tables import small_table
 
 
-def spread_of(q1: float, q3: float) -> float:
+def spread(quartiles: str) -> str:
     """The interquartile range; 1 if it is zero, or only the noise in the last digits of a stuck sensor's features."""
-    return 1.0 if math.isclose(q1, q3, rel_tol=1e-12) else q3 - q1
+    q1, q3 = f"{quartiles}[0]", f"{quartiles}[2]"
+    return f"IF({q3} - {q1} <= 1E-12D * greatest(abs({q1}), abs({q3})), 1D, {q3} - {q1})"
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,10 @@ class RobustScaler:
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> RobustScaler | None:
         """Measure the rows whose ``split`` is ``train``; None if there are none."""
         values = {name: quoted(name) for name in features}
-        found = exact_quantiles(rows.where(TRAIN), ["split"], values, (0.25, 0.5, 0.75)).first()
-        if found is None:
-            return None
-        lower, centers, upper = zip(*(found[name] for name in features))
-        return cls(list(features), list(centers), list(map(spread_of, lower, upper)))
+        quartiles = exact_quantiles(rows.where(TRAIN), ["split"], values, (0.25, 0.5, 0.75))
+        each = f"transform({array(values.values())}, found -> struct(found[1] AS center, {spread('found')} AS spread))"
+        found = quartiles.selectExpr(f"{each} AS scales").select("scales.center", "scales.spread").first()
+        return cls(list(features), *found) if found else None
 
     @classmethod
     def identity(cls, features: Sequence[str]) -> RobustScaler:

@@ -82,19 +82,17 @@ def expanding_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     return derive(per_fold, fold_role=fold_role("fold", n_folds)).where("fold_role IS NOT NULL")
 
 
-def with_sequences(training: Series, features: Sequence[str]) -> DataFrame:
+def with_sequences(training: Series, features: Sequence[str] | str) -> DataFrame:
     """Give each row the run of rows that ends with it: ``seq_len``, ``start_ts`` and ``inputs``.
 
-    ``inputs`` holds one list of features per row, oldest first. Runs stay within a split, so it is null on a
-    split's first rows.
+    ``features`` names their columns, or the one array that holds them. ``inputs`` has one list of them per row, oldest
+    first. Runs stay within a split, so it is null on a split's first rows.
     """
     rows_before = f"CASE split WHEN 'train' THEN 0 WHEN 'validation' THEN {_N_TRAIN} ELSE {N_BEFORE_TEST} END"
     size = f"""CASE split WHEN 'train' THEN {_N_TRAIN} WHEN 'validation' THEN {_N_VALIDATION}
                           ELSE n_rows - {N_BEFORE_TEST} END"""
-    trails = {
-        "_inputs": Trail(array(map(quoted, features)), LONGEST_SEQUENCE - 1),
-        "_times": Trail("ts", LONGEST_SEQUENCE - 1),
-    }
+    listed = quoted(features) if isinstance(features, str) else array(map(quoted, features))
+    trails = {"_inputs": Trail(listed, LONGEST_SEQUENCE - 1), "_times": Trail("ts", LONGEST_SEQUENCE - 1)}
     sized = derive(
         add_windows(training, trails).to_frame(),
         seq_len=f"int(greatest({SHORTEST_SEQUENCE}, least({LONGEST_SEQUENCE}, {size} DIV 5)))",

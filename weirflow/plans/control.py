@@ -7,7 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirflow.control import configs, logs, optimizer
+from weirflow.control import configs, history, logs, optimizer
+from weirflow.control.calls import DEFAULT_BUCKET_SECONDS, answer_calls
 from weirflow.control.configs import DECISION_SETTINGS, INSTANCE
 from weirflow.control.decisions import DECISION, decide, fail_where
 from weirflow.control.live import decide_on_arrival
@@ -18,11 +19,12 @@ from weirflow.operators.ranking import latest_row
 from weirflow.operators.resampling import last_bucket
 from weirflow.operators.series import Series
 from weirflow.operators.snapshots import distinct_snapshots, normalize, pack_snapshots, snapshot_series
+from weirflow.plans.controllers import Stores, config_history
 from weirflow.plans.ingest import REPORT_END, REPORT_START
 from weirflow.plans.inputs import PLANT
 from weirflow.schemas import MEASUREMENTS
 from weirflow.sources.requests import TagRequest, select_range
-from weirflow.sources.stores import output_folder
+from weirflow.sources.stores import VersionedTable, output_folder
 from weirflow.sources.tables import read_table
 from weirflow.workspace import checkpoint
 
@@ -32,7 +34,9 @@ __all__ = [
     "mpc_optimize_horizon",
     "control_step",
     "control_from_sensor_query",
+    "answer_control_requests",
     "control_replay",
+    "control_with_commands",
     "proportional_replay",
     "shadow_what_if",
     "control_log_append",
@@ -42,11 +46,6 @@ __all__ = [
 _CHOICE = ("seq", *INSTANCE, "n_valid", "candidate_no", "proposal", "predicted_cv", "cost")
 
 
-def stored_controllers(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    stored = read_table(spark, data_dir, "controller_configs")
-    return configs.controllers(stored, read_table(spark, data_dir, "model_bundles"), also)
-
-
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_snapshots(read_table(spark, data_dir, "control_snapshots"))
 
@@ -63,7 +62,7 @@ def _slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model_driven_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots of instances that a model drives, with predictions and the last logged setting."""
-    driven = configs.with_defaults(stored_controllers(spark, data_dir).where("model_path IS NOT NULL"))
+    driven = configs.with_defaults(Stores().controllers(spark, data_dir).where("model_path IS NOT NULL"))
     driven = configs.with_last_setting(driven, read_table(spark, data_dir, "control_log"))
     return optimizer.with_predictions(lookup_join(_snapshots(spark, data_dir), driven, INSTANCE))
 
@@ -95,40 +94,74 @@ def mpc_optimize_horizon(
     return optimizer.best_over_horizon(rows, ["seq", *INSTANCE], plant_model or optimizer.first_order_lag())
 
 
-def control_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_step(spark: SparkSession, data_dir: str, *, stores: Stores = Stores()) -> DataFrame:
     """The next actuator setting of every reporting instance, from its latest snapshot and its log."""
     latest = normalize(latest_row(read_table(spark, data_dir, "control_snapshots"), INSTANCE, ["seq"]))
-    rows = configs.with_defaults(latest.join(stored_controllers(spark, data_dir), "instance_id", "left"))
+    rows = configs.with_defaults(latest.join(stores.controllers(spark, data_dir), "instance_id", "left"))
     rows = configs.with_last_setting(rows, read_table(spark, data_dir, "control_log"))
     return decide(optimizer.with_predictions(rows)).select(*INSTANCE, "seq", *DECISION)
 
 
+def _deciders(spark: SparkSession, data_dir: str, stores: Stores) -> DataFrame:
+    """Every configured instance with its plant, settings, model and last logged setting."""
+    deciders = configs.with_defaults(stores.controllers(spark, data_dir, *PLANT))
+    return configs.with_last_setting(deciders, read_table(spark, data_dir, "control_log"))
+
+
 def control_from_sensor_query(
     spark: SparkSession,
     data_dir: str,
     *,
     start: datetime = REPORT_START,
     end: datetime = REPORT_END,
-    bucket_seconds: int = 60,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    stores: Stores = Stores(),
 ) -> DataFrame:
     """The next setting of every configured controller, from the last bucket of its plant's sensor records."""
     request = TagRequest(MEASUREMENTS, "", start, end)
     records = select_range(read_table(spark, data_dir, "sensor_records"), request, PLANT)
     snapshots = pack_snapshots(last_bucket(records, PLANT, MEASUREMENTS, bucket_seconds), MEASUREMENTS)
-    deciders = configs.with_defaults(stored_controllers(spark, data_dir, *PLANT))
-    deciders = configs.with_last_setting(deciders, read_table(spark, data_dir, "control_log"))
+    deciders = _deciders(spark, data_dir, stores)
     decisions = decide(optimizer.with_predictions(lookup_join(deciders, snapshots, PLANT, "left")))
     return fail_where(decisions, "ts IS NULL").select(*INSTANCE, "ts", *DECISION)
 
 
-def control_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_control_requests(
+    spark: SparkSession, data_dir: str, *, calls: DataFrame | None = None, stores: Stores = Stores()
+) -> DataFrame:
+    """The decision for each control call, from the last bucket of the tags, range and interval that it asks for.
+
+    ``calls``, by default the table ``control_calls``, has a ``request_id`` and the columns that ``answer_calls`` names.
+    """
+    calls = spark.read.parquet(f"{data_dir}/control_calls.parquet") if calls is None else calls
+    answers = answer_calls(calls, _deciders(spark, data_dir, stores), read_table(spark, data_dir, "sensor_records"))
+    return answers.select("request_id", *INSTANCE, "outcome", "ts", "n_records", *DECISION)
+
+
+def control_replay(spark: SparkSession, data_dir: str, *, stores: Stores = Stores()) -> DataFrame:
     """A backtest of every controller over its recorded snapshots. The plant's response is not simulated."""
-    series = _snapshot_series(spark, data_dir).transform(configs.with_settings, stored_controllers(spark, data_dir))
+    series = _snapshot_series(spark, data_dir).transform(configs.with_settings, stores.controllers(spark, data_dir))
     return replay(series.transform(optimizer.with_predictions)).rows.select(
         "seq", *INSTANCE, "ts", "last_mv", *DECISION
     )
 
 
+def control_with_commands(
+    spark: SparkSession, data_dir: str, *, models_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Decide every snapshot by the config and models that the commands had put in force when it arrived.
+
+    The commands are first carried out on the store in ``out_dir``, as ``config_history`` does. Each instance's last
+    setting and slots go to ``status`` there. Slots may also name the plant models that are saved in ``models_dir``.
+    """
+    out = output_folder(spark, out_dir, "commanded_control")
+    config_history(spark, data_dir, models_dir=models_dir, out_dir=out.path)
+    stores, snapshots = Stores(out.path, models_dir), read_table(spark, data_dir, "control_snapshots")
+    decisions = history.decide_by_version(snapshots, stores.versions(spark), stores.bundles(spark, data_dir))
+    VersionedTable(out / "status").write(history.status_after(decisions))
+    return decisions.select("seq", *INSTANCE, "ts", "version_no", "target_sp", "last_mv", *DECISION, *history.SLOTS)
+
+
 def proportional_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """``control_replay`` without any model: the baseline that the models have to beat."""
     stored = read_table(spark, data_dir, "controller_configs")
@@ -153,7 +186,7 @@ def _append_decisions(spark: SparkSession, data_dir: str, name: str, out_dir: st
     log = logs.DecisionLog(output_folder(spark, out_dir, "logs"), name)
     log.import_rows(read_table(spark, data_dir, name))
     snapshots = read_table(spark, data_dir, "control_snapshots")
-    log.append(checkpoint(decide_on_arrival(snapshots, stored_controllers(spark, data_dir))))
+    log.append(checkpoint(decide_on_arrival(snapshots, Stores().controllers(spark, data_dir))))
     return log.read().where("seq IS NOT NULL")
 
 

@@ -1,8 +1,8 @@
 """What the control jobs return, in DuckDB SQL."""
 
 from weirflow.plans.cleaning_sql import TIMED_RECORDS
-from weirflow.plans.controllers_sql import BOUND_SNAPSHOTS, MEASURED_ENTRIES, bound
-from weirflow.plans.inputs_sql import REPORT_RANGE, each
+from weirflow.plans.controllers_sql import BOUND_SNAPSHOTS, MEASURED_ENTRIES, ROUTED_VERSIONS, SNAPSHOTS, bound
+from weirflow.plans.inputs_sql import REPORT_RANGE, each, valid_time
 from weirflow.schemas import MEASUREMENTS
 
 _DECISION = "cv, mv_value, predicted_cv, control_status, health_score, model_used, success"
@@ -104,6 +104,39 @@ SENSOR_DECISIONS = f"""
     FROM controller_configs ANTI JOIN served USING (instance_id)"""
 
 
+def answered_calls(calls: str) -> str:
+    """The decisions for some control calls."""
+    snapshots = f"""
+        SELECT request_id, instance_id, ts, n_records,
+               [entry FOR entry IN {MEASURED_ENTRIES} IF list_contains(tags, entry.key)] AS entries
+        FROM buckets QUALIFY ts = max(ts) OVER (PARTITION BY request_id, instance_id)"""
+    return f"""
+        WITH calls AS (
+            SELECT request_id, instance_id, plant_id, {valid_time("start_time")} AS start_ts,
+                   {valid_time("end_time")} AS end_ts,
+                   if(sampling_interval > 0, sampling_interval, 60) * 1000000::BIGINT AS micros,
+                   flatten([if(contains(entry, ','), [trim(piece) FOR piece IN string_split(entry, ',')], [entry])
+                            FOR entry IN data_tags]) || if(target_variable = '', [], [target_variable]) AS tags,
+                   end_ts - start_ts IS NOT NULL AND list_has_all({list(MEASUREMENTS)}, tags) AS is_valid
+            FROM ({calls}) JOIN controller_configs USING (instance_id)),
+        members AS (
+            SELECT *, epoch_us(date_trunc('day', min(ts) OVER (PARTITION BY request_id, instance_id))) AS midnight
+            FROM calls JOIN ({TIMED_RECORDS}) USING (plant_id) WHERE is_valid AND ts BETWEEN start_ts AND end_ts),
+        buckets AS (
+            SELECT request_id, instance_id, tags,
+                   make_timestamp(epoch_us(ts) - (epoch_us(ts) - midnight) % micros) AS ts,
+                   count(*) AS n_records, {each("avg($) AS $", MEASUREMENTS)}
+            FROM members GROUP BY 1, 2, 3, 4),
+        served AS (
+            SELECT request_id, instance_id, 'OK' AS outcome, ts, n_records, {_DECISION}
+            FROM ({_from_log(bound(snapshots))}))
+        SELECT * FROM served
+        UNION ALL
+        SELECT request_id, instance_id, if(is_valid, 'NO_DATA', 'BAD_QUERY'), NULL, 0,
+               NULL, 0, 0, 'ERROR', 0, 'ERROR', false
+        FROM calls ANTI JOIN served USING (request_id, instance_id)"""
+
+
 def _replayed(rows: str, order: str) -> str:
     following = f"""
         SELECT steps.*, if(earlier.{_ACCEPTED}, earlier.mv_value, earlier.last_mv) AS last_mv
@@ -156,3 +189,31 @@ APPENDED_PERFORMANCE_ROWS = f"""
            predicted_cv AS predicted_value, cv AS actual_value, rmse AS prediction_error, ts AS predict_time,
            1 AS sample_count, control_status, health_score
     FROM ({_ON_ARRIVAL}) WHERE {_ACCEPTED}"""
+
+_VERSIONED_SNAPSHOTS = f"""
+    SELECT seq, instance_id, received_at AS ts, entries, max(version_no) AS version_no
+    FROM ({SNAPSHOTS}) JOIN versions USING (instance_id) WHERE valid_from IS NULL OR valid_from <= received_at
+    GROUP BY 1, 2, 3, 4"""
+
+_AFTER_ACCEPTED = f"""
+    SELECT steps.*, if(earlier.{_ACCEPTED}, earlier.mv_value, earlier.accepted_mv) AS accepted_mv,
+           coalesce(if(earlier.{_ACCEPTED}, earlier.mv_value, earlier.accepted_mv), steps.target_sp) AS last_mv
+    FROM decided earlier
+    JOIN steps ON steps.instance_id = earlier.instance_id AND steps.step_no = earlier.step_no + 1"""
+
+_LOADED_AT = """
+    $_path, (SELECT min(ts) FROM steps
+             WHERE steps.instance_id = decided.instance_id AND decided.$_path IN (steps.formal_path, steps.shadow_path))
+    AS $_loaded_at"""
+
+COMMANDED_DECISIONS = f"""
+    WITH RECURSIVE versions AS MATERIALIZED ({ROUTED_VERSIONS}),
+    steps AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY instance_id ORDER BY seq) AS step_no
+        FROM ({_with_options(bound(_VERSIONED_SNAPSHOTS, "FROM versions", "instance_id, version_no"))})),
+    decided AS (
+        {_decided("SELECT *, NULL::DOUBLE AS accepted_mv, target_sp AS last_mv FROM steps WHERE step_no = 1")}
+        UNION ALL {_decided(_AFTER_ACCEPTED)})
+    SELECT seq, instance_id, ts, nullif(version_no, -1) AS version_no, target_sp, last_mv, {_DECISION},
+           {each(_LOADED_AT, ("formal", "shadow"))}
+    FROM decided"""

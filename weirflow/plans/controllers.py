@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from weirflow.control import commands, configs, governance
+from weirflow.control import commands, configs, governance, history, plant_models
 from weirflow.control.bindings import check_latest_snapshots, with_cv, with_inputs
 from weirflow.control.configs import INSTANCE
 from weirflow.functions.expressions import summarize
 from weirflow.operators.snapshots import as_lists, distinct_snapshots, pack_snapshots
 from weirflow.schemas import MEASUREMENTS
+from weirflow.sources.folders import Folder
 from weirflow.sources.stores import VersionedTable, output_folder
 from weirflow.sources.tables import read_table
 
@@ -20,6 +23,7 @@ __all__ = [
     "config_upsert",
     "config_patch_merge",
     "promote_shadow",
+    "config_history",
     "normalize_snapshots",
     "wide_to_snapshots",
     "validate_latest_snapshot",
@@ -28,6 +32,41 @@ __all__ = [
 ]
 
 
+@dataclass(frozen=True)
+class Stores:
+    """Where the control jobs find configs and models. By default they read only the input tables."""
+
+    # The ``out_dir`` of ``config_history``. Its newest versions replace the table of configs.
+    configs_dir: str | None = None
+    # The ``out_dir`` of ``train_control_models``. Its bundles can be named in slots like uploaded ones.
+    models_dir: str | None = None
+    # ``formal`` or ``shadow``, to load each instance's own trained bundle into that slot without being named.
+    trained_slot: str | None = None
+
+    def versions(self, spark: SparkSession) -> DataFrame:
+        return VersionedTable(Folder(spark, self.configs_dir) / "config_versions").read()
+
+    def bundles(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        uploads = read_table(spark, data_dir, "model_bundles")
+        if self.models_dir is None:
+            return uploads
+        trained = self._trained(spark)
+        return uploads.join(trained, "model_path", "left_anti").unionByName(trained, allowMissingColumns=True)
+
+    def controllers(self, spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+        """Each configured instance's settings and the model that drives it."""
+        if self.configs_dir is None:
+            stored = read_table(spark, data_dir, "controller_configs")
+        else:
+            stored = history.current_configs(self.versions(spark))
+        if self.trained_slot:
+            stored = plant_models.load_into_slot(stored, self._trained(spark), self.trained_slot)
+        return configs.controllers(stored, self.bundles(spark, data_dir), also)
+
+    def _trained(self, spark: SparkSession) -> DataFrame:
+        return VersionedTable(Folder(spark, self.models_dir) / "bundles").read()
+
+
 def _all_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "controller_configs")
     return configs.all_instances(stored, read_table(spark, data_dir, "control_snapshots"))
@@ -114,6 +153,27 @@ def promote_shadow(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     return promoted.select(*INSTANCE, "n_commands", "outcome", "formal_path", "shadow_path")
 
 
+def config_history(
+    spark: SparkSession, data_dir: str, *, models_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Carry out all saves, patches and promotions in time order, and keep every version with the span it held.
+
+    The whole configs go to ``config_versions`` below ``out_dir``, and the commands that made no version to
+    ``refused_commands``. A shadow slot may also name one of the plant models that are saved in ``models_dir``.
+    """
+    stored, sent = (read_table(spark, data_dir, name) for name in ("controller_configs", "controller_commands"))
+    versions, refused = history.apply_commands(stored, sent, Stores(models_dir=models_dir).bundles(spark, data_dir))
+    out = output_folder(spark, out_dir, "config_history")
+    VersionedTable(out / "refused_commands").write(refused)
+    span = ("version_no", "command_id", "verb", "valid_from", "valid_to")
+    limits = (f"{name}_{end}" for name in ("deadband", "safety", "mv_physical") for end in ("lower", "upper"))
+    settings = ("controller_name", "mpc_enabled", "target_sp", *limits, "mv_max_change", "use_shadow_model")
+    others = ("formal_model_path", "shadow_model_path", "health_threshold.*")
+    n_bindings = "nvl(array_size(feature_bindings), 0) AS n_bindings"
+    written = VersionedTable(out / "config_versions").write(versions)
+    return written.selectExpr(*INSTANCE, *span, *settings, *others, n_bindings)
+
+
 def normalize_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every control snapshot once, with a time and with its finite values as sorted lists."""
     snapshots = as_lists(distinct_snapshots(read_table(spark, data_dir, "control_snapshots")))

@@ -17,14 +17,17 @@ def _or_default(**defaults: float) -> str:
     return ", ".join(f"coalesce({finite(name)}, {value}) AS {name}" for name, value in defaults.items())
 
 
+_LIMITS = f"""
+    {_or_default(target_sp=50, deadband_lower=49.5, deadband_upper=50.5, safety_lower=45, safety_upper=55)},
+    {_or_default(mv_physical_lower=0, mv_physical_upper=100)}"""
+
 INSTANCES = f"""
     SELECT instance_id, created_at IS NOT NULL AS is_configured,
            coalesce(controller_name, 'mpc-' || instance_id) AS controller_name,
            coalesce(mpc_enabled, true) AS mpc_enabled, coalesce(use_shadow_model, false) AS use_shadow_model,
            coalesce(auto_switch_to_formal, false) AS auto_switch_to_formal, {_or_default(sampling_time=300)},
            coalesce(prediction_horizon, 10) AS prediction_horizon, coalesce(control_horizon, 5) AS control_horizon,
-           {_or_default(target_sp=50, deadband_lower=49.5, deadband_upper=50.5, safety_lower=45, safety_upper=55)},
-           {_or_default(mv_physical_lower=0, mv_physical_upper=100, mv_min_change=1, mv_max_change=10)},
+           {_LIMITS}, {_or_default(mv_min_change=1, mv_max_change=10)},
            {_or_default(good_threshold=0.9, normal_threshold=0.7)},
            coalesce(len(feature_bindings), 0)::INTEGER AS n_bindings,
            plant_id, feature_bindings, formal_model_path, shadow_model_path
@@ -34,7 +37,9 @@ INSTANCES = f"""
 EFFECTIVE_CONFIGS = f"""
     SELECT * EXCLUDE (plant_id, feature_bindings, formal_model_path, shadow_model_path) FROM ({INSTANCES})"""
 
-ROUTED_INSTANCES = f"""
+
+def _routed(instances: str) -> str:
+    return f"""
     WITH loadable AS (SELECT model_path, targets[1] AS model FROM model_bundles WHERE is_complete AND model_path != ''),
     logged AS (
         SELECT instance_id, count(*) AS n, last(mv_value ORDER BY ts, id) FILTER (isfinite(mv_value)) AS mv
@@ -45,10 +50,13 @@ ROUTED_INSTANCES = f"""
            if(use_shadow_model, shadow_model, formal_model) AS routed_model,
            if(routed_path IS NULL, 'SIMPLIFIED', if(use_shadow_model, 'SHADOW', 'FORMAL')) AS slot,
            coalesce(mv, target_sp) AS logged_mv, least(coalesce(n, 0), 1000)::INTEGER AS history_count
-    FROM ({INSTANCES}) instances LEFT JOIN logged USING (instance_id)
+    FROM ({instances}) instances LEFT JOIN logged USING (instance_id)
     LEFT JOIN loadable formal ON formal.model_path = formal_model_path
     LEFT JOIN loadable shadow ON shadow.model_path = shadow_model_path"""
 
+
+ROUTED_INSTANCES = _routed(INSTANCES)
+
 MODEL_ROUTES = f"""
     SELECT instance_id, formal_path, shadow_path, slot AS model_used, routed_path AS model_path
     FROM ({ROUTED_INSTANCES})"""
@@ -105,6 +113,77 @@ PATCHED_CONFIGS = f"""
     FULL JOIN (SELECT instance_id, list(config ORDER BY command_id) AS patches FROM ({_COMMANDS})
                WHERE verb = 'PATCH' GROUP BY instance_id) USING (instance_id)"""
 
+# The columns of a config version, each with its key and type in a command.
+_VERSIONED = {
+    "controller_name": ("controllerName", JSON_STRING),
+    "mpc_enabled": ("mpcEnabled", JSON_BOOLEAN),
+    "target_sp": ("targetSP", JSON_NUMBER),
+    "deadband_lower": ("deadbandLower", JSON_NUMBER),
+    "deadband_upper": ("deadbandUpper", JSON_NUMBER),
+    "safety_lower": ("safetyLower", JSON_NUMBER),
+    "safety_upper": ("safetyUpper", JSON_NUMBER),
+    "mv_physical_lower": ("mvPhysicalLower", JSON_NUMBER),
+    "mv_physical_upper": ("mvPhysicalUpper", JSON_NUMBER),
+    "mv_max_change": ("mvMaxChange", JSON_NUMBER),
+    "use_shadow_model": ("useShadowModel", JSON_BOOLEAN),
+    "formal_model_path": ("formalModelPath", JSON_STRING),
+    "shadow_model_path": ("shadowModelPath", JSON_STRING),
+    "good_threshold": ("healthThresholdConfig.goodThreshold", JSON_NUMBER),
+    "normal_threshold": ("healthThresholdConfig.normalThreshold", JSON_NUMBER),
+}
+
+_SENT_BINDINGS = f"""
+    [binding FOR binding IN [{{'kind': {json_field("item", "$.type", *JSON_STRING)},
+                              'feature_name': {json_field("item", "$.featureName", *JSON_STRING)},
+                              'tag_name': {json_field("item", "$.physicalTag", *JSON_STRING)}}}
+                             FOR item IN json_extract(config, '$.featureBindings[*]')]
+     IF binding.kind IS NOT NULL AND binding.feature_name IS NOT NULL]"""
+
+
+def _after_command(column: str, path: str, sent: str) -> str:
+    promoted = "shadow_model_path" if column == "formal_model_path" else column
+    return f"""CASE WHEN sent.verb = 'PROMOTE' THEN if(model_path IS NULL, {column}, {promoted})
+                    WHEN sent.verb = 'SAVE' OR json_exists(config, '$.{path.partition(".")[0]}') THEN {sent}
+                    ELSE {column} END"""
+
+
+_COMMANDED_COLUMNS = ", ".join(
+    _after_command(column, path, json_field("config", f"$.{path}", *json_type))
+    for column, (path, json_type) in _VERSIONED.items()
+)
+
+_VERSIONS = f"""
+    WITH RECURSIVE sent AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY instance_id ORDER BY received_at, command_id) AS step
+        FROM (SELECT DISTINCT command_id, instance_id, {utc("received_at")} AS received_at, verb,
+                     {json_of_type("config_json", "OBJECT")} AS config
+              FROM controller_commands)
+        WHERE verb = 'PROMOTE' OR verb IN ('SAVE', 'PATCH') AND config IS NOT NULL),
+    states AS (
+        SELECT instance_id, 0::BIGINT AS step, created_at IS NOT NULL AS counts, NULL::BIGINT AS command_id,
+               NULL::VARCHAR AS verb, NULL::TIMESTAMP AS valid_from, {", ".join(_VERSIONED)}, feature_bindings
+        FROM (SELECT *, health_threshold.* FROM controller_configs)
+        FULL JOIN (SELECT DISTINCT instance_id FROM sent) USING (instance_id)
+        UNION ALL
+        SELECT sent.instance_id, sent.step, sent.verb != 'PROMOTE' OR model_path IS NOT NULL, sent.command_id,
+               sent.verb, received_at, {_COMMANDED_COLUMNS},
+               {_after_command("feature_bindings", "featureBindings", _SENT_BINDINGS)}
+        FROM states JOIN sent ON sent.instance_id = states.instance_id AND sent.step = states.step + 1
+        LEFT JOIN (SELECT model_path FROM model_bundles WHERE is_complete AND model_path != '')
+             ON model_path = shadow_model_path)
+    SELECT instance_id, count(command_id) OVER in_order AS version_no, command_id, verb, valid_from,
+           lead(valid_from) OVER in_order AS valid_to, {", ".join(_VERSIONED)}, feature_bindings
+    FROM states WHERE counts WINDOW in_order AS (PARTITION BY instance_id ORDER BY step)"""
+
+CONFIG_VERSIONS = f"""
+    SELECT * EXCLUDE (feature_bindings), coalesce(len(feature_bindings), 0)::INTEGER AS n_bindings FROM ({_VERSIONS})"""
+
+# Version -1 stands for having no config.
+ROUTED_VERSIONS = _routed(f"""
+    SELECT instance_id, version_no, valid_from, {_LIMITS}, {_or_default(mv_max_change=10)}, use_shadow_model,
+           feature_bindings, formal_model_path, shadow_model_path
+    FROM (FROM ({_VERSIONS}) UNION ALL BY NAME SELECT DISTINCT instance_id, -1 AS version_no FROM control_snapshots)""")
+
 SNAPSHOTS = f"""
     SELECT DISTINCT ON (seq) seq, instance_id, {utc("coalesce(ts, received_at)")} AS ts, ts IS NULL AS ts_defaulted,
            {utc("received_at")} AS received_at,
@@ -133,12 +212,12 @@ LATEST_SNAPSHOT_CHECKS = f"""
     LEFT JOIN (SELECT DISTINCT ON (instance_id) * FROM control_snapshots ORDER BY seq DESC) USING (instance_id)"""
 
 
-def bound(snapshots: str) -> str:
+def bound(snapshots: str, instances: str = ROUTED_INSTANCES, keys: str = "instance_id") -> str:
     """Snapshots with their instance's settings and models, their ``cv`` and their model ``inputs``."""
     return f"""
         WITH mapped AS (
             SELECT *, map_from_entries(entries) AS readings
-            FROM ({snapshots}) JOIN ({ROUTED_INSTANCES}) USING (instance_id)),
+            FROM ({snapshots}) JOIN ({instances}) USING ({keys})),
         found AS (
             SELECT *,
                    [readings[binding.feature_name] FOR binding IN feature_bindings

@@ -8,15 +8,15 @@ from pyspark.sql import SparkSession
 
 BLOCK_ROWS = "spark.weirflow.blockRows"
 BROADCAST_BYTES = "spark.weirflow.broadcastBytes"
-TASK_MODEL_ROWS = "spark.weirflow.taskModelRows"
+TABLE_BUCKETS = "spark.weirflow.tableBuckets"
 
 DEFAULTS = {
     # The most rows of one series that a single window or fold handles. Longer series are cut into blocks.
     BLOCK_ROWS: 32_768,
     # The largest lookup table, measured as JSON text, that is sent to every executor.
     BROADCAST_BYTES: 64 * 1024 * 1024,
-    # The most rows that a model is trained on inside one task. Larger training sets go to MLlib.
-    TASK_MODEL_ROWS: 100_000,
+    # The buckets of a new keyed table. A change rewrites only the buckets of its keys.
+    TABLE_BUCKETS: 8,
 }
 
 RECOMMENDED_CONFIG = {
@@ -41,6 +41,6 @@ def setting(spark: SparkSession, name: str) -> int:
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended configuration. Results are the same on any other session."""
+    """A session with the recommended configuration. It changes how fast jobs run, not what they compute."""
     builder = SparkSession.builder.appName("weirflow").config(map={**RECOMMENDED_CONFIG, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -41,6 +41,11 @@ class Folder:
         file_system, path = self._hadoop()
         file_system.mkdirs(path)
 
+    def remove(self) -> None:
+        """Remove the folder with all in it. Only for folders that this run has made itself."""
+        file_system, path = self._hadoop()
+        file_system.delete(path, True)
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         file_system, path = self._hadoop()

@@ -1,19 +1,26 @@
-"""The two kinds of Parquet table that jobs write. Each expects one writer at a time and deletes nothing."""
+"""The kinds of Parquet table that jobs write. Each expects one writer at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections import deque
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirflow.functions.expressions import derive
+from weirflow.functions.expressions import derive, listed, summarize
 from weirflow.functions.times import utc_date
+from weirflow.session import TABLE_BUCKETS, setting
 from weirflow.sources.folders import Folder
 from weirflow.sources.tables import small_table
 from weirflow.workspace import new_folder
 
+# The versions of a keyed table that stay readable, for readers that started before the newest was written.
+KEPT_VERSIONS = 100
+
 
 def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> Folder:
     """Where a job writes: the folder that the caller named, or else a new one in shared storage."""
@@ -54,6 +61,97 @@ class VersionedTable:
         return self.write(stored.join(rows, list(keys), "left_anti").unionByName(rows), version)
 
 
+class KeyedTable:
+    """A table that is updated by key. A change rewrites only the partitions that its rows fall in.
+
+    Partitions are hash buckets of ``bucket_by``, by default the keys, and with ``daily`` also UTC dates of ``ts``.
+    Each version lists where its partitions lie, so readers see a change whole or not at all. A writer removes the
+    partitions that it wrote itself once its last ``kept_versions`` versions no longer need them.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        keys: Sequence[str],
+        *,
+        bucket_by: Sequence[str] | None = None,
+        daily: bool = False,
+        kept_versions: int = KEPT_VERSIONS,
+    ) -> None:
+        self.folder, self.schema, self.keys = folder, schema, list(keys)
+        self._bucket_by, self._daily = listed(bucket_by or keys), daily
+        self._written: dict[str, set[str]] = {}
+        self._needed: deque[set[str]] = deque(maxlen=max(kept_versions, 1))
+
+    def version(self) -> int | None:
+        latest = self.folder.latest_version()
+        return latest[0] if latest else None
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first change."""
+        return self._read(self._manifest()["partitions"].values())
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Only the partitions that ``rows`` fall in."""
+        return self._read(self._touched(rows, self._manifest()).values())
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Replace or insert whole rows by key."""
+        self.merge(rows, lambda stored, new: stored.join(new, self.keys, "left_anti").unionByName(new), version)
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in by ``combine(their stored rows, rows)``.
+
+        ``rows`` is read more than once, so checkpoint it if it is costly.
+        """
+        fields = StructType.fromDDL(self.schema)
+        rows, manifest = rows.select(*(rows[field.name].cast(field.dataType) for field in fields)), self._manifest()
+        replaced = self._touched(rows, manifest)
+        merged = derive(combine(self._read(replaced.values()), rows).select(*fields.names), part=self._part(manifest))
+        with self.folder.new_version(version) as target:
+            merged.hint("rebalance", "part").write.partitionBy("part").parquet(target.path)
+            name = target.path.rpartition("/")[2]
+            written = {part: f"{name}/{part}" for part in target.names() if part.startswith("part=")}
+            partitions = {part: path for part, path in manifest["partitions"].items() if part not in replaced} | written
+            target.write_text("_partitions.json", json.dumps(manifest | {"partitions": partitions}))
+        self._written[name] = set(written.values())
+        self._needed.append({name, *partitions.values()})
+        self._expire()
+
+    def _manifest(self) -> dict:
+        if latest := self.folder.latest_version():
+            return json.loads(latest[1].read_text("_partitions.json"))
+        return {"buckets": setting(self.folder.spark, TABLE_BUCKETS), "partitions": {}}
+
+    def _part(self, manifest: dict) -> str:
+        bucket = f"string(pmod(xxhash64({self._bucket_by}), {manifest['buckets']}))"
+        return f"concat({utc_date('ts')}, '-', {bucket})" if self._daily else bucket
+
+    def _touched(self, rows: DataFrame, manifest: dict) -> dict[str, str]:
+        """The stored partitions that some rows fall in, with their paths."""
+        stored = manifest["partitions"]
+        parts = rows.selectExpr(f"'part=' || {self._part(manifest)}").distinct().collect() if stored else []
+        return {part: stored[part] for (part,) in parts if part in stored}
+
+    def _read(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return small_table(self.folder.spark, [], self.schema)
+        return self.folder.spark.read.schema(self.schema).parquet(*((self.folder / path).path for path in paths))
+
+    def _expire(self) -> None:
+        needed = set().union(*self._needed)
+        for name, paths in list(self._written.items()):
+            for path in paths - needed:
+                (self.folder / path).remove()
+            paths &= needed
+            if not paths and name not in needed:
+                (self.folder / name).remove()
+                del self._written[name]
+
+
 @dataclass(frozen=True)
 class DatedLog:
     """An append-only table, divided by the UTC date of ``ts`` into partitions named ``log_date``."""
@@ -67,14 +165,6 @@ class DatedLog:
         self.folder.create()
         return self._reader().parquet(self.folder.path)
 
-    def read_dates_of(self, rows: DataFrame) -> DataFrame:
-        """Only the partitions for the dates of ``rows``. The others are not even listed."""
-        wanted = {name for (name,) in rows.selectExpr(f"'log_date=' || {utc_date('ts')}").distinct().collect()}
-        paths = [(self.folder / name).path for name in sorted(wanted.intersection(self.folder.names()))]
-        if not paths:
-            return small_table(self.folder.spark, [], f"{self.schema}, log_date DATE")
-        return self._reader().option("basePath", self.folder.path).parquet(*paths)
-
     def append(self, rows: DataFrame) -> None:
         """Add rows. Rebalancing writes few files per date, yet spreads a large date over many tasks."""
         dated = derive(self._own_columns(rows), log_date=utc_date("ts")).hint("rebalance", "log_date")
@@ -84,10 +174,17 @@ class DatedLog:
     def append_once(self, rows: DataFrame, identity: str) -> None:
         """Add the rows whose ``identity`` is not logged yet, so that a rerun or a retry adds nothing twice.
 
-        ``rows`` is read twice, so checkpoint it if it is costly.
+        Only the dates of ``rows`` are listed, and of their files only those are read whose range of identities
+        overlaps that of ``rows``. ``rows`` is read twice, so checkpoint it if it is costly.
         """
-        logged = self.read_dates_of(rows).select(identity).dropna()
-        self.append(rows.join(logged, identity, "left_anti"))
+        dated = derive(rows, _name=f"'log_date=' || {utc_date('ts')}")
+        spans = summarize(dated, ["_name"], lowest=f"min({identity})", highest=f"max({identity})").dropna().collect()
+        if names := {span[0] for span in spans}.intersection(self.folder.names()):
+            paths = [(self.folder / name).path for name in sorted(names)]
+            logged = self._reader().option("basePath", self.folder.path).parquet(*paths).select(identity)
+            overlaps = F.col(identity).between(min(span.lowest for span in spans), max(span.highest for span in spans))
+            rows = rows.join(logged.where(overlaps), identity, "left_anti")
+        self.append(rows)
 
     def _reader(self) -> DataFrameReader:
         return self.folder.spark.read.schema(f"{self.schema}, log_date DATE")

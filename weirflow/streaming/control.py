@@ -2,7 +2,7 @@
 
 Both depend on the order of an instance's rows. Spark's keyed state would hand all of a busy instance's rows in
 a batch to one task, so each batch goes through the batch operators, which split long series. The state is a
-small table whose version is the batch number. It is written last: a retried batch sees the state before it.
+keyed table whose version is the batch number. It is written last: a retried batch sees the state before it.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from weirflow.control.logs import DecisionLog
 from weirflow.functions.expressions import summarize
 from weirflow.operators.joins import lookup_join
 from weirflow.sources.folders import Folder
-from weirflow.sources.stores import DatedLog, VersionedTable
-from weirflow.sources.tables import small_table
+from weirflow.sources.stores import DatedLog, KeyedTable
 from weirflow.streaming.batches import start
 from weirflow.workspace import checkpoint, in_parallel
 
@@ -39,8 +38,7 @@ def start_control(
     snapshots: DataFrame, controllers: DataFrame, out: Folder, period_seconds: float | None = None
 ) -> StreamingQuery:
     """Decide on a stream of snapshots that arrive in order of ``seq``, and write the decisions and both logs."""
-    state_table = VersionedTable(out / "state")
-    no_state = small_table(out.spark, [], live.STATE_SCHEMA)
+    state_table = KeyedTable(out / "state", live.STATE_SCHEMA, INSTANCE)
     sinks = (
         lambda decisions: decision_table(out).append_once(decisions, "seq"),
         DecisionLog(out, "control_log").append,
@@ -50,9 +48,9 @@ def start_control(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         if state_table.version() == batch_id:
             return
-        decisions = checkpoint(live.decide_on_arrival(batch, controllers, state_table.read(no_state)))
+        decisions = checkpoint(live.decide_on_arrival(batch, controllers, state_table.read_near(batch)))
         in_parallel(batch.sparkSession, lambda write: write(decisions), sinks)
-        state_table.upsert(live.state_after(decisions), INSTANCE, no_state, batch_id)
+        state_table.upsert(live.state_after(decisions), batch_id)
 
     return start(snapshots, out, handle_batch, period_seconds)
 
@@ -61,17 +59,17 @@ def start_retrain_alerts(
     performance_log: DataFrame, configs: DataFrame, out: Folder, period_seconds: float | None = None
 ) -> StreamingQuery:
     """Alert at each row of a log stream, in order of ``id``, at which a run of breaches reaches its rule's length."""
-    state_table, rules = VersionedTable(out / "state"), governance.retrain_rules(configs)
-    no_state = small_table(out.spark, [], "instance_id STRING, seen_id BIGINT, open_run BIGINT")
+    state_table = KeyedTable(out / "state", "instance_id STRING, seen_id BIGINT, open_run BIGINT", INSTANCE)
+    rules = governance.retrain_rules(configs)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         if state_table.version() == batch_id:
             return
-        resumed = rules.join(state_table.read(no_state), "instance_id", "left")
+        resumed = rules.join(state_table.read_near(batch), "instance_id", "left")
         unseen = lookup_join(batch, resumed, INSTANCE).where("seen_id IS NULL OR id > seen_id")
         runs = checkpoint(governance.breach_runs(unseen, ["id"], open_run="nvl(open_run, 0)"))
         alert_table(out).append_once(runs.where("run = consecutive_count"), "id")
         state = summarize(runs, INSTANCE, seen_id="max(id)", open_run="max_by(run, id)")
-        state_table.upsert(state, INSTANCE, no_state, batch_id)
+        state_table.upsert(state, batch_id)
 
     return start(performance_log, out, handle_batch, period_seconds)

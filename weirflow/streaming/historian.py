@@ -1,7 +1,7 @@
 """Keeping the historian's bucket means current while points arrive late, repeated or corrected.
 
 No point is too late, so a watermark could never release state. The points are kept in a table instead, and each
-batch recomputes the buckets that it touches and appends them as a new revision.
+batch recomputes the buckets that it touches and merges them into the table of means.
 """
 
 from __future__ import annotations
@@ -15,37 +15,40 @@ from weirflow.operators import historian
 from weirflow.operators.features import DEFAULT_INTERVAL_SECONDS
 from weirflow.operators.joins import lookup_join
 from weirflow.sources.folders import Folder
-from weirflow.sources.stores import DatedLog
+from weirflow.sources.stores import KeyedTable
 from weirflow.streaming.batches import start
+from weirflow.workspace import checkpoint
 
 _SIGNAL = ("plant_id", "tag")
+_MOMENT = (*_SIGNAL, "ts")
 
 
-def _revisions(out: Folder) -> DatedLog:
-    schema = "plant_id BIGINT, tag STRING, ts TIMESTAMP, n_points BIGINT, reading DOUBLE, revision BIGINT"
-    return DatedLog(out / "buckets", schema)
+def _by_day_and_signal(folder: Folder, values: str) -> KeyedTable:
+    schema = f"plant_id BIGINT, tag STRING, ts TIMESTAMP, {values}"
+    return KeyedTable(folder, schema, _MOMENT, bucket_by=_SIGNAL, daily=True)
 
 
-def current_buckets(out: Folder) -> DataFrame:
-    """The latest revision of every bucket."""
-    latest = {name: f"max_by({name}, revision)" for name in ("n_points", "reading")}
-    return summarize(_revisions(out).read(), [*_SIGNAL, "ts"], latest)
+def bucket_table(out: Folder) -> KeyedTable:
+    return _by_day_and_signal(out / "buckets", "n_points BIGINT, reading DOUBLE")
+
+
+def _corrected(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return summarize(stored.unionByName(arrived), _MOMENT, seq="max(seq)", reading="max_by(reading, seq)")
 
 
 def start_bucketing(
     points: DataFrame, out: Folder, seconds: int = DEFAULT_INTERVAL_SECONDS, period_seconds: float | None = None
 ) -> StreamingQuery:
-    """Follow a stream of points. A retried batch only adds copies, of points and revisions, which count once."""
+    """Follow a stream of points. A retried batch merges the same points again, which changes nothing."""
     if SECONDS_PER_DAY % seconds:
         raise ValueError("The bucket width must divide a day, so that a bucket's points lie in one partition.")
-    kept = DatedLog(out / "points", "seq BIGINT, plant_id BIGINT, tag STRING, ts TIMESTAMP, reading DOUBLE")
+    kept, buckets = _by_day_and_signal(out / "points", "seq BIGINT, reading DOUBLE"), bucket_table(out)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        kept.append(batch)
+        kept.merge(batch, _corrected)
         touched = batch.selectExpr(*_SIGNAL, f"{bucket_number('ts', seconds)} AS _bucket").distinct()
-        nearby = derive(kept.read_dates_of(batch), _bucket=bucket_number("ts", seconds))
+        nearby = derive(kept.read_near(batch), _bucket=bucket_number("ts", seconds))
         members = lookup_join(nearby, touched, [*_SIGNAL, "_bucket"], "left_semi")
-        means = historian.bucket_means(historian.corrected_points(members), seconds)
-        _revisions(out).append(derive(means, revision=f"{batch_id}L"))
+        buckets.upsert(checkpoint(historian.bucket_means(members, seconds)))
 
     return start(historian.good_points(points), out, handle_batch, period_seconds)

@@ -12,13 +12,15 @@ from weirflow.control.configs import INSTANCE, with_defaults
 from weirflow.functions.control import health_level
 from weirflow.functions.expressions import summarize
 from weirflow.sources.folders import Folder
-from weirflow.sources.stores import VersionedTable
+from weirflow.sources.stores import KeyedTable
 from weirflow.streaming.batches import start
 from weirflow.workspace import checkpoint
 
 
-def monitor_table(out: Folder) -> VersionedTable:
-    return VersionedTable(out / "monitor")
+def monitor_table(out: Folder) -> KeyedTable:
+    schema = """instance_id STRING, instance_name STRING, health_level STRING, rmse DOUBLE, predicted_value DOUBLE,
+                predict_time TIMESTAMP, mv_value DOUBLE, cv_value DOUBLE"""
+    return KeyedTable(out / "monitor", schema, INSTANCE)
 
 
 def start_monitor(
@@ -39,9 +41,12 @@ def start_monitor(
     both = decisions.unionByName(errors, allowMissingColumns=True).where(is_watched)
     newest = summarize(both, INSTANCE, decision="max(decision)", error="max(error)")
     watched = with_defaults(configs.where(is_watched).select(*INSTANCE, "instance_name", "health_threshold"))
+    table = monitor_table(out)
 
-    def monitor_rows(changed: DataFrame, how: str) -> DataFrame:
-        return watched.join(changed, "instance_id", how).selectExpr(
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        # The first batch also gives the silent instances their rows.
+        changed = watched.join(checkpoint(batch), "instance_id", "left" if table.version() is None else "inner")
+        shown = changed.selectExpr(
             *INSTANCE,
             "instance_name",
             f"{health_level('decision.health_score')} AS health_level",
@@ -51,10 +56,6 @@ def start_monitor(
             "decision.mv_value",
             "decision.cv_target AS cv_value",
         )
-
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(batch)
-        silent = monitor_rows(changed.limit(0), "left")
-        monitor_table(out).upsert(monitor_rows(changed, "inner"), INSTANCE, initial=silent)
+        table.upsert(shown)
 
     return start(newest, out, handle_batch, period_seconds, output_mode="update")
