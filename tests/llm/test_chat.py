@@ -28,7 +28,7 @@ def test_any_turns_are_read_back_exactly(spark):
     roles = ["user", "assistant", "assistant", "", "<body>"]
     expected = {
         conv_id: [(chooser.choice(roles), "".join(chooser.choices(bits, k=chooser.randrange(7)))) for _ in range(size)]
-        for conv_id, size in enumerate([1, 2, 3, 5, 8] * 60 + [1500])
+        for conv_id, size in enumerate([1, 2, 3, 5, 8] * 60 + [256, 257, 30_000])
     }
     expected[-1] = [("assistant", prose(1, 300_000)), ("assistant", "\\" * 50_000)]
     rows = [(conv_id, number, *turn) for conv_id, turns in expected.items() for number, turn in enumerate(turns)]
@@ -45,8 +45,9 @@ def test_any_turns_are_read_back_exactly(spark):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
-    formatted = format_conversations(with_clashing_columns(conversations(spark, [*rows, (None, 0, "user", "")])))
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows += [(1, 1, None, None), (None, 0, "user", "")]
+    formatted = format_conversations(with_clashing_columns(conversations(spark, rows)))
     assert rows_of(formatted.withColumn("turns", parse_turns(F.col("text"))), "conv_id", "turns") == [
         (None, [("user", "")]),
         (1, [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]),

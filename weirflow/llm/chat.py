@@ -11,7 +11,7 @@ stand there already. So no text can forge a marker, everything else stays as it
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,10 @@ from weirflow.llm.frames import column, text_of
 
 OPEN, BODY, SEPARATOR, CLOSE = "<turn>", "<body>", "<sep>", "</turn>\n"
 _MARKER_TAIL = r"(\\*+(?:/?turn|body|sep)>)"
-_SPANS = "ARRAY<STRUCT<start: INT, length: INT>>"
+
+# Working in pieces of these sizes keeps the time for a very long conversation in proportion to its length.
+_BLOCK_TURNS = 256
+_PAGE_CHARS = 2048
 
 
 def escape(text: Column) -> Column:
@@ -92,7 +95,7 @@ def _formatted(message: Column) -> Column:
 
 
 def _loss_spans(messages: Column, loss_roles: Sequence[str]) -> Column:
-    def extents(message: Column) -> Column:
+    def extents_of(message: Column) -> Column:
         """Per text, the length of the markers since the text before it, its own length, and whether it is learned."""
         opening = len(CLOSE + OPEN + BODY) + F.length(message["role"])
         learned = unescape(message["role"]).isin(*loss_roles)
@@ -105,15 +108,40 @@ def _loss_spans(messages: Column, loss_roles: Sequence[str]) -> Column:
             ),
         )
 
-    def advance(state: Column, extent: Column) -> Column:
-        start = state["end"] + extent["gap"]
-        span = F.struct(start.alias("start"), extent["length"].alias("length"))
-        spans = F.when(extent["learned"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct((start + extent["length"]).alias("end"), spans.alias("spans"))
+    def spans(extents: Column) -> Column:
+        # No message closes before the first one.
+        ends = _running_totals(F.transform(extents, lambda extent: extent["gap"] + extent["length"]), -len(CLOSE))
+        return F.array_compact(F.zip_with(extents, ends, span))
+
+    def span(extent: Column, end: Column) -> Column:
+        length = extent["length"]
+        return F.when(extent["learned"], F.struct((end - length).alias("start"), length.alias("length")))
+
+    return _once(F.flatten(F.transform(messages, extents_of)), spans)
+
+
+def _running_totals(values: Column, start: int) -> Column:
+    """The sum up to each value. Appending copies an array, so the sums are made in blocks and then joined."""
+
+    def append(totals: Column, value: Column) -> Column:
+        return F.array_append(totals, F.element_at(totals, -1) + value)
+
+    def in_blocks(values: Column) -> Column:
+        def append_block(blocks: Column, first: Column) -> Column:
+            so_far = F.slice(F.element_at(blocks, -1), -1, 1)
+            totals = F.aggregate(F.slice(values, first, _BLOCK_TURNS), so_far, append)
+            return F.array_append(blocks, F.slice(totals, 2, _BLOCK_TURNS))
 
-    # No message closes before the first one.
-    initial = F.struct(F.lit(-len(CLOSE)).alias("end"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(F.flatten(F.transform(messages, extents)), initial, advance)["spans"]
+        firsts = F.sequence(F.lit(1), F.size(values), F.lit(_BLOCK_TURNS))
+        blocks = F.aggregate(firsts, F.array(F.array(F.lit(start))), append_block)
+        return F.slice(F.flatten(blocks), 2, F.size(values))
+
+    return _once(values, in_blocks)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without computing the value again in every loop that reads it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -129,5 +157,15 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The unescaped texts under the loss mask."""
-    return F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
+    """The unescaped texts under the loss mask.
+
+    Finding a character means counting from the start of its text, so the text is first cut into short pages.
+    """
+
+    def read(pages: Column, span: Column) -> Column:
+        first, offset = F.floor(span["start"] / _PAGE_CHARS), span["start"] % _PAGE_CHARS
+        around = F.array_join(F.slice(pages, first + 1, F.ceil((offset + span["length"]) / _PAGE_CHARS)), "")
+        return unescape(F.substr(around, offset + 1, span["length"]))
+
+    paged = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    return _once(paged, lambda pages: F.transform(loss_spans, lambda span: read(pages, span)))
