@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.workspace import checkpoint
+from weirflow.workspace import checkpoint, write_and_read
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,21 +15,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     and hands its other links over to that neighbour, so long paths halve. No step gathers a node's neighbours: the
     minima are partial aggregates, and both joins read plain shuffles, whose hot keys adaptive execution splits.
     """
-    ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    edges = checkpoint(ordered.distinct())
+    edges = _stored_edges(links.toDF("a", "b"))
     while True:
-        lowest = checkpoint(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
-        stepped = edges.join(lowest, "node").join(lowest.toDF("parent", "beyond"), "parent", "left")
-        stepped = stepped.selectExpr(
-            "if(parent = lowest, node, lowest) AS a",
-            "nvl(beyond, parent) AS b",
-        )
-        moved = stepped.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-        edges = checkpoint(moved.distinct())
+        lowest = write_and_read(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
+        known = edges.join(lowest, "node").join(lowest.toDF("parent", "beyond"), "parent", "left")
+        edges = _stored_edges(known.selectExpr("if(parent = lowest, node, lowest) AS a", "nvl(beyond, parent) AS b"))
         if _are_stars(edges):
             return edges.withColumnRenamed("parent", "component")
 
 
+def _stored_edges(links: DataFrame) -> DataFrame:
+    """Each link once, from its larger ``node`` to its smaller ``parent``."""
+    return checkpoint(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     ends = edges.selectExpr("stack(2, node, 1, parent, 0) AS (id, parents)")
