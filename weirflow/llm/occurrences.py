@@ -52,16 +52,14 @@ def recurring_places(
     limit_arrow_batches(texts.sparkSession)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _buffered(map(find, sliced(batches))):
-            _rank(found)
+        for found in map(_ranked, _buffered(map(find, sliced(batches)))):
             settled = found["rank"] == LATER
             keys = np.where(settled, mix(found["doc"].view(np.uint64)), found["name"])
             found["name"][settled] = found["check"][settled] = 0
             yield from _blocks(found, keys % buckets).to_batches()
 
     def compare(blocks: pa.Table) -> pa.Table:
-        found = _unpacked(blocks)
-        _rank(found)
+        found = _ranked(_unpacked(blocks))
         found = found[found["rank"] >= (FIRST if with_first else LATER)]
         found["name"] = found["check"] = found["rank"] = 0
         return _blocks(found, mix(found["doc"].view(np.uint64)) % buckets)
@@ -82,8 +80,11 @@ def _buffered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _rank(found: np.ndarray) -> None:
-    """Mark the first and the later occurrences of every name that stands in more than one place."""
+def _ranked(found: np.ndarray) -> np.ndarray:
+    """Mark the first and the later occurrences of every name that stands in more than one place.
+
+    Where repeated rows list a first occurrence several times, it is kept once.
+    """
     order = np.flatnonzero(found["rank"] != LATER)
     order = order[np.argsort(found["name"][order])]
     opens = run_starts(found["name"][order])
@@ -96,6 +97,7 @@ def _rank(found: np.ndarray) -> None:
     later = (docs != docs[first]) | (places != places[first])
     found["rank"][order[first[later]]] = FIRST
     found["rank"][order[later]] = LATER
+    return np.delete(found, order[~later & ~opens])
 
 
 def _blocks(found: np.ndarray, buckets: np.ndarray) -> pa.Table:
