@@ -6,15 +6,18 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.helpers import rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from weirflow.llm import warc
 from weirflow.llm.gzip_members import GZIP_MAGIC, MemberScanner
 from weirflow.llm.jobs import archive_pages
 from weirflow.llm.tables import TABLES
 from weirflow.llm.warc import read_warc, write_warc
 from weirflow.session import BLOCK_ROWS
 from weirflow.sources.folders import Folder
+from weirflow.workspace import checkpoint
 
 
 def digest(payload):
@@ -52,7 +55,8 @@ def test_an_archive_inside_a_record_is_only_payload(inner_records):
 def test_damage_is_never_passed_over(split_bytes):
     # The archives are corrupted on purpose for this test.
     whole = member(b"intact")
-    for archive in (whole + whole[:-5], whole + b"junk" + whole, whole + whole[:-6] + b"??????" + whole, b"junk" + whole):
+    cut_off, wrong_checksum = whole[:-5], whole[:-6] + b"??????"
+    for archive in (whole + cut_off, whole + b"junk" + whole, whole + wrong_checksum + whole, b"junk" + whole):
         with pytest.raises(ValueError, match="damaged"):
             blocks_in(archive, split_bytes)
 
@@ -62,7 +66,7 @@ def test_odd_pages_come_back_whole(spark, tmp_path, configure):
     long = prose(1, 400_000)
     # One URL is made up to try to add a header.
     pages = [(3, "http://a/é", "<p>é</p>"), (2, "http://b/\r\nWARC-Type: x", "<p>é</p>"), (None, None, "<p>é</p>")]
-    pages += [(4, "http://c", None), (5, "http://d", ""), (6, "http://e", long), (7, "u", "\r\n\r\n"), (7, "u", "\r\n\r\n")]
+    pages += [(4, "http://c", None), (5, "http://d", ""), (6, "http://e", long)] + [(7, "u", "\r\n\r\n")] * 2
     pages += [(n, "http://hot", "hot") for n in range(100, 200)]
     folder = Folder(spark, str(tmp_path / "web archive"))
     files = write_warc(with_clashing_columns(documents(spark, pages, TABLES["pages"])), folder, file_bytes=5000)
@@ -97,6 +101,17 @@ def test_small_payloads_need_not_be_revisited_and_folders_are_not_reused(spark,
         write_warc(pages, folder)
 
 
+def test_a_writer_that_is_lost_and_retried_adds_no_record_twice(spark, folder, monkeypatch):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    monkeypatch.setattr(warc, "checkpoint", lambda df: checkpoint(df.mapInArrow(fail_first_attempt, df.schema)))
+    write_warc(documents(spark, [(n, "u", "x" * n) for n in range(50)], TABLES["pages"]), folder, file_bytes=2000)
+    assert rows_of(read_warc(spark, folder.path), "payload_bytes") == [(n,) for n in range(50)]
+
+
 def test_no_pages_give_no_records(spark, folder):
     assert write_warc(documents(spark, [], TABLES["pages"]), folder).collect() == []
     assert read_warc(spark, folder.path).collect() == []

@@ -68,10 +68,15 @@ def _tasks_for(splits: int, split_bytes: int, spark: SparkSession) -> int:
     return max(min(splits, max(splits * split_bytes >> 20, spark.sparkContext.defaultParallelism)), 1)
 
 
+def _open(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of one of Spark's URIs. Arrow has another name than Hadoop for S3."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def _read_splits(batches: Iterator[pa.RecordBatch], split_bytes: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-        file_system, name = FileSystem.from_uri(split["path"])
+        file_system, name = _open(split["path"])
         end = min(split["start"] + split_bytes, split["length"])
         with file_system.open_input_file(name) as file:
             for member in MemberScanner(file, split["path"]).members(split["start"], end):
@@ -153,7 +158,7 @@ def write_warc(
 def _write_files(
     batches: Iterator[pa.RecordBatch], uri: str, date: str, file_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
-    file_system, folder = FileSystem.from_uri(uri)
+    file_system, folder = _open(uri)
     pages = chain.from_iterable(batch.to_pylist() for batch in batches)
     members = (zlib.compress(_record(page, date), level, zlib.MAX_WBITS | 16) for page in pages)
     for number, first in enumerate(members):
