@@ -41,7 +41,7 @@ def test_the_largest_id_can_stay_instead(spark):
 def test_a_hot_group_and_long_texts_that_differ_at_the_end(spark, configure):
     configure(BLOCK_ROWS, 16)
     long = prose(1, 300_000)
-    docs = documents(spark, [(n, "copy") for n in range(500)] + [(500, long + "a"), (501, long + "b"), (502, long + "a")])
+    docs = documents(spark, enumerate(["copy"] * 500 + [long + "a", long + "b", long + "a"]))
     sizes = mark_exact_duplicates(docs).groupBy("keep_id", "group_size").count()
     assert rows_of(sizes, "keep_id", "group_size", "count") == [(0, 500, 500), (500, 2, 2), (501, 1, 1)]
 

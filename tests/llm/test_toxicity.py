@@ -35,7 +35,7 @@ def model(examples):
 
 def test_one_insult_is_found_anywhere_and_clean_texts_stay(spark, model):
     long = prose(7, 300_000)
-    rows = [(1, "you GROBNAK!"), (2, f"{long} zulfwits"), (3, long), (4, None), (5, ""), (None, "w1"), (6, "é"), (6, "é")]
+    rows = [(1, "you GROBNAK!"), (2, f"{long} zulfwits"), (3, long), (4, None), (5, ""), (None, "w1")] + [(6, "é")] * 2
     docs = with_clashing_columns(documents(spark, rows)).withColumn("toxicity", F.lit("own"))
     kept = drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes

@@ -75,7 +75,7 @@ class LanguageModel:
 
 
 def add_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add the ``likeliest_language``, its ``language_confidence``, and ``language``, which is ``und`` if that is too low.
+    """Add the ``likeliest_language``, its ``language_confidence``, and ``language``: ``und`` if that is too low.
 
     They depend on the text alone. A text that is null or has no letter is ``und``, with confidence 0.
     """

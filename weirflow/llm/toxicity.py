@@ -155,14 +155,14 @@ def fit_toxicity(
     # Both limits bound what is broadcast and collected: ids may repeat in the documents.
     drawn = marks.where(uniform(F.col("id")) < training.max_fit_rows / (toxic + clean))
     drawn = drawn.orderBy(uniform(F.col("id"))).limit(training.max_fit_rows)
-    sample = texts.join(F.broadcast(drawn), "id").select("id", "toxic", text_udf(bit_rows, "BINARY")("text").alias("bits"))
-    sample = sample.orderBy("id", "bits").limit(training.max_fit_rows).toArrow()
+    sample = texts.join(F.broadcast(drawn), "id").withColumn("bits", text_udf(bit_rows, "BINARY")("text"))
+    sample = sample.drop("text").orderBy("id", "bits").limit(training.max_fit_rows).toArrow()
     bits = np.frombuffer(b"".join(sample["bits"].to_pylist()), np.uint8).reshape(len(sample), (len(names) + 7) // 8)
     return ToxicityModel(features, ratios, *_fit_weights(bits, sample["toxic"].to_numpy(), ratios, prior, training))
 
 
 def _log_count_ratios(examples: DataFrame, training: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling features, and the log of each one's share in the toxic texts over its share in the clean ones."""
+    """The most telling features, and the log of each one's share in toxic texts over its share in clean ones."""
     tally = partial(_tally, sizes=training.ngram_sizes)
     tallies = examples.select("text", "toxic").mapInArrow(tally, "feature LONG, toxic LONG, clean LONG")
     counts = checkpoint(summarize(tallies, ["feature"], toxic="sum(toxic)", clean="sum(clean)"))
