@@ -1,5 +1,4 @@
 import os
-from array import array
 
 import pytest
 import sentencepiece
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from weirflow.llm.jobs import tokenized_documents
-from weirflow.llm.sentence_pieces import DEFAULT_MODEL, SPACE_SIGN, Encoder, Vocabulary, add_token_ids
+from weirflow.llm.sentence_pieces import DEFAULT_MODEL, SPACE_SIGN, Vocabulary, add_token_ids
+from weirflow.llm.viterbi import Segmenter
 
 
 @pytest.fixture(scope="module")
@@ -23,19 +23,20 @@ def vocabulary():
 
 
 @pytest.fixture(scope="module")
-def encoder(vocabulary):
-    return Encoder(vocabulary)
+def encode(vocabulary):
+    segmenter = Segmenter(vocabulary.pieces, vocabulary.byte_ids, vocabulary.is_bpe)
+    return lambda text: segmenter.encode([text and vocabulary.prefix + text])[0].as_py()
 
 
 @settings(max_examples=600, deadline=None)
 @given(st.text(st.characters(codec="utf-8", exclude_characters=SPACE_SIGN)) | st.text(" \n\r\t=-.aehnrst", max_size=90))
-def test_ids_equal_those_of_the_sentencepiece_library(library, encoder, text):
-    assert array("i", encoder.encode(text)).tolist() == library.encode(text)
+def test_ids_equal_those_of_the_sentencepiece_library(library, encode, text):
+    assert encode(text) == library.encode(text)
 
 
-def test_runs_with_tied_merges_equal_the_library_too(library, encoder):
+def test_runs_with_tied_merges_equal_the_library_too(library, encode):
     for text in [f"a{sign * count}b" for sign in (" ", "=", "a", "ab") for count in range(70)]:
-        assert array("i", encoder.encode(text)).tolist() == library.encode(text)
+        assert encode(text) == library.encode(text)
 
 
 @settings(max_examples=200, deadline=None)
@@ -43,8 +44,7 @@ def test_runs_with_tied_merges_equal_the_library_too(library, encoder):
 def test_a_unigram_vocabulary_gets_the_best_of_all_segmentations(longer, text):
     scores = longer | {"a": -3.5, "b": -2.5, " ": -4.5}
     pieces = {piece: (number, score) for number, (piece, score) in enumerate(scores.items())}
-    encoded = Encoder(Vocabulary(pieces, (), is_bpe=False, prefix="")).encode(text)
-    found = [list(scores)[number] for number in array("i", encoded)]
+    found = [list(scores)[number] for number in Segmenter(pieces, (), is_bpe=False).encode([text])[0].as_py()]
 
     def best(rest):
         return max((score + best(rest[len(p) :]) for p, score in scores.items() if rest.startswith(p)), default=0)

@@ -1,24 +1,11 @@
-"""Encoding texts with a SentencePiece vocabulary, and decoding them.
-
-An Aho-Corasick automaton reads a text once and, through its output links, reports every piece that ends at each
-position. Each report relaxes that position's best score, which makes a single-pass Viterbi search.
-
-A unigram model's scores are log-probabilities, and the best path is its encoding. A BPE model's scores are merge
-priorities instead. Its encoding is the one path on which no two neighbours would have merged otherwise, so for it
-the search allows only such transitions, and finds the same ids as merging does.
-"""
+"""Encoding texts with a SentencePiece vocabulary, and decoding them."""
 
 from __future__ import annotations
 
-import math
 import os
-import re
-from array import array
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from itertools import pairwise
+from functools import cached_property
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,12 +15,11 @@ from pyspark.sql import functions as F
 
 from weirflow.llm.batches import list_array, text_udf
 from weirflow.llm.frames import column
+from weirflow.llm.viterbi import Segmenter
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # How a model writes a space.
 SPACE_SIGN = "▁"
-# The words, and the pairs of pieces, whose result a task remembers.
-REMEMBERED = 1 << 18
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,11 +50,10 @@ class Vocabulary:
         return cls(pieces, byte_ids, all(score.is_integer() for score in scores), normalized.removesuffix(probe))
 
     def encode(self, text: Column) -> Column:
-        """A text's ids; none for a null or empty text. A literal "▁" becomes bytes, so it does not return as a space."""
+        """A text's ids; none if it is null or empty. A literal "▁" becomes bytes, lest it return as a space."""
 
         def encode_slice(texts: pa.Array) -> pa.ListArray:
-            encoded = [self._encoder.encode(text) for text in texts.to_pylist()]
-            return list_array(np.frombuffer(b"".join(encoded), np.int32), [len(ids) // 4 for ids in encoded])
+            return self._segmenter.encode([text and self.prefix + text for text in texts.to_pylist()])
 
         return text_udf(encode_slice, "ARRAY<INT>")(F.coalesce(text.cast("string"), F.lit("")))
 
@@ -86,8 +71,9 @@ class Vocabulary:
         return F.arrow_udf(decode_batch, "STRING")(ids)
 
     @cached_property
-    def _encoder(self) -> Encoder:
-        return Encoder(self)
+    def _segmenter(self) -> Segmenter:
+        """Built once by each task that encodes."""
+        return Segmenter(self.pieces, self.byte_ids, self.is_bpe)
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -101,59 +87,3 @@ def add_token_ids(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text
     """Add every text's ``token_ids`` and ``n_tokens``, without a shuffle. A null or empty text has no tokens."""
     encoded = docs.withColumn("token_ids", vocabulary.encode(column(text_col)))
     return encoded.withColumn("n_tokens", F.size("token_ids"))
-
-
-class Encoder:
-    """A task's automaton, and its memory of the words that it has seen."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._scores = {piece: score for piece, (_, score) in vocabulary.pieces.items()}
-        # As in SentencePiece, a character without a piece scores 10 less than the worst piece.
-        self._fallback_score = min(self._scores.values()) - 10
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in self._scores.items():
-            self._automaton.add_word(piece, (piece, score))
-        self._automaton.make_automaton()
-
-        # Where no piece reaches from one word into the next, or over a line break, words are searched separately.
-        separable = not any(re.search("[^ ] |\n", piece) for piece in self._scores)
-        self._words = re.compile(" *[^ \n]+| +|\n" if separable else "(?s).+").findall
-        self._word_ids = lru_cache(REMEMBERED)(self._viterbi)
-        self._may_follow = lru_cache(REMEMBERED)(self._stay_apart) if vocabulary.is_bpe else lambda *_: True
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as 32-bit numbers."""
-        return b"".join(map(self._word_ids, self._words(self._vocabulary.prefix + text))) if text else b""
-
-    def _viterbi(self, word: str) -> bytes:
-        matches = self._automaton.iter(word)
-        if uncovered := [(at, (char, self._fallback_score)) for at, char in enumerate(word) if char not in self._scores]:
-            matches = sorted([*matches, *uncovered], key=lambda match: match[0])
-
-        # For every prefix of the word, its best score and the last piece on the way there.
-        best, last, may_follow = [0.0] + [-math.inf] * len(word), [""] * (len(word) + 1), self._may_follow
-        for at, (piece, score) in matches:
-            start = at + 1 - len(piece)
-            if best[start] + score > best[at + 1] and may_follow(last[start], piece):
-                best[at + 1], last[at + 1] = best[start] + score, piece
-
-        ids, end, pieces = array("i"), len(word), self._vocabulary.pieces
-        while piece := last[end]:
-            if piece in pieces:
-                ids.append(pieces[piece][0])
-            else:
-                ids.extend(self._vocabulary.byte_ids[byte] for byte in reversed(piece.encode()))
-            end -= len(piece)
-        return ids[::-1].tobytes()
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces by priority, leftmost first, gives back just these pieces."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            priorities = [self._scores.get(first + second, -math.inf) for first, second in pairwise(parts)]
-            if (highest := max(priorities)) == -math.inf:
-                break
-            at = priorities.index(highest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
