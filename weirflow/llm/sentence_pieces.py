@@ -85,5 +85,6 @@ class Vocabulary:
 
 def add_token_ids(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
     """Add every text's ``token_ids`` and ``n_tokens``, without a shuffle. A null or empty text has no tokens."""
-    encoded = docs.withColumn("token_ids", vocabulary.encode(column(text_col)))
+    # Behind a generator the ids are a plain column. Otherwise a later step that reads them would encode all over again.
+    encoded = docs.withColumn("token_ids", F.explode_outer(F.array(vocabulary.encode(column(text_col)))))
     return encoded.withColumn("n_tokens", F.size("token_ids"))
