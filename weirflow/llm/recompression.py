@@ -17,6 +17,9 @@ import numpy as np
 
 from weirflow.llm.batches import GOLDEN, fixed_random, mix
 
+# Since a spelling does not depend on the surroundings, a very long text is parsed in stretches of this many words.
+_STRETCH_WORDS = 1 << 17
+
 
 class Pieces(NamedTuple):
     """For each of some windows, a symbol and the words that it covers, in one or more repeats or in none."""
@@ -28,9 +31,16 @@ class Pieces(NamedTuple):
 
 
 def spell(words: np.ndarray, starts: np.ndarray, length: int) -> Iterator[Pieces]:
-    """The canonical pieces of the windows of ``length`` hashed words at ``starts``, from the outside in."""
-    names, edges = words, np.arange(len(words) + 1)
-    windows, low, high = np.arange(len(starts)), starts, starts + length
+    """The canonical pieces of the windows of ``length`` hashed words at ascending ``starts``."""
+    cuts = np.searchsorted(starts, np.arange(_STRETCH_WORDS, len(words), _STRETCH_WORDS))
+    for windows in filter(len, np.split(np.arange(len(starts)), cuts)):
+        yield from _peel(words, starts[windows], length, windows)
+
+
+def _peel(words: np.ndarray, starts: np.ndarray, length: int, windows: np.ndarray) -> Iterator[Pieces]:
+    """Parse the words under some windows level by level, setting each window's outermost symbols aside."""
+    edges = np.arange(starts[0], starts[-1] + length + 1)
+    names, low, high = words[edges[0] : edges[-1]], starts - edges[0], starts - edges[0] + length
     level = 0
     while len(windows):
         pairing = level % 2 == 1
