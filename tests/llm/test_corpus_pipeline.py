@@ -6,6 +6,8 @@ from tests.helpers import rows_of
 from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from weirflow.llm.tables import TABLES
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 def document_rows(texts):
     return [(doc_id, text, "en", None if doc_id in (None, 1) else "web", len(text or "")) for doc_id, text in texts]

@@ -1,5 +1,3 @@
-import os
-
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -13,12 +11,12 @@ from weirflow.llm.viterbi import Segmenter
 
 
 @pytest.fixture(scope="module")
-def library():
-    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+def library(tokenizer_dir):
+    return sentencepiece.SentencePieceProcessor(model_file=f"{tokenizer_dir}/{DEFAULT_MODEL}")
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
+def vocabulary(tokenizer_dir):
     return Vocabulary.load()
 
 
