@@ -103,13 +103,15 @@ def test_minima_and_maxima_both_estimate_the_similarity_without_bias():
     assert np.all(agree.reshape(-1, 8), axis=1).mean() == pytest.approx(0.8**8, abs=0.02)
 
 
-def test_components_of_long_paths_and_a_random_graph(spark):
+@pytest.mark.parametrize("task_links", [10**6, 50])
+def test_components_of_long_paths_and_a_random_graph(spark, configure, task_links):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     chooser = random.Random(1)
     shuffled = chooser.sample(range(200, 300), 100)
     links = [(n, n + 1) for n in range(100)] + list(zip(shuffled, shuffled[1:])) + [(999, n) for n in range(900, 950)]
     links += [(chooser.randrange(400, 600), chooser.randrange(400, 600)) for _ in range(130)]
     expected = components_by_brute_force({node for link in links for node in link}, links)
-    found = connected_components(documents(spark, links, "a LONG, b LONG"))
+    found = connected_components(documents(spark, links, "a LONG, b LONG").repartition(8), task_links)
     assert rows_of(found, "node", "component") == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 

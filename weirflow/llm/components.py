@@ -2,35 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.workspace import checkpoint, write_and_read
 
+STARS = "node LONG, component LONG"
+
+# About this many links are contracted by one task.
+TASK_LINKS = 500_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """For a table of two id columns, each ``node`` with its ``component``: the smallest id that it can reach.
 
-    That smallest node itself gets no row. In every step each node follows its smallest neighbour one link further,
-    and hands its other links over to that neighbour, so long paths halve. No step gathers a node's neighbours: the
-    minima are partial aggregates, and both joins read plain shuffles, whose hot keys adaptive execution splits.
+    That smallest node itself gets no row. In every step, tasks first contract a bounded share of the links each into
+    stars. Then each node follows its smallest neighbour one link further, and hands its other links over to that
+    neighbour, so long paths halve. No step gathers a node's neighbours: the minima are partial aggregates, and both
+    joins read plain shuffles, whose hot keys adaptive execution splits.
     """
-    edges = _stored_edges(links.toDF("a", "b"))
     while True:
-        lowest = write_and_read(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
-        known = edges.join(lowest, "node").join(lowest.toDF("parent", "beyond"), "parent", "left")
-        edges = _stored_edges(known.selectExpr("if(parent = lowest, node, lowest) AS a", "nvl(beyond, parent) AS b"))
+        links = checkpoint(links)
+        edges = checkpoint(links.coalesce(links.count() // task_links + 1).mapInArrow(_contract_partition, STARS))
         if _are_stars(edges):
-            return edges.withColumnRenamed("parent", "component")
+            return edges
+        lowest = write_and_read(edges.groupBy("node").agg(F.min("component").alias("lowest")))
+        known = edges.join(lowest, "node").join(lowest.toDF("component", "beyond"), "component", "left")
+        links = known.selectExpr("if(component = lowest, node, lowest) AS a", "nvl(beyond, component) AS b").distinct()
+
+
+def contract(one: np.ndarray, other: np.ndarray) -> pa.Table:
+    """The ``STARS`` that connect the same nodes as the links between two arrays of ids."""
+    nodes, ends = np.unique(np.stack([one, other]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while not np.array_equal(*roots[ends]):
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+    attached = nodes[roots] != nodes
+    return pa.table({"node": nodes[attached], "component": nodes[roots][attached]})
 
 
-def _stored_edges(links: DataFrame) -> DataFrame:
-    """Each link once, from its larger ``node`` to its smaller ``parent``."""
-    return checkpoint(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
+def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        yield from contract(*(ids.to_numpy() for ids in pa.Table.from_batches(held).columns)).to_batches()
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node has two parents, or both a parent and a child."""
-    ends = edges.selectExpr("stack(2, node, 1, parent, 0) AS (id, parents)")
-    unsettled = ends.groupBy("id").agg(F.expr("sum(parents) > 0 AND count(*) > 1").alias("unsettled"))
+    """Whether no node is attached twice, or is both attached and the centre of a star."""
+    ends = edges.selectExpr("stack(2, node, true, component, false) AS (id, is_attached)")
+    unsettled = ends.groupBy("id").agg(F.expr("bool_or(is_attached) AND count(*) > 1").alias("unsettled"))
     return unsettled.where("unsettled").count() == 0

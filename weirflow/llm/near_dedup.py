@@ -5,8 +5,8 @@
    their *leader*, form one *circle*, so a text is not sent out again for every band.
 3. Each circle is cut into blocks of a bounded size. A task compares a block's full sets and returns just enough links
    to connect them. For nearly all circles one block is all there is.
-4. A larger circle is usually one connected crowd by then. Members that are left outside it are compared with all the
-   others, block against block, so no link is lost and no task holds more than two blocks.
+4. A larger circle is usually one connected crowd by then. Members that are left outside it are compared with all
+   that an exact bound cannot rule out, block against block. No link is lost, and no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from weirflow.functions.expressions import derive, summarize
 from weirflow.llm.batches import ranges, text_udf
-from weirflow.llm.components import connected_components
+from weirflow.llm.components import STARS, connected_components, contract
 from weirflow.llm.frames import packed, stable_id, text_of, unpacked
 from weirflow.llm.minhash import SKETCH, Similarity, sketch
 from weirflow.llm.occurrences import buckets_for, occurrences, recurring_places
@@ -28,8 +28,11 @@ from weirflow.llm.text import shingle_sets
 from weirflow.operators.joins import lookup_join, salted_join
 from weirflow.workspace import checkpoint
 
-# A node counts as one member of a block for every so many shingles, or part of them.
+# The size of a block. A node counts as one member for every so many shingles, or part of them.
+BLOCK_MEMBERS = 250
 MEMBER_SHINGLES = 1000
+# Outsiders are sent to classes of members whose sizes lie within this factor of each other.
+_SIZE_CLASS_FACTOR = 1.04
 # The most cells of a membership matrix that a task holds at once.
 _MATRIX_CELLS = 1 << 22
 
@@ -39,7 +42,7 @@ def mark_near_duplicates(
     similarity: Similarity = Similarity(),
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_members: int = 500,
+    block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``kept`` (it is the row's own).
 
@@ -62,7 +65,7 @@ def drop_near_duplicates(
     similarity: Similarity = Similarity(),
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_members: int = 500,
+    block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """The rows that ``mark_near_duplicates`` keeps, unchanged: the document with the smallest id of each group."""
     rows = _identified(docs, id_col, text_col)
@@ -107,33 +110,32 @@ def _circles(nodes: DataFrame) -> DataFrame:
 
 def _connect(circles: DataFrame, texts: DataFrame, similarity: Similarity, block_members: int) -> DataFrame:
     """The components of all links between members of the same circle."""
-    large = summarize(circles, ["leader"], members="count(*)", blocks=_blocks_for("true", block_members))
+    large = summarize(circles, ["leader"], members="count(*)", blocks=_blocks_for(block_members))
     large = checkpoint(large.where("blocks > 1"))
+    placed = checkpoint(salted_join(circles, large, ["leader"], "left", row_count="members").fillna({"blocks": 1}))
     # The leader joins every block, which ties the blocks of a crowd together.
-    tiles = salted_join(circles, large, ["leader"], "left", row_count="members").selectExpr(
-        "leader",
-        "node",
-        "node AS component",
-        f"explode(if(node = leader, sequence(0, nvl(blocks, 1) - 1), array({_block_of('nvl(blocks, 1)')}))) AS tile",
-    )
+    blocks = f"if(node = leader, sequence(0, blocks - 1), array({_block_of('blocks')}))"
+    tiles = derive(placed, component="node", tile=f"explode({blocks})")
     components = connected_components(_links(tiles, texts, similarity))
     if large.isEmpty():
         return components
 
-    members = checkpoint(_with_component(lookup_join(circles, large, ["leader"], "left_semi"), components))
-    divided = summarize(members, ["leader"], divided="min(component) < max(component)").where("divided")
-    members = checkpoint(lookup_join(members, divided, ["leader"], "left_semi"))
-    if members.isEmpty():
+    members = checkpoint(_with_component(placed.where("blocks > 1"), components))
+    parts = summarize(members, ["leader", "component"], members="count(*)")
+    crowds = summarize(parts, ["leader"], crowd="max_by(component, struct(members, component))", parts="count(*)")
+    divided = checkpoint(crowds.where("parts > 1"))
+    if divided.isEmpty():
         return components
-    tiles = _outsider_tiles(checkpoint(_linkable(members, texts, similarity)), block_members)
-    bridges = checkpoint(_links(tiles, texts, similarity))
-    return components if bridges.isEmpty() else connected_components(components.union(bridges))
+    members = checkpoint(_with_reach(lookup_join(members, divided, ["leader"]), texts, similarity))
+    bridges = _links(_outsider_tiles(members, block_members), texts, similarity)
+    return connected_components(components.union(bridges))
 
 
-def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out members with too many shingles that no other member has: they cannot reach the threshold.
+def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each member's ``reach``: the largest set that it can be similar to, given its shingles that others have.
 
-    This clears the circles of texts that only share some boilerplate, in linear time.
+    Members that can be similar to none are left out. This clears the circles of texts that only share some
+    boilerplate, in linear time.
     """
 
     def find(batch: pa.RecordBatch) -> np.ndarray:
@@ -144,29 +146,30 @@ def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     own_texts = texts.join(members, "node", "left_semi")
     shared = recurring_places(own_texts, find, buckets_for(texts), with_first=True)
     counted = members.join(shared.selectExpr("doc AS node", "CAST(size(places) AS LONG) AS shared"), "node")
-    return counted.where(f"shared * {similarity.ratio.denominator} >= size * {similarity.ratio.numerator}")
+    part, whole = similarity.ratio.as_integer_ratio()
+    hopeful = counted.where(f"shared * {whole} >= size * {part}")
+    return derive(hopeful, reach=f"shared * {whole + part} DIV {part} - size")
 
 
 def _outsider_tiles(members: DataFrame, block_members: int) -> DataFrame:
-    """Pair every block of members outside their circle's largest component with every block of the circle."""
-    crowds = summarize(members, ["leader", "component"], members="count(*)")
-    crowds = summarize(crowds, ["leader"], crowd="max_by(component, struct(members, component))")
-    sided = derive(lookup_join(members, crowds, ["leader"]), outside="component != crowd")
-    counts = summarize(
-        sided, ["leader"], outer=_blocks_for("outside", block_members), inner=_blocks_for("NOT outside", block_members)
-    )
-    blocked = derive(
-        lookup_join(sided, counts.where("outer > 0"), ["leader"]),
-        block=f"if(outside, {_block_of('outer')}, outer + {_block_of('inner')})",
-        partner="explode(sequence(0, outer + if(outside, inner, 0) - 1))",
-    )
-    return derive(blocked, tile="least(block, partner) * (outer + inner) + greatest(block, partner)")
+    """Tiles in which the members outside their circle's ``crowd`` meet all members within their reach."""
+    hosts, keys = derive(members, size_class=f"floor(log({_SIZE_CLASS_FACTOR}, size))"), ["leader", "size_class"]
+    classes = summarize(hosts, keys, host_blocks=_blocks_for(block_members), smallest="min(size)", widest="max(reach)")
+    guests = lookup_join(members, classes, ["leader"])
+    guests = guests.where("component != crowd AND smallest <= reach AND size <= widest")
+    grids = checkpoint(summarize(guests, [*keys, "host_blocks"], guest_blocks=_blocks_for(block_members)))
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = lookup_join(rows.select(*keys, "node", "component"), grids, keys)
+        return derive(placed, {own: _block_of(f"{own}_blocks"), other: f"explode(sequence(0, {other}_blocks - 1))"})
 
+    tiles = spread(hosts, "host", "guest").unionByName(spread(guests, "guest", "host"))
+    return derive(tiles, tile="array(size_class, host, guest)")
 
-def _blocks_for(condition: str, block_members: int) -> str:
-    """The aggregate for how many blocks the members that meet a condition fill."""
-    weight = f"sum(if({condition}, ceil(size / {MEMBER_SHINGLES}), 0))"
-    return f"least(count_if({condition}), ceil({weight} / {block_members}))"
+
+def _blocks_for(block_members: int) -> str:
+    """The aggregate for how many blocks some members fill."""
+    return f"least(count(*), ceil(sum(ceil(size / {MEMBER_SHINGLES})) / {block_members}))"
 
 
 def _block_of(blocks: str) -> str:
@@ -185,12 +188,10 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         sizes, common = np.array([len(shingles) for shingles in sets]), _intersections(sets)
         unions = sizes[:, None] + sizes - common
         similar = common * similarity.ratio.denominator >= unions * similarity.ratio.numerator
-        own = tile["component"].to_numpy()
-        lowest = _lowest_reachable(similar, own)
-        return pa.table({"node": own[own != lowest], "component": lowest[own != lowest]})
+        return contract(*tile["component"].to_numpy()[np.argwhere(np.triu(similar, 1)).T])
 
     filled = tiles.select("leader", "tile", "node", "component").join(texts, "node")
-    return filled.groupBy("leader", "tile").applyInArrow(link, "node LONG, component LONG")
+    return filled.groupBy("leader", "tile").applyInArrow(link, STARS)
 
 
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:
@@ -208,13 +209,3 @@ def _intersections(sets: list[np.ndarray]) -> np.ndarray:
         matrix[rows[inside], columns[inside] - start] = 1
         common += (matrix @ matrix.T).astype(np.int64)
     return common
-
-
-def _lowest_reachable(linked: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    lowest, waiting = labels.copy(), np.ones(len(labels), bool)
-    for root in np.argsort(labels):
-        frontier = [root] if waiting[root] else []
-        while len(frontier):
-            lowest[frontier], waiting[frontier] = labels[root], False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & waiting)
-    return lowest
