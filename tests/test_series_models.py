@@ -287,3 +287,6 @@ def test_only_a_retrained_model_that_wins_is_promoted(spark, basins, folder):
         "manual": "wrong",
         "new": "wrong",
     }
+    stores = Stores(models_dir=folder.path, slots_dir=(folder / "model_slots").path)
+    driving = stores.controllers(spark, basins).where("model IS NOT NULL")
+    assert rows_of(driving, "instance_id", "model_path") == rows_of(formal, "instance_id", "model_path")

@@ -29,6 +29,13 @@ def slot_rows(slots: DataFrame) -> DataFrame:
     return slots.selectExpr(*INSTANCE, f"stack({len(ROLES)}, {pairs}) AS (role, model_path)").dropna()
 
 
+def with_slots_from(configs: DataFrame, slots: DataFrame) -> DataFrame:
+    """Point the configs' model paths at those of a table of ``slot_rows``. Slots that it lacks stay as they are."""
+    paths = {f"_{role}": f"max(IF(role = '{role.upper()}', model_path, NULL))" for role in ROLES}
+    joined = configs.join(summarize(slots, INSTANCE, paths), "instance_id", "left")
+    return derive(joined, {f"{role}_model_path": f"nvl(_{role}, {role}_model_path)" for role in ROLES}).drop(*paths)
+
+
 def promote(slots: DataFrame, is_asked: str) -> DataFrame:
     """Copy the shadow slot over the formal one where asked, and report the ``outcome``. The shadow stays."""
     outcome = f"""CASE WHEN NOT ({is_asked}) THEN 'NOT_ASKED'

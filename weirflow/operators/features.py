@@ -10,9 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame
-
-from weirflow.functions.expressions import array, derive, quoted
+from weirflow.functions.expressions import quoted
 from weirflow.functions.times import hours_to_steps
 from weirflow.operators.recipes import MV_TOTAL, Feature, hours_text
 from weirflow.operators.series import LENGTH, POSITION, Series
@@ -134,10 +132,10 @@ def add_features_and_labels(
     return with_row_numbers(add_features(series, recipe, interval_min, also), usable)
 
 
-def pack_features(df: DataFrame, recipe: Sequence[Feature]) -> tuple[DataFrame, list[str]]:
-    """Gather the features of each measurement that has several into an array ``<measurement>_features``.
+def packed_layout(recipe: Sequence[Feature]) -> tuple[dict[str, list[str]], list[str]]:
+    """How the features of each measurement that has several are gathered into an array ``<measurement>_features``.
 
-    Returns the table and the names of the columns that now hold the recipe, in order.
+    Returns the members of each array, and the names of all columns that then hold the recipe, in order.
     """
     arrays, names = {}, []
     for source, features in groupby(recipe, key=lambda feature: feature.source):
@@ -146,5 +144,4 @@ def pack_features(df: DataFrame, recipe: Sequence[Feature]) -> tuple[DataFrame,
             arrays.setdefault(f"{source}_features", []).extend(members)
             members = [f"{source}_features"]
         names += members
-    packed = derive(df, {name: array(map(quoted, members)) for name, members in arrays.items()})
-    return packed, list(dict.fromkeys(names))
+    return arrays, list(dict.fromkeys(names))

@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from weirflow.functions.expressions import quoted
+from weirflow.functions.expressions import array, derive, quoted
 from weirflow.functions.tags import resolve_targets
 from weirflow.operators.features import (
     DEFAULT_INTERVAL_SECONDS,
@@ -18,7 +18,7 @@ from weirflow.operators.features import (
     add_features_and_labels,
     add_newest_features,
     is_complete,
-    pack_features,
+    packed_layout,
 )
 from weirflow.operators.recipes import Feature, adaptive_recipe
 from weirflow.operators.series import Series
@@ -73,5 +73,12 @@ class ForecastSpec:
 
     def pack(self, rows: DataFrame, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
         """The published layout, with an array of features per measurement, between some other columns."""
-        packed, built = pack_features(rows, self.recipe)
+        arrays, built = packed_layout(self.recipe)
+        packed = derive(rows, {name: array(map(quoted, members)) for name, members in arrays.items()})
         return packed.selectExpr(*map(quoted, (*before, *self.measurements, *built, *after)))
+
+    def unpack(self, packed: DataFrame) -> DataFrame:
+        """Undo ``pack``, giving every feature its own column again."""
+        arrays, _ = packed_layout(self.recipe)
+        columns = {name: f"{quoted(held)}[{at}]" for held, members in arrays.items() for at, name in enumerate(members)}
+        return derive(packed, columns).drop(*arrays)

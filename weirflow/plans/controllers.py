@@ -42,6 +42,8 @@ class Stores:
     models_dir: str | None = None
     # ``formal`` or ``shadow``, to load each instance's own trained bundle into that slot without being named.
     trained_slot: str | None = None
+    # A table of model slots, as ``promote_shadow`` and ``retrain_and_promote`` write it. It overrides the configs.
+    slots_dir: str | None = None
 
     def versions(self, spark: SparkSession) -> DataFrame:
         return VersionedTable(Folder(spark, self.configs_dir) / "config_versions").read()
@@ -59,6 +61,8 @@ class Stores:
             stored = read_table(spark, data_dir, "controller_configs")
         else:
             stored = history.current_configs(self.versions(spark))
+        if self.slots_dir:
+            stored = governance.with_slots_from(stored, VersionedTable(Folder(spark, self.slots_dir)).read())
         if self.trained_slot:
             stored = plant_models.load_into_slot(stored, self._trained(spark), self.trained_slot)
         return configs.controllers(stored, self.bundles(spark, data_dir), also)

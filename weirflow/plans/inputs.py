@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from weirflow.functions.tags import require_columns
+from weirflow.models.store import model_store
 from weirflow.operators.cleaning import clean, clip_sigma, distinct_times, parse_records, with_interval
 from weirflow.operators.forecasting import ForecastSpec
-from weirflow.operators.series import Series
+from weirflow.operators.series import LENGTH, Series, number_rows
+from weirflow.operators.splits import training_series
 from weirflow.schemas import LEGACY_MEASUREMENTS, MEASUREMENTS
 from weirflow.sources.datasets import Datasets, TextFiles, store_uploads
 from weirflow.sources.folders import Folder
+from weirflow.sources.stores import VersionedTable
 from weirflow.sources.tables import read_table
 from weirflow.workspace import new_folder
 
@@ -36,6 +40,22 @@ def labelled_series(spark: SparkSession, data_dir: str, spec: ForecastSpec) -> S
     return spec.add_features_and_labels(cleaned_series(spark, data_dir, spec.measurements))
 
 
+def _stored_training_rows(spark: SparkSession, training_dir: str, spec: ForecastSpec) -> Series:
+    """The training rows that ``training_table`` wrote, which must have been built at the spec's interval."""
+    table = VersionedTable(Folder(spark, training_dir)).read()
+    if table.schema["row_no"].metadata.get("interval_seconds") != spec.interval_seconds:
+        raise ValueError(f"The table in {training_dir} was not built for {spec.interval_seconds} seconds per row.")
+    require_columns(table.columns, [label.name for label in spec.labels], "label")
+    return number_rows(spec.unpack(table), PLANT, ["row_no"]).derive(n_rows=LENGTH)
+
+
+def training_rows(spark: SparkSession, data_dir: str, spec: ForecastSpec, training_dir: str | None = None) -> Series:
+    """The training rows with their ``split``: from the table in ``training_dir``, or else from the sensor records."""
+    if training_dir:
+        return _stored_training_rows(spark, training_dir, spec)
+    return training_series(labelled_series(spark, data_dir, spec))
+
+
 def cleaned_legacy_series(spark: SparkSession, data_dir: str, *, infer_interval: bool = False) -> Series:
     """Each plant's records of the older layout, cleaned and optionally with their ``interval_min``."""
     records = parse_records(read_table(spark, data_dir, "legacy_records"), LEGACY_MEASUREMENTS)
@@ -46,6 +66,11 @@ def cleaned_legacy_series(spark: SparkSession, data_dir: str, *, infer_interval:
     return clean(series, LEGACY_MEASUREMENTS, clip_sigma)
 
 
+def forecast_bundles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The trained and uploaded bundles of the model store in ``store_dir``, or else the table of uploads."""
+    return model_store(Folder(spark, store_dir)).read() if store_dir else read_table(spark, data_dir, "model_bundles")
+
+
 def uploaded_datasets(spark: SparkSession, data_dir: str) -> Datasets:
     """The datasets, parsed straight from the table of uploads."""
     return Datasets.parse(TextFiles.of_uploads(read_table(spark, data_dir, "dataset_files")))

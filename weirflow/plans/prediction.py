@@ -1,4 +1,4 @@
-"""Jobs that forecast with the uploaded bundles and report on them."""
+"""Jobs that forecast with stored bundles and report on them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weirflow.models import linear
 from weirflow.models.messages import answer_messages
 from weirflow.operators.forecasting import ForecastSpec
-from weirflow.plans.inputs import cleaned_series
+from weirflow.plans.inputs import cleaned_series, forecast_bundles
 from weirflow.schemas import MEASUREMENTS
 from weirflow.sources.payloads import parse_messages
 from weirflow.sources.tables import read_table
@@ -15,15 +15,15 @@ from weirflow.sources.tables import read_table
 __all__ = ["bundle_metrics", "predict_messages", "predict_latest", "bundle_backtest"]
 
 
-def bundle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def bundle_metrics(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The model catalogue: one RMSE, MAE and R2 for every stored bundle."""
-    return linear.catalogue(read_table(spark, data_dir, "model_bundles"))
+    return linear.catalogue(forecast_bundles(spark, data_dir, store_dir))
 
 
-def predict_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_messages(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The oxygen and outflow forecast for every prediction message, from the history that it carries."""
     messages = parse_messages(read_table(spark, data_dir, "predict_requests"))
-    return answer_messages(messages, read_table(spark, data_dir, "model_bundles")).drop("received_at")
+    return answer_messages(messages, forecast_bundles(spark, data_dir, store_dir)).drop("received_at")
 
 
 def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
