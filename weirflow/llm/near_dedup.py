@@ -26,6 +26,7 @@ from weirflow.llm.minhash import SKETCH, Similarity, sketch
 from weirflow.llm.occurrences import buckets_for, occurrences, recurring_places
 from weirflow.llm.text import shingle_sets
 from weirflow.operators.joins import lookup_join, salted_join
+from weirflow.operators.series import partitions_for
 from weirflow.workspace import checkpoint
 
 # The size of a block. A node counts as one member for every so many shingles, or part of them.
@@ -53,7 +54,7 @@ def mark_near_duplicates(
     Repeated rows get the same result, and different texts under one id may connect each other's groups.
     """
     rows = _identified(docs, id_col, text_col)
-    verdicts = _components(rows, similarity, block_members).distinct()
+    verdicts = _components(rows, similarity, block_members).dropDuplicates(["id", "text_hash"])
     marked = rows.drop("text").join(verdicts, ["id", "text_hash"])
     return unpacked(
         marked, n_shingles=F.col("n_shingles"), component_id=F.col("component"), kept=F.expr("id = component")
@@ -91,9 +92,8 @@ def _components(rows: DataFrame, similarity: Similarity, block_members: int) ->
         bands="any_value(bands)",
     ).transform(checkpoint)
 
-    circles = checkpoint(_circles(nodes))
-    candidates = circles.select("node").distinct()
-    texts = checkpoint(lookup_join(rows.selectExpr("id AS node", "text"), candidates, ["node"], "left_semi"))
+    circles = _compact(_circles(nodes))
+    texts = _texts_of(circles, rows.selectExpr("id AS node", "text"))
     components = _connect(circles, texts, similarity, block_members)
 
     labelled = _with_component(nodes.select("digest", "node", "copies"), components).transform(checkpoint)
@@ -111,8 +111,8 @@ def _circles(nodes: DataFrame) -> DataFrame:
 def _connect(circles: DataFrame, texts: DataFrame, similarity: Similarity, block_members: int) -> DataFrame:
     """The components of all links between members of the same circle."""
     large = summarize(circles, ["leader"], members="count(*)", blocks=_blocks_for(block_members))
-    large = checkpoint(large.where("blocks > 1"))
-    placed = checkpoint(salted_join(circles, large, ["leader"], "left", row_count="members").fillna({"blocks": 1}))
+    large = _compact(large.where("blocks > 1"))
+    placed = _compact(salted_join(circles, large, ["leader"], "left", row_count="members").fillna({"blocks": 1}))
     # The leader joins every block, which ties the blocks of a crowd together.
     blocks = f"if(node = leader, sequence(0, blocks - 1), array({_block_of('blocks')}))"
     tiles = derive(placed, component="node", tile=f"explode({blocks})")
@@ -120,15 +120,25 @@ def _connect(circles: DataFrame, texts: DataFrame, similarity: Similarity, block
     if large.isEmpty():
         return components
 
-    members = checkpoint(_with_component(placed.where("blocks > 1"), components))
+    members = _compact(_with_component(placed.where("blocks > 1"), components))
     parts = summarize(members, ["leader", "component"], members="count(*)")
     crowds = summarize(parts, ["leader"], crowd="max_by(component, struct(members, component))", parts="count(*)")
-    divided = checkpoint(crowds.where("parts > 1"))
-    if divided.isEmpty():
+    members = lookup_join(members, crowds.where("parts > 1"), ["leader"])
+    if members.isEmpty():
         return components
-    members = checkpoint(_with_reach(lookup_join(members, divided, ["leader"]), texts, similarity))
-    bridges = _links(_outsider_tiles(members, block_members), texts, similarity)
-    return connected_components(components.union(bridges))
+    texts = _texts_of(members, texts)
+    tiles = _outsider_tiles(_compact(_with_reach(members, texts, similarity)), block_members)
+    return connected_components(components.union(_links(tiles, texts, similarity)))
+
+
+def _compact(ids: DataFrame) -> DataFrame:
+    """Store a narrow table that is read several times, and read it with no more tasks than its size calls for."""
+    stored = checkpoint(ids)
+    return stored.coalesce(partitions_for(ids.sparkSession, stored.count()))
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return checkpoint(lookup_join(texts, members.select("node").distinct(), ["node"], "left_semi"))
 
 
 def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -143,8 +153,7 @@ def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
         sizes = np.array([len(shingles) for shingles in sets])
         return occurrences(np.repeat(batch["node"].to_numpy(), sizes), ranges(0, sizes), np.concatenate(sets))
 
-    own_texts = texts.join(members, "node", "left_semi")
-    shared = recurring_places(own_texts, find, buckets_for(texts), with_first=True)
+    shared = recurring_places(texts, find, buckets_for(texts), with_first=True)
     counted = members.join(shared.selectExpr("doc AS node", "CAST(size(places) AS LONG) AS shared"), "node")
     part, whole = similarity.ratio.as_integer_ratio()
     hopeful = counted.where(f"shared * {whole} >= size * {part}")
@@ -157,13 +166,15 @@ def _outsider_tiles(members: DataFrame, block_members: int) -> DataFrame:
     classes = summarize(hosts, keys, host_blocks=_blocks_for(block_members), smallest="min(size)", widest="max(reach)")
     guests = lookup_join(members, classes, ["leader"])
     guests = guests.where("component != crowd AND smallest <= reach AND size <= widest")
-    grids = checkpoint(summarize(guests, [*keys, "host_blocks"], guest_blocks=_blocks_for(block_members)))
+    grids = summarize(guests, [*keys, "host_blocks"], guest_blocks=_blocks_for(block_members))
+    both = derive(hosts, is_host="true").unionByName(derive(guests.select(*hosts.columns), is_host="false"))
 
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = lookup_join(rows.select(*keys, "node", "component"), grids, keys)
-        return derive(placed, {own: _block_of(f"{own}_blocks"), other: f"explode(sequence(0, {other}_blocks - 1))"})
+    def blocks(side: str, is_own: str) -> str:
+        """On its own side a member is in one block, and it meets every block of the other side."""
+        return f"explode(if({is_own}, array({_block_of(side)}), sequence(0, {side} - 1)))"
 
-    tiles = spread(hosts, "host", "guest").unionByName(spread(guests, "guest", "host"))
+    tiles = derive(lookup_join(both, grids, keys), host=blocks("host_blocks", "is_host"))
+    tiles = derive(tiles, guest=blocks("guest_blocks", "NOT is_host"))
     return derive(tiles, tile="array(size_class, host, guest)")
 
 
