@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.functions.expressions import derive, listed, quoted, summarize
+from weirflow.functions.sizes import row_bytes
 from weirflow.session import BLOCK_ROWS, BROADCAST_BYTES, setting
 from weirflow.workspace import checkpoint
 
@@ -22,7 +23,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     hot keys are salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup = checkpoint(lookup)
-    (size,) = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    (size,) = lookup.selectExpr(f"nvl(sum({row_bytes(lookup.schema)}), 0)").first()
     if size <= setting(rows.sparkSession, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)

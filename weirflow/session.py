@@ -13,7 +13,7 @@ TABLE_BUCKETS = "spark.weirflow.tableBuckets"
 DEFAULTS = {
     # The most rows of one series that a single window or fold handles. Longer series are cut into blocks.
     BLOCK_ROWS: 32_768,
-    # The largest lookup table, measured as JSON text, that is sent to every executor.
+    # The largest lookup table, measured by its rows in memory, that is sent to every executor.
     BROADCAST_BYTES: 64 * 1024 * 1024,
     # The buckets of a new keyed table. A change rewrites only the buckets of its keys.
     TABLE_BUCKETS: 8,
