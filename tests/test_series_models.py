@@ -1,6 +1,7 @@
 """Models per request, plant and controller, on made-up series with a known response."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from weirflow.models.messages import answer_messages
 from weirflow.models.per_series import train_each
 from weirflow.models.predictors import with_forecast
 from weirflow.models.store import model_store
+from weirflow.operators.series import number_rows
 from weirflow.operators.splits import with_split
 from weirflow.plans import control, control_models, series_models, trial_runs
 from weirflow.plans.controllers import Stores
@@ -271,6 +273,30 @@ def test_learned_trees_replay_only_the_later_snapshots(spark, basins):
     assert len(acted) > 50 and acted.mv_value.between(40, 60).all()
 
 
+def test_a_recurrent_plant_model_drives_the_optimiser(spark, basins):
+    effort = replace(PER_SERIES, max_epochs=2, grids={"recurrent": {"units": (8,), "layers": (1,), "rate": (0.02,)}})
+    replayed = control_models.learned_control_replay(spark, basins, family="lstm", effort=effort).toPandas()
+    assert replayed.groupby("instance_id").size().to_dict() == {"accurate": 38, "calm": 23, "drifted": 38, "manual": 23}
+    acted = replayed[replayed.model_used == "LEARNED"]
+    assert set(replayed.family) == {"recurrent"} and len(acted) > 50
+    assert acted.predicted_cv.between(40, 60).all() and acted.predicted_cv.nunique() > 25
+
+
+def test_the_lead_up_holds_only_complete_snapshots_from_before(spark, any_block_size):
+    snapshots = spark.range(40).selectExpr(
+        "'a' AS instance_id",
+        "id AS seq",
+        "30 AS n_rows",
+        "id != 15 AS is_fully_bound",
+        "nullif(id, 31) AS setting",
+        "array(double(id)) AS features",
+    )
+    led_up = plant_models.with_lead_up(number_rows(snapshots, ["instance_id"], ["seq"]))
+    # 21 training rows make sequences of four.
+    expected = [[[step] for step in range(max(seq - 3, 0), seq) if step not in (15, 31)] for seq in range(40)]
+    assert [row.lead_up for row in led_up.rows.orderBy("seq").collect()] == expected
+
+
 def test_only_a_retrained_model_that_wins_is_promoted(spark, basins, folder):
     outcomes = control_models.retrain_and_promote(spark, basins, out_dir=folder.path)
     assert rows_of(outcomes, "instance_id", "outcome", "formal_path") == [

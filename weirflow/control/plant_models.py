@@ -22,14 +22,16 @@ from weirflow.operators.metrics import METRICS, regression_metrics
 from weirflow.operators.series import POSITION, Series
 from weirflow.operators.splits import (
     HAS_EVERY_SPLIT,
+    LONGEST_SEQUENCE,
     N_BEFORE_TEST,
     TEST,
     TRAIN,
     counts_of,
     describe_splits,
+    sequence_length,
     with_row_numbers,
 )
-from weirflow.operators.window_functions import Lead
+from weirflow.operators.window_functions import Lead, Trail
 from weirflow.operators.windows import add_windows
 from weirflow.workspace import checkpoint
 
@@ -135,12 +137,24 @@ def load_into_slot(configs: DataFrame, trained_bundles: DataFrame, role: str) ->
     return loaded.drop("_path", "_layout")
 
 
-def with_tree_predictions(series: Series, predictors: DataFrame) -> DataFrame:
-    """Add the ``predictions`` of each instance's ``predictor`` for the ``candidates`` of fully bound snapshots."""
+def with_lead_up(labelled: Series) -> Series:
+    """Add ``lead_up``: the recorded inputs and settings of the snapshots just before each one, oldest first.
+
+    With the snapshot itself they are as many as in a training sequence, less those that lack an input or a setting.
+    """
+    recorded = Trail("IF(is_fully_bound AND setting IS NOT NULL, features, NULL)", LONGEST_SEQUENCE - 1)
+    earlier = f"array_compact(slice(_recorded, -{sequence_length()}, {sequence_length()} - 1))"
+    return add_windows(labelled, {"_recorded": recorded}).derive(lead_up=earlier).drop("_recorded")
+
+
+def with_learned_predictions(series: Series, predictors: DataFrame, lead_up: str = "array()") -> DataFrame:
+    """Add the ``predictions`` of each instance's ``predictor`` for the ``candidates`` of fully bound snapshots.
+
+    A recurrent predictor first reads the steps of the expression ``lead_up``. Only the last step takes the candidate.
+    """
     tried = series.rows.where("is_fully_bound").selectExpr("*", "posexplode(candidates) AS (candidate_no, mv)")
-    cases = tried.selectExpr(
-        *series.keys, POSITION, "seq", "candidate_no", "array(array_append(inputs.feature_value, mv)) AS recent"
-    )
+    recent = f"concat({lead_up}, array(array_append(inputs.feature_value, mv)))"
+    cases = tried.selectExpr(*series.keys, POSITION, "seq", "candidate_no", f"{recent} AS recent")
     scored = apply_predictors(cases, predictors, series.keys, f"{POSITION} * {N_CANDIDATES} DIV {PACK_ROWS}")
     in_order = "sort_array(collect_list(struct(candidate_no, prediction))).prediction"
     return series.to_frame().join(summarize(scored, ["seq"], predictions=in_order), "seq", "left")

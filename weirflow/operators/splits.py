@@ -82,6 +82,11 @@ def expanding_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     return derive(per_fold, fold_role=fold_role("fold", n_folds)).where("fold_role IS NOT NULL")
 
 
+def sequence_length(split_rows: str = _N_TRAIN) -> str:
+    """The rows per sequence in a split of some size, by default the training split."""
+    return f"int(greatest({SHORTEST_SEQUENCE}, least({LONGEST_SEQUENCE}, {split_rows} DIV 5)))"
+
+
 def with_sequences(training: Series, features: Sequence[str] | str) -> DataFrame:
     """Give each row the run of rows that ends with it: ``seq_len``, ``start_ts`` and ``inputs``.
 
@@ -93,10 +98,7 @@ def with_sequences(training: Series, features: Sequence[str] | str) -> DataFrame
                           ELSE n_rows - {N_BEFORE_TEST} END"""
     listed = quoted(features) if isinstance(features, str) else array(map(quoted, features))
     trails = {"_inputs": Trail(listed, LONGEST_SEQUENCE - 1), "_times": Trail("ts", LONGEST_SEQUENCE - 1)}
-    sized = derive(
-        add_windows(training, trails).to_frame(),
-        seq_len=f"int(greatest({SHORTEST_SEQUENCE}, least({LONGEST_SEQUENCE}, {size} DIV 5)))",
-    )
+    sized = derive(add_windows(training, trails).to_frame(), seq_len=sequence_length(size))
     is_whole = f"row_no - {rows_before} >= seq_len"
     return derive(
         sized,
