@@ -15,8 +15,11 @@ BLANK_LINE = b"\r\n\r\n"
 # Deflate stores incompressible data as it is, but in blocks of at most this size. So an archive that is itself the
 # payload of a record can show intact members, yet never an unbroken chain of them that is longer than this.
 STORED_BLOCK_BYTES = 65_535
+# A head that has not ended after this many bytes is damaged.
+LONGEST_HEAD_BYTES = 16 << 20
 
 _VERSION = re.compile(rb"WARC/\d+\.\d+\r\n")
+_LENGTH = re.compile(r"[0-9]{1,18}")
 _FETCH_BYTES, _INFLATE_BYTES = 1 << 20, 1 << 13
 
 
@@ -38,6 +41,13 @@ def parse_headers(head: bytes) -> dict[str, str]:
     return fields
 
 
+def _record_headers(head: bytes) -> dict[str, str] | None:
+    """The fields of a WARC head, if it has a version, a type and a length."""
+    fields = parse_headers(head)
+    is_valid = _VERSION.match(head) and "warc-type" in fields and _LENGTH.fullmatch(fields.get("content-length", ""))
+    return fields if is_valid else None
+
+
 class MemberScanner:
     def __init__(self, file: pa.NativeFile, name: str):
         self._file, self._name, self._size = file, name, file.size()
@@ -71,8 +81,13 @@ class MemberScanner:
         return offset >= limit
 
     def _decode(self, offset: int) -> Member | None:
-        """The member at an offset, if it inflates with the right checksum to exactly one WARC record."""
+        """The member at an offset, if it inflates with the right checksum to exactly one WARC record.
+
+        The head is judged as soon as it is whole, and inflating stops once the member outgrows the length that it
+        declares. So a file that was compressed in one piece is refused without being held in memory.
+        """
         inflater, record, position = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray(), offset
+        headers, start, stop = None, 0, 0
         while not inflater.eof:
             compressed = self._read(position, _INFLATE_BYTES)
             position += len(compressed)
@@ -82,14 +97,16 @@ class MemberScanner:
                 return None
             if not compressed or not b"WARC/".startswith(record[:5]):
                 return None
-        head, _, rest = bytes(record).partition(BLANK_LINE)
-        headers = parse_headers(head)
-        length = headers.get("content-length", "")
-        if not (_VERSION.match(head) and "warc-type" in headers and length.isdecimal()):
-            return None
-        if len(rest) < int(length) or rest[int(length) :].strip():
+            if not headers and (head_bytes := record.find(BLANK_LINE)) >= 0:
+                if not (headers := _record_headers(record[:head_bytes])):
+                    return None
+                start = head_bytes + len(BLANK_LINE)
+                stop = start + int(headers["content-length"])
+            if len(record) > stop + LONGEST_HEAD_BYTES or (headers and record[stop:].strip()):
+                return None
+        if not headers or len(record) < stop:
             return None
-        return Member(offset, position - len(inflater.unused_data), headers, rest[: int(length)])
+        return Member(offset, position - len(inflater.unused_data), headers, bytes(memoryview(record)[start:stop]))
 
     def _read(self, offset: int, count: int) -> bytes:
         count = min(count, self._size - offset)
