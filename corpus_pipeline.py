@@ -15,7 +15,7 @@ from weirflow.llm.near_dedup import drop_near_duplicates
 from weirflow.llm.sentence_pieces import Vocabulary, add_token_ids
 from weirflow.llm.tables import read_corpus_table
 from weirflow.llm.toxicity import drop_toxic, fit_toxicity
-from weirflow.sources.stores import output_folder
+from weirflow.sources.stores import VersionedTable, output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +54,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents. Each writes a Parquet table under ``out_dir``, which the next one reads."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the documents. Each writes a Parquet table under ``out_dir``, which the next one reads.
+
+    A run gives all its tables one new version number and overwrites nothing. If the last run in ``out_dir`` broke
+    off, ``resume`` goes on after its last complete stage, so the input must not have changed since.
+    """
     folder = output_folder(spark, out_dir, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet((folder / name).path)
-        docs = spark.read.parquet((folder / name).path)
+    tables = [VersionedTable(folder / name) for name, _ in STAGES]
+    written = [(version, done) for done, table in enumerate(tables, 1) if (version := table.version()) is not None]
+    version, done = max(written, default=(-1, len(STAGES)))
+    if not resume or done == len(STAGES):
+        version, done = version + 1, 0
+
+    docs = tables[done - 1].read() if done else read_corpus_table(spark, sf_dir, "documents")
+    for (_, stage), table in zip(STAGES[done:], tables[done:], strict=True):
+        docs = table.write(stage(spark, docs, sf_dir), version)
     return docs

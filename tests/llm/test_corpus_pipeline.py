@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +7,7 @@ import corpus_pipeline
 from tests.helpers import rows_of
 from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from weirflow.llm.tables import TABLES
+from weirflow.sources.stores import VersionedTable
 
 pytestmark = pytest.mark.usefixtures("tokenizer_dir")
 
@@ -32,9 +35,9 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
-    result = corpus_pipeline.run(spark, data_dir, str(tmp_path))
-    ids = {name: rows_of(spark.read.parquet(f"{tmp_path}/{name}"), "doc_id") for name, _ in corpus_pipeline.STAGES}
+def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, folder):
+    result = corpus_pipeline.run(spark, data_dir, folder.path)
+    ids = {name: rows_of(VersionedTable(folder / name).read(), "doc_id") for name, _ in corpus_pipeline.STAGES}
     assert ids["toxicity"] == [row[:1] for row in CLEAN + COPIES + NEAR_COPIES]
     assert ids["exact_dedup"] == [row[:1] for row in CLEAN + NEAR_COPIES]
     assert ids["near_dedup"] == [row[:1] for row in CLEAN]
@@ -42,6 +45,30 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     assert rows_of(result.where("n_tokens > 80"), "doc_id") == ids["mix_sources"]
 
 
+def test_resuming_repeats_no_complete_stage_and_takes_none_from_an_older_run(spark, data_dir, folder, monkeypatch):
+    def attempt(divisor, broken=None, resume=False):
+        """The stages that ran and the rows that are left, when each stage keeps a share of its rows."""
+        ran = []
+
+        def stage(name, spark, docs, data_dir):
+            if name == broken:
+                raise ConnectionError(name)
+            ran.append(name)
+            return docs.limit(docs.count() // divisor)
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in "abc"])
+        return ran, corpus_pipeline.run(spark, data_dir, folder.path, resume).count()
+
+    assert attempt(1, resume=True) == (["a", "b", "c"], 244)
+    with pytest.raises(ConnectionError):
+        attempt(2, broken="b")
+    assert attempt(2, resume=True) == (["b", "c"], 30)
+    assert attempt(3, resume=True) == (["a", "b", "c"], 9)
+    with pytest.raises(ConnectionError):
+        attempt(2, broken="c")
+    assert attempt(1) == (["a", "b", "c"], 244)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, stage):
     texts = [*CLEAN[:20], CLEAN[3], (None, "no id"), (50, None), (51, ""), (52, prose(1, 120_000))]
