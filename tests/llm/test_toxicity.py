@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,28 @@ def test_ratios_cover_all_rows_whatever_the_sample_and_partitioning(examples, mo
     assert not np.array_equal(sampled.weights, model.weights)
 
 
+@pytest.mark.parametrize("own_words", [0, 3], ids=["exact", "near"])
+def test_many_copies_of_a_long_toxic_text_hide_no_other_insult(spark, examples, own_words):
+    long = f"{prose(1000, 4000, vocabulary=10**6)} {INSULTS[0]}"
+    copies = [(n, f"{long} {prose(n, own_words)}") for n in range(1000, 1300)]
+    docs, marks = examples
+    marks = marks.union(labels(spark, [(n, 1) for n, _ in copies]))
+    flooded = fit_toxicity(docs.union(documents(spark, copies)), marks)
+    unseen = [(n, prose(n, 60) + (f" {INSULTS[n % 3]}" if n % 2 else "")) for n in range(2000, 2060)]
+    assert rows_of(drop_toxic(documents(spark, unseen), flooded), "doc_id") == [(n,) for n in range(2000, 2060, 2)]
+
+
+def test_every_telling_feature_reaches_the_score(spark):
+    # Made-up insults of random letters, which give some 9,000 features.
+    insults = ["".join(random.Random(n).choices(string.ascii_lowercase, k=24)) for n in range(150)]
+    texts = [(n, prose(n, 40) + (f" {insults[n % 150]}" if n < 1200 else "")) for n in range(6000)]
+    marks = labels(spark, [(n, int(n < 1200)) for n in range(6000)])
+    wide = fit_toxicity(documents(spark, texts), marks, ToxicityTraining(max_fit_rows=2000))
+    assert len(wide.weights) == len(wide.features.names) > 9000
+    unseen = [(n, prose(n + 6000, 40) + (f" {insults[n]}" if n < 150 else "")) for n in range(200)]
+    assert rows_of(drop_toxic(documents(spark, unseen), wide), "doc_id") == [(n,) for n in range(150, 200)]
+
+
 @pytest.mark.parametrize(("marks", "toxic"), [([], False), ([(1, 0)], False), ([(1, 1)], True)])
 def test_without_both_classes_all_texts_score_alike(spark, marks, toxic):
     docs = documents(spark, [(1, "some words"), (2, None)])

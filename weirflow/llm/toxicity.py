@@ -3,22 +3,28 @@
 This follows Wang and Manning (2012). A feature says that an n-gram occurs at least 1, 2, 4 or 8 times. It is not
 divided by the text's length, so one insult weighs as much in a book as in a line. Only features that clearly lean to
 one class are used, or a long clean text would add up the noise of all the others.
+
+Copies are no new evidence. Each distinct text counts once, and a group of near copies shares the count of one text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.functions.expressions import derive, double, summarize
-from weirflow.llm.batches import limit_arrow_batches, run_starts, sliced, text_udf
-from weirflow.llm.frames import column, packed, text_of, uniform, unpacked
+from weirflow.llm.batches import limit_arrow_batches, list_array, offsets_of, ranges, run_starts, sliced, text_udf
+from weirflow.llm.exact_dedup import content_hash
+from weirflow.llm.frames import column, packed, text_of, unpacked
+from weirflow.llm.near_dedup import mark_near_duplicates
 from weirflow.llm.text import Ngrams, char_ngrams
 from weirflow.operators.joins import lookup_join
 from weirflow.workspace import checkpoint
@@ -29,17 +35,20 @@ _LEVEL_BITS, _ROW_BITS = 2, 14
 _FILTER_BITS = 20
 # The feature counts that a task holds before it adds them up, and sends them off if they are still that many.
 _HELD_COUNTS = 1 << 19
+# A text's share is a whole number of this many parts, so shares add up exactly in any order.
+_SHARE_PARTS = 1 << 20
+# The intercept's number among the fitted weights.
+_INTERCEPT = -1
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     ngram_sizes: tuple[int, ...] = (4, 6, 8)
-    # The most features that the model uses, and the least G statistic (p = 0.001) and log-count ratio of each.
-    max_features: int = 4096
+    # The model uses every feature that has at least this G statistic (p = 0.001) and log-count ratio.
     min_evidence: float = 10.83
     min_ratio: float = 2.0
     smoothing: float = 0.25
-    # The ratios are counted over all labelled rows. The linear weights are fitted on at most this many of them.
+    # One task fits weights on about this many texts at most. More are dealt into shards, whose weights are averaged.
     max_fit_rows: int = 50_000
     l2_penalty: float = 3.0
     steps: int = 1500
@@ -61,14 +70,12 @@ class Features:
         marks[self.names >> 64 - _ROW_BITS - _FILTER_BITS] = True
         return marks
 
-    def present(self, texts: pa.Array) -> np.ndarray:
-        """A matrix of which text has which feature."""
+    def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Which text has which feature: the numbers of both, in order of text and then feature."""
         names, rows = _features_of(self._likely_ngrams(texts))
         columns = np.searchsorted(self.names[:-1], names)
         known = self.names[columns] == names
-        matrix = np.zeros((len(texts), len(self.names)), bool)
-        matrix[rows[known], columns[known]] = True
-        return matrix
+        return np.divmod(np.sort(rows[known] * len(self.names) + columns[known]), len(self.names))
 
     def _likely_ngrams(self, texts: pa.Array) -> Iterator[Ngrams]:
         for portion in char_ngrams(texts, self.ngram_sizes):
@@ -107,7 +114,7 @@ class ToxicityModel:
         """The chance that a text is toxic. A null or empty one gets that of any text without a known n-gram."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            rows, columns = np.nonzero(self.features.present(texts))
+            rows, columns = self.features.present(texts)
             evidence = np.bincount(rows, (self.ratios * self.weights)[columns], len(texts))
             return pa.array(_sigmoid(self.intercept + evidence))
 
@@ -134,37 +141,64 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as toxic (1) or clean (0).
 
-    Null ids and labels are ignored, and an id that has both labels is toxic. Repeated documents count repeatedly.
+    Null ids and labels are ignored, and an id that has both labels is toxic. Copies count once per label.
     Without examples of both classes, every text gets the same score, which is 0.5 or more only if all were toxic.
     """
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(column(id_col), text_of(text_col)).toDF("id", "text")
+    texts = derive(texts, text_hash="xxhash64(text)")
     marks = labels.select(column(id_col), column(label_col).cast("boolean")).toDF("id", "toxic").dropna()
-    marks = checkpoint(summarize(marks, ["id"], toxic="max(toxic)").join(texts.select("id"), "id", "left_semi"))
-    toxic, clean = marks.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    shares = _shares(texts, summarize(marks, ["id"], toxic="max(toxic)"))
+    count, toxic, clean = shares.selectExpr(
+        "count(*)", "nvl(sum(if(toxic, share * repeats, 0)), 0)", "nvl(sum(if(toxic, 0, share * repeats)), 0)"
+    ).first()
+    examples = lookup_join(texts, shares.drop("repeats"), ["id", "text_hash"])
 
-    names, ratios = _log_count_ratios(lookup_join(texts, marks, ["id"]), training)
+    names, ratios = _log_count_ratios(examples, training)
     features = Features(training.ngram_sizes, names)
     prior = float(np.log((toxic + 0.5) / (clean + 1)))
     if not len(names):
         return ToxicityModel(features, ratios, np.zeros(0), prior)
 
-    def bit_rows(part: pa.Array) -> pa.Array:
-        return pa.array(map(bytes, np.packbits(features.present(part), axis=1)), pa.binary())
+    def sparse_rows(part: pa.Array) -> pa.Array:
+        rows, columns = features.present(part)
+        return list_array(columns.astype(np.int32), np.bincount(rows, minlength=len(part)))
+
+    def fit(shard: pa.Table) -> pa.Table:
+        return _fit_weights(shard, ratios, prior, training)
+
+    sparse = examples.withColumn("features", text_udf(sparse_rows, "ARRAY<INT>")("text")).drop("id", "text")
+    shards = derive(sparse, shard=f"pmod(text_hash, {math.ceil(count / training.max_fit_rows)})").groupBy("shard")
+    # A shard says nothing about a feature that it lacks. Decimals make the mean independent of the shards' order.
+    fitted = shards.applyInArrow(fit, "feature LONG, weight DOUBLE")
+    means = summarize(fitted, ["feature"], weight="double(avg(CAST(weight AS DECIMAL(24, 18))))")
+    parameters = means.toArrow().sort_by("feature")["weight"].to_numpy()
+    return ToxicityModel(features, ratios, parameters[1:], float(parameters[0]))
+
 
-    # Both limits bound what is broadcast and collected: ids may repeat in the documents.
-    drawn = marks.where(uniform(F.col("id")) < training.max_fit_rows / (toxic + clean))
-    drawn = drawn.orderBy(uniform(F.col("id"))).limit(training.max_fit_rows)
-    sample = texts.join(F.broadcast(drawn), "id").withColumn("bits", text_udf(bit_rows, "BINARY")("text"))
-    sample = sample.drop("text").orderBy("id", "bits").limit(training.max_fit_rows).toArrow()
-    bits = np.frombuffer(b"".join(sample["bits"].to_pylist()), np.uint8).reshape(len(sample), (len(names) + 7) // 8)
-    return ToxicityModel(features, ratios, *_fit_weights(bits, sample["toxic"].to_numpy(), ratios, prior, training))
+def _shares(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """One ``id`` for each distinct text and label, how often that row ``repeats``, and the ``share`` of each repeat.
+
+    The shares of near copies with the same label add up to 1. Counted in full, a large group would make its ordinary
+    n-grams look telling, and swell its class's total until the real signs of that class fail the tests.
+    """
+    keys = ["id", "text_hash"]
+    labelled = lookup_join(texts, marks, ["id"]).withColumn("hash", content_hash(F.col("text")))
+    rows = summarize(labelled, ["hash", "toxic", *keys], repeats="count(*)")
+    firsts = summarize(rows, ["hash", "toxic", "text_hash"], id="min(id)", repeats="min_by(repeats, id)")
+    distinct = lookup_join(texts, derive(firsts, node="xxhash64(hash, toxic)").drop("hash"), keys)
+
+    group = ["component_id", "toxic"]
+    members = checkpoint(mark_near_duplicates(distinct, id_col="node").select(*keys, *group, "repeats").distinct())
+    sized = lookup_join(members, summarize(members, group, size="count(*)").where("size > 1"), group, "left")
+    share = f"ceil({_SHARE_PARTS} / (nvl(size, 1) * repeats)) / {_SHARE_PARTS}"
+    return derive(sized, share=share).select(*keys, "toxic", "repeats", "share")
 
 
 def _log_count_ratios(examples: DataFrame, training: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling features, and the log of each one's share in toxic texts over its share in clean ones."""
+    """All telling features, and the log of each one's share in toxic texts over its share in clean ones."""
     tally = partial(_tally, sizes=training.ngram_sizes)
-    tallies = examples.select("text", "toxic").mapInArrow(tally, "feature LONG, toxic LONG, clean LONG")
+    tallies = examples.select("text", "toxic", "share").mapInArrow(tally, "feature LONG, toxic DOUBLE, clean DOUBLE")
     counts = checkpoint(summarize(tallies, ["feature"], toxic="sum(toxic)", clean="sum(clean)"))
     toxic, clean = counts.selectExpr("sum(toxic)", "sum(clean)").first()
     if not (toxic and clean):
@@ -180,18 +214,18 @@ def _log_count_ratios(examples: DataFrame, training: ToxicityTraining) -> tuple[
         evidence=f"2 * ({surprise('toxic', toxic)} + {surprise('clean', clean)})",
     )
     telling = rated.where((F.col("evidence") >= training.min_evidence) & (F.abs("ratio") >= training.min_ratio))
-    chosen = telling.orderBy(F.desc("evidence"), "feature").limit(training.max_features).toArrow().sort_by("feature")
+    chosen = telling.select("feature", "ratio").toArrow().sort_by("feature")
     return chosen["feature"].to_numpy(), chosen["ratio"].to_numpy()
 
 
 def _tally(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean texts of a partition have each feature."""
+    """How many toxic and clean texts of a partition have each feature, each text counting for its share."""
     held = []
     for batch in sliced(batches):
         names, rows = _features_of(char_ngrams(batch["text"], sizes))
         firsts = np.flatnonzero(run_starts(names))
-        toxic = np.add.reduceat(batch["toxic"].to_numpy(zero_copy_only=False)[rows], firsts, dtype=np.int64)
-        clean = np.diff(firsts, append=len(names)) - toxic
+        shares, is_toxic = batch["share"].to_numpy(), batch["toxic"].to_numpy(zero_copy_only=False)
+        toxic, clean = (np.add.reduceat((shares * in_class)[rows], firsts) for in_class in (is_toxic, ~is_toxic))
         held.append(pa.table({"feature": names[firsts], "toxic": toxic, "clean": clean}))
         if sum(map(len, held)) >= 2 * _HELD_COUNTS:
             held = [_added(held)]
@@ -207,26 +241,28 @@ def _added(tallies: list[pa.Table]) -> pa.Table:
     return pa.table({"feature": sums["feature"], "toxic": sums["toxic_sum"], "clean": sums["clean_sum"]})
 
 
-def _fit_weights(
-    bits: np.ndarray, toxic: np.ndarray, ratios: np.ndarray, prior: float, training: ToxicityTraining
-) -> tuple[np.ndarray, float]:
+def _fit_weights(shard: pa.Table, ratios: np.ndarray, prior: float, training: ToxicityTraining) -> pa.Table:
     """Penalised logistic regression by Adam. No weight falls below 0, so a feature never counts against its ratio."""
-    if not len(toxic):
-        return np.zeros(len(ratios)), prior
+    shard = shard.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
+    toxic, reached = shard["toxic"].to_numpy(), np.cumsum(shard["share"].to_numpy())
+    lengths = pc.list_value_length(shard["features"]).to_numpy()
+    seen, columns = np.unique(pc.list_flatten(shard["features"]).to_numpy(), return_inverse=True)
+    starts, ratios = offsets_of(lengths), ratios[seen]
+
     random = np.random.default_rng(0)
     parameters = np.append(np.zeros(len(ratios)), prior)
     weights, momentum, energy = parameters[:-1], np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(training.steps):
-        rows = random.integers(len(toxic), size=training.batch_rows)
-        present = np.unpackbits(bits[rows], axis=1, count=len(ratios)).astype(np.float32)
-        errors = _sigmoid(present @ (ratios * weights).astype(np.float32) + parameters[-1]) - toxic[rows]
-        penalty = training.l2_penalty * weights / len(toxic)
-        gradient = np.append(ratios * (errors.astype(np.float32) @ present) / len(rows) + penalty, errors.mean())
+        rows = np.searchsorted(reached, random.random(training.batch_rows) * reached[-1])
+        owners, present = np.repeat(np.arange(len(rows)), lengths[rows]), columns[ranges(starts[rows], lengths[rows])]
+        errors = _sigmoid(np.bincount(owners, (ratios * weights)[present], len(rows)) + parameters[-1]) - toxic[rows]
+        slopes = ratios * np.bincount(present, errors[owners], len(ratios)) / len(rows)
+        gradient = np.append(slopes + training.l2_penalty * weights / reached[-1], errors.mean())
         momentum += (gradient - momentum) * max(0.1, 1 / (step + 1))
         energy += (gradient**2 - energy) * max(0.01, 1 / (step + 1))
         parameters -= training.learning_rate * (1 - step / training.steps) * momentum / (np.sqrt(energy) + 1e-8)
         np.maximum(weights, 0, out=weights)
-    return weights, float(parameters[-1])
+    return pa.table({"feature": pa.array(np.append(seen, _INTERCEPT), pa.int64()), "weight": parameters})
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
