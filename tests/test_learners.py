@@ -2,20 +2,26 @@
 
 import inspect
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 
+from tests.helpers import count_jobs
 from weirflow.jobs import JOBS
-from weirflow.models import families, lstm
+from weirflow.models import families, lstm, trees
 from weirflow.models.families import Boosting, Effort, Forest, Recurrent
-from weirflow.models.grouped_trees import fit_trees
-from weirflow.models.predictors import apply_predictors, as_predictor
-from weirflow.models.recurrent import RecurrentModel
+from weirflow.models.grouped_trees import binned_shards, fit_trees
+from weirflow.models.predictors import apply_predictors, as_predictor, in_one_piece, meet_models, with_forecast
+from weirflow.models.recurrent import fit_networks, sequence_shards
+from weirflow.models.shards import FINAL_FOLD, TRIAL_SCHEMA, stopping_points
+from weirflow.session import BLOCK_ROWS
+from weirflow.sources.tables import small_table
 from weirflow.workspace import checkpoint
 
 RANDOM = np.random.default_rng(9)
@@ -33,25 +39,48 @@ CASES = {
     "constant features": (Boosting(3, 3, 0.1), np.ones((9, 2)), np.arange(9.0)),
     "constant label": (Forest(3, 3), np.arange(9.0)[:, None], np.full(9, 0.1)),
     "single row": (Boosting(3, 3, 0.1, row_share=0.1), np.ones((1, 1)), np.ones(1)),
+    "longer": (Boosting(30, 3, 0.7, row_share=0.7, feature_share=0.7), X, Y),
+    "smaller forest": (Forest(7, 7), X, Y),
 }
 
 
-def examples(number, x, y):
-    return pd.DataFrame({"fit": number, "setting_no": number, "row_no": range(1, len(y) + 1)}).assign(
-        features=x.tolist(), label=y, is_watched=False
-    )
+def examples(number, x, y, n_train=500):
+    """The rows of one set. Those after the training rows validate."""
+    rows = pd.DataFrame({"set_no": number, "row_no": range(1, len(y) + 1), "n_rows": len(y), "label": y})
+    split = np.where(rows.row_no <= n_train, "train", "validation")
+    return rows.assign(features=x.tolist(), row_key=rows.row_no, split=split)
+
+
+def trials(spark, pairs, stops_early=False):
+    """For each pair of a set and a setting, the trial on all training rows."""
+    rows = [(*pair, FINAL_FOLD, stops_early) for pair in pairs]
+    return small_table(spark, rows, f"{TRIAL_SCHEMA}, stops_early BOOLEAN")
+
+
+def predictions(rows, parts, recent="array(features)"):
+    cases = rows.selectExpr("set_no", "row_no", f"{recent} AS recent")
+    return apply_predictors(cases, as_predictor(parts), ["set_no"]).toPandas().sort_values("row_no")
 
 
 @pytest.fixture(scope="module")
-def fitted(spark):
-    """Per case, the predictions for all its rows and the gains by feature."""
+def grown(spark):
+    """The rows of all cases, and what was fitted to them."""
     rows = spark.createDataFrame(pd.concat(examples(n, x, y) for n, (_, x, y) in enumerate(CASES.values())))
     settings = {number: setting for number, (setting, _, _) in enumerate(CASES.values())}
-    models = checkpoint(as_predictor(fit_trees(rows.where("row_no <= 500"), settings)))
-    cases = rows.selectExpr("fit", "row_no", "array(features) AS recent")
-    predicted = apply_predictors(cases, models, ["fit"], "row_no DIV 100").toPandas().sort_values("row_no")
-    gains = dict(models.select("fit", "gains").collect())
-    return {name: (predicted.prediction[predicted.fit == n].to_numpy(), gains[n]) for n, name in enumerate(CASES)}
+    result = fit_trees(binned_shards(rows, 1000), trials(spark, zip(settings, settings)), settings)
+    return rows, result._replace(parts=checkpoint(result.parts))
+
+
+@pytest.fixture(scope="module")
+def fitted(grown):
+    """Per case: the predictions for all its rows, the gains by feature, and the validation error by tree."""
+    rows, result = grown
+    predicted, errors = predictions(rows, result.parts), result.errors.toPandas().sort_values("size")
+    gains = dict(result.gains.select("set_no", "gains").collect())
+    return {
+        name: (predicted.prediction[predicted.set_no == n].to_numpy(), gains[n], list(errors.mse[errors.set_no == n]))
+        for n, name in enumerate(CASES)
+    }
 
 
 def test_the_lstm_gradient_matches_finite_differences():
@@ -68,9 +97,10 @@ def test_the_lstm_gradient_matches_finite_differences():
 
 @pytest.mark.parametrize("name", ["boosted", "subsampled", "forest"])
 def test_every_kind_of_ensemble_predicts_held_out_rows(fitted, name):
-    predicted, gains = fitted[name]
+    predicted, gains, errors = fitted[name]
     assert np.sqrt(np.mean((predicted - Y)[500:] ** 2)) < 0.35 * Y.std()
-    assert families.is_important([gains.get(feature, 0) for feature in range(4)]) == [False, False, True, False]
+    assert families.is_important(gains) == [False, False, True, False]
+    assert errors[-1] == pytest.approx(np.mean((predicted - Y)[500:] ** 2), rel=1e-5)
 
 
 def test_a_stump_finds_the_best_split_that_brute_force_finds(fitted):
@@ -90,23 +120,125 @@ def test_rows_that_cannot_be_told_apart_get_their_mean(fitted, name):
     assert fitted[name][0] == pytest.approx(CASES[name][2].mean())
 
 
+@pytest.mark.parametrize(("smaller", "larger"), [("subsampled", "longer"), ("smaller forest", "forest")])
+def test_one_fit_has_the_errors_of_separate_fits_at_every_smaller_size(fitted, smaller, larger):
+    size = CASES[smaller][0].trees
+    assert fitted[larger][2][:size] == fitted[smaller][2] and len(fitted[larger][2]) == CASES[larger][0].trees
+
+
+@given(st.integers(0, 10**6), st.integers(1, 80), st.integers(1, 5))
+def test_histograms_and_sorting_find_the_same_cuts(seed, n_rows, leaf_size):
+    random, setting = np.random.default_rng(seed), Boosting(1, 1, 1.0, bins=8, leaf_size=leaf_size)
+    level = random.integers(0, 8, (3, n_rows), np.uint8), random.integers(0, 4, n_rows), random.integers(-3, 3, n_rows)
+    np.testing.assert_equal(trees._cuts_by_histogram(*level, setting), trees._cuts_by_sorting(*level, setting))
+
+
+@pytest.mark.parametrize("setting", [Boosting(5, 4, 0.3, row_share=0.8, feature_share=0.8), Forest(5, 6)])
+def test_a_tree_does_not_depend_on_those_grown_beside_it(setting):
+    def sample(rows, learns=True):
+        levels = np.rint((X[rows] + 1) / 2 * trees.LEVELS)
+        return trees.Sample(levels, np.rint(1000 * Y[rows]), np.full(len(levels), learns), np.zeros(len(levels)))
+
+    samples = [sample(slice(500)), sample(slice(9), learns=False), sample(slice(500, 540))]
+    together, alone = (trees.grow(some, setting, range(5), True)[2] for some in (samples, samples[2:]))
+    np.testing.assert_equal(together[2], alone[0])
+    assert not together[1].outputs.any()
+
+
+def test_every_row_of_a_divided_set_enters_the_leaves(spark):
+    rows = spark.createDataFrame(examples(0, X, Y))
+    result = fit_trees(binned_shards(rows, 50), trials(spark, [(0, 0)]), {0: Boosting(1, 2, 1.0)})
+    predicted = predictions(rows, result.parts).prediction.to_numpy()
+    leaves = pd.Series(Y[:500]).groupby(predicted[:500])
+    assert leaves.ngroups == 4 and list(leaves.mean()) == pytest.approx(list(leaves.mean().index))
+    assert result.errors.first().mse == pytest.approx(np.mean((predicted - Y)[500:] ** 2), rel=1e-5)
+
+
+def test_a_divided_set_is_learned_as_well_as_a_whole_one_in_jobs_that_do_not_grow_with_the_trees(spark):
+    rows, errors, jobs = spark.createDataFrame(examples(0, X, Y)), {}, {}
+
+    def fit(shards, size):
+        settings = {0: Boosting(size, 3, 0.05), 1: Forest(size, 7)}
+        found = fit_trees(shards, trials(spark, [(0, 0), (0, 1)]), settings).errors.where(f"size = {size}")
+        errors[shard_rows, size] = np.sqrt(found.toPandas().sort_values("setting_no").mse.to_numpy())
+
+    for shard_rows, size in ((1000, 200), (300, 200), (300, 2)):
+        jobs[shard_rows, size] = count_jobs(spark, partial(fit, binned_shards(rows, shard_rows), size))
+    assert (errors[300, 200] < 1.2 * errors[1000, 200]).all()
+    assert jobs[300, 200] <= jobs[300, 2] + 5 and jobs[1000, 200] < 40
+
+
+def test_boosting_that_resumes_equals_boosting_in_one_go(spark):
+    shards, settings = binned_shards(spark.createDataFrame(examples(0, X, Y)), 1000), {0: Boosting(15, 2, 0.05, 32, 0.8)}
+    # With a patience of one tree, the trial is looked at after ten.
+    whole, resumed = (fit_trees(shards, trials(spark, [(0, 0)], watched), settings).parts for watched in (False, True))
+    assert sorted(resumed.selectExpr("part", "size(ensemble.sizes)").collect()) == [(0, 10), (10, 5)]
+    assert in_one_piece(as_predictor(resumed), []).first() == in_one_piece(as_predictor(whole), []).first()
+
+
 def test_boosting_on_noise_stops_growing_long_before_its_size(spark):
-    rows = examples(0, COARSE_X, NOISE)
-    rows["is_watched"] = rows.row_no > 150
-    model = fit_trees(spark.createDataFrame(rows), {0: Boosting(10**6, 1, 1.0)}, patience=2).first()
-    assert 1 <= len(model.ensemble.trees) < 10
+    shards = binned_shards(spark.createDataFrame(examples(0, COARSE_X, NOISE, n_train=150)), 1000)
+    result = fit_trees(shards, trials(spark, [(0, 0)], stops_early=True), {0: Boosting(10**6, 1, 1.0)}, patience=2)
+    (part,) = result.parts.collect()
+    assert 1 <= len(part.ensemble.sizes) == part.size == result.errors.count() - 2 < 10
+    assert len(part.ensemble.outputs) == sum(part.ensemble.sizes)
+
+
+def test_a_forest_scores_the_same_in_parts_in_one_piece_and_in_blocks_of_rows(grown, fitted, configure):
+    rows, parts = (table.where(f"set_no = {list(CASES).index('forest')}") for table in (grown[0], grown[1].parts))
+    configure(BLOCK_ROWS, 100)
+    assert parts.count() == 2 and list(predictions(rows, parts).prediction) == list(fitted["forest"][0])
+    odd = "CASE row_no WHEN 1 THEN NULL WHEN 2 THEN array(array(0D, 0D, NULL, 0D)) ELSE array(features) END AS recent"
+    cases = rows.where("row_no <= 9").join(in_one_piece(as_predictor(parts), ["set_no"]), "set_no")
+    scored = with_forecast(cases.selectExpr("row_no", "predictor", odd)).orderBy("row_no").select("prediction")
+    assert [row.prediction for row in scored.collect()] == [None, None, *fitted["forest"][0][2:9]]
+
+
+def test_a_model_is_sent_once_to_each_block_and_its_blocks_go_to_different_tasks(spark):
+    rows = spark.range(100_000).selectExpr("'a' AS name", "id % 3 AS block")
+    parts = spark.range(2).selectExpr("'a' AS name", "id AS part", "3L AS n_blocks")
+
+    def count(block, model):
+        return pa.table({"n_rows": [len(block)], "n_parts": [len(model)], "task": [TaskContext.get().partitionId()]})
+
+    calls = meet_models(rows, parts, ["name"], count, "n_rows LONG, n_parts LONG, task LONG", 3).toPandas()
+    assert (calls.n_rows.sum(), list(calls.n_parts), sorted(calls.task)) == (100_000, [2, 2, 2], [0, 1, 2])
 
 
 def test_a_network_learns_the_same_on_any_number_of_cores(spark, monkeypatch):
     rows = spark.createDataFrame(examples(0, X, Y)).selectExpr("*", "array(features, features) AS inputs")
-    models = []
+    models, settings = [], {0: Recurrent(16, 2, 0.02, epochs=4, batch_size=8)}
     for cores in (1, 4):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        training = rows.where("row_no <= 500").repartition(cores)
-        models.append(RecurrentModel.fit(training, Recurrent(16, 2, 0.02, epochs=4, batch_size=8, shard_rows=200)))
-    np.testing.assert_allclose(models[0].weights, models[1].weights, atol=1e-6)
-    predicted = models[0].transform(rows.where("row_no > 500")).toPandas()
-    assert np.sqrt(np.mean((predicted.prediction - predicted.label) ** 2)) < 0.35 * Y.std()
+        models.append(fit_networks(sequence_shards(rows.repartition(cores), 200), trials(spark, [(0, 0)]), settings))
+    np.testing.assert_allclose(*(model.parts.first().network.weights for model in models), atol=1e-6)
+    predicted = predictions(rows, models[0].parts, "inputs").prediction.to_numpy()
+    assert np.sqrt(np.mean((predicted - Y)[500:] ** 2)) < 0.35 * Y.std()
+
+
+def test_a_race_halves_the_networks_at_each_check_until_the_best_is_left(spark):
+    rows = spark.createDataFrame(examples(0, X, Y)).selectExpr("*", "array(features, features) AS inputs")
+    settings = {no: Recurrent(8, 1, rate, epochs=1000) for no, rate in enumerate((1e-6, 0.003, 0.03, 1e-5))}
+    raced = fit_networks(sequence_shards(rows, 1000), trials(spark, [(0, no) for no in settings]), settings, race_from=1)
+    checked = raced.errors.toPandas().groupby("size").setting_no.agg(sorted)
+    assert checked.to_dict() == {1: [0, 1, 2, 3], 2: [1, 2], 1000: [2]}
+
+
+def test_a_network_that_stops_early_keeps_the_weights_of_its_lowest_error(spark):
+    rows = spark.createDataFrame(examples(0, COARSE_X, NOISE, 140)).selectExpr("*", "array(features) AS inputs")
+    watched, settings = trials(spark, [(0, 0)], stops_early=True), {0: Recurrent(16, 1, 0.05, epochs=1000)}
+    result = fit_networks(sequence_shards(rows, 1000), watched, settings, patience=3)
+    errors, predicted = result.errors.toPandas(), predictions(rows, result.parts, "inputs").prediction.to_numpy()
+    assert errors["size"].max() <= 20
+    assert np.mean((predicted - NOISE)[140:] ** 2) == pytest.approx(errors.mse.min(), rel=1e-4)
+
+
+def test_the_stops_of_many_trials_are_those_worked_out_one_by_one(spark):
+    curves = np.random.default_rng(11).integers(0, 6, (200, 8)).astype(float).tolist()
+    points = [(number, 0, 0, *point) for number, curve in enumerate(curves) for point in enumerate(curve, start=1)]
+    found = stopping_points(small_table(spark, points, f"{TRIAL_SCHEMA}, size INT, mse DOUBLE"), 3).orderBy("set_no")
+    stops = (families.stopping_point(curve, 3) for curve in curves)
+    assert found.select("best_size", "has_stopped").collect() == [(best, stop - best == 3) for best, stop in stops]
 
 
 @given(st.lists(st.integers(0, 5), min_size=1, max_size=20), st.integers(1, 5))

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from weirflow.control.bindings import with_cv, with_inputs
 from weirflow.control.configs import INSTANCE, LAYOUT
 from weirflow.control.optimizer import linear_predictions
-from weirflow.functions.control import N_CANDIDATES
 from weirflow.functions.expressions import derive, summarize
-from weirflow.models.predictors import PACK_ROWS, apply_predictors
+from weirflow.models.predictors import apply_predictors
 from weirflow.operators.features import DEFAULT_STEPS_AHEAD
 from weirflow.operators.joins import lookup_join
 from weirflow.operators.metrics import METRICS, regression_metrics
-from weirflow.operators.series import POSITION, Series
+from weirflow.operators.series import Series
 from weirflow.operators.splits import (
     HAS_EVERY_SPLIT,
     LONGEST_SEQUENCE,
@@ -154,7 +153,7 @@ def with_learned_predictions(series: Series, predictors: DataFrame, lead_up: str
     """
     tried = series.rows.where("is_fully_bound").selectExpr("*", "posexplode(candidates) AS (candidate_no, mv)")
     recent = f"concat({lead_up}, array(array_append(inputs.feature_value, mv)))"
-    cases = tried.selectExpr(*series.keys, POSITION, "seq", "candidate_no", f"{recent} AS recent")
-    scored = apply_predictors(cases, predictors, series.keys, f"{POSITION} * {N_CANDIDATES} DIV {PACK_ROWS}")
+    cases = tried.selectExpr(*series.keys, "seq", "candidate_no", f"{recent} AS recent")
+    scored = apply_predictors(cases, predictors, series.keys)
     in_order = "sort_array(collect_list(struct(candidate_no, prediction))).prediction"
     return series.to_frame().join(summarize(scored, ["seq"], predictions=in_order), "seq", "left")

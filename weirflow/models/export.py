@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.functions.expressions import derive, double, summarize
-from weirflow.models.bundles import Bundle, model_folders
-from weirflow.models.fleet import TrainedTarget
-from weirflow.models.predictors import NETWORK, SCALES, as_predictor
-from weirflow.models.recurrent import RecurrentModel
+from weirflow.functions.expressions import derive, double
+from weirflow.models.bundles import Bundle
+from weirflow.models.predictors import in_one_piece
 from weirflow.models.store import trained_bundles
 from weirflow.operators.metrics import METRICS
 from weirflow.sources.folders import Folder
@@ -21,46 +16,17 @@ from weirflow.sources.tables import small_table
 
 def exported_bundle(folder: Folder, model_path: str) -> DataFrame:
     """The store's row for the bundle saved in a folder. One that ``Bundle.load`` refuses is an error."""
-    bundle, saved = Bundle.load(folder), model_folders(folder)
-    targets = (_target(name, trained, bundle.spec.features, saved[name]) for name, trained in bundle.targets.items())
+    bundle = Bundle.load(folder)
+    scores = [
+        (name, *map(target.metrics.get("test", {}).get, ("n_rows", *METRICS)))
+        for name, target in bundle.targets.items()
+    ]
+    tested = small_table(folder.spark, scores, "target STRING, n_test BIGINT, rmse DOUBLE, mae DOUBLE, r2 DOUBLE")
     described = derive(
-        reduce(DataFrame.unionByName, targets).withColumn("model_path", F.lit(model_path)),
+        in_one_piece(bundle.parts, ["target"]).join(tested, "target").withColumn("model_path", F.lit(model_path)),
         interval_min=double(bundle.spec.interval_min),
         plant_id="bigint(NULL)",
         n_train="bigint(NULL)",
         baseline_rmse="double(NULL)",
     )
     return trained_bundles(described, bundle.spec.features, bundle.spec.steps_ahead)
-
-
-def _target(name: str, trained: TrainedTarget, features: list[str], saved: Folder) -> DataFrame:
-    model, scaler, tested = trained.model, trained.scaler, trained.metrics.get("test", {})
-    if isinstance(model, RecurrentModel):
-        network = (model.setting.units, model.setting.layers, model.weights.tolist())
-        output = (model.label_center, model.label_spread, network)
-    else:
-        output = (0.0, 1 / model.getNumTrees if isinstance(model, RandomForestRegressionModel) else 1.0, None)
-    scales = list(zip(map(features.index, scaler.features), scaler.centers, scaler.spreads))
-    schema = f"""target STRING, n_test BIGINT, rmse DOUBLE, mae DOUBLE, r2 DOUBLE, scales {SCALES},
-                 offset DOUBLE, unit DOUBLE, network {NETWORK}"""
-    row = small_table(saved.spark, [(name, *map(tested.get, ("n_rows", *METRICS)), scales, *output)], schema)
-    if not isinstance(model, RecurrentModel):
-        row = row.withColumn("ensemble", _ensemble(saved, model.treeWeights, model.getMaxDepth()).scalar())
-    return as_predictor(row)
-
-
-def _ensemble(saved: Folder, weights: list[float], depth: int) -> DataFrame:
-    """The trees of a saved MLlib model, from its table of nodes. The step into a leaf is that leaf's prediction."""
-
-    def step(child: str) -> str:
-        leaf = f"nodes[greatest(node.{child}, 0)]"
-        return f"IF({leaf}.leftChild < 0, weight * {leaf}.prediction, 0D)"
-
-    fork = f"""struct(greatest(node.split.featureIndex, 0), nvl(get(node.split.leftCategoriesOrThreshold, 0), 0D),
-                      node.leftChild, {step('leftChild')}, node.rightChild, {step('rightChild')})"""
-    forks = f"transform(filter(nodes, node -> node.leftChild >= 0 OR node.id = 0), node -> struct(node.id, {fork}))"
-    nodes = saved.spark.read.parquet((saved / "data").path)
-    trees = summarize(nodes, ["treeID"], nodes="array_sort(collect_list(nodeData), (a, b) -> a.id - b.id)")
-    trees = derive(trees.withColumn("weight", F.lit(weights)[F.col("treeID")]), forks=f"map_from_entries({forks})")
-    in_order = "array_sort(collect_list(struct(treeID, forks)), (a, b) -> a.treeID - b.treeID).forks"
-    return trees.selectExpr(f"struct({max(depth, 1)}, {in_order})")

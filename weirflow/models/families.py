@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from itertools import product
 
 SEED = 42
@@ -12,7 +12,11 @@ AUTO = "auto"
 DEFAULT_FAMILY = "boosted"
 
 # The families whose refit watches the validation rows.
-STOPS_EARLY = ("boosted",)
+STOPS_EARLY = ("boosted", "recurrent")
+
+# What the packed whole numbers of tree growing have room for.
+MOST_BINS = 256
+MOST_SHARD_ROWS = 65_536
 
 # The family for each model type that a request may name.
 FAMILY_OF_TYPE = {
@@ -59,8 +63,6 @@ class Recurrent:
     epochs: int = 80
     batch_size: int = 32
     dropout: float = 0.2
-    # Copies of the network each learn from about this many sequences before they are averaged.
-    shard_rows: int = 4_096
 
 
 Setting = Boosting | Forest | Recurrent
@@ -99,6 +101,20 @@ def families_to_try(family: str) -> list[str]:
     return list(DEFAULT_SETTINGS) if family == AUTO else [family]
 
 
+def size_of(setting: Setting) -> int:
+    """A setting's trees or epochs. A fit passes through all smaller sizes on its way."""
+    return setting.epochs if isinstance(setting, Recurrent) else setting.trees
+
+
+def resized(setting: Setting, size: int) -> Setting:
+    return replace(setting, epochs=size) if isinstance(setting, Recurrent) else replace(setting, trees=size)
+
+
+def can_be_fitted(setting: Setting) -> bool:
+    values = asdict(setting)
+    return 0 <= values.pop("dropout", 0) < 1 and min(values.values()) > 0 and values.get("bins", 0) <= MOST_BINS
+
+
 @dataclass(frozen=True)
 class Effort:
     """How hard training tries. The default is every family's full size and whole grid."""
@@ -111,6 +127,13 @@ class Effort:
     selector: Boosting | None = DEFAULT_SETTINGS["boosted"]
     # Boosting stops after this many trees that do not lower the validation error.
     patience: int = 50
+    # The refit of a tuned network stops after this many such epochs.
+    patience_epochs: int = 10
+    # From this epoch on, each check drops the worse half of the networks in a search. With None, all run to their end.
+    race_from: int | None = 2
+    # About how many rows, or for a network sequences, make one shard of a training set.
+    shard_rows: int = 8_192
+    shard_sequences: int = 2_048
     # What a search optimises over the folds: ``mse`` or ``r2``.
     scoring: str = "mse"
     # The split on which ``auto`` compares families. With ``validation`` the test metrics stay unbiased.
@@ -119,12 +142,13 @@ class Effort:
     def __post_init__(self) -> None:
         if self.scoring not in ("mse", "r2") or self.choose_on not in ("test", "validation"):
             raise ValueError("scoring must be mse or r2, and choose_on must be test or validation.")
+        if not 0 < self.shard_rows <= MOST_SHARD_ROWS:
+            raise ValueError(f"shard_rows must lie between 1 and {MOST_SHARD_ROWS}.")
 
     def sized(self, setting: Setting) -> Setting:
         """A setting within this effort's limits."""
-        if isinstance(setting, Recurrent):
-            return replace(setting, epochs=min(setting.epochs, self.max_epochs or setting.epochs))
-        return replace(setting, trees=min(setting.trees, self.max_trees or setting.trees))
+        limit = self.max_epochs if isinstance(setting, Recurrent) else self.max_trees
+        return resized(setting, min(size_of(setting), limit)) if limit else setting
 
     def default(self, family: str) -> Setting:
         return self.sized(DEFAULT_SETTINGS[family])
@@ -135,10 +159,6 @@ class Effort:
         varied = (replace(DEFAULT_SETTINGS[family], **dict(zip(grid, values))) for values in product(*grid.values()))
         return list(dict.fromkeys(map(self.sized, varied)))
 
-    def loss(self, mse: float, r2: float) -> float:
-        """What a search minimises."""
-        return mse if self.scoring == "mse" else -r2
-
 
 def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
     """The best tree count and the count at which growing stops, given the validation error after each tree."""

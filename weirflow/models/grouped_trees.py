@@ -1,223 +1,271 @@
-"""Boosted trees and random forests for very many training sets at once, by aggregates grouped by model.
+"""Boosted trees and random forests for any number of training sets of any size, many trees per Spark job.
 
-MLlib fits one model per chain of Spark jobs. Here every pass deepens the current trees of all models by one level:
-the rows are summed per node, feature and bin, a window picks each node's best fork, and a join sends the rows on. A
-large set is summed wherever its rows lie, so no task holds a whole one.
+A trial's trees grow in a few *stretches*. For each, one shard of the set chooses the forks, and the shards take turns.
+Then every shard fits the leaves of those trees to its own rows, and Spark pools the leaves by their row counts, so
+all rows enter every tree. For a set of one shard there is nothing to pool, and this is ordinary boosting.
 
-Labels are turned into whole numbers, and random draws are hashes of row and tree numbers. All sums are therefore
-exact, and the models do not depend on how the rows are partitioned.
+Each stretch of boosting resumes from the stored trees. A forest's stretches are independent and grow at once. The
+stretches are the model's parts, and no step brings them to the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
-from itertools import accumulate
-
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from itertools import accumulate, count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from weirflow.functions.expressions import array, derive, double, summarize
-from weirflow.functions.numeric import clip
-from weirflow.models.families import SEED, Boosting, Forest
-from weirflow.operators.joins import lookup_join, salted_join
-from weirflow.operators.series import SO_FAR, WHOLE
-from weirflow.session import BROADCAST_BYTES, setting
-from weirflow.workspace import checkpoint, new_folder, write_and_read
-
-# Labels are counted in this many steps from their smallest to their largest value.
+from weirflow.functions.expressions import derive, double, summarize
+from weirflow.models import trees
+from weirflow.models.families import Boosting, Forest
+from weirflow.models.predictors import ENSEMBLE, ensembles_of, first_trees
+from weirflow.models.shards import (
+    SET,
+    TRAINING_LABEL,
+    TRIAL,
+    TRIAL_SCHEMA,
+    Fitted,
+    Shards,
+    Visitor,
+    examples_of,
+    stopping_points,
+    tabulated,
+)
+from weirflow.operators.joins import cogroup
+from weirflow.sources.tables import small_table
+from weirflow.workspace import checkpoint, write_and_read
+
+# Labels are counted in this many steps from the smallest to the largest training label.
 _LABEL_STEPS = 1 << 24
-# A scaled feature is squeezed into this many levels by a logistic curve that puts its quartiles at a quarter and at
-# three quarters. Bins of equal width in levels then hold similar numbers of rows, without a table of bin edges.
-_LEVELS = 1 << 16
-_STEEPNESS = double(math.log(9))
+_FARTHEST_LABEL = 1e12
+
+# Boosting takes a stretch per shard, and a forest one per so many rows, up to these numbers.
+_BOOSTING_STRETCHES, _FOREST_STRETCHES, _ROWS_PER_FOREST_STRETCH = 4, 16, 512
+# A trial that stops early is checked at least once in this many times its patience.
+_PATIENCES_PER_STRETCH = 10
+
+# Small trials of one setting and width grow side by side in *packs* of about this many cells, a row counting for
+# some more than its features. Packs shrink, down to the smaller size, to give every core some.
+_PACK_CELLS, _FEWEST_PACK_CELLS, _CELLS_PER_ROW = 1 << 17, 1 << 14, 8
+_PACK = ["setting_no", "width", "first_tree", "end_tree"]
 
-# A forest's trees are independent, so this many grow side by side.
-_FOREST_LANES = 16
-# Models whose patience has run out are dropped after every so many trees.
-_STOP_CHECK_TREES = 10
-# Forks have a fixed width. This generous size of one bounds a level's broadcast.
-_FORK_BYTES = 200
+# The shards that meet one copy of a model.
+_BLOCK_SHARDS = 4
 
-# The cumulative chances of drawing a row 0, 1, 2, ... times into a bootstrap sample.
-_BOOTSTRAP = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(8)))
+_PARTS = f"{TRIAL_SCHEMA}, first_tree INT, ensemble {ENSEMBLE}"
+_GROWN = f"{_PARTS}, n_shards BIGINT, n_checked BIGINT, errors ARRAY<DOUBLE>, gains ARRAY<DOUBLE>"
 
-_NODE = ("fit", "tree", "node")
-_SIDES = ("feature", "threshold", "low_step", "high_step")
+# Whether the shard that shapes a trial's trees has all its checked rows and all its earlier trees at hand.
+_SEES_ALL = "(n_shards = 1 AND (NOT is_forest OR stretch_trees = trees))"
 
 TreeSettings = Mapping[int, Boosting | Forest]
 
 
-def fit_trees(examples: DataFrame, settings: TreeSettings, patience: int | None = None) -> DataFrame:
-    """Per ``fit``: the ``offset``, ``unit`` and ``ensemble`` of its model, and its ``gains`` by feature.
+def binned_shards(rows: DataFrame, shard_rows: int) -> Shards:
+    """Shards of rows whose robustly scaled ``features`` are turned into levels, from which any bins follow."""
+    level = f"smallint(rint({trees.LEVELS} / (1 + exp(-{double(trees.STEEPNESS)} * nanvl(value, 0)))))"
+    lowest, highest = f"min({TRAINING_LABEL})", f"max({TRAINING_LABEL})"
+    unit = f"nvl(nullif({highest} / {_LABEL_STEPS} - {lowest} / {_LABEL_STEPS}, 0), {double(1 / _LABEL_STEPS)})"
+    return Shards.deal(rows, shard_rows, f"transform(features, value -> {level})", lowest, unit)
 
-    ``examples`` have ``fit``, ``setting_no``, ``row_no`` from 1, robustly scaled ``features``, the ``label`` and
-    ``is_watched``. Watched rows are not learned from. With a ``patience``, a fit stops growing that many trees after
-    its lowest error on them, and keeps the trees up to there.
+
+def fit_trees(
+    shards: Shards, trials: DataFrame, settings: TreeSettings, *, patience: int = 1, keep: bool = True
+) -> Fitted:
+    """Fit some trials, which say whether each ``stops_early``. The errors cover every tree count.
+
+    One that stops early ends ``patience`` trees after its lowest error, and is cut to the trees up to there. Without
+    ``keep`` only the errors and gains are wanted, and the parts are not complete.
     """
-    folder = new_folder(examples.sparkSession, "trees")
-    unit = f"nvl(nullif(max(label) / {_LABEL_STEPS} - min(label) / {_LABEL_STEPS}, 0), 1)"
-    fits = checkpoint(summarize(examples.where("NOT is_watched"), ["fit"], offset="min(label)", unit=unit))
-    rows = checkpoint(_as_whole_numbers(lookup_join(examples, fits, ["fit"]), settings))
-    n_fits, stops = fits.count(), None
-
-    for turn in range(max(map(_turns, settings.values()))):
-        growing = [chosen for chosen in settings.values() if turn < _turns(chosen)]
-        walkers = derive(rows, node="0", weight=_weight(settings))
-        for level in range(max(chosen.depth for chosen in growing)):
-            forks = write_and_read(_best_forks(walkers, settings), f"{folder}/forks/{turn}-{level}")
-            walkers = _descend(walkers, forks, settings, most_forks=n_fits * max(map(_lanes, growing)) << level)
-        rows = checkpoint(derive(walkers, tree=f"tree + {_of(settings, _lanes)}").selectExpr(*rows.columns))
-        if patience:
-            stops = _stopping_points(rows, f"{folder}/errors", patience)
-        rows = rows.where(f"tree < {_of(settings, lambda chosen: chosen.trees)}")
-        if patience and (turn + 1) % _STOP_CHECK_TREES == 0:
-            rows = checkpoint(lookup_join(rows, stops.where("has_stopped").select("fit"), ["fit"], "left_anti"))
-            if rows.isEmpty():
-                break
-
-    forks = examples.sparkSession.read.schema(forks.schema).parquet(f"{folder}/forks", recursiveFileLookup=True)
-    if patience:
-        forks = forks.join(stops, "fit", "left").where("best_trees IS NULL OR tree < best_trees")
-    return fits.join(_ensembles(forks), "fit").join(_gains(forks), "fit", "left")
-
-
-def _lanes(chosen: Boosting | Forest) -> int:
-    return min(chosen.trees, _FOREST_LANES) if isinstance(chosen, Forest) else 1
-
-
-def _turns(chosen: Boosting | Forest) -> int:
-    return math.ceil(chosen.trees / _lanes(chosen))
-
-
-def _of(settings: TreeSettings, value: Callable[[Boosting | Forest], float]) -> str:
-    """Some value of each row's setting."""
-    literals = {number: value(chosen) for number, chosen in settings.items()}
-    spelled = {number: double(item) if isinstance(item, float) else str(item) for number, item in literals.items()}
-    return array(spelled.get(number, "NULL") for number in range(max(settings) + 1)) + "[setting_no]"
-
-
-def _is_forest(settings: TreeSettings) -> str:
-    return _of(settings, lambda chosen: isinstance(chosen, Forest))
-
-
-def _uniform(*seeds: str) -> str:
-    return f"(shiftrightunsigned(xxhash64({SEED}, {', '.join(seeds)}), 11) / {double(2**53)})"
-
-
-def _as_whole_numbers(examples: DataFrame, settings: TreeSettings) -> DataFrame:
-    """One row per example and lane, with the number of its first ``tree``."""
-    level = f"int(rint({_LEVELS} / (1 + exp(-{_STEEPNESS} * nanvl(value, 0)))))"
-    return examples.selectExpr(
-        "fit",
-        "setting_no",
-        "row_no",
-        "is_watched",
-        f"transform(features, value -> {level}) AS levels",
-        f"bigint(rint({clip('(label - offset) / unit', '-1E12D', '1E12D')})) AS label",
-        "0L AS predicted",
-        f"explode(sequence(0, {_of(settings, _lanes)} - 1)) AS tree",
+    spark = trials.sparkSession
+    planned = _with_stretches(shards.described(trials), settings, patience)
+    planned = checkpoint(derive(planned, keep=f"{keep} OR n_shards > 1 OR stretch_trees < trees"))
+    run = _Run(shards, settings, small_table(spark, [], _GROWN), small_table(spark, [], _PARTS))
+    growing = planned
+    for turn in count():
+        stretches = _stretches(growing, turn)
+        kinds = _kinds(stretches)
+        if kinds:
+            run.grow(stretches, kinds)
+        if not any(kind.goes_on for kind in kinds):
+            break
+        if any(kind.is_watched for kind in kinds):
+            stopped = stopping_points(run.errors(growing.where("stops_early")), patience).where("has_stopped")
+            growing = write_and_read(growing.join(stopped, TRIAL, "left_anti"))
+
+    errors = run.errors(planned.where("NOT stops_early"))
+    sized = derive(planned, size="trees", unit="IF(is_forest, unit / trees, unit)")
+    if run.any_watched:
+        curves = checkpoint(run.errors(planned.where("stops_early")))
+        stops = checkpoint(stopping_points(curves, patience))
+        until_stop = curves.join(stops, TRIAL).where(f"size <= best_size + {int(patience)}")
+        errors = errors.unionByName(until_stop.select(errors.columns))
+        sized = derive(sized.join(stops, TRIAL, "left"), size="nvl(best_size, size)")
+    kept = run.parts.join(sized, TRIAL).where("first_tree < size")
+    cut = f"{first_trees('ensemble', 'size - first_tree')} AS ensemble"
+    return Fitted(errors, kept.selectExpr(*TRIAL, "size", "first_tree AS part", "offset", "unit", cut), run.gains())
+
+
+def _with_stretches(trials: DataFrame, settings: TreeSettings, patience: int) -> DataFrame:
+    facts = [(number, chosen.trees, isinstance(chosen, Forest)) for number, chosen in settings.items()]
+    known = small_table(trials.sparkSession, facts, "setting_no INT, trees INT, is_forest BOOLEAN")
+    stretches = f"""IF(is_forest, least(ceil(n_rows / {_ROWS_PER_FOREST_STRETCH}), {_FOREST_STRETCHES}),
+                                  least(n_shards, {_BOOSTING_STRETCHES}))"""
+    longest = f"IF(stops_early, {_PATIENCES_PER_STRETCH * max(int(patience), 1)}, trees)"
+    return derive(
+        trials.join(F.broadcast(known), "setting_no"), stretch_trees=f"int(least(ceil(trees / {stretches}), {longest}))"
     )
 
 
-def _weight(settings: TreeSettings) -> str:
-    """How often a tree learns from a row. The first row always counts, so that no tree is left without any."""
-    draw = _uniform("tree", "row_no")
-    bootstrap = " + ".join(f"int({draw} >= {double(chance)})" for chance in _BOOTSTRAP)
-    sampled = f"int({draw} < {_of(settings, lambda chosen: float(getattr(chosen, 'row_share', 1)))})"
-    return f"IF(is_watched, 0, greatest(IF({_is_forest(settings)}, {bootstrap}, {sampled}), int(row_no = 1)))"
-
-
-def _histograms(walkers: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The rows and residuals per node and bin of the features that the node, or in boosting the tree, may use."""
-    is_forest, share = _is_forest(settings), _of(settings, lambda chosen: float(getattr(chosen, "feature_share", 1)))
-    learning = derive(walkers.where("node >= 0 AND weight > 0"), chooser=f"IF({is_forest}, node, -1)")
-    cells = derive(
-        learning,
-        residual=f"label - IF({is_forest}, 0, predicted)",
-        certain="pmod(xxhash64(tree, chooser), size(levels))",
-        others=f"IF({is_forest}, sqrt(size(levels)), {share} * size(levels)) - 1",
-    ).selectExpr("* EXCEPT (levels)", "size(levels) AS n_features", "posexplode(levels) AS (feature, level)")
-    allowed = cells.where(f"feature = certain OR {_uniform('tree', 'chooser', 'feature')} * (n_features - 1) < others")
-    binned = derive(allowed, bin=f"level * {_of(settings, lambda chosen: chosen.bins)} DIV {_LEVELS + 1}")
-    return summarize(
-        binned,
-        [*_NODE, "setting_no", "feature", "bin"],
-        n="sum(weight)",
-        total="sum(weight * residual)",
-        lowest="min(level)",
-        highest="max(level)",
+def _stretches(trials: DataFrame, turn: int) -> DataFrame:
+    """The stretches that grow in a turn, each with the ``shard`` that shapes it."""
+    of_forest = "sequence(0, int((trees - 1) DIV stretch_trees))" if turn == 0 else "array()"
+    numbered = derive(trials, stretch=f"explode(IF(is_forest, {of_forest}, array({turn})))")
+    return derive(
+        numbered.where("stretch * stretch_trees < trees"),
+        first_tree="stretch * stretch_trees",
+        end_tree="least((stretch + 1) * stretch_trees, trees)",
+        shard="stretch % n_shards",
     )
 
 
-def _best_forks(walkers: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The fork that lowers each node's squared error most. A root that cannot fork gives all its rows their mean."""
-    by_bin = f"PARTITION BY {', '.join(_NODE)}, feature ORDER BY bin"
-    sides = derive(
-        _histograms(walkers, settings).repartition(*_NODE),
-        n_low=f"sum(n) OVER ({by_bin} {SO_FAR})",
-        total_low=f"sum(total) OVER ({by_bin} {SO_FAR})",
-        n=f"sum(n) OVER ({by_bin} {WHOLE})",
-        total=f"sum(total) OVER ({by_bin} {WHOLE})",
-        threshold=f"int(nvl((highest + lead(lowest) OVER ({by_bin})) DIV 2, {_LEVELS}))",
-    )
-    means = derive(
-        sides, mean="total / n", low="total_low / n_low", high="nvl(try_divide(total - total_low, n - n_low), 0)"
-    )
-    share = _of(settings, lambda chosen: 1 / chosen.trees if isinstance(chosen, Forest) else float(chosen.rate))
-    # Each step leads from a node's mean towards its child's. Boosting starts from the whole mean of all rows.
-    base = f"CASE WHEN node > 0 THEN 0 WHEN tree > 0 OR {_is_forest(settings)} THEN {share} * mean ELSE mean END"
-    judged = derive(
-        means.where(f"n_low = n OR least(n_low, n - n_low) >= {_of(settings, lambda chosen: chosen.leaf_size)}"),
-        gain="(low - high) * (low - high) * n_low * (n - n_low) / n",
-        low_step=f"bigint(rint({base} + {share} * (low - mean)))",
-        high_step=f"bigint(rint({base} + {share} * (high - mean)))",
-    )
-    rank = f"row_number() OVER (PARTITION BY {', '.join(_NODE)} ORDER BY gain DESC, feature, bin)"
-    best = derive(judged.where("gain > 0 OR node = 0"), rank=rank).where("rank = 1")
-    return best.selectExpr(*_NODE, "gain", *_SIDES)
-
-
-def _descend(walkers: DataFrame, forks: DataFrame, settings: TreeSettings, most_forks: int) -> DataFrame:
-    """Take every row through its node's fork. Its ``node`` is -1 once it has reached a leaf."""
-    if most_forks * _FORK_BYTES <= setting(walkers.sparkSession, BROADCAST_BYTES):
-        paired = walkers.join(F.broadcast(forks), list(_NODE), "left")
-    else:
-        paired = checkpoint(salted_join(walkers, forks, _NODE, "left"))
-    goes_low = "levels[feature] <= threshold"
-    has_children = f"gain > 0 AND node < {_of(settings, lambda chosen: 2 ** (chosen.depth - 1) - 1)}"
-    return derive(
-        paired,
-        predicted=f"predicted + nvl(IF({goes_low}, low_step, high_step), 0)",
-        node=f"IF({has_children}, 2 * node + IF({goes_low}, 1, 2), -1)",
-    ).selectExpr(*walkers.columns)
-
-
-def _stopping_points(rows: DataFrame, path: str, patience: int) -> DataFrame:
-    """Note the error on the watched rows, and give each watched fit's ``best_trees`` and whether it ``has_stopped``."""
-    miss = "CAST(label - predicted AS DECIMAL(14, 0))"
-    errors = summarize(rows.where("is_watched"), ["fit"], trees="max(tree)", error=f"sum({miss} * {miss})")
-    errors.write.mode("append").parquet(path)
-    noted = rows.sparkSession.read.schema(errors.schema).parquet(path)
-    curves = summarize(noted, ["fit"], curve="sort_array(collect_list(struct(trees, error)))")
-    is_better = f"point.trees - best.trees <= {int(patience)} AND point.error < best.error"
-    best = derive(curves, best_trees=f"aggregate(curve, curve[0], (best, point) -> IF({is_better}, point, best)).trees")
-    return best.selectExpr("fit", "best_trees", f"size(curve) - best_trees >= {int(patience)} AS has_stopped")
-
-
-def _ensembles(forks: DataFrame) -> DataFrame:
-    """The trees in the stored form, whose thresholds are scaled features again."""
-    odds = f"(threshold + 0.5D) / ({_LEVELS} - threshold - 0.5D)"
-    fork = f"""struct(feature, nvl(ln({odds}) / {_STEEPNESS}, double('Infinity')) AS threshold,
-                      2 * node + 1 AS low, double(low_step) AS low_step,
-                      2 * node + 2 AS high, double(high_step) AS high_step)"""
-    by_node = f"map_from_entries(sort_array(collect_list(struct(node, {fork}))))"
-    trees = summarize(forks, ["fit", "tree"], forks=by_node, depth="length(bin(max(node) + 1))")
-    in_order = "array_sort(collect_list(struct(tree, forks)), (a, b) -> a.tree - b.tree).forks"
-    return summarize(trees, ["fit"], ensemble=f"struct(max(depth) AS depth, {in_order} AS trees)")
-
-
-def _gains(forks: DataFrame) -> DataFrame:
-    """The squared error that the forks on each feature removed, added up exactly."""
-    per_feature = summarize(forks, ["fit", "feature"], gain="double(sum(CAST(gain AS DECIMAL(28, 0))))")
-    return summarize(per_feature, ["fit"], gains="map_from_entries(sort_array(collect_list(struct(feature, gain))))")
+def _kinds(stretches: DataFrame) -> list[Row]:
+    """The work for each kind of pack. There are no more kinds than settings times widths times stretch lengths."""
+    return summarize(
+        stretches,
+        _PACK,
+        members="count(*)",
+        cells=f"sum(n_rows / n_shards * (fold + 2) / 5 * (width + {_CELLS_PER_ROW}))",
+        pooled_blocks=f"sum(IF(n_shards > 1, ceil(n_shards / {_BLOCK_SHARDS}), 0))",
+        checked_apart=f"count_if(NOT {_SEES_ALL})",
+        goes_on="bool_or(NOT is_forest AND end_tree < trees)",
+        is_watched="bool_or(stops_early)",
+    ).collect()
+
+
+@dataclass
+class _Run:
+    """What the turns so far have stored: the reports of the shaping shards, and the finished parts."""
+
+    shards: Shards
+    settings: TreeSettings
+    grown: DataFrame
+    parts: DataFrame
+    check_tasks: int = 0
+    any_watched: bool = False
+
+    def grow(self, stretches: DataFrame, kinds: list[Row]) -> None:
+        grown = write_and_read(self._shaped(stretches, kinds))
+        finished = grown.where("n_shards = 1 AND ensemble IS NOT NULL").select(self.parts.columns)
+        if blocks := sum(kind.pooled_blocks for kind in kinds):
+            finished = finished.unionByName(write_and_read(self._pooled(grown.where("n_shards > 1"), blocks)))
+        self.grown, self.parts = self.grown.unionByName(grown), self.parts.unionByName(finished)
+        cores = stretches.sparkSession.sparkContext.defaultParallelism
+        self.check_tasks = max(self.check_tasks, blocks, min(cores, sum(kind.checked_apart for kind in kinds)))
+        self.any_watched |= any(kind.is_watched for kind in kinds)
+
+    def errors(self, trials: DataFrame) -> DataFrame:
+        settings = self.settings
+
+        def check(shards: pa.Table, parts: pa.Table) -> Iterator[dict]:
+            chosen, in_order = settings[shards["setting_no"][0].as_py()], parts.sort_by("first_tree")["ensemble"]
+            for sample in _samples(shards):
+                errors = trees.staged_errors(sample, ensembles_of(in_order), chosen)
+                yield {"n_checked": np.sum(~sample.is_learned), "errors": errors}
+
+        columns = [*TRIAL, "first_tree", "n_checked", "errors"]
+        curves = self.grown.select(columns).join(trials.where(_SEES_ALL), TRIAL, "left_semi")
+        if self.check_tasks:
+            fields, apart = "n_checked BIGINT, errors ARRAY<DOUBLE>", trials.where(f"NOT {_SEES_ALL}")
+            checked = self._visit(apart, self.parts, check, fields, self.check_tasks).groupBy(TRIAL)
+            totals = checked.agg(F.lit(0).alias("first_tree"), F.sum("n_checked").alias("n_checked"), _summed("errors"))
+            curves = curves.unionByName(totals)
+        points = curves.join(trials, TRIAL).selectExpr(*columns[:-1], "unit", "posexplode(errors) AS (place, error)")
+        mse = "try_divide(error, n_checked) * unit * unit AS mse"
+        return points.selectExpr(*TRIAL, "first_tree + place + 1 AS size", mse)
+
+    def gains(self) -> DataFrame:
+        stretches = summarize(self.grown, TRIAL, each="sort_array(collect_list(struct(first_tree, gains))).gains")
+        added = "(total, more) -> zip_with(total, more, (a, b) -> nvl(a, 0) + b)"
+        return stretches.selectExpr(*TRIAL, f"aggregate(each, CAST(array() AS ARRAY<DOUBLE>), {added}) AS gains")
+
+    def _shaped(self, stretches: DataFrame, kinds: list[Row]) -> DataFrame:
+        """Grow every stretch on its own shard, with a task for each pack."""
+        settings = self.settings
+
+        def shape(members: pa.Table, earlier: pa.Table) -> Iterator[dict]:
+            about = members.drop_columns("examples").to_pylist()
+            parts_of = {_trial_of(member): [] for member in about}
+            for part, ensemble in zip(earlier.select(TRIAL).to_pylist(), ensembles_of(earlier["ensemble"])):
+                parts_of.get(_trial_of(part), []).append(ensemble)
+            samples = [sample.after(parts_of[_trial_of(member)]) for member, sample in zip(about, _samples(members))]
+            for first in about[:1]:
+                numbers, keep = range(first["first_tree"], first["end_tree"]), any(member["keep"] for member in about)
+                errors, gains, grown = trees.grow(samples, settings[first["setting_no"]], numbers, keep)
+                for at, member in enumerate(about):
+                    results = {"n_checked": np.sum(~samples[at].is_learned), "errors": errors[at], "gains": gains[at]}
+                    yield member | results | {"ensemble": grown[at]._asdict() if member["keep"] else None}
+
+        packed, tasks = _in_packs(stretches, kinds)
+        members = packed.join(self.shards.rows, [*SET, "shard"])
+        earlier = self.parts.join(packed.select(*TRIAL, "pack"), TRIAL)
+        return cogroup(members, earlier, ["pack"], tabulated(shape, _GROWN), _GROWN, "pack", tasks)
+
+    def _pooled(self, shapes: DataFrame, tasks: int) -> DataFrame:
+        """Give the leaves of new trees the mean, by rows, of what all shards fit them to."""
+        settings = self.settings
+
+        def weigh(shards: pa.Table, parts: pa.Table) -> Iterator[dict]:
+            chosen, is_new = settings[shards["setting_no"][0].as_py()], parts["is_new"].to_numpy()
+            earlier, new = ensembles_of(parts.filter(~is_new)["ensemble"]), parts.filter(is_new)
+            samples = [sample.where(sample.is_learned).after(earlier) for sample in _samples(shards)]
+            for first_tree, shape in zip(new["first_tree"].to_pylist(), ensembles_of(new["ensemble"])):
+                counts, totals = sum(trees.weigh(sample, shape, chosen, first_tree) for sample in samples)
+                yield {"first_tree": first_tree, "counts": counts, "totals": totals}
+
+        trials, new = shapes.select(*TRIAL, "n_shards").distinct(), shapes.select(self.parts.columns)
+        sent = derive(self.parts, is_new="false").unionByName(derive(new, is_new="true"))
+        weighed = self._visit(trials, sent, weigh, "first_tree INT, counts ARRAY<DOUBLE>, totals ARRAY<DOUBLE>", tasks)
+        sums = weighed.groupBy(*TRIAL, "first_tree").agg(_summed("counts"), _summed("totals"))
+        means = F.expr("zip_with(totals, counts, (total, count) -> int(rint(total / greatest(count, 1))))")
+        pooled = F.col("ensemble").withField("outputs", means).alias("ensemble")
+        return new.join(sums, [*TRIAL, "first_tree"]).select(*TRIAL, "first_tree", pooled)
+
+    def _visit(self, trials: DataFrame, parts: DataFrame, function: Visitor, fields: str, tasks: int) -> DataFrame:
+        return self.shards.visit(trials, parts, function, fields, block_shards=_BLOCK_SHARDS, tasks=tasks)
+
+
+def _in_packs(stretches: DataFrame, kinds: list[Row]) -> tuple[DataFrame, int]:
+    """The stretches with the number of their ``pack``, the costliest first, and how many packs there are."""
+    spark = stretches.sparkSession
+    share = sum(kind.cells for kind in kinds) / spark.sparkContext.defaultParallelism
+    pack_cells = min(max(share, _FEWEST_PACK_CELLS), _PACK_CELLS)
+    kinds = sorted(kinds, key=lambda kind: -min(kind.cells, max(pack_cells, kind.cells / kind.members)))
+    counts = [math.ceil(kind.cells / pack_cells) for kind in kinds]
+    rows = [(*kind[: len(_PACK)], *span) for kind, *span in zip(kinds, accumulate(counts, initial=0), counts)]
+    spans = small_table(spark, rows, ", ".join(f"{name} INT" for name in (*_PACK, "first_pack", "packs")))
+    pack = "first_pack + int(pmod(set_no + fold, packs))"
+    return derive(stretches.join(F.broadcast(spans), _PACK), pack=pack), sum(counts)
+
+
+def _trial_of(row: Mapping) -> tuple:
+    return tuple(row[name] for name in TRIAL)
+
+
+def _samples(shards: pa.Table) -> Iterator[trees.Sample]:
+    for (inputs, labels, is_learned), examples in zip(examples_of(shards), shards["examples"]):
+        levels = inputs.flatten().to_numpy().reshape(len(labels), len(examples[0]["inputs"]))
+        steps = np.rint(labels.clip(-_FARTHEST_LABEL, _FARTHEST_LABEL))
+        yield trees.Sample(levels, steps, is_learned, np.zeros(len(labels)))
+
+
+def _summed(name: str) -> Column:
+    """The sum of arrays, entry by entry."""
+    return vector_to_array(Summarizer.sum(array_to_vector(name))).alias(name)

@@ -18,6 +18,9 @@ _MOMENTUM, _VARIANCE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 # The state of training has a row for the weights and one for each of Adam's two moments.
 STATE_ROWS = 3
 
+# The states of this many sequences fit the cache.
+_PREDICTED_TOGETHER = 256
+
 Batch = tuple[np.ndarray, np.ndarray]
 
 
@@ -76,10 +79,28 @@ def _backpropagate(matrix: np.ndarray, trace: list, d_states: np.ndarray) -> tup
 
 def predict(weights: np.ndarray, sequences: np.ndarray, setting: Recurrent) -> np.ndarray:
     *layers, head = _matrices(weights, sequences.shape[2], setting)
-    signal = sequences.astype(weights.dtype)
-    for matrix in layers:
-        signal = _run_layer(matrix, signal)
-    return (signal[:, -1] @ head[:-1] + head[-1]).ravel().astype(float)
+    outputs = []
+    for signal in np.array_split(sequences.astype(weights.dtype), len(sequences) // _PREDICTED_TOGETHER + 1):
+        for matrix in layers:
+            signal = _run_layer(matrix, signal)
+        outputs.append(signal[:, -1] @ head[:-1] + head[-1])
+    return np.concatenate(outputs).ravel().astype(float)
+
+
+def by_length(steps: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For sequences whose steps follow each other in one array: the numbers and the stack of those of each length."""
+    ends = np.cumsum(lengths)
+    for length in np.unique(lengths[lengths > 0]):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, steps[ends[rows, None] + np.arange(-length, 0)]
+
+
+def predict_ragged(weights: np.ndarray, steps: np.ndarray, lengths: np.ndarray, setting: Recurrent) -> np.ndarray:
+    """The output for each sequence of ``by_length``; NaN for an empty one."""
+    outputs = np.full(len(lengths), np.nan)
+    for rows, sequences in by_length(steps, lengths):
+        outputs[rows] = predict(weights, sequences, setting)
+    return outputs
 
 
 def gradient(weights: np.ndarray, batch: Batch, setting: Recurrent, random: np.random.Generator) -> np.ndarray:

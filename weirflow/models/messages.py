@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirflow.functions.expressions import array, derive, summarize
 from weirflow.functions.numeric import clip
 from weirflow.models.linear import prediction, with_term_places
-from weirflow.models.predictors import PACK_ROWS, apply_predictors
+from weirflow.models.predictors import apply_predictors
 from weirflow.operators.cleaning import clean, distinct_times, fences, parse_records
 from weirflow.operators.features import add_features
 from weirflow.operators.forecasting import ForecastSpec
@@ -66,10 +66,9 @@ def _by_trained_bundles(messages: DataFrame, bundles: DataFrame) -> DataFrame:
     asked = checkpoint(inputs.selectExpr(*_MESSAGE, "model_path", f"{outcome} AS outcome", "ts", "inputs"))
 
     ready = asked.where("outcome = 'OK'").selectExpr("model_path", "request_id", "array(inputs) AS recent")
-    packs = summarize(ready, ["model_path"], packs=f"ceil(count(*) / {PACK_ROWS})")
-    per_target = lookup_join(ready, packs, ["model_path"]).withColumn("target", F.explode(F.lit(list(MESSAGE_TARGETS))))
+    per_target = ready.withColumn("target", F.explode(F.lit(list(MESSAGE_TARGETS))))
     predictors = bundles.selectExpr("model_path", "inline(trained.models)")
-    scored = apply_predictors(per_target, predictors, ["model_path", "target"], "pmod(xxhash64(request_id), packs)")
+    scored = apply_predictors(per_target, predictors, ["model_path", "target"])
     columns = {target: f"max(IF(target = '{target}', prediction, NULL))" for target in MESSAGE_TARGETS}
     answers = asked.join(summarize(scored, ["request_id"], columns), "request_id", "left")
     return answers.selectExpr(*_MESSAGE, "outcome", "IF(outcome = 'OK', ts, NULL) AS ts", *MESSAGE_TARGETS)

@@ -1,92 +1,148 @@
 """Trained models as table cells, and applying them to rows.
 
 A *predictor* picks and scales some of a row's features, and gives them to either a tree ensemble or a recurrent
-network. It is plain data, so thousands of them are stored, joined and applied like any other column.
+network. It is plain data, so thousands of them are stored, joined and applied like any other column. A large ensemble
+may lie in several rows, its *parts*, whose trees add up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from weirflow.functions.expressions import derive, listed, summarize
+from weirflow.functions.expressions import derive, listed, quoted, schema_with, summarize
+from weirflow.models import lstm
 from weirflow.models.families import Recurrent
-from weirflow.models.recurrent import predict_sequences
-from weirflow.operators.joins import lookup_join
-
-# A tree maps node numbers to forks, starting at 0. A row goes ``low`` up to the threshold and ``high`` above it, and
-# collects that side's step. It ends at the first number that has no fork.
-_FORK = "STRUCT<feature: INT, threshold: DOUBLE, low: INT, low_step: DOUBLE, high: INT, high_step: DOUBLE>"
-ENSEMBLE = f"STRUCT<depth: INT, trees: ARRAY<MAP<INT, {_FORK}>>>"
+from weirflow.models.trees import Ensemble
+from weirflow.operators.joins import cogroup, lookup_join
+from weirflow.operators.series import partitions_for
+from weirflow.session import BLOCK_ROWS, setting
+from weirflow.workspace import checkpoint
+
+ENSEMBLE = """STRUCT<sizes: ARRAY<INT>, features: ARRAY<INT>, thresholds: ARRAY<DOUBLE>, jumps: ARRAY<INT>,
+                     outputs: ARRAY<INT>>"""
 NETWORK = "STRUCT<units: INT, layers: INT, weights: ARRAY<FLOAT>>"
 SCALES = "ARRAY<STRUCT<place: INT, center: DOUBLE, spread: DOUBLE>>"
 
 # The prediction is ``offset`` plus ``unit`` times the output of the ensemble or the network, whichever is not null.
 # Without ``scales`` the features are taken as they are.
-PARTS = {"scales": SCALES, "offset": "DOUBLE", "unit": "DOUBLE", "ensemble": ENSEMBLE, "network": NETWORK}
-PREDICTOR = "STRUCT<" + ", ".join(f"{name}: {kind}" for name, kind in PARTS.items()) + ">"
+FIELDS = {"scales": SCALES, "offset": "DOUBLE", "unit": "DOUBLE", "ensemble": ENSEMBLE, "network": NETWORK}
+PREDICTOR = "STRUCT<" + ", ".join(f"{name}: {kind}" for name, kind in FIELDS.items()) + ">"
 
-# The rows that meet their predictor together.
-PACK_ROWS = 256
+# No task makes more copies of a model than this, or than the blocks divided by this.
+_FAN_OUT = 1_024
+# Scoring a row, and loading a model, take as long as transforming this many rows.
+_ROW_COST, _MODEL_COST = 8, 1_000
 
 
-def as_predictor(parts: DataFrame) -> DataFrame:
-    """Gather whichever of the ``PARTS`` a table has into its ``predictor``."""
-    fields = (f"CAST({name if name in parts.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in PARTS.items())
-    return derive(parts, predictor=f"struct({', '.join(fields)})").drop(*PARTS)
+def as_predictor(rows: DataFrame) -> DataFrame:
+    """Gather whichever of the ``FIELDS`` a table has into its ``predictor``."""
+    fields = (f"CAST({name if name in rows.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in FIELDS.items())
+    return derive(rows, predictor=f"struct({', '.join(fields)})").drop(*FIELDS)
 
 
 def scaled(features: str, scales: str) -> str:
     return f"transform({scales}, scale -> ({features}[scale.place] - scale.center) / scale.spread)"
 
 
+def first_trees(ensemble: str, count: str) -> str:
+    """An ensemble that is cut down to at most so many trees."""
+    sizes = f"slice({ensemble}.sizes, 1, {count})"
+    nodes = f"aggregate({sizes}, 0, (total, nodes) -> total + nodes)"
+    others = (f"slice({ensemble}.{name}, 1, {nodes}) AS {name}" for name in Ensemble._fields[1:])
+    return f"struct({sizes} AS sizes, {', '.join(others)})"
+
+
+def in_one_piece(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One ``predictor`` per key, from those of its rows in the order of ``part``."""
+    in_order = "array_sort(collect_list(struct(part, predictor)), (a, b) -> a.part - b.part).predictor"
+    trees = ", ".join(f"flatten(_parts.ensemble.{name}) AS {name}" for name in Ensemble._fields)
+    fields = {name: f"_parts[0].{name}" for name in FIELDS}
+    joined = fields | {"ensemble": f"IF({fields['ensemble']} IS NULL, NULL, struct({trees}))"}
+    return as_predictor(derive(summarize(parts, keys, _parts=in_order), joined)).drop("_parts")
+
+
 def with_forecast(rows: DataFrame) -> DataFrame:
     """Add the ``prediction`` of each row's own ``predictor`` for the last of its ``recent`` feature arrays."""
-    return derive(_with_outputs(rows, "array(recent)"), prediction="_outputs[0]").drop("_outputs")
 
+    def forecast(predictors: pa.Array, recent: pa.Array) -> pa.Array:
+        outputs = [_predict([predictor], recent[row : row + 1])[0] for row, predictor in enumerate(predictors)]
+        return pa.array(outputs, pa.float64(), from_pandas=True)
+
+    return rows.withColumn("prediction", F.arrow_udf(forecast, "DOUBLE")("predictor", "recent"))
 
-def apply_predictors(rows: DataFrame, predictors: DataFrame, keys: Sequence[str], pack: str) -> DataFrame:
-    """``with_forecast`` for rows that find their predictor by key. Rows without one are left out.
 
-    A predictor can be large, so it is joined to packs of rows and not to each. ``pack`` is an expression that
-    about ``PACK_ROWS`` rows of a key share.
+def apply_predictors(rows: DataFrame, predictors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace ``recent`` by the ``prediction`` of the predictor, whole or in parts, that has a row's keys.
+
+    Rows without a predictor are left out. The prediction is null where a feature that the predictor picks is.
+    ``rows`` is read twice, so checkpoint it if it is costly.
+    """
+    spark, keys, kept = rows.sparkSession, list(keys), rows.drop("recent").columns
+    counted = summarize(rows, keys, _rows="count(*)", n_blocks=f"ceil(count(*) / {setting(spark, BLOCK_ROWS)})")
+    sizes = checkpoint(counted)
+    cost, most_blocks = sizes.selectExpr(f"sum({_ROW_COST} * _rows + {_MODEL_COST})", "nvl(max(n_blocks), 1)").first()
+    sized = lookup_join(rows, sizes, keys) if most_blocks > 1 else derive(rows, n_blocks="1L")
+    blocks = derive(sized, block=f"pmod(xxhash64({listed(kept)}), n_blocks)")
+
+    def score(block: pa.Table, parts: pa.Table) -> pa.Table:
+        block = block if len(parts) else block[:0]
+        outputs = _predict(parts["predictor"], block["recent"].combine_chunks()) if len(block) else []
+        return block.select(kept).append_column("prediction", pa.array(outputs, pa.float64(), from_pandas=True))
+
+    parts, tasks = predictors.select(*keys, "predictor").join(sizes, keys), partitions_for(spark, cost or 0)
+    return meet_models(blocks, parts, keys, score, schema_with(rows[kept], "prediction DOUBLE"), tasks)
+
+
+def meet_models(
+    rows: DataFrame,
+    models: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+    tasks: int,
+) -> DataFrame:
+    """Call a function on each ``block`` of a key's rows together with that key's model rows.
+
+    ``models`` know the key's ``n_blocks``. A model is sent once per block, and a key's blocks go to different tasks.
     """
-    others = listed(name for name in rows.columns if name not in keys)
-    packs = summarize(derive(rows, _pack=pack), [*keys, "_pack"], _rows=f"collect_list(struct({others}))")
-    scored = _with_outputs(lookup_join(packs, predictors.select(*keys, "predictor"), keys), "_rows.recent")
-    unpacked = scored.selectExpr(*keys, "inline_outer(arrays_zip(_rows, _outputs)) AS (_row, prediction)")
-    return unpacked.select(*keys, "_row.*", "prediction")
-
-
-def _with_outputs(rows: DataFrame, sequences: str) -> DataFrame:
-    """Add ``_outputs``: what each row's predictor says to each of some sequences of feature arrays."""
-    each_scaled = f"transform({sequences}, run -> transform(run, step -> {scaled('step', 'predictor.scales')}))"
-    prepared = derive(rows, _inputs=f"IF(predictor.scales IS NULL, {sequences}, {each_scaled})")
-    of_networks = F.arrow_udf(_run_networks, "ARRAY<DOUBLE>")(
-        "predictor.network", F.expr("IF(predictor.network IS NULL, NULL, _inputs)")
-    )
-    of_trees = f"transform(_inputs, run -> {_sum_of_trees('predictor.ensemble', 'element_at(run, -1)')})"
-    outputs = f"transform(nvl(_outputs, {of_trees}), output -> predictor.offset + predictor.unit * output)"
-    return derive(prepared.withColumn("_outputs", of_networks), _outputs=outputs).drop("_inputs")
-
-
-def _sum_of_trees(ensemble: str, features: str) -> str:
-    onward = f"""CASE WHEN fork IS NULL THEN walk
-                      WHEN {features}[fork.feature] <= fork.threshold
-                           THEN struct(walk.total + fork.low_step AS total, fork.low AS node)
-                      ELSE struct(walk.total + fork.high_step AS total, fork.high AS node) END"""
-    walk = f"""aggregate(sequence(1, {ensemble}.depth), struct(so_far AS total, 0 AS node),
-                         (walk, level) -> transform(array(tree[walk.node]), fork -> {onward})[0])"""
-    return f"aggregate({ensemble}.trees, 0D, (so_far, tree) -> {walk}.total)"
-
-
-def _run_networks(networks: pa.Array, inputs: pa.Array) -> pa.Array:
-    def run(network: pa.StructScalar, sequences: pa.ListScalar) -> list[float]:
-        setting = Recurrent(network["units"].as_py(), network["layers"].as_py())
-        return predict_sequences(network["weights"].values.to_numpy(), sequences.values, setting).tolist()
-
-    outputs = [run(network, sequences) if network.is_valid else None for network, sequences in zip(networks, inputs)]
-    return pa.array(outputs, pa.list_(pa.float64()))
+    copies = derive(models, block=f"explode(sequence(0L, n_blocks - 1, {_FAN_OUT}))")
+    if tasks > _FAN_OUT:
+        copies = copies.repartition(tasks, *map(quoted, keys), "block")
+    copies = derive(copies, block=f"explode(sequence(block, least(block + {_FAN_OUT}, n_blocks) - 1))")
+    return cogroup(rows, copies, [*keys, "block"], function, schema, f"hash({listed(keys)}) + block", tasks)
+
+
+def ensembles_of(cells: Iterable[pa.StructScalar]) -> list[Ensemble]:
+    return [Ensemble(*(cell[name].values.to_numpy() for name in Ensemble._fields)) for cell in cells]
+
+
+def steps_of(sequences: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The feature arrays of some sequences as the rows of one matrix, with NaN for null, and each one's length."""
+    steps = sequences.flatten()
+    matrix = steps.flatten().to_numpy(zero_copy_only=False).reshape(len(steps), -1 if len(steps) else 0)
+    return matrix, sequences.value_lengths().fill_null(0).to_numpy()
+
+
+def _predict(parts: Sequence[pa.StructScalar], recent: pa.ListArray) -> np.ndarray:
+    (steps, lengths), first = steps_of(recent), parts[0]
+    outputs = np.full(len(recent), np.nan)
+    if not first.is_valid or not len(steps):
+        return outputs
+    if first["scales"].is_valid:
+        places, centers, spreads = (values.to_numpy() for values in first["scales"].values.flatten())
+        steps = (steps[:, places] - centers) / spreads
+
+    if (network := first["network"]).is_valid:
+        shape = Recurrent(network["units"].as_py(), network["layers"].as_py())
+        outputs = lstm.predict_ragged(network["weights"].values.to_numpy(), steps, lengths, shape)
+    else:
+        newest = steps[np.cumsum(lengths)[lengths > 0] - 1]
+        total = sum(ensemble.total(newest) for ensemble in ensembles_of(part["ensemble"] for part in parts))
+        outputs[lengths > 0] = np.where(np.isnan(newest).any(axis=1), np.nan, total)
+    return first["offset"].as_py() + first["unit"].as_py() * outputs

@@ -1,16 +1,15 @@
 """Training LSTMs on tables of any size, which MLlib does not offer.
 
-A fit's sequences are dealt into shards of the size that its setting names. In each epoch every shard improves the
-fit's weights, and Spark averages the results, Adam's moments included, by row count. The shards follow from the rows
-alone, so a model is the same on any cluster. Any number of fits share these passes.
+Every shard of a set improves a copy of the trial's weights for a few epochs. Spark then averages the copies, Adam's
+moments included, by row count, and the next few epochs start from there. Any number of trials share these passes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,136 +22,138 @@ from pyspark.sql import functions as F
 from weirflow.functions.expressions import derive, summarize
 from weirflow.models import lstm
 from weirflow.models.families import SEED, Recurrent
-from weirflow.operators.joins import lookup_join
+from weirflow.models.predictors import steps_of
+from weirflow.models.shards import SET, TRAINING_LABEL, TRIAL, TRIAL_SCHEMA, Fitted, Shards, examples_of, stopping_points
 from weirflow.sources.tables import small_table
-from weirflow.workspace import checkpoint, write_and_read
+from weirflow.workspace import write_and_read
 
 # The state is averaged in slices of this size, so that no one task adds up everything.
-_NUMBERS_PER_SLICE = 16_384
+_NUMBERS_PER_SLICE = 65_536
 
-_SLICES = "state_fit BIGINT, last_shard BIGINT, slice_no BIGINT, n_rows DOUBLE, numbers ARRAY<FLOAT>"
+# Copies are averaged and checked after these epochs, while they still drift apart quickly, and then at a steady pace.
+_FIRST_CHECKS, _EPOCHS_PER_CHECK = (1, 2, 5), 10
 
+# A task trains on about this many sequences, unless that would leave cores idle.
+_SEQUENCES_PER_TASK = 2_048
 
-def fit_networks(examples: DataFrame, settings: Mapping[int, Recurrent]) -> DataFrame:
-    """Per ``fit`` that has a sequence: the ``offset``, ``unit`` and ``network`` of its model.
+_SLICES = "slice_no INT, numbers ARRAY<FLOAT>, error DOUBLE, n_checked BIGINT"
 
-    ``examples`` have ``fit``, ``setting_no``, ``row_no``, the sequence ``inputs`` and the ``label``.
-    """
-    spark = examples.sparkSession
-    rows = examples.where("inputs IS NOT NULL").select("fit", "setting_no", "row_no", "inputs", "label")
-    sizes = [(no, chosen.shard_rows, chosen.epochs, chosen.units, chosen.layers) for no, chosen in settings.items()]
-    sizes = small_table(spark, sizes, "setting_no INT, shard_rows INT, epochs INT, units INT, layers INT")
+
+def sequence_shards(rows: DataFrame, shard_rows: int) -> Shards:
+    """Shards of the rows that have a sequence ``inputs``, with labels of unit variance."""
     # Single precision hides the last digits, which depend on the order of summing.
-    scaling = {"offset": "double(float(avg(label)))", "unit": "nvl(nullif(double(float(stddev_pop(label))), 0), 1)"}
-    fits = summarize(rows, ["fit", "setting_no"], scaling, n_rows="count(*)").join(F.broadcast(sizes), "setting_no")
-    fits = checkpoint(derive(fits, shards="ceil(n_rows / shard_rows)"))
-
-    dealt = derive(
-        lookup_join(rows.drop("setting_no"), fits, ["fit"]),
-        shard="pmod(xxhash64(row_no, float(label)), shards)",
-        inputs="CAST(inputs AS ARRAY<ARRAY<FLOAT>>)",
-        label="float((label - offset) / unit)",
-    )
-    columns = ("fit", "shard", "setting_no", "epochs", "row_no", "inputs", "label", "hash(inputs) AS tie_break")
-    shards = checkpoint(dealt.selectExpr(*columns))
-    n_shards, n_full_shards = fits.selectExpr("nvl(sum(shards), 1)", "nvl(sum(n_rows / shard_rows), 1)").first()
-    tasks = min(n_shards, max(spark.sparkContext.defaultParallelism, math.ceil(n_full_shards)))
-
-    states, finished = small_table(spark, [], _SLICES), []
-    for epoch in range(max(chosen.epochs for chosen in settings.values())):
-        states = write_and_read(_after_epoch(shards.where(f"epochs > {epoch}"), states, settings, epoch, tasks))
-        if any(chosen.epochs == epoch + 1 for chosen in settings.values()):
-            finished.append(fits.where(f"epochs = {epoch + 1}").join(_weights(states), "fit"))
-    models = reduce(DataFrame.unionByName, finished)
-    return models.selectExpr("fit", "offset", "unit", "struct(units, layers, weights) AS network")
-
-
-def _after_epoch(
-    shards: DataFrame, states: DataFrame, settings: Mapping[int, Recurrent], epoch: int, tasks: int
+    mean, deviation = (f"double(float({aggregate}({TRAINING_LABEL})))" for aggregate in ("avg", "stddev_pop"))
+    inputs, unit = "CAST(inputs AS ARRAY<ARRAY<FLOAT>>)", f"nvl(nullif({deviation}, 0), 1)"
+    return Shards.deal(rows.where("inputs IS NOT NULL"), shard_rows, inputs, mean, unit)
+
+
+def fit_networks(
+    shards: Shards,
+    trials: DataFrame,
+    settings: Mapping[int, Recurrent],
+    *,
+    patience: int = 1,
+    race_from: int | None = None,
+) -> Fitted:
+    """Fit some trials, which say whether each ``stops_early``. The errors cover the epochs of all ``settings``.
+
+    An error is that of the copies, each on its own shard, just before they are averaged. A trial that stops early ends
+    ``patience`` epochs after its lowest error, and keeps the weights from there.
+
+    From the epoch ``race_from`` on, each check drops the worse half of a set's settings. The last one left ends too,
+    and its errors then stand for those at its full size.
+    """
+    spark = trials.sparkSession
+    facts = [(number, chosen.epochs, chosen.units, chosen.layers) for number, chosen in settings.items()]
+    known = small_table(spark, facts, "setting_no INT, epochs INT, units INT, layers INT")
+    running = planned = write_and_read(shards.described(trials).join(F.broadcast(known), "setting_no"))
+    stored = [small_table(spark, [], f"{TRIAL_SCHEMA}, {_SLICES}, size INT")]
+    errors = winners = _errors(stored[0], planned)
+
+    for first, end in pairwise(_checks([chosen.epochs for chosen in settings.values()])):
+        running = running.where(f"epochs > {first}")
+        copies, rows, any_watched = running.selectExpr("sum(n_shards)", "sum(n_rows)", "bool_or(stops_early)").first()
+        if not copies:
+            break
+        tasks = min(copies, max(2 * spark.sparkContext.defaultParallelism, math.ceil(rows / _SEQUENCES_PER_TASK)))
+        stored.append(write_and_read(_after_epochs(shards, running, stored[-1], settings, range(first, end), tasks)))
+        errors = _errors(reduce(DataFrame.unionByName, stored), planned)
+        if race_from is not None and end >= race_from:
+            ahead = write_and_read(_better_half(_errors(stored[-1], planned)).join(running, TRIAL))
+            won = ahead.where(f"is_last AND epochs > {end}").selectExpr(*TRIAL, "epochs AS size", "mse")
+            running, winners = ahead.where("NOT is_last").select(planned.columns), winners.unionByName(won)
+        elif any_watched and end > patience:
+            stopped = stopping_points(errors, patience).where("has_stopped").join(planned.where("stops_early"), TRIAL)
+            running = write_and_read(running.join(stopped, TRIAL, "left_anti"))
+
+    stops = planned.join(stopping_points(errors, patience), TRIAL, "left")
+    sized = derive(stops, size="IF(stops_early, nvl(best_size, epochs), epochs)")
+    return Fitted(errors.unionByName(winners), _networks(reduce(DataFrame.unionByName, stored), sized))
+
+
+def _checks(sizes: list[int]) -> list[int]:
+    """The epochs after which the copies are averaged, from 0."""
+    usual = {*_FIRST_CHECKS, *range(0, max(sizes), _EPOCHS_PER_CHECK)}
+    return sorted({epoch for epoch in usual if epoch < max(sizes)}.union(sizes))
+
+
+def _after_epochs(
+    shards: Shards, trials: DataFrame, states: DataFrame, settings: Mapping[int, Recurrent], epochs: range, tasks: int
 ) -> DataFrame:
-    def improve(shard: pa.Table, slices: pa.Table) -> pa.Table:
-        state = _train_shard(shard, slices, settings, epoch) if len(shard) else []
-        pieces = [state[start : start + _NUMBERS_PER_SLICE] for start in range(0, len(state), _NUMBERS_PER_SLICE)]
-        named = shard.select(["fit", "shard"]).take(np.zeros(len(pieces), int))
-        return pa.table(
-            {
-                "state_fit": named["fit"],
-                "last_shard": named["shard"],
-                "slice_no": np.arange(len(pieces)),
-                "n_rows": np.full(len(pieces), float(len(shard))),
-                "numbers": pa.array(pieces, pa.list_(pa.float32())),
-            }
-        )
-
-    own, sent = ["fit", "shard"], ["state_fit", "state_shard"]
-    copies = derive(states, state_shard="explode(sequence(0, last_shard))").repartition(tasks, *sent).groupBy(*sent)
-    results = shards.repartition(tasks, *own).groupBy(*own).cogroup(copies).applyInArrow(improve, _SLICES)
-    mean = Summarizer.mean(array_to_vector("numbers"), F.col("n_rows"))
-    return results.groupBy("state_fit", "slice_no").agg(
-        F.max("last_shard").alias("last_shard"), vector_to_array(mean, "float32").alias("numbers")
-    )
-
-
-def _train_shard(shard: pa.Table, slices: pa.Table, settings: Mapping[int, Recurrent], epoch: int) -> np.ndarray:
-    """The state after one pass over a shard, from the given slices or in the first epoch from the initial weights."""
-    setting = settings[shard["setting_no"][0].as_py()]
-    shard = shard.sort_by([(name, "ascending") for name in ("row_no", "label", "tie_break")])
-    random, labels = np.random.default_rng([SEED, epoch, shard["shard"][0].as_py()]), shard["label"].to_numpy()
-    batches = [
-        batch
-        for rows, sequences in _by_length(shard["inputs"].combine_chunks())
-        for batch in lstm.shuffled_batches((sequences, labels[rows]), setting.batch_size, random)
-    ]
+    def improve(shard: pa.Table, slices: pa.Table) -> Iterator[dict]:
+        ((inputs, labels, is_learned),), setting = examples_of(shard), settings[shard["setting_no"][0].as_py()]
+        if not is_learned.any():
+            return
+        learned = inputs.filter(is_learned), labels[is_learned]
+        state = _trained(*learned, slices, setting, epochs, shard["shard"][0].as_py())
+        misses = lstm.predict_ragged(state[0], *steps_of(inputs.filter(~is_learned)), setting) - labels[~is_learned]
+        about = {"n_rows": float(is_learned.sum()), "error": np.sum(misses**2), "n_checked": len(misses)}
+        for number, start in enumerate(range(0, state.size, _NUMBERS_PER_SLICE)):
+            yield about | {"slice_no": number, "numbers": state.ravel()[start : start + _NUMBERS_PER_SLICE]}
+
+    copies = shards.visit(trials, states, improve, f"{_SLICES}, n_rows DOUBLE", block_shards=1, tasks=tasks)
+    mean = vector_to_array(Summarizer.mean(array_to_vector("numbers"), F.col("n_rows")), "float32")
+    totals = (F.sum(name).alias(name) for name in ("error", "n_checked"))
+    return copies.groupBy(*TRIAL, "slice_no").agg(mean.alias("numbers"), *totals, F.lit(epochs.stop).alias("size"))
+
+
+def _trained(
+    inputs: pa.Array, labels: np.ndarray, slices: pa.Table, setting: Recurrent, epochs: range, shard: int
+) -> np.ndarray:
+    """The state after some epochs on one shard, from the given slices or else from the initial weights."""
+    steps, lengths = steps_of(inputs)
     if len(slices):
         state = pc.list_flatten(slices.sort_by("slice_no")["numbers"]).to_numpy().reshape(lstm.STATE_ROWS, -1)
     else:
-        state = lstm.initial_state(batches[0][0].shape[2], setting)
-    return lstm.descend(state, batches, setting, random, steps_done=epoch * len(batches)).ravel()
-
-
-def _weights(states: DataFrame) -> DataFrame:
-    joined = "flatten(sort_array(collect_list(struct(slice_no, numbers))).numbers)"
-    whole = summarize(states, ["state_fit"], state=joined)
-    return whole.selectExpr("state_fit AS fit", f"slice(state, 1, size(state) DIV {lstm.STATE_ROWS}) AS weights")
-
-
-def _by_length(inputs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers and the stacked sequences of each sequence length. Null sequences are left out."""
-    lengths = pc.list_value_length(inputs).fill_null(0).to_numpy()
-    for length in np.unique(lengths[lengths > 0]):
-        rows = np.flatnonzero(lengths == length)
-        yield rows, pc.list_flatten(inputs.take(rows), recursive=True).to_numpy().reshape(len(rows), length, -1)
-
-
-def predict_sequences(weights: np.ndarray, inputs: pa.Array, setting: Recurrent) -> np.ndarray:
-    """A network's output for each sequence; NaN for a null one."""
-    outputs = np.full(len(inputs), np.nan)
-    for rows, sequences in _by_length(inputs):
-        outputs[rows] = lstm.predict(weights, sequences, setting)
-    return outputs
-
-
-@dataclass(frozen=True)
-class RecurrentModel:
-    """A single network that reads the column ``inputs``. It learns labels that are scaled to unit variance."""
-
-    setting: Recurrent
-    weights: np.ndarray
-    label_center: float
-    label_spread: float
-
-    @classmethod
-    def fit(cls, examples: DataFrame, setting: Recurrent) -> RecurrentModel:
-        fitted = fit_networks(derive(examples, fit="0L", setting_no="0"), {0: setting}).first()
-        if fitted is None:
-            raise ValueError("There are no sequences to train on.")
-        return cls(setting, np.array(fitted.network.weights, np.float32), fitted.offset, fitted.unit)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``prediction`` for each row; null where it has no sequence."""
+        state = lstm.initial_state(steps.shape[1], setting)
+    stacks = [(sequences, labels[rows]) for rows, sequences in lstm.by_length(steps, lengths)]
+    for epoch in epochs:
+        random = np.random.default_rng([SEED, epoch, shard])
+        batches = [batch for stack in stacks for batch in lstm.shuffled_batches(stack, setting.batch_size, random)]
+        state = lstm.descend(state, batches, setting, random, steps_done=epoch * len(batches))
+    return state
+
+
+def _errors(states: DataFrame, trials: DataFrame) -> DataFrame:
+    firsts = states.where("slice_no = 0").join(trials, TRIAL)
+    return firsts.selectExpr(*TRIAL, "size", "try_divide(error, n_checked) * unit * unit AS mse")
+
+
+def _better_half(errors: DataFrame) -> DataFrame:
+    """The errors of each set's better settings by their mean over the folds, and whether one ``is_last`` of them."""
+    means = summarize(errors, [*SET, "setting_no"], mean="float(avg(mse))")
+    ranked = derive(
+        means,
+        rank="row_number() OVER (PARTITION BY set_no ORDER BY mean NULLS LAST, setting_no)",
+        half="(count(*) OVER (PARTITION BY set_no) + 1) DIV 2",
+    )
+    ahead = ranked.where("rank <= half").selectExpr(*SET, "setting_no", "half = 1 AS is_last")
+    return errors.join(ahead, [*SET, "setting_no"])
 
-        def predict(inputs: pa.Array) -> pa.Array:
-            outputs = predict_sequences(self.weights, inputs, self.setting)
-            return pa.array(self.label_center + self.label_spread * outputs, from_pandas=True)
 
-        return rows.withColumn("prediction", F.arrow_udf(predict, "double")("inputs"))
+def _networks(states: DataFrame, sized: DataFrame) -> DataFrame:
+    joined = "flatten(array_sort(collect_list(struct(slice_no, numbers)), (a, b) -> a.slice_no - b.slice_no).numbers)"
+    described = [*TRIAL, "size", "offset", "unit"]
+    whole = summarize(states.join(sized, [*TRIAL, "size"]), [*described, "units", "layers"], state=joined)
+    weights = f"slice(state, 1, size(state) DIV {lstm.STATE_ROWS}) AS weights"
+    return whole.selectExpr(*described, "0 AS part", f"struct(units, layers, {weights}) AS network")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weirflow.functions.expressions import derive, listed, quoted, summarize
 from weirflow.functions.sizes import row_bytes
@@ -52,3 +54,28 @@ def salted_join(
     dealt = derive(rows.join(hot_keys, keys, "left"), _salt=f"pmod(xxhash64({hashable}), nvl(_salts, 1))")
     copied = derive(lookup.join(hot_keys, keys, "left"), _salt="explode(sequence(0, nvl(_salts, 1) - 1))")
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def cogroup(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+    task: str,
+    tasks: int,
+) -> DataFrame:
+    """Call a function on the rows of both sides for each key, whose groups must be of a bounded size.
+
+    The expression ``task`` deals the keys to the tasks, by its remainder. Spark's own cogroup sizes tasks by their
+    bytes, and would give many groups that are small but costly to a single one.
+    """
+    keys = list(map(quoted, keys))
+    first, second = left.selectExpr(*keys, "struct(*) AS _left"), right.selectExpr(*keys, "struct(*) AS _right")
+    both = derive(first.unionByName(second, allowMissingColumns=True), _task=f"int(pmod({task}, {tasks}))")
+
+    def call(group: pa.Table) -> pa.Table:
+        sides = (group[name].combine_chunks().drop_null() for name in ("_left", "_right"))
+        return function(*map(pa.Table.from_struct_array, sides))
+
+    return both.repartitionById(tasks, "_task").groupBy("_task", *keys).applyInArrow(call, schema)
