@@ -28,10 +28,10 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_BYTES, str(8 * SLICE_BYTES))
 
 
-def slices(texts: pa.Array) -> list[slice]:
-    """Consecutive row ranges of about ``SLICE_BYTES`` each. No text is cut."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
+    """Consecutive row ranges of about ``size`` bytes each. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
@@ -41,12 +41,12 @@ def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[rows] for rows in slices(batch["text"]))
 
 
-def text_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def text_udf(function: Callable[..., pa.Array], returns: str, size: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that calls ``function`` on slices of its arguments, the first of which is a text."""
     limit_arrow_batches(SparkSession.active())
 
     def by_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(values[rows] for values in columns)) for rows in slices(columns[0])])
+        return pa.concat_arrays([function(*(values[rows] for values in columns)) for rows in slices(columns[0], size)])
 
     return F.arrow_udf(by_slices, returns)
 

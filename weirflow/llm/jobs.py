@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirflow.llm.byte_pairs import BytePairs, add_byte_pair_ids, as_bytes
+from weirflow.llm.collocations import mine_collocations
 from weirflow.llm.exact_dedup import Keep, mark_exact_duplicates
 from weirflow.llm.frames import text_of
 from weirflow.llm.language_id import add_language, fit_language_model
@@ -14,6 +16,7 @@ from weirflow.llm.minhash import Similarity
 from weirflow.llm.mixing import mix_sources
 from weirflow.llm.near_dedup import mark_near_duplicates
 from weirflow.llm.sentence_pieces import Vocabulary, add_token_ids
+from weirflow.llm.spelling import group_spelling_variants, letter_runs
 from weirflow.llm.substring_dedup import remove_repeated_passages
 from weirflow.llm.tables import read_corpus_table
 from weirflow.llm.toxicity import add_toxicity, fit_toxicity
@@ -85,5 +88,27 @@ def tokenized_documents(spark: SparkSession, data_dir: str, model_path: str | No
     return encoded.select("doc_id", "token_ids", "n_tokens", round_trip.alias("round_trip"))
 
 
+def byte_pair_digests(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Every document's number of byte-level BPE tokens, with digests of their ids and of the text they decode to."""
+    vocabulary, ids = BytePairs.load(vocabulary_path), F.col("token_ids")
+    return add_byte_pair_ids(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.col("n_tokens").cast("long"),
+        F.sha2(as_bytes(ids), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 6) -> DataFrame:
+    """Every frequent word of the documents with the form that it is likely a misspelling of."""
+    words = F.explode_outer(letter_runs(F.col("text"), min_length=min_length)).alias("word")
+    return group_spelling_variants(read_corpus_table(spark, data_dir, "documents").select(words), min_length=min_length)
+
+
+def collocations(spark: SparkSession, data_dir: str, top: int = 2_000) -> DataFrame:
+    """Each language's phrases of two or three words that hold together most."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents"), top=top)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold

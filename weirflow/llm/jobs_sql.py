@@ -61,3 +61,72 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM reachable JOIN sizes USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+_LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+LETTER_RUNS = rf"""
+SELECT doc_id, unnest(regexp_extract_all({_LOWER_CASE}, '[a-z\x{{C0}}-\x{{FF}}]+')) AS word FROM documents
+"""
+
+# The rest of a recursive statement that has the table ``occurrences``.
+VARIANTS_OF_OCCURRENCES = """
+words AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 6 GROUP BY word HAVING n >= 5
+), shortened AS (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), near AS (
+    SELECT a.word, b.word AS other FROM shortened a JOIN shortened b USING (place, rest) WHERE a.word != b.word
+    UNION SELECT word, rest FROM shortened
+    UNION SELECT rest, word FROM shortened
+), nearest AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other, max(n) AS other_n
+    FROM near JOIN words ON words.word = other
+    GROUP BY near.word
+), forms AS MATERIALIZED (
+    SELECT word, n, coalesce(n_near, 0) AS n_near,
+           IF(other_n >= 5 * n, other, NULL) AS form, IF(other_n >= 5 * n, other_n, NULL) AS form_n
+    FROM words LEFT JOIN nearest USING (word)
+), followed(word, root, onward) AS (
+    SELECT word, word, form FROM forms
+    UNION ALL
+    SELECT followed.word, onward, form FROM followed JOIN forms ON forms.word = onward
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN followed USING (word) WHERE onward IS NULL
+"""
+
+SPELLING_VARIANTS = f"WITH RECURSIVE occurrences AS ({LETTER_RUNS}), {VARIANTS_OF_OCCURRENCES}"
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT row_number() OVER () AS piece, lang, regexp_extract_all(part, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array({_LOWER_CASE}, '[.,;:!?\x0A-\x0D]')) AS part FROM documents)
+), runs AS (
+    SELECT lang, one, lead(one) OVER onward AS two, lead(one, 2) OVER onward AS three
+    FROM (SELECT piece, lang, unnest(words) AS one, unnest(range(len(words))) AS place FROM pieces)
+    WINDOW onward AS (PARTITION BY piece ORDER BY place)
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS f
+    FROM (SELECT lang, unnest([one, one || ' ' || two, one || ' ' || two || ' ' || three]) AS phrase FROM runs)
+    GROUP BY ALL
+), candidates AS (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words FROM counts WHERE f >= 10 AND contains(phrase, ' ')
+), around AS (
+    SELECT lang, a AS longer, unnest([array_to_string(words[:2], ' '), array_to_string(words[2:], ' ')]) AS phrase
+    FROM candidates WHERE len(words) = 3
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates c
+    WHERE NOT EXISTS (FROM around WHERE lang = c.lang AND phrase = c.phrase AND 100 * longer >= 50 * c.a)
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, a, head.f AS l, tail.f AS r,
+           (1000000 * a::HUGEINT * a // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts JOIN counts head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[:k], ' ')
+              JOIN counts tail ON tail.lang = cuts.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM runs GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
