@@ -169,7 +169,8 @@ def test_a_divided_set_is_learned_as_well_as_a_whole_one_in_jobs_that_do_not_gro
 
 
 def test_boosting_that_resumes_equals_boosting_in_one_go(spark):
-    shards, settings = binned_shards(spark.createDataFrame(examples(0, X, Y)), 1000), {0: Boosting(15, 2, 0.05, 32, 0.8)}
+    shards = binned_shards(spark.createDataFrame(examples(0, X, Y)), 1000)
+    settings = {0: Boosting(15, 2, 0.05, row_share=0.8)}
     # With a patience of one tree, the trial is looked at after ten.
     whole, resumed = (fit_trees(shards, trials(spark, [(0, 0)], watched), settings).parts for watched in (False, True))
     assert sorted(resumed.selectExpr("part", "size(ensemble.sizes)").collect()) == [(0, 10), (10, 5)]
@@ -219,7 +220,8 @@ def test_a_network_learns_the_same_on_any_number_of_cores(spark, monkeypatch):
 def test_a_race_halves_the_networks_at_each_check_until_the_best_is_left(spark):
     rows = spark.createDataFrame(examples(0, X, Y)).selectExpr("*", "array(features, features) AS inputs")
     settings = {no: Recurrent(8, 1, rate, epochs=1000) for no, rate in enumerate((1e-6, 0.003, 0.03, 1e-5))}
-    raced = fit_networks(sequence_shards(rows, 1000), trials(spark, [(0, no) for no in settings]), settings, race_from=1)
+    rivals = trials(spark, [(0, number) for number in settings])
+    raced = fit_networks(sequence_shards(rows, 1000), rivals, settings, race_from=1)
     checked = raced.errors.toPandas().groupby("size").setting_no.agg(sorted)
     assert checked.to_dict() == {1: [0, 1, 2, 3], 2: [1, 2], 1000: [2]}
 

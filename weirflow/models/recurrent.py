@@ -23,7 +23,16 @@ from weirflow.functions.expressions import derive, summarize
 from weirflow.models import lstm
 from weirflow.models.families import SEED, Recurrent
 from weirflow.models.predictors import steps_of
-from weirflow.models.shards import SET, TRAINING_LABEL, TRIAL, TRIAL_SCHEMA, Fitted, Shards, examples_of, stopping_points
+from weirflow.models.shards import (
+    SET,
+    TRAINING_LABEL,
+    TRIAL,
+    TRIAL_SCHEMA,
+    Fitted,
+    Shards,
+    examples_of,
+    stopping_points,
+)
 from weirflow.sources.tables import small_table
 from weirflow.workspace import write_and_read
 
