@@ -66,3 +66,8 @@ def test_formatting_takes_one_shuffle_and_no_python(spark, capsys):
     format_conversations(conversations(spark, [(1, 0, "user", "a"), (2, 0, "user", "b")])).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+
+
+def test_an_id_column_that_is_named_like_a_result_stays_apart(spark):
+    turns = conversations(spark, [(7, 0, "user", "hello")]).withColumnRenamed("conv_id", "part")
+    assert rows_of(format_conversations(turns, id_col="part"), "part_", "part") == [(7, 0)]

@@ -1,10 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, with_clashing_columns
+from weirflow.llm.batches import fixed_random, mix
 from weirflow.llm.fingerprints import Fingerprinter, add_fingerprints, as_hex, densify
+from weirflow.llm.text import shingles
 
 
 def likenesses(spark, fingerprinter, pairs):
@@ -47,3 +50,22 @@ def test_equal_texts_have_equal_fingerprints_in_any_rows(spark):
     counted = printed.groupBy(as_hex(F.col("fingerprint")).alias("hex")).count()
     assert rows_of(counted.withColumn("digits", F.length("hex")), "count", "digits") == [(2, 256), (3, 256)]
     assert add_fingerprints(documents(spark, [])).collect() == []
+
+
+def test_bins_densification_packing_and_likeness_equal_a_plain_calculation(spark):
+    fingerprinter, texts = Fingerprinter(bins=32), [prose(1, 14), prose(1, 20), prose(2, 400), "two words"]
+    priorities = fixed_random(32 * 32).reshape(32, 32)
+
+    def stored_bits(text):
+        minima = {}
+        for shingle in sorted(shingles(pa.array([text]), 5)[0].tolist()):
+            minima.setdefault(shingle * 32 >> 64, shingle)
+        donors = [own if own in minima else min(minima, key=priorities[:, own].item) for own in range(32)]
+        return (mix(np.array([minima[donor] for donor in donors], np.uint64) + fixed_random(32)) % 16).tolist()
+
+    expected = list(map(stored_bits, texts))
+    found = rows_of(add_fingerprints(documents(spark, enumerate(texts)), fingerprinter), "doc_id", "fingerprint")
+    assert [[word >> shift & 15 for word in words for shift in range(0, 64, 4)] for _, words in found] == expected
+    agreement = np.equal(*expected[:2]).mean()
+    likeness = fingerprinter.likeness(*(F.lit(words).cast("array<long>") for _, words in found[:2]))
+    assert spark.range(1).select(likeness).first()[0] == pytest.approx((agreement - 1 / 16) / (1 - 1 / 16))

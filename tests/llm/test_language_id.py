@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import rows_of
@@ -76,3 +77,30 @@ def test_held_out_sample_documents_are_recognised(spark, sample_dir):
     truth = spark.read.parquet(f"{sample_dir}/documents.parquet")
     held_out = document_languages(spark, sample_dir).where("held_out AND lang_pred != 'und'").join(truth, "doc_id")
     assert held_out.selectExpr("avg(int(lang_pred = lang))").first()[0] >= 0.97
+
+
+def test_languages_are_learned_from_texts_that_exceed_their_allowance(spark):
+    rows = [(n, "12 " * 5000 + f"{sentence(lang, n, 16_000)} " * 51, lang) for n, lang in enumerate(["aa", "cc"])]
+    assert min(len(text) for _, text, _ in rows) > LanguageTraining().sample_chars / 2
+    learned = fit_language_model(documents(spark, rows, LABELLED), LanguageTraining(steps=200))
+    unseen = documents(spark, [(n, sentence(lang, "unseen", 20)) for n, lang in enumerate(["aa", "cc"])])
+    assert rows_of(add_language(unseen, learned), "doc_id", "language") == [(0, "aa"), (1, "cc")]
+
+
+@pytest.mark.parametrize("sample_chars", [1, 2_400])
+def test_a_small_sample_loses_no_language(spark, sample_chars):
+    languages = tuple(f"l{number:02}" for number in range(40))
+    rows = [(n, sentence("aa", f"{lang}{n}", 10), lang) for lang in languages for n in range(30)]
+    training = LanguageTraining(sample_chars=sample_chars, steps=5)
+    assert fit_language_model(documents(spark, rows, LABELLED), training).languages == languages
+
+
+def test_confidences_equal_a_plain_softmax_of_the_mean_embedding(spark, model):
+    texts, expected = [sentence("aa", 0, 1), sentence("bb", 0, 3), "kalo жеду"], []
+    for number, text in enumerate(texts):
+        subwords = [subword for portion in model.training.subwords(pa.array([text])) for subword in portion.hashes]
+        mean = sum(model.embeddings[subword] for subword in subwords) / len(subwords)
+        powers = np.exp(mean @ model.weights * model.sharpness * len(subwords) / (len(subwords) + model.half_trust))
+        expected.append((number, model.languages[powers.argmax()], pytest.approx(powers.max() / powers.sum(), 1e-4)))
+    found = add_language(documents(spark, enumerate(texts)), model)
+    assert rows_of(found, "doc_id", "likeliest_language", "language_confidence") == expected

@@ -6,7 +6,9 @@ import pytest
 
 from tests.helpers import rows_of
 from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, with_clashing_columns
+from weirflow.llm.jobs import source_mixture
 from weirflow.llm.mixing import mix_sources, poisson_quantiles
+from weirflow.llm.tables import read_corpus_table
 from weirflow.session import BLOCK_ROWS, BROADCAST_BYTES
 
 SOURCED = "doc_id LONG, text STRING, source STRING"
@@ -72,3 +74,16 @@ def test_nothing_to_mix(spark, docs):
     assert mix_sources(docs, {"web": 0}).collect() == []
     with pytest.raises(ValueError):
         mix_sources(docs, {"web": -1})
+
+
+def test_the_sample_mixture_equals_a_plain_calculation(spark, sample_dir):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    drawn = docs.selectExpr("doc_id", "nvl(source, '')", "xxhash64(0, doc_id)").collect()
+    sizes, expected = Counter(source for _, source, _ in drawn), []
+    for doc_id, source, hashed in sorted(drawn):
+        rate = math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values())) * len(drawn) / sizes[source]
+        chance, copy = hashed % 2**64 / 2**64, 0
+        while (chance := chance - rate**copy * math.exp(-rate) / math.factorial(copy)) >= 0:
+            expected.append((doc_id, copy))
+            copy += 1
+    assert rows_of(source_mixture(spark, sample_dir), "doc_id", "copy") == expected

@@ -13,6 +13,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from weirflow.llm import near_dedup
 from weirflow.llm.batches import fixed_random
 from weirflow.llm.components import connected_components
 from weirflow.llm.jobs import near_duplicates
@@ -117,3 +118,17 @@ def test_components_of_long_paths_and_a_random_graph(spark, configure, task_link
 
 def test_the_job_matches_its_sql(spark, sample_dir):
     assert_same_rows(near_duplicates(spark, sample_dir), run_corpus_sql(NEAR_DUPLICATES, sample_dir))
+
+
+def test_repeated_rows_do_not_swell_a_tile(spark, monkeypatch):
+    sent, links = [], near_dedup._links
+
+    def counted(tiles, texts, similarity):
+        sent.append(tiles.join(texts, "node").count())
+        return links(tiles, texts, similarity)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    text = prose(1, 60)
+    marked = mark_near_duplicates(documents(spark, [(1, text)] * 3000 + [(2, f"{text} more")]))
+    counts = marked.groupBy("doc_id", "component_id").count()
+    assert rows_of(counts, *counts.columns) == [(1, 1, 3000), (2, 1, 1)] and sent == [2]

@@ -1,5 +1,6 @@
 import random
 import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -101,3 +102,33 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_dir):
     held_out = scores.where("held_out").join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
     rates = dict(held_out.groupBy("toxic").avg("predicted").collect())
     assert rates[1] >= 0.8 and rates[0] <= 0.03
+
+
+def test_ratios_and_scores_equal_a_plain_calculation(spark):
+    training = ToxicityTraining(steps=50)
+
+    def features(text):
+        portions = char_ngrams(pa.array([text]), training.ngram_sizes)
+        counts = Counter(ngram >> 16 for portion in portions for ngram in portion.hashes.tolist())
+        return {4 * ngram + level for ngram, count in counts.items() for level in range(4) if count >= 2**level}
+
+    texts = [prose(n, 30) + f" {INSULTS[n % 3]}" * (n % 4 == 0) * (1 + n % 8 // 4) for n in range(200)]
+    docs = documents(spark, enumerate(texts))
+    fitted = fit_toxicity(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(200)]), training)
+
+    toxic, clean = Counter(), Counter()
+    for n, text in enumerate(texts):
+        (clean if n % 4 else toxic).update(features(text))
+    ratios = {}
+    for name in sorted(toxic | clean):
+        chance = (toxic[name] + clean[name]) / (toxic.total() + clean.total())
+        evidence = 2 * sum(own[name] * np.log(own[name] / chance / own.total()) for own in (toxic, clean) if own[name])
+        ratio = np.log((toxic[name] + 0.25) / toxic.total()) - np.log((clean[name] + 0.25) / clean.total())
+        if evidence >= training.min_evidence and abs(ratio) >= training.min_ratio:
+            ratios[name] = ratio
+    assert ratios and dict(zip(fitted.features.names.tolist(), fitted.ratios)) == pytest.approx(ratios)
+
+    terms = {name: ratio * weight for (name, ratio), weight in zip(ratios.items(), fitted.weights)}
+    logits = np.array([fitted.intercept + sum(terms.get(name, 0) for name in features(text)) for text in texts])
+    scores = [score for _, score in rows_of(add_toxicity(docs, fitted), "doc_id", "toxicity")]
+    assert scores == pytest.approx(1 / (1 + np.exp(-logits)))

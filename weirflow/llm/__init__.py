@@ -4,6 +4,7 @@ They share these conventions:
 
 - A null text counts as empty, and texts are always processed whole.
 - Input columns pass through, whatever their names. A result column replaces an input column of the same name.
+- Substring dedup, near-dedup and mixing need whole numbers as ids. Hash other ids first, say with ``xxhash64``.
 - An empty table gives an empty result with the usual columns.
 - Results depend on the rows alone, never on their order or partitioning.
 

@@ -49,7 +49,8 @@ def format_conversations(
     so many turn numbers make a row of their own, numbered by ``part``; use it for conversations too long for one row.
 
     Turns are ordered by number, with null last, and ties by role and text. Repeated rows are all kept. A null role
-    or text counts as empty, and rows without an id form one conversation. Other columns are left out.
+    or text counts as empty, and rows without an id form one conversation. Other columns are left out. If the id
+    column has the name of a result column, it gets an underscore appended.
     """
     number = column(turn_col)
     turn = F.struct(
@@ -69,7 +70,7 @@ def format_conversations(
     )
     merged = escaped.select("id", "part", _messages(F.col("roles"), F.col("texts")).alias("messages"))
     return merged.select(
-        F.col("id").alias(id_col),
+        F.col("id").alias(f"{id_col}_" if id_col.lower() in ("part", "text", "n_messages", "loss_spans") else id_col),
         "part",
         F.array_join(F.transform("messages", _formatted), "").alias("text"),
         F.size("messages").alias("n_messages"),

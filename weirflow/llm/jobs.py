@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.llm.byte_pairs import BytePairs, add_byte_pair_ids, as_bytes
+from weirflow.llm.chat import format_conversations, loss_texts, parse_turns
 from weirflow.llm.collocations import mine_collocations
 from weirflow.llm.exact_dedup import Keep, mark_exact_duplicates
+from weirflow.llm.fingerprints import Fingerprinter, add_fingerprints, as_hex
 from weirflow.llm.frames import text_of
 from weirflow.llm.language_id import add_language, fit_language_model
 from weirflow.llm.minhash import Similarity
 from weirflow.llm.mixing import mix_sources
 from weirflow.llm.near_dedup import mark_near_duplicates
+from weirflow.llm.neighbours import of_next
 from weirflow.llm.sentence_pieces import Vocabulary, add_token_ids
 from weirflow.llm.spelling import group_spelling_variants, letter_runs
 from weirflow.llm.substring_dedup import remove_repeated_passages
@@ -55,6 +58,45 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def fingerprint_likenesses(blocks: DataFrame, fingerprinter: Fingerprinter = Fingerprinter()) -> DataFrame:
+    """How like each document's fingerprint is to that of its ``edited`` text, and to that of the next document.
+
+    ``blocks`` are rows of ``in_blocks`` that have ``n_chars``. Together, the two likenesses show where a threshold
+    tells revisions from unrelated texts.
+    """
+    printed = add_fingerprints(add_fingerprints(blocks, fingerprinter), fingerprinter, "edited", "edited_fingerprint")
+    digested = printed.withColumn("edited_sha256", F.sha2("edited", 256))
+    compared = digested.withColumn("next_fingerprint", of_next("fingerprint")).where("NOT borrowed")
+    own, changed, following = map(F.col, ("fingerprint", "edited_fingerprint", "next_fingerprint"))
+    return compared.select(
+        "doc_id",
+        F.col("n_chars").cast("long"),
+        "edited_sha256",
+        as_hex(own).alias("fingerprint"),
+        as_hex(changed).alias("edited_fingerprint"),
+        fingerprinter.likeness(own, changed).alias("near_edited"),
+        fingerprinter.likeness(own, following).alias("near_next"),
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest their turns and their text under the loss mask as read back from the output."""
+    read_back = format_conversations(turns).select(
+        "conv_id",
+        parse_turns(F.col("text")).alias("turns"),
+        F.array_join(loss_texts(F.col("text"), F.col("loss_spans")), "").alias("learned"),
+        F.length("text").alias("chars"),
+    )
+    return read_back.selectExpr(
+        "conv_id",
+        "CAST(size(turns) AS LONG) AS n_turns",
+        r"sha2(array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), ''), 256) AS turns_sha256",
+        "CAST(length(learned) AS LONG) AS loss_chars",
+        "sha2(learned, 256) AS loss_sha256",
+        "CAST(chars AS LONG) AS formatted_chars",
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the labels of the ``held_out`` fifth."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, folds=5)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirflow.functions.expressions import summarize
@@ -27,8 +27,10 @@ class LanguageTraining:
     ngram_sizes: tuple[int, ...] = (2, 3, 4)
     bucket_bits: int = 17
     dimensions: int = 16
-    # The model is fitted on a sample of whole texts with at most so many characters, shared evenly by the languages.
+    # The model is fitted on a sample of at most so many characters, shared evenly by the languages. It is drawn in
+    # stretches of up to this length, from anywhere in the texts.
     sample_chars: int = 8_000_000
+    stretch_chars: int = 4_000
     steps: int = 2000
     batch_rows: int = 32
     learning_rate: float = 0.5
@@ -90,8 +92,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the languages of a bounded sample of the labelled texts.
 
-    Rows without a label or a letter are ignored, and a repeated text counts once. A model that saw no text calls
-    every text ``und``.
+    Rows without a label or a letter are ignored, and a repeated text counts once. Every language that is left is
+    learned, however few or long its texts. A model that saw no text calls every text ``und``.
     """
     sample = _sample(docs.select(text_of(text_col), column(label_col).cast("string")).toDF("text", "lang"), training)
     if not len(sample):
@@ -113,15 +115,27 @@ def fit_language_model(
 
 
 def _sample(labelled: DataFrame, training: LanguageTraining) -> pa.Table:
-    """The ``lang`` and ``subwords`` of the sampled texts, in an order that depends on the texts alone."""
+    """The ``lang`` and ``subwords`` of the sampled stretches, in an order that depends on the texts alone."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = checkpoint(summarize(usable, ["lang"], chars="sum(length(text))"))
-    allowance = training.sample_chars // max(sizes.count(), 1)
+    seeded = usable.withColumn("seed", F.xxhash64("text"))
+    sizes = checkpoint(summarize(seeded, ["lang"], chars="sum(length(text))", first_seed="min(seed)"))
+    allowance = max(training.sample_chars // max(sizes.count(), 1), 1)
+    width = min(training.stretch_chars, allowance)
+
     # The draw leaves about twice the allowance of a language, whatever its size; the running sum then cuts exactly.
-    draw = uniform(F.col("text"))
-    drawn = lookup_join(usable, sizes, ["lang"]).where(draw * F.col("chars") < 2 * allowance)
-    drawn = drawn.where(F.length("text") <= allowance).distinct()
-    spent = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy(draw))
+    # One stretch of every language, which starts with a letter, is certain to come first.
+    def is_drawn(start: Column) -> Column:
+        return uniform(F.col("seed"), start) * F.col("chars") < 2 * allowance
+
+    sized = lookup_join(seeded, sizes, ["lang"]).withColumn("first_letter", F.regexp_instr("text", F.lit(_LETTER)))
+    certain = F.expr("IF(seed = first_seed, array(first_letter), array())")
+    starts = F.array_union(certain, F.filter(F.sequence("first_letter", F.length("text"), F.lit(width)), is_drawn))
+    is_certain = F.expr("seed = first_seed AND start = first_letter")
+    draw = F.when(is_certain, -1.0).otherwise(uniform(F.col("seed"), F.col("start"))).alias("draw")
+    stretch = F.expr(f"substring(text, start, {width}) AS text")
+    drawn = sized.withColumn("start", F.explode(starts)).select("lang", draw, stretch).distinct()
+    drawn = drawn.where(F.col("text").rlike(_LETTER))
+    spent = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy("draw"))
 
     def subword_lists(texts: pa.Array) -> pa.ListArray:
         rows, places, subwords = map(np.concatenate, zip(*training.subwords(texts), strict=True))

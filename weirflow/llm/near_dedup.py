@@ -138,7 +138,8 @@ def _compact(ids: DataFrame) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    return checkpoint(lookup_join(texts, members.select("node").distinct(), ["node"], "left_semi"))
+    """The members' texts. A repeated row is kept once, so that it cannot swell a tile."""
+    return checkpoint(lookup_join(texts, members.select("node").distinct(), ["node"], "left_semi").distinct())
 
 
 def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
