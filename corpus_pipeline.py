@@ -1,7 +1,8 @@
 """From raw documents to shuffled, tokenised training data.
 
 Run it with ``run(spark, data_dir)``, where the folder holds ``documents.parquet`` and ``labels.parquet``. Every stage
-works on all that the one before it kept, and all but the last return the columns that they were given.
+works on all that the one before it kept, and all but the last return the columns that they were given. Every stage
+reads texts whole, however long they are, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
