@@ -22,6 +22,7 @@ def plan_of(spark, sample_dir, capsys):
 def test_short_series_are_cleaned_and_given_features_behind_one_shuffle_without_python(plan_of):
     plan = plan_of("adaptive_features")
     assert plan.count(") Exchange") == 1
+    assert plan.count(") Sort") <= 5
     assert "Python" not in plan and "Arrow" not in plan
 
 

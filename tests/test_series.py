@@ -111,6 +111,22 @@ def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_frame(spark, any_blo
     assert [mean for _, mean in means] == [value and pytest.approx(value, rel=1e-13) for value in expected]
 
 
+def test_trailing_sums_of_any_number_of_lengths_sort_no_more_than_one_lag(spark, capsys):
+    values, lengths = np.random.default_rng(3).normal(0, 1, 300).tolist(), (1, 2, 3, 4, 15, 16, 17, 63, 64, 255, 288)
+    series = number_rows(small_table(spark, enumerate(values), "time INT, x DOUBLE"), [], ["time"])
+    summed = add_windows(series, {f"sum{steps}": TrailingSum("x", steps) for steps in lengths}).rows
+
+    def sorts(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out.count(") Sort")
+
+    assert sorts(summed) == sorts(add_windows(series, {"previous": Lag("x", 1)}).rows)
+    found = summed.toArrow().sort_by("time")
+    for steps in lengths:
+        expected = [value and pytest.approx(value) for value in brute_force.feature(values, "sum", steps)]
+        assert found[f"sum{steps}"].to_pylist() == expected
+
+
 def test_an_as_of_join_includes_its_own_instant_in_both_directions(spark, any_block_size):
     events = small_table(spark, [("a", 6, 7), *(("a", n, n) for n in range(0, 60, 3))], "key STRING, ts INT, v INT")
     rows = small_table(spark, [("a", -1), ("a", 6), ("a", 31), ("a", 99), ("b", 6)], "key STRING, time INT")

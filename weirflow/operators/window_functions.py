@@ -20,6 +20,9 @@ Steps = int | str
 # Weights down to exp(-500) fit in a double with room to spare, and anything smaller adds nothing to a sum.
 _LARGEST_EXPONENT = 500
 
+# Each run that trailing sums are made of is this many times as long as the next shorter one.
+_RUN_FACTOR = 4
+
 
 class Shift(NamedTuple):
     """The value of an expression some rows back, or for a negative count ahead."""
@@ -73,12 +76,25 @@ class Trail(Nearby):
         return array(shifted)
 
 
+class SpacedSum(Nearby):
+    """The sum of a few values that lie a fixed number of rows apart, from the current row on."""
+
+    def shifts(self) -> list[Shift]:
+        return [Shift(self.value, -times * self.steps) for times in range(_RUN_FACTOR)]
+
+    def sql(self, shifted: Sequence[str]) -> str:
+        return " + ".join(shifted)
+
+
 class TrailingSum(Nearby):
     """The sum over some rows before the current one; null unless all of them exist and hold a value.
 
-    The series is cut into chunks as long as the frame, so that every frame is the end of one chunk and the start of
-    the next. A wide frame then costs no more than a narrow one, and no value outside it, however huge, enters its
-    sum. A frame of equal values is recognised, which keeps a stuck sensor's features exactly constant.
+    Nothing is subtracted, so no value outside a frame, however huge, enters its sum. A frame of a fixed length is tiled
+    with *runs* of 1, 4, 16, ... rows. All frames share the sums of those runs, which need no order but the series' own.
+    Where the length differs by series, each series is cut into *chunks* as long as its frame, so that every frame is
+    the end of one chunk and the start of the next.
+
+    A frame of equal values is recognised, which keeps a stuck sensor's features exactly constant.
     """
 
     @property
@@ -88,8 +104,20 @@ class TrailingSum(Nearby):
     def _helper(self, what: str) -> str:
         return f"_{what} of {self.value}"
 
+    def _run(self, length: int) -> str:
+        return quoted(self._helper(f"run of {length}")) if length > 1 else f"({self.value})"
+
+    def run_sums(self) -> dict[int, dict[str, SpacedSum]]:
+        """For a fixed frame, the helper column for each length of run. Each needs the one before."""
+        sums, length = {}, _RUN_FACTOR
+        while isinstance(self.steps, int) and length <= self.steps:
+            shorter = length // _RUN_FACTOR
+            sums[length] = {self._helper(f"run of {length}"): SpacedSum(self._run(shorter), shorter)}
+            length *= _RUN_FACTOR
+        return sums
+
     def chunk_sums(self) -> dict[str, SumBefore]:
-        """The helper columns that are summed within each chunk."""
+        """For a frame that differs by series, the helper columns that are summed within each chunk."""
         return {
             self._helper(f"start of {self.steps}"): SumBefore(self.value),
             self._helper(f"rest of {self.steps}"): SumLater(self.value),
@@ -108,13 +136,18 @@ class TrailingSum(Nearby):
         }
 
     def shifts(self) -> list[Shift]:
-        _, chunk_rest = map(quoted, self.chunk_sums())
-        return [Shift(f"({self.value} + {chunk_rest})", self.steps)]
+        if isinstance(self.steps, str):
+            chunk_start, chunk_rest = map(quoted, self.chunk_sums())
+            return [Shift(f"({self.value} + {chunk_rest})", self.steps), Shift(chunk_start, 0)]
+        tiles, back = [], self.steps
+        for length in sorted([1, *self.run_sums()], reverse=True):
+            tiles += [Shift(self._run(length), start) for start in range(back, length - 1, -length)]
+            back %= length
+        return tiles
 
     def sql(self, shifted: Sequence[str]) -> str:
-        chunk_start, _ = map(quoted, self.chunk_sums())
         previous, last_gap, last_change = map(quoted, self.previous() | self.running())
-        empty, constant, varying = self._outcomes(previous, f"({shifted[0]} + {chunk_start})")
+        empty, constant, varying = self._outcomes(previous, f"({' + '.join(shifted) or '0D'})")
         return f"""CASE WHEN {self.steps} = 0 THEN {empty}
                         WHEN nvl({last_gap}, -1) >= {POSITION} - {self.steps} THEN NULL
                         WHEN nvl({last_change}, 0) <= {POSITION} - {self.steps} THEN {constant}

@@ -11,6 +11,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -28,9 +29,12 @@ def add_windows(series: Series, columns: Mapping[str, WindowFunction]) -> Series
     trailing = [function for function in nearby.values() if isinstance(function, TrailingSum)]
     previous = {name: lag for function in trailing for name, lag in function.previous().items()}
     running = {name: scan for function in trailing for name, scan in function.running().items()}
-    chunk_sums = defaultdict(dict)
+    levels, chunk_sums = defaultdict(dict, {0: previous}), defaultdict(dict)
     for function in trailing:
-        chunk_sums[function.chunk_rows] |= function.chunk_sums()
+        for level, sums in enumerate(function.run_sums().values()):
+            levels[level] |= sums
+        if isinstance(function.steps, str):
+            chunk_sums[function.chunk_rows] |= function.chunk_sums()
     shifts = dict.fromkeys(shift for function in nearby.values() for shift in function.shifts())
 
     by_index = len({shift.back for shift in shifts if isinstance(shift.back, str)}) > 1
@@ -41,8 +45,9 @@ def add_windows(series: Series, columns: Mapping[str, WindowFunction]) -> Series
             # sums must be taken over the whole series.
             by_index = False
             if trailing:
-                series = _with_long_chunk_sums(add_windows(add_windows(series, previous), running), chunk_sums).stored()
-                previous, running, chunk_sums = {}, {}, {}
+                helped = reduce(add_windows, [*levels.values(), running], series)
+                series = _with_long_chunk_sums(helped, chunk_sums).stored()
+                levels, running, chunk_sums = {}, {}, {}
         rows, scans = _self_sufficient_blocks(series, scans, shifts)
     else:
         rows = series.by_block()
@@ -52,7 +57,8 @@ def add_windows(series: Series, columns: Mapping[str, WindowFunction]) -> Series
     for size, sums in chunk_sums.items():
         chunked = derive(rows, _chunk=f"{POSITION} DIV {size}")
         rows = derive(chunked, {name: scan.sql(series, "_chunk") for name, scan in sums.items()})
-    rows = derive(rows, {name: _by_window(series, *lag.shifts()) for name, lag in previous.items()})
+    for helpers in levels.values():
+        rows = _with_nearby(series.with_rows(rows), helpers, by_index=False)
     rows = _with_nearby(series.with_rows(derive(rows, forwards)), nearby, by_index)
     rows = derive(rows, backwards)
     if series.is_split:
