@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from weirflow.schemas import TABLES
 from weirflow.session import BLOCK_ROWS, build_session
 from weirflow.sources.folders import Folder
 
@@ -68,3 +69,15 @@ def any_block_size(request, configure):
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Land some rows of a table in its inbox, all at once, and return the stream over that inbox."""
+    from tests.helpers import table
+
+    def land(name, rows):
+        table(spark, name, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        return spark.readStream.schema(TABLES[name]).parquet(str(tmp_path / name))
+
+    return land

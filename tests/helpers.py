@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -71,6 +72,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def fail(*arguments: object, **options: object) -> None:
+    raise OSError("made-up outage")
+
+
+def wait_for(condition: Callable[[], object], seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many Spark jobs some work starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex

@@ -1,34 +1,17 @@
 """Streams give the same result whatever the batch boundaries, copies, restarts and failures."""
 
 import json
-import time
 
 import pytest
 
 from tests.fleet import bundle, config, snapshot
-from tests.helpers import at, rows_of, table, text_at
+from tests.helpers import at, fail, rows_of, table, text_at, wait_for
 from weirflow.control.configs import controllers
 from weirflow.control.logs import DecisionLog
-from weirflow.schemas import TABLES
-from weirflow.sources.stores import KeyedTable
+from weirflow.sources.stores import ChangeLog
 from weirflow.streaming import control, historian, monitor, prediction
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Land some rows of a table in its inbox, and return the stream over that inbox."""
-
-    def land(name, rows):
-        table(spark, name, rows).write.mode("append").parquet(str(tmp_path / name))
-        return spark.readStream.schema(TABLES[name]).parquet(str(tmp_path / name))
-
-    return land
-
-
-def fail(*arguments, **options):
-    raise OSError("made-up outage")
-
-
 def test_control_survives_a_failure_between_logging_and_saving_its_state(spark, deliver, folder, monkeypatch):
     stored = table(spark, "controller_configs", [config("on"), config("off", mpc_enabled=False)])
     deciders = controllers(stored, table(spark, "model_bundles", []))
@@ -37,7 +20,7 @@ def test_control_survives_a_failure_between_logging_and_saving_its_state(spark,
 
     stream = deliver("control_snapshots", [first[0], snapshot(4, "on", cv=47) | {"ts": at(-999)}])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
-        patch.setattr(KeyedTable, "upsert", fail)
+        patch.setattr(ChangeLog, "append", fail)
         control.start_control(stream, deciders, folder).awaitTermination()
     control.start_control(stream, deciders, folder).awaitTermination()
 
@@ -120,12 +103,6 @@ def test_an_older_or_unanswered_message_does_not_replace_the_latest_forecast(del
 
 
 def test_polling_outlives_failed_polls_and_loses_no_record(deliver, bundles, folder, monkeypatch, caplog):
-    def wait_for(condition):
-        deadline = time.monotonic() + 120
-        while not condition():
-            assert time.monotonic() < deadline
-            time.sleep(0.2)
-
     def record(number, plant_id, second, value):
         return {"id": number, "plant_id": plant_id, "ts_text": text_at(second), "inflow_cod": value}
 

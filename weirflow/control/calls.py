@@ -27,13 +27,15 @@ _PLANT = ("plant_id",)
 _QUERY = (*_PLANT, "start_ts", "end_ts", "bucket_seconds")
 
 
-def answer_calls(calls: DataFrame, deciders: DataFrame, records: DataFrame) -> DataFrame:
+def answer_calls(
+    calls: DataFrame, deciders: DataFrame, records: DataFrame, bundles: DataFrame | None = None
+) -> DataFrame:
     """Decide each call on the last bucket of its own query, and add its ``outcome``, ``ts`` and ``n_records``.
 
     A call has ``instance_id``, ``data_tags``, ``target_variable``, the texts ``start_time`` and ``end_time`` and a
     ``sampling_interval``. ``deciders`` has each instance's plant, settings, model and last setting. A call with an
     invalid bound or an unknown tag is a ``BAD_QUERY``, one without records or config is ``NO_DATA``, and both get
-    the decision for a failed call.
+    the decision for a failed call. If tree models drive some of the instances, ``bundles`` holds them.
     """
     resolved = derive(
         lookup_join(calls.drop(*_PLANT), deciders, INSTANCE, "left"),
@@ -52,7 +54,7 @@ def answer_calls(calls: DataFrame, deciders: DataFrame, records: DataFrame) -> D
         n_records="nvl(n_records, 0)",
         tag_values="map_filter(tag_values, (tag, reading) -> array_contains(tags, tag))",
     )
-    return fail_where(decide(with_predictions(served)), "outcome != 'OK'")
+    return fail_where(decide(with_predictions(served, bundles)), "outcome != 'OK'")
 
 
 def _last_buckets(queries: DataFrame, records: DataFrame) -> DataFrame:

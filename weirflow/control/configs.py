@@ -90,9 +90,10 @@ def all_instances(configs: DataFrame, snapshots: DataFrame) -> DataFrame:
 def with_model_slots(configs: DataFrame, bundles: DataFrame) -> DataFrame:
     """Add ``<role>_path`` and ``<role>_model`` for both roles; null unless the config names a complete bundle.
 
-    A bundle that records the ``layout`` it was trained on is loaded only where the config's bindings still give it.
+    A bundle that records the inputs it was trained on is loaded only where the config's bindings still give them.
     """
-    needs = "layout" if "layout" in bundles.columns else "NULL"
+    recorded = [name for name in ("layout", "trained.feature_names") if name.partition(".")[0] in bundles.columns]
+    needs = f"coalesce({', '.join([*recorded, 'NULL'])})"
     loadable = derive(bundles.where("is_complete AND model_path != ''"), _needs=needs)
     for role in ROLES:
         slots = loadable.selectExpr(f"model_path AS {role}_path", f"get(targets, 0) AS {role}_model", "_needs")

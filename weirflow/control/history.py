@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from weirflow.control.commands import FIELDS, IS_READABLE, with_changes
@@ -19,6 +21,7 @@ from weirflow.operators.window_functions import Earlier, Lead, SumBefore
 from weirflow.operators.windows import add_windows
 from weirflow.workspace import checkpoint
 
+PATHS = tuple(f"{role}_path" for role in ROLES)
 SLOTS = tuple(f"{role}_{what}" for role in ROLES for what in ("path", "loaded_at"))
 
 _COMMAND = (*INSTANCE, "command_id", "verb", "received_at")
@@ -74,22 +77,27 @@ def current_configs(versions: DataFrame) -> DataFrame:
     return versions.where("valid_to IS NULL").select(*INSTANCE, *FIELDS)
 
 
+def replay_by_version(
+    snapshots: DataFrame, versions: DataFrame, bundles: DataFrame, order: Sequence[str], start_mv: str = "NULL"
+) -> DataFrame:
+    """Decide raw snapshots in some order, each by the config and models in force at ``ts``, when it was received."""
+    starts = versions.selectExpr(*INSTANCE, "valid_from AS ts", "version_no")
+    arrived = checkpoint(as_of(derive(snapshots, ts="received_at"), "ts", starts, INSTANCE, "version_no"))
+    deciders = controllers(versions, bundles, also=["version_no", *PATHS])
+    series = snapshot_series(arrived, order).transform(lookup_join, deciders, [*INSTANCE, "version_no"], "left")
+    replayed = replay(series.transform(with_defaults).transform(with_predictions, bundles), start_mv)
+    return checkpoint(replayed.drop("candidates", "predictions").to_frame())
+
+
 def decide_by_version(snapshots: DataFrame, versions: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Decide raw snapshots in order of ``seq``, each by the config and models in force when it was received.
+    """``replay_by_version`` in order of ``seq``, from the start.
 
     A slot's ``<role>_loaded_at`` is the first decision at which either slot held its bundle.
     """
-    starts = versions.selectExpr(*INSTANCE, "valid_from AS ts", "version_no")
-    arrived = checkpoint(as_of(derive(snapshots, ts="received_at"), "ts", starts, INSTANCE, "version_no"))
-    paths = [f"{role}_path" for role in ROLES]
-    deciders = controllers(versions, bundles, also=["version_no", *paths])
-    series = snapshot_series(arrived, ["seq"]).transform(lookup_join, deciders, [*INSTANCE, "version_no"], "left")
-    replayed = replay(series.transform(with_defaults).transform(with_predictions))
-    decisions = checkpoint(replayed.drop("candidates", "predictions").to_frame())
-
-    held = decisions.selectExpr(*INSTANCE, "ts", f"explode(array_compact(array({', '.join(paths)}))) AS path")
+    decisions = replay_by_version(snapshots, versions, bundles, ["seq"])
+    held = decisions.selectExpr(*INSTANCE, "ts", f"explode(array_compact(array({', '.join(PATHS)}))) AS path")
     loads = checkpoint(summarize(held, [*INSTANCE, "path"], loaded_at="min(ts)"))
-    for role, path in zip(ROLES, paths):
+    for role, path in zip(ROLES, PATHS):
         decisions = lookup_join(decisions, loads.toDF(*INSTANCE, path, f"{role}_loaded_at"), [*INSTANCE, path], "left")
     return decisions
 

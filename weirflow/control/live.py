@@ -15,7 +15,9 @@ from weirflow.operators.snapshots import snapshot_series
 STATE_SCHEMA = "instance_id STRING, decided_seq BIGINT, setting DOUBLE"
 
 
-def decide_on_arrival(snapshots: DataFrame, controllers: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def decide_on_arrival(
+    snapshots: DataFrame, controllers: DataFrame, state: DataFrame | None = None, bundles: DataFrame | None = None
+) -> DataFrame:
     """Decide raw snapshots in order of ``seq``, each at the time it was received.
 
     With a ``state``, instances resume from their last setting and skip the snapshots already decided.
@@ -24,8 +26,8 @@ def decide_on_arrival(snapshots: DataFrame, controllers: DataFrame, state: DataF
     if state is not None:
         arrived = lookup_join(arrived, state, INSTANCE, "left").where("decided_seq IS NULL OR seq > decided_seq")
         start_mv = "setting"
-    series = snapshot_series(arrived, ["seq"]).transform(with_settings, controllers).transform(with_predictions)
-    return replay(series, start_mv).drop("candidates", "predictions").to_frame()
+    series = snapshot_series(arrived, ["seq"]).transform(with_settings, controllers)
+    return replay(series.transform(with_predictions, bundles), start_mv).drop("candidates", "predictions").to_frame()
 
 
 def state_after(decisions: DataFrame) -> DataFrame:

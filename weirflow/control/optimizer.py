@@ -14,6 +14,8 @@ from weirflow.control.bindings import with_cv, with_inputs
 from weirflow.functions.control import candidate_settings, control_cost, tracking_error
 from weirflow.functions.expressions import derive, summarize
 from weirflow.models.linear import contribution
+from weirflow.models.predictors import apply_predictors
+from weirflow.workspace import checkpoint
 
 # A plant model turns a candidate's row into the array of CV values that the setting would lead to. It gets the
 # columns of the current CV, the predicted settled CV and the horizon, may read any other column of the
@@ -41,9 +43,26 @@ def with_candidates(rows: DataFrame) -> DataFrame:
     return derive(with_inputs(with_cv(rows)), candidates=candidate_settings())
 
 
-def with_predictions(rows: DataFrame) -> DataFrame:
-    """``with_candidates``, and the ``predictions`` of each row's linear ``model``."""
-    return derive(with_candidates(rows), predictions=linear_predictions("model"))
+def with_predictions(rows: DataFrame, bundles: DataFrame | None = None) -> DataFrame:
+    """``with_candidates``, and the ``predictions`` of the model that drives each row.
+
+    A linear model is the row's own ``model``. Trees are too large for that. They stay in ``bundles``, and meet the
+    rows that name their ``model_path`` block by block. They predict nothing for a row that lacks a bound input.
+    """
+    linear = derive(with_candidates(rows), predictions=linear_predictions("model"))
+    if bundles is None or "trained" not in bundles.columns:
+        return linear
+
+    numbered = checkpoint(derive(linear, _row="monotonically_increasing_id()"))
+    needs_trees = "model IS NOT NULL AND model.terms IS NULL AND is_fully_bound"
+    tried = numbered.where(needs_trees).selectExpr("*", "posexplode(candidates) AS (candidate_no, mv)")
+    recent = "array(array_append(inputs.feature_value, mv)) AS recent"
+    trees = bundles.where("trained IS NOT NULL").selectExpr("model_path", "get(trained.models, 0).predictor predictor")
+    scored = apply_predictors(tried.selectExpr("model_path", "_row", "candidate_no", recent), trees, ["model_path"])
+    in_order = "sort_array(collect_list(struct(candidate_no, prediction))).prediction"
+    gathered = summarize(scored, ["_row"], predictions=in_order)
+    by_trees = numbered.where(needs_trees).drop("predictions").join(gathered, "_row", "left")
+    return numbered.where(f"({needs_trees}) IS NOT TRUE").unionByName(checkpoint(by_trees)).drop("_row")
 
 
 def with_best_candidate(rows: DataFrame) -> DataFrame:

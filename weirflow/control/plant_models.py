@@ -37,6 +37,8 @@ from weirflow.workspace import checkpoint
 # The ridge penalty on standardised inputs, worth this many rows. It steadies short histories and fades away.
 RIDGE_ROWS = 1.0
 
+_CV_NAME = "get(filter(feature_bindings, binding -> binding.kind = 'CV'), 0).feature_name"
+
 
 def labelled_snapshots(snapshots: Series, steps_ahead: int = DEFAULT_STEPS_AHEAD) -> Series:
     """Add ``features``, and the CV some snapshots later as ``label``, to snapshots with their settings and ``mv_tag``.
@@ -109,19 +111,39 @@ def as_bundles(
     """Linear plant models as rows for the table of bundles, each with its ``instance_id`` and ``layout``."""
     named = f"""zip_with({LAYOUT}, model.terms,
                          (name, term) -> struct(name AS feature, term.center, term.spread, term.weight))"""
-    cv_name = "get(filter(feature_bindings, binding -> binding.kind = 'CV'), 0).feature_name"
-    target = f"struct({cv_name} AS target, model.intercept, {named} AS terms, struct({', '.join(METRICS)}) AS metrics)"
-    models = trained.where("model IS NOT NULL").join(configs.select(*INSTANCE, "feature_bindings"), "instance_id")
+    linear = f"model.intercept, {named} AS terms"
+    return _bundle_rows(trained.where("model IS NOT NULL"), configs, prefix, steps_ahead, linear)
+
+
+def trees_as_bundles(
+    trained: DataFrame, configs: DataFrame, prefix: str, steps_ahead: int = DEFAULT_STEPS_AHEAD
+) -> DataFrame:
+    """``as_bundles`` for the tree models of ``train_each``, which lie in ``trained`` as in the model store.
+
+    Networks are left out. They read a history of recorded settings, which a slot is not given.
+    """
+    terms = "ARRAY<STRUCT<feature: STRING, center: DOUBLE, spread: DOUBLE, weight: DOUBLE>>"
+    linear = f"double(NULL) AS intercept, CAST(NULL AS {terms}) AS terms"
+    trees = f"""struct(double(NULL) AS interval_min, n_train, n_test, baseline_rmse, {LAYOUT} AS feature_names,
+                       array(struct({_CV_NAME} AS target, predictor)) AS models) AS trained"""
+    return _bundle_rows(trained.where("predictor.ensemble IS NOT NULL"), configs, prefix, steps_ahead, linear, trees)
+
+
+def _bundle_rows(
+    trained: DataFrame, configs: DataFrame, prefix: str, steps_ahead: int, linear: str, *also: str
+) -> DataFrame:
+    models = trained.join(configs.select(*INSTANCE, "feature_bindings"), "instance_id")
     return models.withColumn("model_path", F.concat(F.lit(prefix), "instance_id")).selectExpr(
         "model_path",
         "bigint(NULL) AS plant_id",
         "current_timestamp() AS saved_at",
         "true AS is_complete",
         f"{steps_ahead} AS predict_steps",
-        f"array({target}) AS targets",
+        f"array(struct({_CV_NAME} AS target, {linear}, struct({', '.join(METRICS)}) AS metrics)) AS targets",
         *(f"double(NULL) AS given_{name}" for name in METRICS),
         *INSTANCE,
         f"{LAYOUT} AS layout",
+        *also,
     )
 
 

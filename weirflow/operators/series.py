@@ -98,14 +98,15 @@ class Series:
         """The same series, cheap to read more than once."""
         return self if self.is_stored else replace(self, rows=checkpoint(self.rows), is_stored=True)
 
-    def last_rows(self, count: int = 1) -> DataFrame:
+    def last_rows(self, count: int | str = 1) -> DataFrame:
         """The newest rows of each series."""
         return self.rows.where(f"{POSITION} >= {LENGTH} - {count}")
 
-    def tail(self, count: int) -> Series:
-        """The newest rows of each series as a series of their own."""
+    def tail(self, count: int | str) -> Series:
+        """The newest rows of each series as a series of their own. An expression may give each its own count."""
         kept = f"least({LENGTH}, {count})"
-        shortened = replace(self, rows=self.last_rows(count), longest=min(self.longest, count))
+        longest = min(self.longest, count) if isinstance(count, int) else self.longest
+        shortened = replace(self, rows=self.last_rows(kept), longest=longest)
         return shortened.derive({POSITION: f"{POSITION} - {LENGTH} + {kept}", LENGTH: kept})
 
     def to_frame(self) -> DataFrame:

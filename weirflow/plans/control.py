@@ -99,7 +99,7 @@ def control_step(spark: SparkSession, data_dir: str, *, stores: Stores = Stores(
     latest = normalize(latest_row(read_table(spark, data_dir, "control_snapshots"), INSTANCE, ["seq"]))
     rows = configs.with_defaults(latest.join(stores.controllers(spark, data_dir), "instance_id", "left"))
     rows = configs.with_last_setting(rows, read_table(spark, data_dir, "control_log"))
-    return decide(optimizer.with_predictions(rows)).select(*INSTANCE, "seq", *DECISION)
+    return decide(optimizer.with_predictions(rows, stores.bundles(spark, data_dir))).select(*INSTANCE, "seq", *DECISION)
 
 
 def _deciders(spark: SparkSession, data_dir: str, stores: Stores) -> DataFrame:
@@ -121,8 +121,8 @@ def control_from_sensor_query(
     request = TagRequest(MEASUREMENTS, "", start, end)
     records = select_range(read_table(spark, data_dir, "sensor_records"), request, PLANT)
     snapshots = pack_snapshots(last_bucket(records, PLANT, MEASUREMENTS, bucket_seconds), MEASUREMENTS)
-    deciders = _deciders(spark, data_dir, stores)
-    decisions = decide(optimizer.with_predictions(lookup_join(deciders, snapshots, PLANT, "left")))
+    rows = lookup_join(_deciders(spark, data_dir, stores), snapshots, PLANT, "left")
+    decisions = decide(optimizer.with_predictions(rows, stores.bundles(spark, data_dir)))
     return fail_where(decisions, "ts IS NULL").select(*INSTANCE, "ts", *DECISION)
 
 
@@ -134,16 +134,16 @@ def answer_control_requests(
     ``calls``, by default the table ``control_calls``, has a ``request_id`` and the columns that ``answer_calls`` names.
     """
     calls = spark.read.parquet(f"{data_dir}/control_calls.parquet") if calls is None else calls
-    answers = answer_calls(calls, _deciders(spark, data_dir, stores), read_table(spark, data_dir, "sensor_records"))
+    records, bundles = read_table(spark, data_dir, "sensor_records"), stores.bundles(spark, data_dir)
+    answers = answer_calls(calls, _deciders(spark, data_dir, stores), records, bundles)
     return answers.select("request_id", *INSTANCE, "outcome", "ts", "n_records", *DECISION)
 
 
 def control_replay(spark: SparkSession, data_dir: str, *, stores: Stores = Stores()) -> DataFrame:
     """A backtest of every controller over its recorded snapshots. The plant's response is not simulated."""
     series = _snapshot_series(spark, data_dir).transform(configs.with_settings, stores.controllers(spark, data_dir))
-    return replay(series.transform(optimizer.with_predictions)).rows.select(
-        "seq", *INSTANCE, "ts", "last_mv", *DECISION
-    )
+    replayed = replay(series.transform(optimizer.with_predictions, stores.bundles(spark, data_dir)))
+    return replayed.rows.select("seq", *INSTANCE, "ts", "last_mv", *DECISION)
 
 
 def control_with_commands(

@@ -206,14 +206,25 @@ _LOADED_AT = """
              WHERE steps.instance_id = decided.instance_id AND decided.$_path IN (steps.formal_path, steps.shadow_path))
     AS $_loaded_at"""
 
-COMMANDED_DECISIONS = f"""
-    WITH RECURSIVE versions AS MATERIALIZED ({ROUTED_VERSIONS}),
-    steps AS MATERIALIZED (
-        SELECT *, row_number() OVER (PARTITION BY instance_id ORDER BY seq) AS step_no
-        FROM ({_with_options(bound(_VERSIONED_SNAPSHOTS, "FROM versions", "instance_id, version_no"))})),
-    decided AS (
-        {_decided("SELECT *, NULL::DOUBLE AS accepted_mv, target_sp AS last_mv FROM steps WHERE step_no = 1")}
-        UNION ALL {_decided(_AFTER_ACCEPTED)})
-    SELECT seq, instance_id, ts, nullif(version_no, -1) AS version_no, target_sp, last_mv, {_DECISION},
-           {each(_LOADED_AT, ("formal", "shadow"))}
-    FROM decided"""
+
+def _under_commands(order: str, more_columns: str) -> str:
+    return f"""
+        WITH RECURSIVE versions AS MATERIALIZED ({ROUTED_VERSIONS}),
+        steps AS MATERIALIZED (
+            SELECT *, row_number() OVER (PARTITION BY instance_id ORDER BY {order}) AS step_no
+            FROM ({_with_options(bound(_VERSIONED_SNAPSHOTS, "FROM versions", "instance_id, version_no"))})),
+        decided AS (
+            {_decided("SELECT *, NULL::DOUBLE AS accepted_mv, target_sp AS last_mv FROM steps WHERE step_no = 1")}
+            UNION ALL {_decided(_AFTER_ACCEPTED)})
+        SELECT seq, instance_id, ts, nullif(version_no, -1) AS version_no, target_sp, last_mv, {_DECISION},
+               {more_columns}
+        FROM decided"""
+
+
+COMMANDED_DECISIONS = _under_commands("seq", each(_LOADED_AT, ("formal", "shadow")))
+
+LIVE_COMMANDED_DECISIONS = _under_commands(
+    "ts, seq",
+    f"""formal_path, shadow_path, ({_ACCEPTED})::INT AS n_performance_rows,
+        ({_ACCEPTED} AND mpc_enabled)::INT AS n_control_rows""",
+)

@@ -38,7 +38,7 @@ class Stores:
 
     # The ``out_dir`` of ``config_history``. Its newest versions replace the table of configs.
     configs_dir: str | None = None
-    # The ``out_dir`` of ``train_control_models``. Its bundles can be named in slots like uploaded ones.
+    # The ``out_dir`` of ``train_control_models`` or ``learned_control_replay``. Slots name its bundles like uploads.
     models_dir: str | None = None
     # ``formal`` or ``shadow``, to load each instance's own trained bundle into that slot without being named.
     trained_slot: str | None = None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirflow.models import linear
+from weirflow.models import linear, published
 from weirflow.models.messages import answer_messages
 from weirflow.operators.forecasting import ForecastSpec
 from weirflow.plans.inputs import cleaned_series, forecast_bundles
@@ -26,9 +26,14 @@ def predict_messages(spark: SparkSession, data_dir: str, *, store_dir: str | Non
     return answer_messages(messages, forecast_bundles(spark, data_dir, store_dir)).drop("received_at")
 
 
-def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every plant's forecast from its newest record, by each target of each of its bundles."""
-    cleaned, bundles = cleaned_series(spark, data_dir), read_table(spark, data_dir, "model_bundles")
+def predict_latest(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Every plant's forecast from its newest record, by each target of each of its bundles.
+
+    With ``store_dir`` the bundles are those of that model store, and ``is_trained`` marks the published ones.
+    """
+    cleaned, bundles = cleaned_series(spark, data_dir), forecast_bundles(spark, data_dir, store_dir)
+    if store_dir:
+        return published.forecast_newest(cleaned, bundles).drop("n_history")
     return linear.forecast_newest(cleaned, bundles, ForecastSpec(MEASUREMENTS)).drop("n_history")
 
 

@@ -1,6 +1,6 @@
 """The training jobs with small models and short grids, to try out data and settings before a full run.
 
-Each returns the same columns as the job of its name, in seconds instead of minutes or hours.
+Each returns the same columns as the job of its name, in a fraction of its time.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.models.families import Boosting, Effort
-from weirflow.plans import control_models, experiments, fleet_models, series_models
+from weirflow.plans import backfills, control_models, experiments, fleet_models, series_models
 
 _BOOSTED_FAMILIES = ("boosted", "boosted_subsampled", "boosted_min_leaf")
 
@@ -105,5 +105,9 @@ def publish_plant_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_models.publish_plant_models(spark, data_dir, effort=PER_SERIES)
 
 
+def poll_published_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfills.poll_published_models(spark, data_dir, effort=PER_SERIES)
+
+
 def learned_control_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_models.learned_control_replay(spark, data_dir, effort=PER_SERIES)

@@ -6,6 +6,7 @@ import json
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from weirflow.functions.expressions import derive, listed, summarize
 from weirflow.functions.times import utc_date
+from weirflow.operators.ranking import latest_row
 from weirflow.session import TABLE_BUCKETS, setting
 from weirflow.sources.folders import Folder
 from weirflow.sources.tables import small_table
-from weirflow.workspace import new_folder
+from weirflow.workspace import checkpoint, new_folder
 
 # The versions of a keyed table that stay readable, for readers that started before the newest was written.
 KEPT_VERSIONS = 100
@@ -152,6 +154,80 @@ class KeyedTable:
                 del self._written[name]
 
 
+class ChangeLog:
+    """A table for streams, to which a change adds only its own rows, however many keys the table has.
+
+    ``fold`` reduces the logged rows of some keys to the current ones; by default a key's last row stays. It must
+    give the same result when part of the log was folded before. A change is folded together with the files before it
+    that are no more than twice its size, so readers open few files and a row is rewritten only a few times.
+
+    A writer removes the files that it wrote itself, ``kept_versions`` changes after they were folded away.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        keys: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        kept_versions: int = KEPT_VERSIONS,
+    ) -> None:
+        self.folder, self.keys, self._kept_versions = folder, list(keys), kept_versions
+        self._fields = StructType.fromDDL(f"{schema}, change_no BIGINT")
+        self._fold = fold or partial(latest_row, keys=self.keys, order=["change_no"])
+        self._written: set[str] = set()
+        self._folded_away: deque[set[str]] = deque()
+
+    def version(self) -> int | None:
+        latest = self.folder.latest_version()
+        return latest[0] if latest else None
+
+    def read(self, of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose keys occur in ``of``."""
+        logged = self._read(self._sizes())
+        wanted = logged if of is None else logged.join(of.select(self.keys).distinct(), self.keys, "left_semi")
+        return self._fold(wanted).select(self._fields.names[:-1])
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Log a change, which readers see whole or not at all. Without rows or a ``version`` nothing happens."""
+        sizes, rows = self._sizes(), checkpoint(rows)
+        size, folded = rows.count(), set()
+        if version is None:
+            if not size:
+                return
+            version = self.version() + 1 if sizes else 0
+        for name in sorted(sizes, reverse=True):
+            if sizes[name] > 2 * size:
+                break
+            size += sizes.pop(name)
+            folded.add(name)
+
+        numbered = rows.withColumn("change_no", F.lit(version))
+        change = numbered.select(*(numbered[field.name].cast(field.dataType) for field in self._fields))
+        if folded:
+            change = self._fold(self._read(folded).unionByName(change)).select(self._fields.names)
+        with self.folder.new_version(version) as target:
+            change.write.parquet(target.path)
+            name = target.path.rpartition("/")[2]
+            target.write_text("_sizes.json", json.dumps(sizes | {name: self._read([name]).count() if folded else size}))
+        self._written.add(name)
+        self._folded_away.append(folded & self._written)
+        self._written -= folded
+        if len(self._folded_away) > self._kept_versions:
+            for expired in self._folded_away.popleft():
+                (self.folder / expired).remove()
+
+    def _sizes(self) -> dict[str, int]:
+        """The folders that make up the log, with their row counts."""
+        latest = self.folder.latest_version()
+        return json.loads(latest[1].read_text("_sizes.json")) if latest else {}
+
+    def _read(self, names: Collection[str]) -> DataFrame:
+        if not names:
+            return small_table(self.folder.spark, [], self._fields.toDDL())
+        return self.folder.spark.read.schema(self._fields).parquet(*((self.folder / name).path for name in names))
+
+
 @dataclass(frozen=True)
 class DatedLog:
     """An append-only table, divided by the UTC date of ``ts`` into partitions named ``log_date``."""

@@ -1,8 +1,8 @@
-"""Live control and live retraining alerts.
+"""Live control, with fixed controllers or under commands, and live retraining alerts.
 
-Both depend on the order of an instance's rows. Spark's keyed state would hand all of a busy instance's rows in
-a batch to one task, so each batch goes through the batch operators, which split long series. The state is a
-keyed table whose version is the batch number. It is written last: a retried batch sees the state before it.
+All depend on the order of an instance's rows. Spark's keyed state would hand all of a busy instance's rows in a batch
+to one task, so each batch goes through the batch operators, which split long series. The state is a log to which a
+batch adds the instances that it changed, under its own number. That comes last: a retried batch sees the state before.
 """
 
 from __future__ import annotations
@@ -10,66 +10,125 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from weirflow.control import governance, live
+from weirflow.control import commanded, governance, live
 from weirflow.control.configs import INSTANCE
 from weirflow.control.logs import DecisionLog
-from weirflow.functions.expressions import summarize
+from weirflow.functions.expressions import derive, summarize
 from weirflow.operators.joins import lookup_join
 from weirflow.sources.folders import Folder
-from weirflow.sources.stores import DatedLog, KeyedTable
+from weirflow.sources.stores import ChangeLog, DatedLog
 from weirflow.streaming.batches import start
 from weirflow.workspace import checkpoint, in_parallel
 
+_DECISION = """seq BIGINT, instance_id STRING, ts TIMESTAMP, last_mv DOUBLE, cv DOUBLE, mv_value DOUBLE,
+               predicted_cv DOUBLE, control_status STRING, health_score DOUBLE, model_used STRING, success BOOLEAN"""
+
 
 def decision_table(out: Folder) -> DatedLog:
     """Every decision of the control stream, accepted or not."""
-    schema = """seq BIGINT, instance_id STRING, ts TIMESTAMP, last_mv DOUBLE, cv DOUBLE, mv_value DOUBLE,
-                predicted_cv DOUBLE, control_status STRING, health_score DOUBLE, model_used STRING, success BOOLEAN"""
+    return DatedLog(out / "decisions", _DECISION, sort_by=(*INSTANCE, "ts"))
+
+
+def commanded_decision_table(out: Folder) -> DatedLog:
+    """Every decision under commands, with the version of the config and the model slots that were in force."""
+    schema = f"{_DECISION}, version_no BIGINT, target_sp DOUBLE, formal_path STRING, shadow_path STRING"
     return DatedLog(out / "decisions", schema, sort_by=(*INSTANCE, "ts"))
 
 
+def instance_table(out: Folder) -> ChangeLog:
+    """Each instance's current config, model slots and setting under commands. It can be read while the stream runs."""
+    return ChangeLog(out / "instances", commanded.state_schema(), INSTANCE)
+
+
+def refused_command_table(out: Folder) -> DatedLog:
+    """The commands that changed nothing, by their time of arrival, each with the reason."""
+    schema = "command_id BIGINT, instance_id STRING, ts TIMESTAMP, verb STRING, config_json STRING, reason STRING"
+    return DatedLog(out / "quarantine", schema)
+
+
 def alert_table(out: Folder) -> DatedLog:
     return DatedLog(
         out / "alerts", "id BIGINT, instance_id STRING, ts TIMESTAMP, metric_type STRING, metric_value DOUBLE"
     )
 
 
-def start_control(
-    snapshots: DataFrame, controllers: DataFrame, out: Folder, period_seconds: float | None = None
-) -> StreamingQuery:
-    """Decide on a stream of snapshots that arrive in order of ``seq``, and write the decisions and both logs."""
-    state_table = KeyedTable(out / "state", live.STATE_SCHEMA, INSTANCE)
+def _log(decisions: DataFrame, table: DatedLog, out: Folder) -> None:
     sinks = (
-        lambda decisions: decision_table(out).append_once(decisions, "seq"),
+        lambda rows: table.append_once(rows, "seq"),
         DecisionLog(out, "control_log").append,
         DecisionLog(out, "performance_log").append,
     )
+    in_parallel(decisions.sparkSession, lambda write: write(decisions), sinks)
+
+
+def start_control(
+    snapshots: DataFrame,
+    controllers: DataFrame,
+    out: Folder,
+    period_seconds: float | None = None,
+    bundles: DataFrame | None = None,
+) -> StreamingQuery:
+    """Decide on a stream of snapshots that arrive in order of ``seq``, and write the decisions and both logs.
+
+    If tree models drive some of the controllers, ``bundles`` holds them.
+    """
+    states = ChangeLog(out / "state", live.STATE_SCHEMA, INSTANCE)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        if state_table.version() == batch_id:
+        if states.version() == batch_id:
             return
-        decisions = checkpoint(live.decide_on_arrival(batch, controllers, state_table.read_near(batch)))
-        in_parallel(batch.sparkSession, lambda write: write(decisions), sinks)
-        state_table.upsert(live.state_after(decisions), batch_id)
+        decisions = checkpoint(live.decide_on_arrival(batch, controllers, states.read(of=batch), bundles))
+        _log(decisions, decision_table(out), out)
+        states.append(live.state_after(decisions), batch_id)
 
     return start(snapshots, out, handle_batch, period_seconds)
 
 
+def start_commanded_control(
+    snapshots: DataFrame,
+    commands: DataFrame,
+    configs: DataFrame,
+    bundles: DataFrame,
+    out: Folder,
+    period_seconds: float | None = None,
+) -> StreamingQuery:
+    """Decide on a stream of snapshots while a stream of commands saves, patches and promotes.
+
+    Both arrive in one order: by ``received_at``, commands first, then by their ids. ``configs`` is where a new stream
+    starts from; a resumed one goes on with its ``instance_table``.
+    """
+    instances = instance_table(out)
+    if instances.version() is None:
+        instances.append(commanded.initial_state(configs, bundles), 0)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        if instances.version() == batch_id + 1:
+            return
+        arrived = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("snapshot", "command"))
+        step = commanded.advance(checkpoint(instances.read(of=batch)), *arrived, bundles)
+        _log(step.decisions, commanded_decision_table(out), out)
+        refused_command_table(out).append_once(derive(step.refused, ts="received_at"), "command_id")
+        instances.append(step.state, batch_id + 1)
+
+    tagged = snapshots.selectExpr(*INSTANCE, "struct(*) AS snapshot")
+    both = tagged.unionByName(commands.selectExpr(*INSTANCE, "struct(*) AS command"), allowMissingColumns=True)
+    return start(both, out, handle_batch, period_seconds)
+
+
 def start_retrain_alerts(
     performance_log: DataFrame, configs: DataFrame, out: Folder, period_seconds: float | None = None
 ) -> StreamingQuery:
     """Alert at each row of a log stream, in order of ``id``, at which a run of breaches reaches its rule's length."""
-    state_table = KeyedTable(out / "state", "instance_id STRING, seen_id BIGINT, open_run BIGINT", INSTANCE)
+    states = ChangeLog(out / "state", "instance_id STRING, seen_id BIGINT, open_run BIGINT", INSTANCE)
     rules = governance.retrain_rules(configs)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        if state_table.version() == batch_id:
+        if states.version() == batch_id:
             return
-        resumed = rules.join(state_table.read_near(batch), "instance_id", "left")
+        resumed = rules.join(states.read(of=batch), "instance_id", "left")
         unseen = lookup_join(batch, resumed, INSTANCE).where("seen_id IS NULL OR id > seen_id")
         runs = checkpoint(governance.breach_runs(unseen, ["id"], open_run="nvl(open_run, 0)"))
         alert_table(out).append_once(runs.where("run = consecutive_count"), "id")
-        state = summarize(runs, INSTANCE, seen_id="max(id)", open_run="max_by(run, id)")
-        state_table.upsert(state, batch_id)
+        states.append(summarize(runs, INSTANCE, seen_id="max(id)", open_run="max_by(run, id)"), batch_id)
 
     return start(performance_log, out, handle_batch, period_seconds)

@@ -12,15 +12,15 @@ from weirflow.control.configs import INSTANCE, with_defaults
 from weirflow.functions.control import health_level
 from weirflow.functions.expressions import summarize
 from weirflow.sources.folders import Folder
-from weirflow.sources.stores import KeyedTable
+from weirflow.sources.stores import ChangeLog
 from weirflow.streaming.batches import start
 from weirflow.workspace import checkpoint
 
 
-def monitor_table(out: Folder) -> KeyedTable:
+def monitor_table(out: Folder) -> ChangeLog:
     schema = """instance_id STRING, instance_name STRING, health_level STRING, rmse DOUBLE, predicted_value DOUBLE,
                 predict_time TIMESTAMP, mv_value DOUBLE, cv_value DOUBLE"""
-    return KeyedTable(out / "monitor", schema, INSTANCE)
+    return ChangeLog(out / "monitor", schema, INSTANCE)
 
 
 def start_monitor(
@@ -56,6 +56,6 @@ def start_monitor(
             "decision.mv_value",
             "decision.cv_target AS cv_value",
         )
-        table.upsert(shown)
+        table.append(shown)
 
     return start(newest, out, handle_batch, period_seconds, output_mode="update")
