@@ -93,7 +93,8 @@ def _components(rows: DataFrame, similarity: Similarity, block_members: int) ->
     ).transform(checkpoint)
 
     circles = _compact(_circles(nodes))
-    texts = _texts_of(circles, rows.selectExpr("id AS node", "text"))
+    # A repeated row is kept once, so that it cannot swell a tile.
+    texts = checkpoint(_texts_of(circles, rows.selectExpr("id AS node", "text")).distinct())
     components = _connect(circles, texts, similarity, block_members)
 
     labelled = _with_component(nodes.select("digest", "node", "copies"), components).transform(checkpoint)
@@ -126,7 +127,7 @@ def _connect(circles: DataFrame, texts: DataFrame, similarity: Similarity, block
     members = lookup_join(members, crowds.where("parts > 1"), ["leader"])
     if members.isEmpty():
         return components
-    texts = _texts_of(members, texts)
+    texts = checkpoint(_texts_of(members, texts))
     tiles = _outsider_tiles(_compact(_with_reach(members, texts, similarity)), block_members)
     return connected_components(components.union(_links(tiles, texts, similarity)))
 
@@ -138,8 +139,7 @@ def _compact(ids: DataFrame) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The members' texts. A repeated row is kept once, so that it cannot swell a tile."""
-    return checkpoint(lookup_join(texts, members.select("node").distinct(), ["node"], "left_semi").distinct())
+    return lookup_join(texts, members.select("node").distinct(), ["node"], "left_semi")
 
 
 def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
