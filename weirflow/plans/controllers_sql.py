@@ -181,7 +181,7 @@ CONFIG_VERSIONS = f"""
 # Version -1 stands for having no config.
 ROUTED_VERSIONS = _routed(f"""
     SELECT instance_id, version_no, valid_from, {_LIMITS}, {_or_default(mv_max_change=10)}, use_shadow_model,
-           feature_bindings, formal_model_path, shadow_model_path
+           coalesce(mpc_enabled, true) AS mpc_enabled, feature_bindings, formal_model_path, shadow_model_path
     FROM (FROM ({_VERSIONS}) UNION ALL BY NAME SELECT DISTINCT instance_id, -1 AS version_no FROM control_snapshots)""")
 
 SNAPSHOTS = f"""
