@@ -231,7 +231,9 @@ def test_a_network_that_stops_early_keeps_the_weights_of_its_lowest_error(spark)
     watched, settings = trials(spark, [(0, 0)], stops_early=True), {0: Recurrent(16, 1, 0.05, epochs=1000)}
     result = fit_networks(sequence_shards(rows, 1000), watched, settings, patience=3)
     errors, predicted = result.errors.toPandas(), predictions(rows, result.parts, "inputs").prediction.to_numpy()
-    assert errors["size"].max() <= 20
+    curve = errors.set_index("size").mse.sort_index()
+    out_of_patience = [epoch for epoch in curve.index if epoch - curve.loc[:epoch].idxmin() >= 3]
+    assert out_of_patience == [curve.index.max()] and curve.index.max() < 1000
     assert np.mean((predicted - NOISE)[140:] ** 2) == pytest.approx(errors.mse.min(), rel=1e-4)
 
 
@@ -267,7 +269,7 @@ def test_every_training_job_defaults_to_the_full_sizes():
     assert families.DEFAULT_SETTINGS["recurrent"] == Recurrent(units=64, layers=2, rate=0.001, epochs=80)
     options = {name: inspect.signature(job).parameters for name, job in JOBS.items()}
     efforts = {name: given["effort"].default for name, given in options.items() if "effort" in given}
-    assert len(efforts) == 16 and options["grid_search"]["trees"].default is None
+    assert len(efforts) == 17 and options["grid_search"]["trees"].default is None
     assert {(effort.max_trees, effort.max_epochs, effort.patience) for effort in efforts.values()} == {(None, None, 50)}
     searched = {name: len(effort.settings("boosted")) for name, effort in efforts.items() if effort != Effort()}
     assert searched == {"legacy_train_and_predict": 12, "serve_trained_bundle": 1}

@@ -41,6 +41,8 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     leaf_size: int = 1
+    # Whether the first tree counts in full, as in MLlib. Otherwise it too takes only a step from the mean label.
+    whole_first_tree: bool = False
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,7 @@ def resized(setting: Setting, size: int) -> Setting:
 
 
 def can_be_fitted(setting: Setting) -> bool:
-    values = asdict(setting)
+    values = {name: value for name, value in asdict(setting).items() if not isinstance(value, bool)}
     return 0 <= values.pop("dropout", 0) < 1 and min(values.values()) > 0 and values.get("bins", 0) <= MOST_BINS
 
 
@@ -146,9 +148,13 @@ class Effort:
             raise ValueError(f"shard_rows must lie between 1 and {MOST_SHARD_ROWS}.")
 
     def sized(self, setting: Setting) -> Setting:
-        """A setting within this effort's limits."""
+        """A setting within this effort's limits. Boosting that is left too few steps to arrive starts with a leap."""
         limit = self.max_epochs if isinstance(setting, Recurrent) else self.max_trees
-        return resized(setting, min(size_of(setting), limit)) if limit else setting
+        if not limit or size_of(setting) <= limit:
+            return setting
+        if isinstance(setting, Boosting) and limit * setting.rate < 1:
+            setting = replace(setting, whole_first_tree=True)
+        return resized(setting, limit)
 
     def default(self, family: str) -> Setting:
         return self.sized(DEFAULT_SETTINGS[family])

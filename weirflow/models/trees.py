@@ -188,7 +188,8 @@ def _outputs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each node's output and rows. Boosting goes part of the way to a leaf's mean, starting from the mean of all."""
     counts, sums = np.bincount(leaves, minlength=len(owners)), np.bincount(leaves, targets, len(owners))
-    means, rate = sums / np.maximum(counts, 1), getattr(setting, "rate", 1)
+    is_whole = isinstance(setting, Forest) or (tree == 0 and setting.whole_first_tree)
+    means, rate = sums / np.maximum(counts, 1), 1 if is_whole else setting.rate
     start = (np.bincount(owners, sums) / np.maximum(np.bincount(owners, counts), 1))[owners] if tree == 0 else 0
     return np.rint(start * (1 - rate) + rate * means) * (counts > 0), counts
 
