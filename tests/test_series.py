@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of
 from weirflow.operators.as_of import as_of
-from weirflow.operators.joins import lookup_join
+from weirflow.operators.joins import cogroup, lookup_join
 from weirflow.operators.quantiles import exact_quantiles
 from weirflow.operators.ranking import latest_row, newest_rows
 from weirflow.operators.series import LENGTH, POSITION, number_rows
@@ -190,6 +190,13 @@ def test_a_lookup_beyond_the_broadcast_limit_is_salted(spark, configure, how):
     assert_same_rows(joined.drop("tags"), rows.join(lookup, "key", how).drop("tags"))
 
 
+def test_times_pass_through_a_cogroup_in_any_session_zone(spark, configure):
+    configure("spark.sql.session.timeZone", "Asia/Shanghai")
+    times = spark.range(3).selectExpr("id", "timestamp_seconds(id) AS ts")
+    passed = cogroup(times, spark.range(2), ["id"], lambda left, right: left, times.schema, "id", 2)
+    assert rows_of(passed.selectExpr("id", "unix_seconds(ts) AS second"), "id", "second") == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_newest_rows_keep_their_nulls_and_break_ties_by_the_next_column(spark):
     rows = [("a", 1, 1, 1.0), ("a", 2, 2, 2.0), ("a", 2, 3, None), ("b", 0, 4, 4.0)]
     table = small_table(spark, rows, "key STRING, time INT, id INT, x DOUBLE").repartition(3)

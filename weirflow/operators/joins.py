@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from weirflow.functions.expressions import derive, listed, quoted, summarize
@@ -73,9 +74,11 @@ def cogroup(
     keys = list(map(quoted, keys))
     first, second = left.selectExpr(*keys, "struct(*) AS _left"), right.selectExpr(*keys, "struct(*) AS _right")
     both = derive(first.unionByName(second, allowMissingColumns=True), _task=f"int(pmod({task}, {tasks}))")
+    returned = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def call(group: pa.Table) -> pa.Table:
         sides = (group[name].combine_chunks().drop_null() for name in ("_left", "_right"))
-        return function(*map(pa.Table.from_struct_array, sides))
+        # Times arrive in the session's zone, but Spark takes them back only in UTC.
+        return function(*map(pa.Table.from_struct_array, sides)).cast(returned)
 
     return both.repartitionById(tasks, "_task").groupBy("_task", *keys).applyInArrow(call, schema)
