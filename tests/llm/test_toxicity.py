@@ -76,6 +76,25 @@ def test_every_telling_feature_reaches_the_score(spark):
     assert rows_of(drop_toxic(documents(spark, unseen), wide), "doc_id") == [(n,) for n in range(150, 200)]
 
 
+def test_a_model_with_fewer_slots_than_features_loses_no_insult(spark, examples, model):
+    small = fit_toxicity(*examples, ToxicityTraining(slot_bits=6))
+    assert len(small.weights) <= 2**6 and len(small.weights) < len(model.weights)
+    unseen = [(n, prose(n, 60) + (f" {INSULTS[n % 3]}" if n % 2 else "")) for n in range(2000, 2060)]
+    assert rows_of(drop_toxic(documents(spark, unseen), small), "doc_id") == [(n,) for n in range(2000, 2060, 2)]
+
+
+def test_the_fit_reads_the_corpus_once(spark, examples):
+    (docs, marks), rows_read = examples, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    fit_toxicity(docs.mapInArrow(counted, docs.schema), marks, ToxicityTraining(steps=1))
+    assert rows_read.value == docs.count()
+
+
 @pytest.mark.parametrize(("marks", "toxic"), [([], False), ([(1, 0)], False), ([(1, 1)], True)])
 def test_without_both_classes_all_texts_score_alike(spark, marks, toxic):
     docs = documents(spark, [(1, "some words"), (2, None)])

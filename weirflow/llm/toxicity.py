@@ -5,6 +5,9 @@ divided by the text's length, so one insult weighs as much in a book as in a lin
 one class are used, or a long clean text would add up the noise of all the others.
 
 Copies are no new evidence. Each distinct text counts once, and a group of near copies shares the count of one text.
+
+The features in use are hashed into a fixed number of slots, so the model's size has a bound however much text is
+labelled, and none is cut. A slot also holds a one-word Bloom filter of its features, which keeps all others out.
 """
 
 from __future__ import annotations
@@ -21,18 +24,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.functions.expressions import derive, double, summarize
-from weirflow.llm.batches import limit_arrow_batches, list_array, offsets_of, ranges, run_starts, sliced, text_udf
+from weirflow.llm.batches import (
+    distinct,
+    limit_arrow_batches,
+    list_array,
+    offsets_of,
+    ranges,
+    run_starts,
+    sliced,
+    struct_array,
+    text_udf,
+)
 from weirflow.llm.exact_dedup import content_hash
 from weirflow.llm.frames import column, packed, text_of, unpacked
 from weirflow.llm.near_dedup import mark_near_duplicates
 from weirflow.llm.text import Ngrams, char_ngrams
 from weirflow.operators.joins import lookup_join
-from weirflow.workspace import checkpoint
+from weirflow.workspace import checkpoint, write_and_read
 
 # A feature's name is the upper bits of its n-gram's hash, and then its level of repeats. A 64-bit number has room
 # for a row of a slice behind that, so pairs of feature and row sort as plain numbers.
 _LEVEL_BITS, _ROW_BITS = 2, 14
-_FILTER_BITS = 20
+_NAME_BITS = 64 - _ROW_BITS
+# Where the six-bit fields of a name start that each choose one bit of a slot's Bloom filter.
+_MARK_SHIFTS = range(_LEVEL_BITS, _LEVEL_BITS + 30, 6)
 # The feature counts that a task holds before it adds them up, and sends them off if they are still that many.
 _HELD_COUNTS = 1 << 19
 # A text's share is a whole number of this many parts, so shares add up exactly in any order.
@@ -48,6 +63,8 @@ class ToxicityTraining:
     min_evidence: float = 10.83
     min_ratio: float = 2.0
     smoothing: float = 0.25
+    # The model has at most 2 ** slot_bits slots of 32 bytes. Features in one slot share a ratio and a weight.
+    slot_bits: int = 20
     # One task fits weights on about this many texts at most. More are dealt into shards, whose weights are averaged.
     max_fit_rows: int = 50_000
     l2_penalty: float = 3.0
@@ -58,31 +75,47 @@ class ToxicityTraining:
 
 @dataclass(frozen=True, eq=False)
 class Features:
-    """The features in use, by their sorted names."""
+    """The occupied slots in order, each with the smallest name among its features and the marks of them all."""
 
     ngram_sizes: tuple[int, ...]
+    slot_bits: int
     names: np.ndarray
+    marks: np.ndarray
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        return _slots_of(self.names, self.slot_bits)
 
     @cached_property
     def _filter(self) -> np.ndarray:
         """Marks the leading bits of the names, which rules out nearly every other n-gram with one lookup."""
-        marks = np.zeros(1 << _FILTER_BITS, bool)
-        marks[self.names >> 64 - _ROW_BITS - _FILTER_BITS] = True
-        return marks
+        occupied = np.zeros(1 << self.slot_bits - _LEVEL_BITS, bool)
+        occupied[self._slots >> _LEVEL_BITS] = True
+        return occupied
 
     def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Which text has which feature: the numbers of both, in order of text and then feature."""
+        """Which text has a feature of which occupied slot: the numbers of both, in order of text and then slot."""
         names, rows = _features_of(self._likely_ngrams(texts))
-        columns = np.searchsorted(self.names[:-1], names)
-        known = self.names[columns] == names
-        return np.divmod(np.sort(rows[known] * len(self.names) + columns[known]), len(self.names))
+        slots, marks = _slots_of(names, self.slot_bits), _marks_of(names)
+        columns = np.searchsorted(self._slots[:-1], slots)
+        known = (self._slots[columns] == slots) & (self.marks[columns] & marks == marks)
+        return np.divmod(distinct(rows[known] * len(self.names) + columns[known]), len(self.names))
 
     def _likely_ngrams(self, texts: pa.Array) -> Iterator[Ngrams]:
         for portion in char_ngrams(texts, self.ngram_sizes):
-            likely = np.flatnonzero(self._filter[(portion.hashes >> 64 - _FILTER_BITS).view(np.int64)])
+            likely = np.flatnonzero(self._filter[(portion.hashes >> 64 - self.slot_bits + _LEVEL_BITS).view(np.int64)])
             yield Ngrams(*(values[likely] for values in portion))
 
 
+def _slots_of(names: np.ndarray, slot_bits: int) -> np.ndarray:
+    """A feature's slot is the leading bits of its name, and then its level of repeats."""
+    return names >> _NAME_BITS - slot_bits + _LEVEL_BITS << _LEVEL_BITS | names & (1 << _LEVEL_BITS) - 1
+
+
+def _marks_of(names: np.ndarray) -> np.ndarray:
+    return np.bitwise_or.reduce([1 << (names >> shift & 63) for shift in _MARK_SHIFTS])
+
+
 def _features_of(portions: Iterable[Ngrams]) -> tuple[np.ndarray, np.ndarray]:
     """The name of each feature that some n-grams give their texts, and the number of that text."""
     least_repeats = [2**level for level in range(1 << _LEVEL_BITS)]
@@ -143,21 +176,24 @@ def fit_toxicity(
 
     Null ids and labels are ignored, and an id that has both labels is toxic. Copies count once per label.
     Without examples of both classes, every text gets the same score, which is 0.5 or more only if all were toxic.
+
+    ``docs`` is read once. The labelled texts are stored, and all further passes read those.
     """
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(column(id_col), text_of(text_col)).toDF("id", "text")
-    texts = derive(texts, text_hash="xxhash64(text)")
     marks = labels.select(column(id_col), column(label_col).cast("boolean")).toDF("id", "toxic").dropna()
-    shares = _shares(texts, summarize(marks, ["id"], toxic="max(toxic)"))
+    labelled = lookup_join(texts, summarize(marks, ["id"], toxic="max(toxic)"), ["id"])
+    hashes = {"text_hash": F.xxhash64("text"), "hash": content_hash(F.col("text"))}
+    labelled = write_and_read(labelled.withColumns(hashes))
+    shares = _shares(labelled)
     count, toxic, clean = shares.selectExpr(
         "count(*)", "nvl(sum(if(toxic, share * repeats, 0)), 0)", "nvl(sum(if(toxic, 0, share * repeats)), 0)"
     ).first()
-    examples = lookup_join(texts, shares.drop("repeats"), ["id", "text_hash"])
+    examples = lookup_join(labelled.drop("hash", "toxic"), shares.drop("repeats"), ["id", "text_hash"])
 
-    names, ratios = _log_count_ratios(examples, training)
-    features = Features(training.ngram_sizes, names)
+    features, ratios = _log_count_ratios(examples, training)
     prior = float(np.log((toxic + 0.5) / (clean + 1)))
-    if not len(names):
+    if not len(ratios):
         return ToxicityModel(features, ratios, np.zeros(0), prior)
 
     def sparse_rows(part: pa.Array) -> pa.Array:
@@ -176,46 +212,52 @@ def fit_toxicity(
     return ToxicityModel(features, ratios, parameters[1:], float(parameters[0]))
 
 
-def _shares(texts: DataFrame, marks: DataFrame) -> DataFrame:
+def _shares(labelled: DataFrame) -> DataFrame:
     """One ``id`` for each distinct text and label, how often that row ``repeats``, and the ``share`` of each repeat.
 
     The shares of near copies with the same label add up to 1. Counted in full, a large group would make its ordinary
     n-grams look telling, and swell its class's total until the real signs of that class fail the tests.
     """
     keys = ["id", "text_hash"]
-    labelled = lookup_join(texts, marks, ["id"]).withColumn("hash", content_hash(F.col("text")))
     rows = summarize(labelled, ["hash", "toxic", *keys], repeats="count(*)")
     firsts = summarize(rows, ["hash", "toxic", "text_hash"], id="min(id)", repeats="min_by(repeats, id)")
-    distinct = lookup_join(texts, derive(firsts, node="xxhash64(hash, toxic)").drop("hash"), keys)
+    nodes = derive(firsts, node="xxhash64(hash, toxic)").drop("hash")
+    texts = lookup_join(labelled.drop("hash", "toxic"), nodes, keys)
 
     group = ["component_id", "toxic"]
-    members = checkpoint(mark_near_duplicates(distinct, id_col="node").select(*keys, *group, "repeats").distinct())
+    members = checkpoint(mark_near_duplicates(texts, id_col="node").select(*keys, *group, "repeats").distinct())
     sized = lookup_join(members, summarize(members, group, size="count(*)").where("size > 1"), group, "left")
     share = f"ceil({_SHARE_PARTS} / (nvl(size, 1) * repeats)) / {_SHARE_PARTS}"
     return derive(sized, share=share).select(*keys, "toxic", "repeats", "share")
 
 
-def _log_count_ratios(examples: DataFrame, training: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
-    """All telling features, and the log of each one's share in toxic texts over its share in clean ones."""
+def _log_count_ratios(examples: DataFrame, training: ToxicityTraining) -> tuple[Features, np.ndarray]:
+    """All telling features, and for each slot the log of their share in toxic texts over their share in clean ones."""
     tally = partial(_tally, sizes=training.ngram_sizes)
     tallies = examples.select("text", "toxic", "share").mapInArrow(tally, "feature LONG, toxic DOUBLE, clean DOUBLE")
     counts = checkpoint(summarize(tallies, ["feature"], toxic="sum(toxic)", clean="sum(clean)"))
     toxic, clean = counts.selectExpr("sum(toxic)", "sum(clean)").first()
     if not (toxic and clean):
-        return np.zeros(0, np.int64), np.zeros(0)
+        return Features(training.ngram_sizes, training.slot_bits, *np.zeros((2, 0), np.int64)), np.zeros(0)
 
     def surprise(count: str, total: int) -> str:
         return f"if({count} = 0, 0, {count} * ln({count} / ((toxic + clean) * {double(total / (toxic + clean))})))"
 
+    @F.arrow_udf("slot LONG, marks LONG")
+    def place(names: pa.Array) -> pa.Array:
+        return struct_array(slot=_slots_of(names.to_numpy(), training.slot_bits), marks=_marks_of(names.to_numpy()))
+
     smoothing = double(training.smoothing)
-    rated = derive(
-        counts,
-        ratio=f"ln((toxic + {smoothing}) / (clean + {smoothing}) * {double(clean / toxic)})",
-        evidence=f"2 * ({surprise('toxic', toxic)} + {surprise('clean', clean)})",
-    )
+    ratio = f"ln((toxic + {smoothing}) / (clean + {smoothing}) * {double(clean / toxic)})"
+    rated = derive(counts, ratio=ratio, evidence=f"2 * ({surprise('toxic', toxic)} + {surprise('clean', clean)})")
     telling = rated.where((F.col("evidence") >= training.min_evidence) & (F.abs("ratio") >= training.min_ratio))
-    chosen = telling.select("feature", "ratio").toArrow().sort_by("feature")
-    return chosen["feature"].to_numpy(), chosen["ratio"].to_numpy()
+    placed = telling.withColumn("place", place("feature")).select("*", "place.*")
+    slots = summarize(
+        placed, ["slot"], name="min(feature)", marks="bit_or(marks)", toxic="sum(toxic)", clean="sum(clean)"
+    )
+    table = derive(slots, ratio=ratio).select("slot", "name", "marks", "ratio").toArrow().sort_by("slot")
+    names, marks, ratios = (table[name].to_numpy() for name in ("name", "marks", "ratio"))
+    return Features(training.ngram_sizes, training.slot_bits, names, marks), ratios
 
 
 def _tally(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
