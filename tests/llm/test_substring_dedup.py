@@ -14,6 +14,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from weirflow.llm import occurrences, substring_dedup
 from weirflow.llm.batches import fixed_random
 from weirflow.llm.jobs import repeated_passages
 from weirflow.llm.jobs_sql import REPEATED_PASSAGES
@@ -76,6 +77,14 @@ def test_very_long_texts_and_a_passage_in_most_documents(spark):
     assert_matches_brute_force(spark, rows + [(n, f"{prose(n, 4)} {common}") for n in range(4, 600)], 20)
 
 
+@pytest.mark.parametrize(("buckets", "fan_out"), [(10**6, occurrences.FAN_OUT), (50, 4)])
+def test_relays_between_very_many_buckets_change_nothing(spark, monkeypatch, buckets, fan_out):
+    monkeypatch.setattr(substring_dedup, "buckets_for", lambda texts: buckets)
+    monkeypatch.setattr(occurrences, "FAN_OUT", fan_out)
+    rows = [(n, f"{prose(n, 15)} {prose(100 + n % 4, 30)} {'la ' * (n % 3) * 15}") for n in range(30)]
+    assert_matches_brute_force(spark, rows, 20)
+
+
 def test_odd_rows_keep_their_layout_and_columns(spark):
     rows = [(1, "a b c"), (1, "a b c"), (2, " x\ta b\nc  y a b c "), (3, None), (4, ""), (None, "z a b c")]
     rows += [(5, "p q r"), (5, "s p q r")]

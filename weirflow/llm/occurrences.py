@@ -5,16 +5,22 @@ binary blocks instead: first to a bucket chosen by name, and from there to a buc
 
 A frequent name overloads no bucket. Each task ranks its own occurrences first and sends only its earliest one to the
 name's bucket; the others are known to be repeats already.
+
+A task writes blocks for a bounded number of addresses, so blocks stay long however many buckets there are. Where
+the buckets are more, an address stands for a range of them, and relays divide the blocks further.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from weirflow.llm.batches import limit_arrow_batches, list_array, mix, run_starts, sliced
@@ -26,6 +32,8 @@ ALONE, FIRST, LATER = range(3)
 # The occurrences that a task holds before it sends them off, and the text whose occurrences make up one bucket.
 BUFFERED = 1 << 19
 BUCKET_TEXT_BYTES = 4 << 20
+# The addresses that a task sends to. That is enough for 32 GiB of text without a relay, and 256 TiB with one.
+FAN_OUT = 1 << 13
 
 _BLOCKS = "bucket LONG, block BINARY"
 
@@ -50,23 +58,61 @@ def recurring_places(
     ``find`` lists the ``occurrences`` in a slice of ``texts``. They are ordered by document and then by place.
     """
     limit_arrow_batches(texts.sparkSession)
+    by_name, by_document = (_Route(key, buckets, buckets, FAN_OUT) for key in (_name_key, _document_key))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in map(_ranked, _buffered(map(find, sliced(batches)))):
             settled = found["rank"] == LATER
-            keys = np.where(settled, mix(found["doc"].view(np.uint64)), found["name"])
             found["name"][settled] = found["check"][settled] = 0
-            yield from _blocks(found, keys % buckets).to_batches()
+            yield from by_name.send(found, TaskContext.get().partitionId()).to_batches()
 
     def compare(blocks: pa.Table) -> pa.Table:
         found = _ranked(_unpacked(blocks))
         found = found[found["rank"] >= (FIRST if with_first else LATER)]
         found["name"] = found["check"] = found["rank"] = 0
-        return _blocks(found, mix(found["doc"].view(np.uint64)) % buckets)
+        return by_document.send(found, blocks["bucket"][0].as_py())
+
+    recurring = by_name.deliver(texts.mapInArrow(scatter, _BLOCKS)).applyInArrow(compare, _BLOCKS)
+    return by_document.deliver(recurring).applyInArrow(_places_per_document, "doc LONG, places ARRAY<LONG>")
+
+
+def _document_key(found: np.ndarray) -> np.ndarray:
+    return mix(found["doc"].view(np.uint64))
+
+
+def _name_key(found: np.ndarray) -> np.ndarray:
+    """Known repeats need not meet their equals, so they are spread by document."""
+    return np.where(found["rank"] == LATER, _document_key(found), found["name"])
+
+
+@dataclass(frozen=True)
+class _Route:
+    """The way of occurrences to the buckets of their keys, from senders whose own lie in ``span`` adjacent buckets."""
+
+    key: Callable[[np.ndarray], np.ndarray]
+    buckets: int
+    span: int
+    fan_out: int
+
+    @property
+    def _stride(self) -> int:
+        return math.ceil(self.span / self.fan_out)
+
+    def send(self, found: np.ndarray, sender: int) -> pa.Table:
+        """A range has as many relays as buckets, and senders take them in turn. So a relay holds a bucket's worth."""
+        targets = self.key(found) % self.buckets
+        return _blocks(found, targets - targets % self._stride + sender % self._stride)
+
+    def deliver(self, blocks: DataFrame) -> GroupedData:
+        """What was sent, grouped by its final bucket."""
+        if self._stride == 1:
+            return blocks.groupBy("bucket")
+        onward = replace(self, span=self._stride)
+
+        def relay(held: pa.Table) -> pa.Table:
+            return onward.send(_unpacked(held), held["bucket"][0].as_py())
 
-    by_name = texts.mapInArrow(scatter, _BLOCKS).groupBy("bucket")
-    by_document = by_name.applyInArrow(compare, _BLOCKS).groupBy("bucket")
-    return by_document.applyInArrow(_places_per_document, "doc LONG, places ARRAY<LONG>")
+        return onward.deliver(blocks.groupBy("bucket").applyInArrow(relay, _BLOCKS))
 
 
 def _buffered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
