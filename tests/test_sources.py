@@ -2,9 +2,11 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_same_rows, at, csv_body, rows_of, table, text_at
+from weirflow.session import BUCKET_BYTES
 from weirflow.sources import payloads
 from weirflow.sources.datasets import Datasets, TextFiles, column_roles, store_uploads
 from weirflow.sources.requests import SourceRegistry, TagRequest, file_source, historian_source, table_source
@@ -160,6 +162,26 @@ def test_a_keyed_table_rewrites_one_bucket_for_one_key_and_expires_only_its_own_
     assert rows_of(store.read(), "id", "state") == [(key, 5 * (key == 7)) for key in range(100)]
 
 
+@pytest.mark.parametrize("daily", [False, True])
+def test_a_keyed_table_gets_more_buckets_as_it_fills_so_a_change_stays_small(spark, configure, folder, daily):
+    def upsert(first, end, state, second=0):
+        """The rows that a new writer writes for a change."""
+        before = set(Path(folder.path).rglob("*.parquet"))
+        rows = spark.range(first, end).selectExpr("id", f"timestamp_seconds({second}) AS ts", f"{state} AS state")
+        opened().upsert(rows)
+        return sum(pq.read_metadata(path).num_rows for path in set(Path(folder.path).rglob("*.parquet")) - before)
+
+    def opened():
+        return KeyedTable(folder, "id BIGINT, ts TIMESTAMP, state INT", ["id"], daily=daily)
+
+    configure(BUCKET_BYTES, 20_000)
+    upsert(-50, 0, 9, second=100_000)
+    upsert(0, 200, 1)
+    assert upsert(100, 32_000, 2) == (32_000 if daily else 32_050)
+    assert upsert(7, 8, 3) < 32_000 / 50
+    assert rows_of(opened().read().groupBy("state").count(), "state", "count") == [(1, 99), (2, 31_900), (3, 1), (9, 50)]
+
+
 def test_a_log_takes_each_row_once_and_is_divided_by_date(spark, folder):
     log = DatedLog(folder, "id BIGINT, ts TIMESTAMP")
     assert log.read().isEmpty()

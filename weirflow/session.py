@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 BLOCK_ROWS = "spark.weirflow.blockRows"
 BROADCAST_BYTES = "spark.weirflow.broadcastBytes"
 TABLE_BUCKETS = "spark.weirflow.tableBuckets"
+BUCKET_BYTES = "spark.weirflow.bucketBytes"
 
 DEFAULTS = {
     # The most rows of one series that a single window or fold handles. Longer series are cut into blocks.
@@ -17,6 +18,8 @@ DEFAULTS = {
     BROADCAST_BYTES: 64 * 1024 * 1024,
     # The buckets of a new keyed table. A change rewrites only the buckets of its keys.
     TABLE_BUCKETS: 8,
+    # A keyed table gets more buckets before their mean size passes this.
+    BUCKET_BYTES: 128 * 1024 * 1024,
 }
 
 RECOMMENDED_CONFIG = {

@@ -52,6 +52,11 @@ class Folder:
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        file_system, path = self._hadoop()
+        return file_system.getContentSummary(path).getLength()
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small new file."""
         file_system, path = (self / name)._hadoop()

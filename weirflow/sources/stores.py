@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirflow.functions.expressions import derive, listed, summarize
+from weirflow.functions.sizes import row_bytes
 from weirflow.functions.times import utc_date
 from weirflow.operators.ranking import latest_row
-from weirflow.session import TABLE_BUCKETS, setting
+from weirflow.session import BUCKET_BYTES, TABLE_BUCKETS, setting
 from weirflow.sources.folders import Folder
 from weirflow.sources.tables import small_table
 from weirflow.workspace import checkpoint, new_folder
@@ -67,6 +68,9 @@ class KeyedTable:
     """A table that is updated by key. A change rewrites only the partitions that its rows fall in.
 
     Partitions are hash buckets of ``bucket_by``, by default the keys, and with ``daily`` also UTC dates of ``ts``.
+    The buckets of the table, or of a date, double whenever a change would overfill them. That change rewrites them all,
+    and from then on a small change costs no more than it did in the small table.
+
     Each version lists where its partitions lie, so readers see a change whole or not at all. A writer removes the
     partitions that it wrote itself once its last ``kept_versions`` versions no longer need them.
     """
@@ -96,7 +100,9 @@ class KeyedTable:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Only the partitions that ``rows`` fall in."""
-        return self._read(self._touched(rows, self._manifest()).values())
+        manifest = self._manifest()
+        touched = self._bytes_by_part(rows, manifest)
+        return self._read([path for part, path in manifest["partitions"].items() if part in touched])
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace or insert whole rows by key."""
@@ -111,32 +117,52 @@ class KeyedTable:
         """
         fields = StructType.fromDDL(self.schema)
         rows, manifest = rows.select(*(rows[field.name].cast(field.dataType) for field in fields)), self._manifest()
-        replaced = self._touched(rows, manifest)
+        touched, stored = self._bytes_by_part(rows, manifest), manifest["partitions"]
+        grown = self._grown_buckets(touched, manifest)
+        manifest["grown"] |= grown
+        replaced = {part: path for part, path in stored.items() if part in touched or _date_of(part) in grown}
         merged = derive(combine(self._read(replaced.values()), rows).select(*fields.names), part=self._part(manifest))
         with self.folder.new_version(version) as target:
             merged.hint("rebalance", "part").write.partitionBy("part").parquet(target.path)
             name = target.path.rpartition("/")[2]
             written = {part: f"{name}/{part}" for part in target.names() if part.startswith("part=")}
-            partitions = {part: path for part, path in manifest["partitions"].items() if part not in replaced} | written
+            partitions = {part: path for part, path in stored.items() if part not in replaced} | written
             target.write_text("_partitions.json", json.dumps(manifest | {"partitions": partitions}))
         self._written[name] = set(written.values())
         self._needed.append({name, *partitions.values()})
         self._expire()
 
     def _manifest(self) -> dict:
-        if latest := self.folder.latest_version():
-            return json.loads(latest[1].read_text("_partitions.json"))
-        return {"buckets": setting(self.folder.spark, TABLE_BUCKETS), "partitions": {}}
+        """The ``buckets`` to start with, the dates that have ``grown`` more, and the paths of the ``partitions``."""
+        latest = self.folder.latest_version()
+        new = {"buckets": setting(self.folder.spark, TABLE_BUCKETS), "grown": {}, "partitions": {}}
+        return new | json.loads(latest[1].read_text("_partitions.json")) if latest else new
 
     def _part(self, manifest: dict) -> str:
-        bucket = f"string(pmod(xxhash64({self._bucket_by}), {manifest['buckets']}))"
-        return f"concat({utc_date('ts')}, '-', {bucket})" if self._daily else bucket
-
-    def _touched(self, rows: DataFrame, manifest: dict) -> dict[str, str]:
-        """The stored partitions that some rows fall in, with their paths."""
-        stored = manifest["partitions"]
-        parts = rows.selectExpr(f"'part=' || {self._part(manifest)}").distinct().collect() if stored else []
-        return {part: stored[part] for (part,) in parts if part in stored}
+        date, buckets = f"string({utc_date('ts')})" if self._daily else "''", manifest["buckets"]
+        if grown := " ".join(f"WHEN '{name}' THEN {count}" for name, count in manifest["grown"].items()):
+            buckets = f"CASE {date} {grown} ELSE {buckets} END"
+        bucket = f"string(pmod(xxhash64({self._bucket_by}), {buckets}))"
+        return f"concat({date}, '-', {bucket})" if self._daily else bucket
+
+    def _bytes_by_part(self, rows: DataFrame, manifest: dict) -> dict[str, int]:
+        """The partitions that some rows fall in, and how much they bring to each."""
+        placed = derive(rows, _part=f"'part=' || {self._part(manifest)}")
+        return dict(summarize(placed, ["_part"], _bytes=f"sum({row_bytes(rows.schema)})").dropna().collect())
+
+    def _grown_buckets(self, arriving: dict[str, int], manifest: dict) -> dict[str, int]:
+        """The new number of buckets for each date that the arriving bytes would overfill."""
+        sizes, grown, most_bytes = Counter(), {}, setting(self.folder.spark, BUCKET_BYTES)
+        for part, size in arriving.items():
+            sizes[_date_of(part)] += size
+        for part, path in manifest["partitions"].items():
+            if _date_of(part) in sizes:
+                sizes[_date_of(part)] += (self.folder / path).size()
+        for date, size in sizes.items():
+            buckets = manifest["grown"].get(date, manifest["buckets"])
+            while size > buckets * most_bytes:
+                buckets = grown[date] = 2 * buckets
+        return grown
 
     def _read(self, paths: Collection[str]) -> DataFrame:
         if not paths:
@@ -154,6 +180,11 @@ class KeyedTable:
                 del self._written[name]
 
 
+def _date_of(part: str) -> str:
+    """The date in a partition's name; empty if the table is not divided by date."""
+    return part.removeprefix("part=").rpartition("-")[0]
+
+
 class ChangeLog:
     """A table for streams, to which a change adds only its own rows, however many keys the table has.
 
@@ -161,6 +192,8 @@ class ChangeLog:
     give the same result when part of the log was folded before. A change is folded together with the files before it
     that are no more than twice its size, so readers open few files and a row is rewritten only a few times.
 
+    A current row that meets the condition ``is_deleted`` stands for its key's removal, and readers do not see it.
+
     A writer removes the files that it wrote itself, ``kept_versions`` changes after they were folded away.
     """
 
@@ -171,8 +204,9 @@ class ChangeLog:
         keys: Sequence[str],
         fold: Callable[[DataFrame], DataFrame] | None = None,
         kept_versions: int = KEPT_VERSIONS,
+        is_deleted: str = "false",
     ) -> None:
-        self.folder, self.keys, self._kept_versions = folder, list(keys), kept_versions
+        self.folder, self.keys, self._kept_versions, self._is_deleted = folder, list(keys), kept_versions, is_deleted
         self._fields = StructType.fromDDL(f"{schema}, change_no BIGINT")
         self._fold = fold or partial(latest_row, keys=self.keys, order=["change_no"])
         self._written: set[str] = set()
@@ -186,7 +220,7 @@ class ChangeLog:
         """The current rows, or only those whose keys occur in ``of``."""
         logged = self._read(self._sizes())
         wanted = logged if of is None else logged.join(of.select(self.keys).distinct(), self.keys, "left_semi")
-        return self._fold(wanted).select(self._fields.names[:-1])
+        return self._fold(wanted).where(f"NOT ({self._is_deleted})").select(self._fields.names[:-1])
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Log a change, which readers see whole or not at all. Without rows or a ``version`` nothing happens."""
