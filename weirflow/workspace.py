@@ -44,14 +44,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_and_read(df: DataFrame, path: str | None = None) -> DataFrame:
+def write_and_read(df: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a new Parquet table, by default in shared storage.
 
     Loops of joins need this. A checkpoint inherits the estimated size of its plan, which each join squares until
     planning stalls, whereas a table has its true size.
     """
     path = path or new_folder(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
