@@ -184,7 +184,7 @@ def fit_toxicity(
     marks = labels.select(column(id_col), column(label_col).cast("boolean")).toDF("id", "toxic").dropna()
     labelled = lookup_join(texts, summarize(marks, ["id"], toxic="max(toxic)"), ["id"])
     hashes = {"text_hash": F.xxhash64("text"), "hash": content_hash(F.col("text"))}
-    labelled = write_and_read(labelled.withColumns(hashes))
+    labelled = write_and_read(labelled.withColumns(hashes), compression="zstd")
     shares = _shares(labelled)
     count, toxic, clean = shares.selectExpr(
         "count(*)", "nvl(sum(if(toxic, share * repeats, 0)), 0)", "nvl(sum(if(toxic, 0, share * repeats)), 0)"
@@ -235,7 +235,7 @@ def _log_count_ratios(examples: DataFrame, training: ToxicityTraining) -> tuple[
     """All telling features, and for each slot the log of their share in toxic texts over their share in clean ones."""
     tally = partial(_tally, sizes=training.ngram_sizes)
     tallies = examples.select("text", "toxic", "share").mapInArrow(tally, "feature LONG, toxic DOUBLE, clean DOUBLE")
-    counts = checkpoint(summarize(tallies, ["feature"], toxic="sum(toxic)", clean="sum(clean)"))
+    counts = write_and_read(summarize(tallies, ["feature"], toxic="sum(toxic)", clean="sum(clean)"), compression="zstd")
     toxic, clean = counts.selectExpr("sum(toxic)", "sum(clean)").first()
     if not (toxic and clean):
         return Features(training.ngram_sizes, training.slot_bits, *np.zeros((2, 0), np.int64)), np.zeros(0)
