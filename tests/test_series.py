@@ -127,6 +127,32 @@ def test_trailing_sums_of_any_number_of_lengths_sort_no_more_than_one_lag(spark,
         assert found[f"sum{steps}"].to_pylist() == expected
 
 
+@pytest.mark.parametrize("block_rows", [1000, 100, 16], ids=["whole", "frames_within_a_block", "frames_across_blocks"])
+def test_frames_that_differ_by_series_are_exact_beside_a_huge_value(spark, configure, block_rows):
+    configure(BLOCK_ROWS, block_rows)
+    values, lengths = np.random.default_rng(4).normal(300, 20, 200).tolist(), (0, 1, 2, 7, 8, 31, 32, 33)
+    values[3], values[120], values[190] = 3.4e38, 1e15, None
+    rows = [(own, time, value) for own in lengths for time, value in enumerate(values)]
+    series = number_rows(small_table(spark, rows, "own INT, time INT, x DOUBLE"), ["own"], ["time"])
+    sums = {"short": TrailingSum("x", "own"), "long": TrailingSum("x", "triple")}
+    found = add_windows(series.derive(triple="3 * own"), sums).rows.toArrow()
+    found = found.sort_by([("own", "ascending"), ("time", "ascending")])
+    for name, factor in (("short", 1), ("long", 3)):
+        expected = [total for own in lengths for total in brute_force.feature(values, "sum", factor * own)]
+        assert found[name].to_pylist() == [total and pytest.approx(total, rel=1e-13) for total in expected]
+
+
+def test_frames_that_differ_by_series_sort_no_more_than_one_lag(spark, capsys):
+    lengths = {f"steps{times}": f"{times} * (id % 3)" for times in range(1, 6)}
+    series = number_rows(spark.range(300).selectExpr("id", "id % 3 AS key"), ["key"], ["id"]).derive(lengths)
+
+    def sorts(functions):
+        add_windows(series, functions).rows.explain("formatted")
+        return capsys.readouterr().out.count(") Sort")
+
+    assert sorts({f"sum_{steps}": TrailingSum("id", steps) for steps in lengths}) == sorts({"previous": Lag("id", 1)})
+
+
 def test_an_as_of_join_includes_its_own_instant_in_both_directions(spark, any_block_size):
     events = small_table(spark, [("a", 6, 7), *(("a", n, n) for n in range(0, 60, 3))], "key STRING, ts INT, v INT")
     rows = small_table(spark, [("a", -1), ("a", 6), ("a", 31), ("a", 99), ("b", 6)], "key STRING, time INT")

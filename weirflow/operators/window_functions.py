@@ -86,49 +86,66 @@ class SpacedSum(Nearby):
         return " + ".join(shifted)
 
 
+@dataclass(frozen=True)
+class Lengthened(Nearby):
+    """A sum over the last rows, which ``where`` makes ``steps`` rows longer. ``run`` sums the last ``steps`` rows."""
+
+    run: str
+    where: str = "true"
+
+    def sql(self, shifted: Sequence[str]) -> str:
+        return f"IF({self.where}, {self.run} + nvl({shifted[0]}, 0D), {self.value})"
+
+
 class TrailingSum(Nearby):
     """The sum over some rows before the current one; null unless all of them exist and hold a value.
 
     Nothing is subtracted, so no value outside a frame, however huge, enters its sum. A frame of a fixed length is tiled
     with *runs* of 1, 4, 16, ... rows. All frames share the sums of those runs, which need no order but the series' own.
-    Where the length differs by series, each series is cut into *chunks* as long as its frame, so that every frame is
-    the end of one chunk and the start of the next.
+    Where the length differs by series, the frame is built up from runs of 1, 2, 4, ... rows, and each binary digit of a
+    series' length says whether it takes that run. Every distance is then fixed, so this needs no other order either.
 
     A frame of equal values is recognised, which keeps a stuck sensor's features exactly constant.
     """
 
-    @property
-    def chunk_rows(self) -> str:
-        return f"greatest({self.steps}, 1)"
-
     def _helper(self, what: str) -> str:
         return f"_{what} of {self.value}"
 
     def _run(self, length: int) -> str:
         return quoted(self._helper(f"run of {length}")) if length > 1 else f"({self.value})"
 
-    def run_sums(self) -> dict[int, dict[str, SpacedSum]]:
-        """For a fixed frame, the helper column for each length of run. Each needs the one before."""
+    @property
+    def _frame(self) -> str:
+        return self._helper(f"frame of {self.steps}")
+
+    def levels(self, longest: int) -> list[dict[str, Nearby]]:
+        """The helper columns for frames of up to ``longest`` rows. Each level needs the one before."""
+        if isinstance(self.steps, int):
+            first, *others = self._run_sums().values() or [{}]
+            return [self._previous() | first, *others]
+        levels, doubled = [self._previous()], self._helper("doubled run")
+        run, frame = quoted(self._helper("previous")), "0D"
+        for digit in range(max(longest.bit_length(), 1)):
+            lengthened = Lengthened(frame, 1 << digit, run, f"bit_get(bigint({self.steps}), {digit}) = 1")
+            levels.append({doubled: Lengthened(run, 1 << digit, run), self._frame: lengthened})
+            run, frame = quoted(doubled), quoted(self._frame)
+        return levels
+
+    def _run_sums(self) -> dict[int, dict[str, SpacedSum]]:
+        """For a fixed frame, the helper column for each length of run."""
         sums, length = {}, _RUN_FACTOR
-        while isinstance(self.steps, int) and length <= self.steps:
+        while length <= self.steps:
             shorter = length // _RUN_FACTOR
             sums[length] = {self._helper(f"run of {length}"): SpacedSum(self._run(shorter), shorter)}
             length *= _RUN_FACTOR
         return sums
 
-    def chunk_sums(self) -> dict[str, SumBefore]:
-        """For a frame that differs by series, the helper columns that are summed within each chunk."""
-        return {
-            self._helper(f"start of {self.steps}"): SumBefore(self.value),
-            self._helper(f"rest of {self.steps}"): SumLater(self.value),
-        }
-
-    def previous(self) -> dict[str, Lag]:
+    def _previous(self) -> dict[str, Lag]:
         """A helper column that all frames over the same value share."""
         return {self._helper("previous"): Lag(self.value, 1)}
 
     def running(self) -> dict[str, Scan]:
-        """Two more shared helper columns, which need ``previous``."""
+        """Two more shared helper columns, which need the first of the ``levels``."""
         has_changed = f"{self.value} != {quoted(self._helper('previous'))}"
         return {
             self._helper("last gap"): Earlier(f"IF({self.value} IS NULL, {POSITION}, NULL)"),
@@ -137,16 +154,15 @@ class TrailingSum(Nearby):
 
     def shifts(self) -> list[Shift]:
         if isinstance(self.steps, str):
-            chunk_start, chunk_rest = map(quoted, self.chunk_sums())
-            return [Shift(f"({self.value} + {chunk_rest})", self.steps), Shift(chunk_start, 0)]
+            return [Shift(quoted(self._frame), 0)]
         tiles, back = [], self.steps
-        for length in sorted([1, *self.run_sums()], reverse=True):
+        for length in sorted([1, *self._run_sums()], reverse=True):
             tiles += [Shift(self._run(length), start) for start in range(back, length - 1, -length)]
             back %= length
         return tiles
 
     def sql(self, shifted: Sequence[str]) -> str:
-        previous, last_gap, last_change = map(quoted, self.previous() | self.running())
+        previous, last_gap, last_change = map(quoted, self._previous() | self.running())
         empty, constant, varying = self._outcomes(previous, f"({' + '.join(shifted) or '0D'})")
         return f"""CASE WHEN {self.steps} = 0 THEN {empty}
                         WHEN nvl({last_gap}, -1) >= {POSITION} - {self.steps} THEN NULL
@@ -208,24 +224,20 @@ class Later(Earlier):
 class SumBefore(Scan):
     """The sum over all earlier rows; zero if there are none."""
 
-    def sql(self, series: Series, within: str | None = None) -> str:
-        return f"coalesce(sum({self.value}) {series.over(BEFORE, within, backwards=self.looks_ahead)}, 0)"
+    def sql(self, series: Series) -> str:
+        return f"coalesce(sum({self.value}) {series.over(BEFORE)}, 0)"
 
     def block_total(self, series: Series) -> str:
         return f"sum({self.value})"
 
 
-class SumLater(SumBefore):
-    """The sum over all later rows; zero if there are none."""
+class SumAfter(SumBefore):
+    """The sum over all later rows of a count that is never null. Subtracting is exact for it, and saves a sort."""
 
     looks_ahead = True
 
-
-class SumAfter(SumLater):
-    """``SumLater`` for a count that is never null. Subtracting whole numbers is exact, and saves a sort."""
-
-    def sql(self, series: Series, within: str | None = None) -> str:
-        return f"sum({self.value}) {series.over(WHOLE, within)} - sum({self.value}) {series.over(SO_FAR, within)}"
+    def sql(self, series: Series) -> str:
+        return f"sum({self.value}) {series.over(WHOLE)} - sum({self.value}) {series.over(SO_FAR)}"
 
 
 @dataclass(frozen=True)

@@ -8,10 +8,11 @@ series of block totals; that series is again split if it is long.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping
+from collections import ChainMap, Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
@@ -23,41 +24,34 @@ from weirflow.operators.window_functions import Later, Nearby, Scan, Shift, Trai
 
 def add_windows(series: Series, columns: Mapping[str, WindowFunction]) -> Series:
     """Add a new column for each of any number of window functions."""
-    kept = [quoted(name) for name in (*series.rows.columns, *columns) if name not in (BLOCK, TASK)]
+    kept = [quoted(name) for name in dict.fromkeys([*series.rows.columns, *columns]) if name not in (BLOCK, TASK)]
     scans = {name: function for name, function in columns.items() if isinstance(function, Scan)}
     nearby = {name: function for name, function in columns.items() if isinstance(function, Nearby)}
     trailing = [function for function in nearby.values() if isinstance(function, TrailingSum)]
-    previous = {name: lag for function in trailing for name, lag in function.previous().items()}
     running = {name: scan for function in trailing for name, scan in function.running().items()}
-    levels, chunk_sums = defaultdict(dict, {0: previous}), defaultdict(dict)
-    for function in trailing:
-        for level, sums in enumerate(function.run_sums().values()):
-            levels[level] |= sums
-        if isinstance(function.steps, str):
-            chunk_sums[function.chunk_rows] |= function.chunk_sums()
-    shifts = dict.fromkeys(shift for function in nearby.values() for shift in function.shifts())
+    shifts = [shift for function in nearby.values() for shift in function.shifts()]
+    levels = _levels(trailing, series.longest)
 
     by_index = len({shift.back for shift in shifts if isinstance(shift.back, str)}) > 1
     if series.is_split:
-        series = series.stored() if scans or by_index else series
-        if (running or by_index) and _reach(series, shifts) > series.block_rows:
+        shifts += [Shift(function.value, function.steps) for function in trailing]
+        series = series.stored() if scans or by_index or any(isinstance(f.steps, str) for f in trailing) else series
+        reach = _reach(series, shifts) if trailing or by_index else 0
+        levels = _levels(trailing, min(reach, series.longest))
+        if reach > series.block_rows:
             # The copied rows skip whole blocks. An index no longer measures distance, and the helpers of trailing
             # sums must be taken over the whole series.
             by_index = False
             if trailing:
-                helped = reduce(add_windows, [*levels.values(), running], series)
-                series = _with_long_chunk_sums(helped, chunk_sums).stored()
-                levels, running, chunk_sums = {}, {}, {}
+                series = add_windows(_with_levels(series, levels), running).stored()
+                levels, running = [], {}
         rows, scans = _self_sufficient_blocks(series, scans, shifts)
     else:
         rows = series.by_block()
 
     backwards = {name: scan.sql(series) for name, scan in scans.items() if isinstance(scan, Later)}
     forwards = {name: scan.sql(series) for name, scan in (scans | running).items() if name not in backwards}
-    for size, sums in chunk_sums.items():
-        chunked = derive(rows, _chunk=f"{POSITION} DIV {size}")
-        rows = derive(chunked, {name: scan.sql(series, "_chunk") for name, scan in sums.items()})
-    for helpers in levels.values():
+    for helpers in levels:
         rows = _with_nearby(series.with_rows(rows), helpers, by_index=False)
     rows = _with_nearby(series.with_rows(derive(rows, forwards)), nearby, by_index)
     rows = derive(rows, backwards)
@@ -66,16 +60,25 @@ def add_windows(series: Series, columns: Mapping[str, WindowFunction]) -> Series
     return replace(series, rows=rows.selectExpr(*kept), is_stored=False)
 
 
-def _with_long_chunk_sums(series: Series, chunk_sums: Mapping[str, Mapping[str, Scan]]) -> Series:
-    """Sum within chunks that may span blocks, by taking each chunk as a series of its own."""
-    for size, sums in chunk_sums.items():
-        offset = f"{POSITION} % {size}"
-        renumbered = {POSITION: offset, LENGTH: f"least({size}, {LENGTH} - {POSITION} + {offset})"}
-        chunks = series.derive(renumbered, _chunk=f"{POSITION} DIV {size}", _own_position=POSITION, _own_length=LENGTH)
-        summed = add_windows(replace(chunks, keys=(*series.keys, "_chunk")), sums)
-        restored = summed.derive({POSITION: "_own_position", LENGTH: "_own_length"})
-        series = replace(restored.drop("_chunk", "_own_position", "_own_length"), keys=series.keys)
-    return series
+def _levels(trailing: Sequence[TrailingSum], longest: int) -> list[Mapping[str, Nearby]]:
+    """The helper columns of all trailing sums. Those of one level share a window."""
+    own_levels = (function.levels(longest) for function in trailing)
+    return [dict(ChainMap(*helpers)) for helpers in zip_longest(*own_levels, fillvalue={})]
+
+
+def _with_levels(series: Series, levels: Sequence[Mapping[str, Nearby]]) -> Series:
+    """Add levels of helper columns. Those that together reach no further than a block share one shuffle."""
+    near, back, ahead = [], 0, 0
+    for helpers in levels:
+        distances = [0, *(shift.back for function in helpers.values() for shift in function.shifts())]
+        if max(back + max(distances), ahead - min(distances)) > series.block_rows:
+            break
+        near, back, ahead = [*near, helpers], back + max(distances), ahead - min(distances)
+    rows, _ = _self_sufficient_blocks(series, {}, [Shift(POSITION, back), Shift(POSITION, -ahead)])
+    for helpers in near:
+        rows = _with_nearby(series.with_rows(rows), helpers, by_index=False)
+    own_rows = rows.where(f"{BLOCK} = {series.own_block}").drop(BLOCK, TASK)
+    return reduce(add_windows, levels[len(near) :], replace(series, rows=own_rows, is_stored=False))
 
 
 def _reach(series: Series, shifts: Collection[Shift]) -> int:
