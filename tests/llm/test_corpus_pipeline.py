@@ -1,3 +1,4 @@
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -78,3 +79,10 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, stag
     assert_clashing_columns_survive(result)
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
     assert stage(spark, docs.limit(0), data_dir).collect() == []
+
+    given, kept = Counter(doc_id for doc_id, _ in texts), Counter(doc_id for (doc_id,) in rows_of(result, "doc_id"))
+    if name == "mix_sources":
+        assert kept and kept.keys() <= given.keys()
+    else:
+        # Only the second of the repeated rows goes, and the empty text that equals the null one.
+        assert kept == given - Counter([3, 51] if name == "exact_dedup" else [])
