@@ -179,7 +179,8 @@ def test_a_keyed_table_gets_more_buckets_as_it_fills_so_a_change_stays_small(spa
     upsert(0, 200, 1)
     assert upsert(100, 32_000, 2) == (32_000 if daily else 32_050)
     assert upsert(7, 8, 3) < 32_000 / 50
-    assert rows_of(opened().read().groupBy("state").count(), "state", "count") == [(1, 99), (2, 31_900), (3, 1), (9, 50)]
+    counts = opened().read().groupBy("state").count()
+    assert rows_of(counts, "state", "count") == [(1, 99), (2, 31_900), (3, 1), (9, 50)]
 
 
 def test_a_log_takes_each_row_once_and_is_divided_by_date(spark, folder):
