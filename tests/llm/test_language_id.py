@@ -95,6 +95,16 @@ def test_a_small_sample_loses_no_language(spark, sample_chars):
     assert fit_language_model(documents(spark, rows, LABELLED), training).languages == languages
 
 
+def test_a_language_of_long_texts_is_learned_among_a_hundred(spark):
+    rows = [(n, sentence("aa", f"{lang}{n}", 10), f"l{lang:02}") for lang in range(99) for n in range(5)]
+    long_rows = [(n, sentence("cc", n, 18_000), "cc") for n in range(5)]
+    assert min(len(text) for _, text, _ in long_rows) > LanguageTraining().sample_chars / 100
+    learned = fit_language_model(documents(spark, rows + long_rows, LABELLED), LanguageTraining(steps=200))
+    assert len(learned.languages) == 100
+    unseen = documents(spark, [(1, sentence("cc", "unseen", 20))])
+    assert add_language(unseen, learned).first().likeliest_language == "cc"
+
+
 def test_confidences_equal_a_plain_softmax_of_the_mean_embedding(spark, model):
     texts, expected = [sentence("aa", 0, 1), sentence("bb", 0, 3), "kalo жеду"], []
     for number, text in enumerate(texts):
