@@ -1,7 +1,7 @@
 """Connecting a historian that Spark has no reader for, through Spark's Python data source API.
 
 A user says how to fetch one tag for one stretch of time. Spark pushes a query's tags and range down, and every tag
-and stretch becomes a task of its own.
+and stretch becomes a task of its own. A connector to a large fleet divides those further, such as by site or by file.
 """
 
 from __future__ import annotations
@@ -31,16 +31,25 @@ from weirflow.schemas import TABLES
 from weirflow.sources.requests import Source, TagRequest, historian_source
 from weirflow.workspace import checkpoint
 
-_TICK = timedelta(microseconds=1)
+TICK = timedelta(microseconds=1)
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 class PointConnector(DataSource):
-    """A source of historian points. The option ``stretch_seconds``, by default a day, is the time that a task reads."""
+    """A source of historian points.
+
+    The option ``stretch_seconds`` is the time that a task reads. Stretches are counted from the epoch, so the default
+    ones are the days of UTC.
+    """
 
     @abstractmethod
-    def fetch(self, tag: str, start: datetime, end: datetime) -> Iterable[tuple | pa.RecordBatch]:
+    def fetch(self, tag: str, start: datetime, end: datetime, *piece: object) -> Iterable[tuple | pa.RecordBatch]:
         """A tag's points from ``start`` until before ``end``, in the order of ``schema``. This runs on executors."""
 
+    def pieces(self, tag: str, start: datetime, end: datetime) -> Iterable[tuple]:
+        """The further arguments of ``fetch`` for each task that reads part of a stretch. This runs while planning."""
+        return [()]
+
     def schema(self) -> str:
         return TABLES["historian_points"]
 
@@ -66,17 +75,23 @@ class _PointReader(DataSourceReader):
             if column == ("ts",) and isinstance(pushed, (GreaterThan, GreaterThanOrEqual, EqualTo)):
                 self.start = max(filter(None, [self.start, pushed.value.astimezone(UTC)]))
             if column == ("ts",) and isinstance(pushed, (LessThan, LessThanOrEqual, EqualTo)):
-                self.end = min(filter(None, [self.end, pushed.value.astimezone(UTC) + _TICK]))
+                self.end = min(filter(None, [self.end, pushed.value.astimezone(UTC) + TICK]))
         return filters
 
     def partitions(self) -> list[InputPartition]:
         if None in (self.tags, self.start, self.end):
             raise ValueError("A query of a point connector must name its tags and both ends of its time range.")
-        if self.stretch < _TICK:
+        if self.stretch < TICK:
             raise ValueError("stretch_seconds must be positive.")
-        starts = [self.start + number * self.stretch for number in range(-((self.start - self.end) // self.stretch))]
-        spans = [(start, min(start + self.stretch, self.end)) for start in starts]
-        return [InputPartition((tag, *span)) for tag in sorted(self.tags) for span in spans]
+        asked = [(tag, *span) for tag in sorted(self.tags) for span in self._spans()]
+        return [InputPartition((*stretch, *piece)) for stretch in asked for piece in self.connector.pieces(*stretch)]
+
+    def _spans(self) -> Iterator[tuple[datetime, datetime]]:
+        start = self.start
+        while start < self.end:
+            end = min(start + self.stretch - (start - _EPOCH) % self.stretch, self.end)
+            yield start, end
+            start = end
 
     def read(self, partition: InputPartition | None) -> Iterator[tuple | pa.RecordBatch]:
         # Spark makes up one empty partition where there is nothing to fetch.
