@@ -94,6 +94,20 @@ def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def task_totals(spark: SparkSession, work: Callable[[], object], metric: str) -> list[int]:
+    """A metric, such as ``shuffleWriteRecords``, for each stage that some work runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [getattr(store.lastStageAttempt(stage), metric)() for stage in sorted(stages) if tracker.getStageInfo(stage)]
+
+
 def _in_order(rows: Rows) -> pa.Table:
     """Rows sorted by their exact columns, with times as plain UTC."""
     if isinstance(rows, DataFrame):
