@@ -1,12 +1,18 @@
 """What jobs shuffle and store must not multiply with their settings, labels or steps."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pandas as pd
 
 from tests.helpers import assert_same_rows, task_totals
-from weirflow.models.families import Boosting
+from weirflow.models import fleet
+from weirflow.models.families import Boosting, Effort
 from weirflow.models.grouped_trees import binned_shards, fit_trees
 from weirflow.models.shards import FINAL_FOLD, TRIAL_SCHEMA
+from weirflow.operators.series import LENGTH, number_rows
+from weirflow.operators.splits import training_series
 from weirflow.session import BROADCAST_BYTES
 from weirflow.sources.tables import small_table
 
@@ -37,3 +43,27 @@ def test_models_too_large_to_broadcast_are_fitted_the_same(spark, configure):
     shuffled = search(spark, shards)
     assert sorted(shuffled.parts.collect()) == sorted(broadcast.parts.collect())
     assert_same_rows(shuffled.errors, broadcast.errors)
+
+
+def pooled_noise(spark, n_rows, width, n_labels):
+    """A set for each of some labels, which share their random features."""
+    names = [f"x{number}" for number in range(width)]
+    values = (f"xxhash64(id, {number}) / 1e18 AS {name}" for number, name in enumerate(names))
+    rows = spark.range(n_rows).selectExpr("0L AS plant_id", "timestamp_seconds(id) AS ts", "id + 1 AS row_no", *values)
+    training = training_series(number_rows(rows, ["plant_id"], ["ts"]).derive(n_rows=LENGTH))
+    return fleet.pooled_sets(training, names, names[:n_labels], "boosted", Effort())
+
+
+def test_the_labels_of_a_fleet_share_one_stored_copy_of_the_features(spark, monkeypatch):
+    sizes, frame = [], type(spark.range(0))
+    original = frame.checkpoint
+
+    def measured(rows):
+        stored = original(rows)
+        folder = urlparse(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()).path
+        sizes.append(sum(file.stat().st_size for file in Path(folder).iterdir()))
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", measured)
+    pooled_noise(spark, 3_000, 40, n_labels=3)
+    assert 0 < sum(sizes) < 2 * 3_000 * 40 * 8
