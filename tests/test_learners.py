@@ -145,6 +145,29 @@ def test_a_tree_does_not_depend_on_those_grown_beside_it(setting):
     assert not together[1].outputs.any()
 
 
+def whole_sample(rows=slice(None)):
+    levels = np.rint((X[rows] + 1) / 2 * trees.LEVELS).astype(np.int16)
+    return trees.Sample(levels, np.rint(1000 * Y[rows]), np.full(len(levels), True), np.zeros(len(levels)))
+
+
+@pytest.mark.parametrize("setting", [Boosting(9, 7, 0.3), Boosting(2, 3, 0.3, leaf_size=999), Forest(5, 12)])
+@pytest.mark.parametrize("n_rows", [0, 1, 64, 9_001])
+def test_sifted_rows_reach_the_leaves_that_walking_reaches(setting, n_rows):
+    (ensemble,) = trees.grow([whole_sample()], setting, range(setting.trees), True)[2]
+    inputs = np.random.default_rng(12).choice([np.nan, -np.inf, *np.unique(ensemble.thresholds)], (n_rows, 4))
+    sifted = [nodes[slots] for nodes, slots in ensemble.slots(inputs)]
+    np.testing.assert_array_equal(sifted, np.concatenate(list(ensemble.leaves(inputs))))
+
+
+@pytest.mark.parametrize("setting", [Boosting(5, 4, 0.3), Boosting(5, 7, 0.3, row_share=0.8), Forest(5, 12)])
+def test_shards_that_are_weighed_together_fit_their_own_leaves(setting):
+    samples = [whole_sample(), whole_sample(slice(0)), whole_sample(slice(40, 90))]
+    (shapes,) = trees.grow(samples[:1], setting, range(5), True)[2]
+    alone = [trees.weigh([sample], [], shapes, setting, 0) for sample in samples]
+    np.testing.assert_array_equal(alone[0][1], alone[0][0] * shapes.outputs)
+    np.testing.assert_array_equal(trees.weigh(samples, [], shapes, setting, 0), sum(alone))
+
+
 def test_every_row_of_a_divided_set_enters_the_leaves(spark):
     rows = spark.createDataFrame(examples(0, X, Y))
     result = fit_trees(binned_shards(rows, 50), trials(spark, [(0, 0)]), {0: Boosting(1, 2, 1.0)})
