@@ -67,3 +67,11 @@ def test_the_labels_of_a_fleet_share_one_stored_copy_of_the_features(spark, monk
     monkeypatch.setattr(frame, "checkpoint", measured)
     pooled_noise(spark, 3_000, 40, n_labels=3)
     assert 0 < sum(sizes) < 2 * 3_000 * 40 * 8
+
+
+def test_rows_scaled_in_batches_get_the_levels_of_rows_scaled_one_by_one(spark):
+    sets = pooled_noise(spark, 500, 6, n_labels=2)
+    in_batches = binned_shards(sets.unscaled.rows, 100, dict(sets.scales.collect()))
+    one_by_one = binned_shards(sets.series.rows, 100)
+    assert sorted(in_batches.rows.collect()) == sorted(one_by_one.rows.collect())
+    assert sorted(in_batches.sets.collect()) == sorted(one_by_one.sets.collect())
