@@ -5,11 +5,13 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from tests.helpers import assert_same_rows, task_totals
 from weirflow.models import fleet
 from weirflow.models.families import Boosting, Effort
 from weirflow.models.grouped_trees import binned_shards, fit_trees
+from weirflow.models.predictors import meet_models
 from weirflow.models.shards import FINAL_FOLD, TRIAL_SCHEMA
 from weirflow.operators.series import LENGTH, number_rows
 from weirflow.operators.splits import training_series
@@ -75,3 +77,16 @@ def test_rows_scaled_in_batches_get_the_levels_of_rows_scaled_one_by_one(spark):
     one_by_one = binned_shards(sets.series.rows, 100)
     assert sorted(in_batches.rows.collect()) == sorted(one_by_one.rows.collect())
     assert sorted(in_batches.sets.collect()) == sorted(one_by_one.sets.collect())
+
+
+def test_the_task_that_holds_a_model_makes_only_a_few_of_its_copies(spark):
+    rows = spark.range(100, numPartitions=1).selectExpr("'a' AS name", "id AS block")
+    model, calls = spark.range(1, numPartitions=1).selectExpr("'a' AS name", "id + 100 AS n_blocks"), []
+
+    def count(block, parts):
+        return pa.table({"block": block["block"], "n_parts": [len(parts)]})
+
+    met = meet_models(rows, model, ["name"], count, "block LONG, n_parts LONG", 100)
+    written = task_totals(spark, lambda: calls.extend(met.collect()), "shuffleWriteRecords")
+    assert sorted(calls) == [(block, 1) for block in range(100)]
+    assert 0 < written[0] <= 8
