@@ -8,6 +8,7 @@ from tests.fleet import bundle, config, snapshot
 from tests.helpers import at, fail, rows_of, table, text_at, wait_for
 from weirflow.control.configs import controllers
 from weirflow.control.logs import DecisionLog
+from weirflow.session import BROADCAST_BYTES
 from weirflow.sources.stores import ChangeLog
 from weirflow.streaming import control, historian, monitor, prediction
 
@@ -56,6 +57,21 @@ def test_late_points_and_corrections_update_their_bucket(deliver, folder):
     assert rows_of(historian.bucket_table(folder).read(), "n_points", "reading") == [(1, 1.0), (3, 30.0)]
 
 
+def test_means_are_matched_with_their_buckets_without_a_shuffle_of_their_own(deliver, folder, configure, monkeypatch):
+    configure(BROADCAST_BYTES, 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plans = []
+
+    def planned(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(historian, "checkpoint", planned)
+    point = {"seq": 1, "plant_id": 1, "tag": "a", "ts": at(0), "reading": 1.0, "status": "ONLINE"}
+    historian.start_bucketing(deliver("historian_points", [point]), folder).awaitTermination()
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2]
+
+
 def test_the_monitor_shows_the_newest_row_of_watched_instances(spark, deliver, folder):
     stored = table(spark, "controller_configs", [config("a"), config("silent"), config("unwatched")])
     newest = {"id": 1, "instance_id": "a", "ts": at(10), "mv_value": None, "cv_target": 50.0, "health_score": 0.8}

@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from weirflow.functions.expressions import derive, summarize
-from weirflow.functions.times import SECONDS_PER_DAY, bucket_number
+from weirflow.functions.expressions import summarize
+from weirflow.functions.times import SECONDS_PER_DAY, bucket_start
 from weirflow.operators import historian
 from weirflow.operators.features import DEFAULT_INTERVAL_SECONDS
-from weirflow.operators.joins import lookup_join
 from weirflow.sources.folders import Folder
 from weirflow.sources.stores import KeyedTable
 from weirflow.streaming.batches import start
@@ -46,9 +45,9 @@ def start_bucketing(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         kept.merge(batch, _corrected)
-        touched = batch.selectExpr(*_SIGNAL, f"{bucket_number('ts', seconds)} AS _bucket").distinct()
-        nearby = derive(kept.read_near(batch), _bucket=bucket_number("ts", seconds))
-        members = lookup_join(nearby, touched, [*_SIGNAL, "_bucket"], "left_semi")
-        buckets.upsert(checkpoint(historian.bucket_means(members, seconds)))
+        touched = batch.selectExpr(*_SIGNAL, f"{bucket_start('ts', seconds)} AS ts").distinct()
+        # Both sides are already dealt by bucket, so the join moves nothing, and no single point is shuffled.
+        means = historian.bucket_means(kept.read_near(batch), seconds).join(touched, list(_MOMENT), "left_semi")
+        buckets.upsert(checkpoint(means))
 
     return start(historian.good_points(points), out, handle_batch, period_seconds)
