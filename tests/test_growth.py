@@ -13,6 +13,7 @@ from weirflow.models.families import Boosting, Effort
 from weirflow.models.grouped_trees import binned_shards, fit_trees
 from weirflow.models.predictors import meet_models
 from weirflow.models.shards import FINAL_FOLD, TRIAL_SCHEMA
+from weirflow.operators.joins import cogroup
 from weirflow.operators.series import LENGTH, number_rows
 from weirflow.operators.splits import training_series
 from weirflow.session import BROADCAST_BYTES
@@ -90,3 +91,14 @@ def test_the_task_that_holds_a_model_makes_only_a_few_of_its_copies(spark):
     written = task_totals(spark, lambda: calls.extend(met.collect()), "shuffleWriteRecords")
     assert sorted(calls) == [(block, 1) for block in range(100)]
     assert 0 < written[0] <= 8
+
+
+def test_rows_are_not_slowed_by_the_arrays_of_the_model_that_they_meet(spark):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("0 AS key", "id")
+
+    def cpu_time(value):
+        model = spark.range(1).selectExpr("0 AS key", *(f"{value} AS field{number}" for number in range(20)))
+        met = cogroup(rows, model, ["key"], lambda left, _: pa.table({"n": [len(left)]}), "n LONG", "key", 1)
+        return sum(task_totals(spark, met.collect, "executorCpuTime"))
+
+    assert 3 * cpu_time("id") > cpu_time("array(id)")
