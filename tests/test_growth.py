@@ -14,9 +14,10 @@ from weirflow.models.grouped_trees import binned_shards, fit_trees
 from weirflow.models.predictors import meet_models
 from weirflow.models.shards import FINAL_FOLD, TRIAL_SCHEMA
 from weirflow.operators.joins import cogroup
+from weirflow.operators.quantiles import quantiles_per_place
 from weirflow.operators.series import LENGTH, number_rows
 from weirflow.operators.splits import training_series
-from weirflow.session import BROADCAST_BYTES
+from weirflow.session import BLOCK_ROWS, BROADCAST_BYTES
 from weirflow.sources.tables import small_table
 
 
@@ -102,3 +103,13 @@ def test_rows_are_not_slowed_by_the_arrays_of_the_model_that_they_meet(spark):
         return sum(task_totals(spark, met.collect, "executorCpuTime"))
 
     assert 3 * cpu_time("id") > cpu_time("array(id)")
+
+
+def test_arrays_have_exact_quantiles_at_each_place_in_short_and_long_series(spark, configure):
+    configure(BLOCK_ROWS, 1_000)
+    values = "slice(array(sin(id), double(id % 3), IF(id % 2 = 0, NULL, sqrt(id))), 1, IF(id % 5 = 0, 1, 3)) AS cells"
+    rows = spark.range(9_000).selectExpr("id", "int(id < 20) AS name", values)
+    found = quantiles_per_place(number_rows(rows, ["name"], ["id"]), "cells", (0.25, 0.5, 0.75)).collect()
+    cells = rows.selectExpr("name", "posexplode(cells)").dropna().toPandas().groupby(["name", "pos"]).col
+    expected = [np.quantile(own, (0.25, 0.5, 0.75)) for _, own in cells]
+    np.testing.assert_allclose([row.quantiles for row in sorted(found)], expected, rtol=1e-13)
