@@ -35,3 +35,10 @@ def test_large_nodes_are_cut_the_same_without_sorting_their_rows(monkeypatch, op
     assert n_sorted < setting.trees * 3_000
     monkeypatch.setattr(trees, "_HISTOGRAM_ROWS_PER_BIN", 1e9)
     np.testing.assert_equal(grown, with_sorted_rows(monkeypatch, samples, setting, keep=True)[0])
+
+
+def test_a_search_stops_growing_the_trees_of_a_sample_that_has_settled(monkeypatch):
+    samples, setting = list(map(random_sample, (1, 5, 12, 20))), Boosting(200, 6, 0.3)
+    (kept, n_kept), (searched, n_searched) = (with_sorted_rows(monkeypatch, samples, setting, keep) for keep in (1, 0))
+    np.testing.assert_equal(searched[:2], kept[:2])
+    assert n_searched < n_kept / 3
