@@ -1,10 +1,12 @@
 """The learners skip the work that cannot change what they learn."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
-from weirflow.models import trees
-from weirflow.models.families import Boosting
+from weirflow.models import lstm, trees
+from weirflow.models.families import Boosting, Recurrent
 
 
 def random_sample(n_rows, width=4):
@@ -42,3 +44,16 @@ def test_a_search_stops_growing_the_trees_of_a_sample_that_has_settled(monkeypat
     (kept, n_kept), (searched, n_searched) = (with_sorted_rows(monkeypatch, samples, setting, keep) for keep in (1, 0))
     np.testing.assert_equal(searched[:2], kept[:2])
     assert n_searched < n_kept / 3
+
+
+def test_a_gradient_needs_little_more_memory_than_one_copy_of_its_inputs():
+    random, setting = np.random.default_rng(1), Recurrent(units=4)
+    batch = random.normal(size=(32, 10, 500)).astype(np.float32), random.normal(size=32)
+    weights = lstm.initial_weights(500, setting)
+    tracemalloc.start()
+    try:
+        lstm.gradient(weights, batch, setting, random)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * batch[0].nbytes
