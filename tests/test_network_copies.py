@@ -42,3 +42,12 @@ def test_networks_of_a_single_shard_are_fitted_the_same_without_shuffling_a_stat
     assert shuffled < STATE_BYTES
     monkeypatch.setattr(recurrent, "_fit_in_tasks", lambda *arguments: recurrent._fit_in_passes(*arguments[:-1]))
     assert fitted == fit(spark, shards, 7, **rules)[0]
+
+
+def test_a_search_over_many_shards_sends_few_copies_of_each_state(spark, monkeypatch):
+    shards = random_sequences(spark, 25)
+    (_, parts), shuffled = fit(spark, shards, 1)
+    assert shuffled < 6 * STATE_BYTES * len(RATES)
+    monkeypatch.setattr(recurrent, "_TEAMS", 1)
+    weights = ([part.network.weights for part in some] for some in (parts, fit(spark, shards, 1)[0][1]))
+    np.testing.assert_allclose(*weights, rtol=2e-7)
