@@ -1,11 +1,15 @@
 """Trees for many small sets take little work per set, and are the same as if each grew alone."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from tests.test_learners import trials
+from tests.test_learner_work import random_sample
+from tests.test_learners import COARSE_X, NOISE, examples, trials
 from weirflow.models import grouped_trees, trees
-from weirflow.models.families import Boosting
+from weirflow.models.families import Boosting, stopping_point
 from weirflow.models.shards import Shards
 from weirflow.sources.tables import small_table
 
@@ -32,6 +36,42 @@ def test_sorting_rates_one_cut_per_row_and_finds_the_best_of_all_features(rated,
     np.testing.assert_equal(cuts, trees._cuts_by_histogram(*level, setting))
 
 
+def test_a_histogram_rates_few_of_its_cuts_exactly(rated):
+    cuts = trees._cuts_by_histogram(*random_level(5_000, 10, width=40), Boosting(1, 1, 1.0, bins=128))
+    assert len(cuts.nodes) == 10 and sum(rated) < 50
+
+
+@given(st.integers(0, 10**6), st.integers(1, 3_000), st.integers(0, 23), st.integers(0, 23), st.integers(1, 30))
+def test_single_precision_loses_no_best_cut_however_far_the_values_lie_from_zero(seed, n_rows, far, wide, leaf_size):
+    random, setting = np.random.default_rng(seed), Boosting(1, 1, 1.0, bins=32, leaf_size=leaf_size)
+    bins, at, _ = random_level(n_rows, 3, n_bins=32)
+    level = np.concatenate([bins, 31 - bins]), at, (1 << far) + random.integers(-(1 << wide), 1 << wide, n_rows)
+    np.testing.assert_equal(trees._cuts_by_histogram(*level, setting), trees._cuts_by_sorting(*level, setting))
+
+
+@pytest.mark.parametrize("setting", [Boosting(80, 4, 0.3), Boosting(80, 4, 0.3, row_share=0.8)])
+def test_a_sample_stops_forking_when_its_patience_runs_out_and_the_others_go_on(setting):
+    samples = list(map(random_sample, (300, 200, 100)))
+    errors, _, whole = trees.grow(samples, setting, range(80), True)
+    stopped_errors, _, stopped = trees.grow(samples, setting, range(80), True, np.array([5, np.inf, 9]))
+    np.testing.assert_equal(stopped[1], whole[1])
+    for at, patience in ((0, 5), (2, 9)):
+        _, last = stopping_point(errors[at], patience)
+        np.testing.assert_equal(stopped_errors[at, :last], errors[at, :last])
+        assert last < 40 and stopped[at].sizes.tolist() == [*whole[at].sizes[:last], *[1] * (80 - last)]
+
+
+def test_a_refit_grows_no_forks_beyond_its_stop_unless_nothing_checks_it(spark):
+    rows = pd.concat([examples(0, COARSE_X, NOISE, n_train=150), examples(1, COARSE_X, NOISE)])
+    shards = grouped_trees.binned_shards(spark.createDataFrame(rows), 1_000)
+    watched = trials(spark, [(0, 0), (1, 0)], stops_early=True)
+    fitted = grouped_trees.fit_trees(shards, watched, {0: Boosting(40, 3, 0.3)}, patience=4)
+    sizes, gains = dict(fitted.parts["set_no", "size"].collect()), dict(fitted.gains["set_no", "gains"].collect())
+    assert sizes[0] < 20 and sizes[1] == 40
+    shorter = grouped_trees.fit_trees(shards, trials(spark, [(0, 0)]), {0: Boosting(sizes[0] + 4, 3, 0.3)})
+    assert gains[0] == shorter.gains.first().gains
+
+
 class Planned(Exception):
     """Carries the number of packs out of a fit, before anything is grown."""
 
