@@ -7,9 +7,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.test_learner_work import random_sample
-from tests.test_learners import COARSE_X, NOISE, examples, trials
+from tests.test_learners import COARSE_X, NOISE, X, Y, examples, trials
 from weirflow.models import grouped_trees, trees
-from weirflow.models.families import Boosting, stopping_point
+from weirflow.models.families import Boosting, Forest, stopping_point
 from weirflow.models.shards import Shards
 from weirflow.sources.tables import small_table
 
@@ -92,3 +92,21 @@ def n_packs(spark, monkeypatch, widths, setting, n_rows, keep):
 def test_a_search_over_many_sets_takes_larger_packs_than_a_fit_that_keeps_its_trees(spark, monkeypatch):
     searched, kept = (n_packs(spark, monkeypatch, [56] * 512, Boosting(9, 3, 0.1), 1_024, k) for k in (False, True))
     assert (searched, kept) == (32, 256)
+
+
+@pytest.mark.parametrize(
+    ("setting", "expected"), [(Boosting(9, 3, 0.1), 1), (Boosting(9, 3, 0.1, feature_share=0.9), 6), (Forest(9, 3), 6)]
+)
+def test_short_sets_of_different_widths_share_a_pack_unless_features_are_drawn(spark, monkeypatch, setting, expected):
+    assert n_packs(spark, monkeypatch, range(3, 9), setting, 100, keep=True) == expected
+
+
+def test_a_set_that_shares_a_pack_with_wider_ones_gets_the_model_that_it_gets_alone(spark):
+    rows = pd.concat(examples(width, X[:150, :width], Y[:150], n_train=100) for width in (1, 3, 4))
+    shards = grouped_trees.binned_shards(spark.createDataFrame(rows), 1_000)
+
+    def narrowest(numbers):
+        fitted = grouped_trees.fit_trees(shards, trials(spark, [(n, 0) for n in numbers]), {0: Boosting(6, 3, 0.3)})
+        return [sorted(table.where("set_no = 1").collect()) for table in fitted]
+
+    assert narrowest([1, 3, 4]) == narrowest([1])
